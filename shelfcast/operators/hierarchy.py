@@ -76,9 +76,11 @@ def roll_up(
 ) -> DataFrame:
     """Sum array ``columns`` into every series, null elements as 0, in one pass over the rows.
 
-    Returns one row per value of ``by`` and series, with the wanted ``keys`` and ``n_members``.
+    Returns one row per value of ``by`` and series, with the wanted ``keys`` and ``n_members``. The rows are
+    first gathered by item, so that the item levels too shrink before they are shuffled. Unlike a
+    repartition, the rebalance splits an item that is too large for one task.
     """
-    members = memberships(rows, levels).withColumns({key: level_key(key) for key in keys})
+    members = memberships(rows.hint("rebalance", "item_id"), levels).withColumns({key: level_key(key) for key in keys})
     return sum_arrays(members, [*by, *SERIES, *keys], columns, length)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import between_days, collect_runs, day_range, fill_runs, first_sale_day, on_day, total
@@ -62,7 +62,10 @@ def with_daily_prices(rows: DataFrame, weekly: DataFrame, calendar: Calendar, on
 
     ``weekly`` has one row per key and week. Packing it first makes this a join of series, not of days.
     """
-    runs = collect_runs("first_day", "sell_price", F.col("n_days"))
+    return _with_prices(rows, weekly, calendar, on, collect_runs("first_day", "sell_price", F.col("n_days")))
+
+
+def _with_prices(rows: DataFrame, weekly: DataFrame, calendar: Calendar, on: Sequence[str], runs: Column) -> DataFrame:
     packed = weekly.join(F.broadcast(calendar.week_spans()), "wm_yr_wk").groupBy(*on).agg(runs.alias("prices"))
     return shuffle_join(rows, packed, on, "left").withColumn("prices", fill_runs("prices"))
 
@@ -80,12 +83,8 @@ def weekly_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar, la
     ends = F.expr(f"array({', '.join(str(min(week.last_day, last_day)) for week in weeks)})")
     keys = F.expr(f"array({', '.join(f'{week.key}L' for week in weeks)})")
 
-    by_week = with_daily_prices(history, store_prices(prices), calendar, PAIR).withColumns(
-        {
-            "units": F.zip_with(starts, ends, lambda first, last: total(between_days("units", first, last))),
-            "prices": F.transform(starts, lambda first: on_day("prices", first)),
-        }
-    )
+    priced = _with_prices(history, store_prices(prices), calendar, PAIR, collect_runs("week", "sell_price"))
+    by_week = priced.withColumn("units", F.zip_with(starts, ends, lambda first, last: total(between_days("units", first, last))))
     valued = by_week.withColumns(
         {
             "unpriced_units": F.zip_with("units", "prices", lambda units, price: F.when(price.isNull(), units)),
