@@ -1,19 +1,31 @@
-"""What jobs need from the cluster they run on: shared storage and a task count."""
+"""What jobs need from the cluster they run on: shared storage, caching and parallelism."""
 
 from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Beyond this, keeping track of a stage's tasks costs more than making them longer.
+_MAX_TASKS = 100_000
+_MAX_JOBS_AT_ONCE = 4
+_CHOOSING_FOLDER = threading.Lock()
+
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -21,24 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfcast-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, for a result that is read several times."""
-    folder = scratch_folder(rows.sparkSession)
+    folder = f"{shared_folder(rows.sparkSession)}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -49,6 +55,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several uses within a block. Once they are counted, joins are planned on their true size."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions as concurrent Spark jobs, so that small ones fill the gaps of a large one."""
+    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in memory as one partition. Sent through Arrow, they start no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -58,4 +81,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def task_count(spark: SparkSession, n_items: int, items_per_task: int) -> int:
     """Tasks for work that is bound by processor time, which Spark's sizing by bytes would underrate."""
-    return max(1, min(spark.sparkContext.defaultParallelism, n_items), math.ceil(n_items / items_per_task))
+    by_size = min(math.ceil(n_items / items_per_task), _MAX_TASKS)
+    return max(1, by_size, min(spark.sparkContext.defaultParallelism, n_items))

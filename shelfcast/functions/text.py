@@ -16,10 +16,14 @@ def id_tokens(series_id: Column | str) -> Column:
     return F.array_remove(F.split(series_id, "_"), "")
 
 
-def token_code(token: Column | str, code_range: Column | int) -> Column:
-    """A token's code, from 1 to ``code_range - 1``. It ignores case and is the same in every run."""
-    digest = F.conv(F.substring(F.md5(F.lower(token)), 1, 8), 16, 10).cast("bigint")
-    return digest % (code_range - 1) + 1
+def token_digest(token: Column | str) -> Column:
+    """A 32-bit hash of a token that ignores case and is the same in every run."""
+    return F.conv(F.substring(F.md5(F.lower(token)), 1, 8), 16, 10).cast("bigint")
+
+
+def token_code(digest: Column, code_range: int) -> Column:
+    """The code of a token with this digest, from 1 to ``code_range - 1``. No token at all is the padding, 0."""
+    return F.coalesce(digest % (code_range - 1) + 1, F.lit(0))
 
 
 def line_fields(line: Column | str) -> Column:

@@ -38,7 +38,7 @@ def with_constant_fit(series: DataFrame, train_end: Column | int, n_lags: int) -
     return (
         with_labels(series, train_end, n_lags)
         .withColumn("mean", mean)
-        .withColumn("squares", F.zip_with(labels, repeated("mean"), lambda label, mean: (label - mean) * (label - mean)))
+        .withColumn("squares", F.zip_with(labels, repeated("mean"), lambda label, mean: F.pow(label - mean, 2)))
         .withColumn("l2", F.array_min(F.array_remove(squares, 0.0)) / 2)
         .withColumn("log_residual", F.when(F.col("l2").isNotNull(), total(logs, "double") / F.size(labels)))
     )
@@ -49,9 +49,20 @@ def constant_variance(mode: str) -> Column:
     return variance_from_log(F.col("log_residual"), F.col("l2"), mode)
 
 
+def constant_moments(series: DataFrame, settings: Settings) -> DataFrame:
+    """Each series' constant fit as arrays of ``means`` and ``variances`` over one horizon."""
+    return with_constant_fit(series, settings.train_end, settings.recent_lags).select(
+        *SERIES,
+        F.array_repeat("mean", settings.horizon).alias("means"),
+        F.array_repeat(constant_variance(settings.variance_mode), settings.horizon).alias("variances"),
+    )
+
+
 def compare_variance_modes(series: DataFrame, settings: Settings) -> DataFrame:
     """Both modes' standard deviations for the constant fit of every series whose labels vary."""
-    sigmas = {f"sigma_{mode}": snap_to_zero(F.sqrt(constant_variance(mode)), _SMALLEST_SIGMA) for mode in VARIANCE_MODES}
+    sigmas = {
+        f"sigma_{mode}": snap_to_zero(F.sqrt(constant_variance(mode)), _SMALLEST_SIGMA) for mode in VARIANCE_MODES
+    }
     fits = with_constant_fit(series, settings.train_end, settings.recent_lags).withColumns(sigmas)
     collapsed = F.col("sigma_default") < F.col("sigma_inverse") / 2
     # A filter on l2 would be pushed below the fit and compute it a second time.
@@ -72,7 +83,7 @@ def backtest_constant_fit(series: DataFrame, origins: Sequence[int], settings: S
         for mode in VARIANCE_MODES
     )
     actuals = F.when(F.col("scale") > 0, between_days("units", origin + 1, origin + settings.horizon))
-    days = fits.select("*", F.posexplode(actuals).alias("step", "actual")).select("*", F.inline(F.array(*forecasts)))
+    days = fits.select("*", F.inline(F.array(*forecasts))).select("*", F.posexplode(actuals).alias("step", "actual"))
     return days.groupBy("origin_day", "variance_mode", "lvl").agg(
         F.count_if(F.col("step") == 0).alias("n_series"),
         F.avg(mean_pinball(F.col("actual"), F.col("values")) / F.col("scale")).alias("loss"),
@@ -86,10 +97,11 @@ def weekday_quantiles(series: DataFrame, calendar: Calendar, train_end: int) ->
         for wday, days in calendar.days_by_weekday.items()
     )
     active_days = F.filter("days", lambda day: day.between(F.col("first_sale"), train_end))
+    in_order = F.sort_array(F.transform(active_days, lambda day: on_day("units", day)))
     ordered = (
         series.withColumn("first_sale", first_sale_day("units"))
         .select("*", F.inline(F.expr(f"array({', '.join(weekdays)})")))
-        .select(*SERIES, "wday", F.sort_array(F.transform(active_days, lambda day: on_day("units", day))).alias("units"))
+        .select(*SERIES, "wday", in_order.alias("units"))
     )
     n_days = F.size("units")
     ranks = {quantile.column: F.floor((n_days * quantile.per_mille - 1) / 1000).cast("int") for quantile in QUANTILES}

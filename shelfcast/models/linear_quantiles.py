@@ -7,13 +7,18 @@ bound the least possible loss from below, so the fit stops when it is provably c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.errors import CheckError
-from shelfcast.functions.quantiles import QUANTILE_LEVELS
+from shelfcast.cluster import small_frame
+from shelfcast.errors import CheckError, InputError
+from shelfcast.functions.quantiles import QUANTILE_LEVELS, QUANTILES, pinball
 from shelfcast.models.shards import Shards
+from shelfcast.operators.dataset import TRAIN, VALIDATION, in_split
 
 # Fractions of the Newton step that are tried side by side in one pass.
 _FRACTIONS = np.array([1, 1 / 4, 1 / 16, 0])
@@ -23,45 +28,79 @@ _SHRINK = 8
 _MAX_PASSES = 300
 
 
+def linear_quantile_report(dataset: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """Each quantile's coefficients on the given lags, fitted to the training rows, and its loss on both splits."""
+    features = [F.col(f"lag{lag}") for lag in lags]
+    with Shards(in_split(dataset, TRAIN), F.array("scaled", *features)) as examples:
+        fitted = dict(zip(QUANTILES, fit_linear_quantiles(examples, len(lags)).tolist()))
+
+    def losses(level: float, intercept: float, *weights: float) -> Column:
+        predicted = sum((feature * weight for feature, weight in zip(features, weights)), F.lit(intercept))
+        loss = pinball(F.col("scaled") - predicted, level)
+        return F.array(*(F.avg(F.when(F.col("split") == split, loss)) for split in (TRAIN, VALIDATION)))
+
+    measured = dataset.agg(*(losses(quantile.level, *fitted[quantile]) for quantile in QUANTILES)).first()
+    rows = [(quantile.label, *fitted[quantile], examples.n_rows, *pair) for quantile, pair in zip(QUANTILES, measured)]
+    weights = ", ".join(f"w{lag} double" for lag in lags)
+    columns = f"quantile string, intercept double, {weights}, n_train bigint, train_loss double, val_loss double"
+    return small_frame(dataset.sparkSession, rows, columns)
+
+
 def fit_linear_quantiles(examples: Shards, n_features: int) -> np.ndarray:
     """One row of coefficients per quantile, intercept first, from examples of the target and then the features."""
-    n, size = len(QUANTILE_LEVELS), n_features + 1
-    coefficients, direction = np.zeros((n, size)), np.zeros((n, size))
-    smoothing, reach = np.ones(n), np.ones(n)
-    open_quantiles = list(range(n))
-
+    if not examples.n_rows:
+        raise InputError("no series has a training row")
+    searches = [_Search(level, np.zeros(n_features + 1), np.zeros(n_features + 1)) for level in QUANTILE_LEVELS]
     for _ in range(_MAX_PASSES):
-        trials = {q: (coefficients[q] + np.outer(_FRACTIONS, reach[q] * direction[q]), smoothing[q]) for q in open_quantiles}
-        measured = examples.total(_measure, trials).reshape(len(trials), len(_FRACTIONS), -1) / examples.n_rows
-        for (q, (points, _)), results in zip(trials.items(), measured):
-            chosen = int(results[:, 0].argmin())
-            loss, gap = results[chosen, 1:3]
-            gradient, curvature = results[chosen, 3 : 3 + size], results[chosen, 3 + size :].reshape(size, size)
-            coefficients[q] = points[chosen]
-            direction[q] = -np.linalg.lstsq(curvature, gradient)[0]
-            # If no trial helped, look closer by; otherwise work back up to whole steps.
-            reach[q] = min(1, 4 * reach[q] * _FRACTIONS[chosen]) or reach[q] / 64
-            remaining = -gradient @ direction[q]
-            if gap + remaining <= _TOLERANCE * loss + 1e-12:
-                open_quantiles.remove(q)
-            elif remaining < gap:
-                smoothing[q] /= _SHRINK
-        if not open_quantiles:
-            return coefficients
+        running = [search for search in searches if not search.done]
+        if not running:
+            return np.array([search.coefficients for search in searches])
+        trials = [(search.level, search.smoothing, search.points()) for search in running]
+        means = examples.total(_measure, trials).reshape(len(trials), len(_FRACTIONS), -1) / examples.n_rows
+        for search, measured in zip(running, means):
+            search.advance(measured)
     raise CheckError(f"quantile regression did not converge within {_MAX_PASSES} passes")
 
 
-def _measure(blocks: Iterator[np.ndarray], trials: dict[int, tuple[np.ndarray, float]]) -> np.ndarray:
+@dataclass
+class _Search:
+    """How far the fit of one quantile has come."""
+
+    level: float
+    coefficients: np.ndarray
+    direction: np.ndarray
+    smoothing: float = 1.0
+    reach: float = 1.0
+    done: bool = False
+
+    def points(self) -> np.ndarray:
+        return self.coefficients + np.outer(_FRACTIONS, self.reach * self.direction)
+
+    def advance(self, measured: np.ndarray) -> None:
+        """Move to the best of the trial points and aim the next step from there."""
+        best, size = int(measured[:, 0].argmin()), len(self.coefficients)
+        (_, loss, gap), gradient, curvature = np.split(measured[best], [3, 3 + size])
+        self.coefficients = self.points()[best]
+        self.direction = -np.linalg.lstsq(curvature.reshape(size, size), gradient)[0]
+        # If no trial helped, look closer by; otherwise work back up to whole steps.
+        self.reach = min(1.0, 4 * self.reach * _FRACTIONS[best]) or self.reach / 64
+        still_to_gain = -gradient @ self.direction
+        self.done = gap + still_to_gain <= _TOLERANCE * loss + 1e-12
+        if still_to_gain < gap:
+            self.smoothing /= _SHRINK
+
+
+def _measure(blocks: Iterator[np.ndarray], trials: list[tuple[float, float, np.ndarray]]) -> np.ndarray:
     """Per trial point, sums of the smoothed loss, the loss, the duality gap, the gradient and the curvature."""
-    size = next(iter(trials.values()))[0].shape[1]
+    size = trials[0][-1].shape[1]
     sums = np.zeros((len(trials), len(_FRACTIONS), 3 + size + size * size))
     for block in blocks:
         design = block.astype(float)
         target = design[:, 0].copy()
         design[:, 0] = 1
         products = (design[:, :, None] * design[:, None, :]).reshape(len(design), -1)
-        for total, (q, (points, smoothing)) in zip(sums, trials.items()):
-            tilt = QUANTILE_LEVELS[q] - 0.5
+        for total, (level, smoothing, points) in zip(sums, trials):
+            tilt = level - 0.5
             error = target - points @ design.T
             softened = np.sqrt(error * error + smoothing**2)
             sign = error / softened

@@ -27,6 +27,8 @@ N_SCENARIOS = 199
 _WEEK = 7
 # The days up to an origin that its scenarios draw on. A shorter history is repeated.
 _HISTORY_DAYS = N_SCENARIOS + _WEEK
+# A pair's scenarios are fifty times the size of its input, so they are sent on in small batches.
+_PAIRS_PER_BATCH = 100
 
 
 def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int], n_steps: int) -> DataFrame:
@@ -39,19 +41,20 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
     forecasts = usable.where((F.col("lvl") == PAIR_LEVEL) & F.col("h").between(1, n_steps))
     packed = forecasts.groupBy("origin_day", "id").agg(F.collect_list(F.struct("h", "values")).alias("steps"))
     origin = F.col("origin_day")
-    pairs = history.withColumn("origin_day", F.explode(F.lit(origins).cast("array<int>"))).withColumns(
-        {"id": series_id(PAIR_LEVEL), "units": between_days("units", F.greatest(origin - _HISTORY_DAYS + 1, F.lit(1)), origin)}
-    )
+    recent = between_days("units", F.greatest(origin - _HISTORY_DAYS + 1, F.lit(1)), origin)
+    runs = history.withColumn("origin_day", F.explode(F.lit(origins).cast("array<int>")))
+    pairs = runs.withColumns({"id": series_id(PAIR_LEVEL), "units": recent})
     inputs = shuffle_join(pairs, packed, ["origin_day", "id"], "left").select(
         "origin_day", *KEYS, "units", "wt", "steps", F.crc32("id").alias("seed")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                part = batch.slice(start, 100)
-                drawn = [_draw(**row, n_steps=n_steps).ravel() for row in part.select(["units", "wt", "steps", "seed"]).to_pylist()]
-                yield part.select(["origin_day", *KEYS]).append_column("draws", pa.array(drawn))
+            for start in range(0, len(batch), _PAIRS_PER_BATCH):
+                part = batch.slice(start, _PAIRS_PER_BATCH)
+                rows = part.select(["units", "wt", "steps", "seed"]).to_pylist()
+                draws = pa.array([_draw(**row, n_steps=n_steps).ravel() for row in rows])
+                yield part.select(["origin_day", *KEYS]).append_column("draws", draws)
 
     width = N_SCENARIOS + 1
     drawn = inputs.mapInArrow(run, f"{inputs.select('origin_day', *KEYS).schema.toDDL()}, draws array<double>")

@@ -8,18 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sums per aggregation row. With the keys, this stays under the 100 fields that Spark compiles as one stage.
-_SUMS_PER_ROW = 64
+# Positions per block, and sums per row. With its keys, a row stays under the 100 fields that Spark compiles.
+_BLOCK_WIDTH, _SUMS_PER_ROW = 32, 64
 
 
-def sum_arrays(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], length: int, fill: int | None = 0) -> DataFrame:
+def sum_arrays(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], length: int, fill: int | None = 0
+) -> DataFrame:
     """Add up arrays element by element within each group, and count the group's rows as ``n_members``.
 
     The arrays are summed in blocks of positions, each block being a row of plain ``sum`` columns. That is
     exact, costs one hash lookup per block instead of one per element, and sends a task's whole share of
     a group, however large, as one row per block. A position without any value gets ``fill``.
     """
-    width = min(length, _SUMS_PER_ROW // len(columns))
+    width = min(length, _BLOCK_WIDTH, _SUMS_PER_ROW // len(columns))
     blocks = rows.withColumn("_start", F.explode(F.lit([width * i for i in range(math.ceil(length / width))])))
 
     def block_sums(column: str) -> Column:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import day_range, first_sale_day, mean_abs_change, on_day
+from shelfcast.functions.text import id_tokens, token_digest
 from shelfcast.operators.hierarchy import SERIES
 from shelfcast.settings import Settings
 
 TRAIN, VALIDATION, EVALUATION = "train", "validation", "evaluation"
 FORECAST_SPLITS = (VALIDATION, EVALUATION)
 
-_NOT_FEATURES = (*SERIES, "day", "split", "units", "wt", "scaled")
+_NOT_FEATURES = (*SERIES, "day", "split", "units", "wt", "scaled", "token_digests")
 
 
 def split_of(day: Column, settings: Settings) -> Column:
@@ -53,11 +54,15 @@ def with_first_row(series: DataFrame, settings: Settings) -> DataFrame:
 
 
 def scaled_lag_rows(series: DataFrame, calendar_features: DataFrame, settings: Settings) -> DataFrame:
-    """One row per series and day from its first row on. The target is null on days not yet observed."""
+    """One row per series and day from its first row on. The target is null on days not yet observed.
+
+    The tokens of the id are hashed here, once per series rather than once per row.
+    """
     day, wt = F.col("day"), F.col("wt")
     lags = {f"lag{lag}": F.try_divide(on_day("units", day - lag), wt) for lag in sorted(settings.seasonal_lags)}
     rows = (
         with_first_row(series, settings)
+        .withColumn("token_digests", F.transform(id_tokens("id"), token_digest))
         .withColumn("day", F.explode(day_range(F.col("first_row"), settings.forecast_end)))
         .withColumns({"split": split_of(day, settings), "units": on_day("units", day), **lags})
         .withColumn("scaled", F.try_divide("units", wt))

@@ -19,7 +19,7 @@ from shelfcast.functions.quantiles import (
 )
 from shelfcast.operators.aggregates import latest_per_key
 from shelfcast.operators.hierarchy import PAIR, SERIES
-from shelfcast.operators.joins import shuffle_join
+from shelfcast.operators.joins import lookup_join, shuffle_join
 
 RUN = ("origin_day", *SERIES)
 POINT = (*RUN, "h")
@@ -110,13 +110,12 @@ def incomplete_series(scaled_quantiles: DataFrame, catalog: DataFrame, n_steps:
     """The series that a run left out, covered in part or invented, at the levels that it forecast."""
     steps = F.collect_set(F.when(is_usable("scaled_quantiles") & F.col("h").between(1, n_steps), F.col("h")))
     covered = scaled_quantiles.groupBy(*RUN).agg(steps.alias("steps"))
-    # At most one row per level, and an origin is a day, so the lists are no longer than a calendar.
-    origins = scaled_quantiles.groupBy("lvl").agg(F.collect_set("origin_day").alias("origins"))
-    expected = catalog.join(F.broadcast(origins), "lvl").select(
-        F.explode("origins").alias("origin_day"), *SERIES, F.lit(True).alias("known")
-    )
+    runs = scaled_quantiles.select("origin_day", "lvl").distinct()
+    expected = lookup_join(catalog, runs, ["lvl"], "id").select(*RUN, F.lit(True).alias("known"))
     usable = F.coalesce("steps", F.array().cast("array<int>"))
-    status = F.when(F.isnull("known"), "unknown").when(F.isnull("steps"), "absent").when(F.size(usable) < n_steps, "partial")
+    status = (
+        F.when(F.isnull("known"), "unknown").when(F.isnull("steps"), "absent").when(F.size(usable) < n_steps, "partial")
+    )
     findings = shuffle_join(expected, covered, RUN, "full").select(
         *RUN,
         status.alias("status"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
+MAX_BROADCAST_ROWS = 100_000
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,7 +21,12 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: str, how: str = "inner", salts: Column | int = SALTS
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    salts: Column | int = SALTS,
 ) -> DataFrame:
     """Join facts that may crowd on one key to a narrow table with few rows per key.
 
@@ -30,3 +36,10 @@ def salted_join(
     spread = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return shuffle_join(spread, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
+    """Join facts to a narrow table that is usually small: broadcast if a count says it is, salted otherwise."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(on))
+    return salted_join(facts, lookup, on, salt_by)

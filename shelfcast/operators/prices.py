@@ -67,7 +67,7 @@ def with_daily_prices(rows: DataFrame, weekly: DataFrame, calendar: Calendar, on
 
 def _with_prices(rows: DataFrame, weekly: DataFrame, calendar: Calendar, on: Sequence[str], runs: Column) -> DataFrame:
     packed = weekly.join(F.broadcast(calendar.week_spans()), "wm_yr_wk").groupBy(*on).agg(runs.alias("prices"))
-    return shuffle_join(rows, packed, on, "left").withColumn("prices", fill_runs("prices"))
+    return shuffle_join(rows, packed, on, "left").withColumn("prices", F.coalesce(fill_runs("prices"), F.array()))
 
 
 def with_daily_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFrame:
@@ -84,15 +84,16 @@ def weekly_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar, la
     keys = F.expr(f"array({', '.join(f'{week.key}L' for week in weeks)})")
 
     priced = _with_prices(history, store_prices(prices), calendar, PAIR, collect_runs("week", "sell_price"))
-    by_week = priced.withColumn("units", F.zip_with(starts, ends, lambda first, last: total(between_days("units", first, last))))
-    valued = by_week.withColumns(
+    by_week = F.zip_with(starts, ends, lambda first, last: total(between_days("units", first, last)))
+    valued = priced.withColumn("units", by_week).withColumns(
         {
             "unpriced_units": F.zip_with("units", "prices", lambda units, price: F.when(price.isNull(), units)),
             "revenue": F.zip_with("units", "prices", lambda units, price: units * price),
         }
     )
     measures = ("units", "unpriced_units", "revenue")
-    rows = roll_up(valued, len(weeks), measures).select(*SERIES, F.inline(F.arrays_zip(keys.alias("wm_yr_wk"), *measures)))
+    series = roll_up(valued, len(weeks), measures)
+    rows = series.select(*SERIES, F.inline(F.arrays_zip(keys.alias("wm_yr_wk"), *measures)))
     return rows.withColumn("revenue", F.round("revenue", 6))
 
 

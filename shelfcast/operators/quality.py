@@ -87,8 +87,9 @@ def _price_findings(prices: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def _findings(rows: DataFrame, keys: list[str], counts: Mapping[str, Column]) -> DataFrame:
-    checks = (F.struct(F.lit(name).alias("check_name"), n.cast("bigint").alias("n_found")) for name, n in counts.items())
-    return rows.select(F.inline(F.array(*checks)), *keys).where(F.col("n_found") > 0)
+    counted = rows.select(*keys, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    checks = F.create_map(*(part for name in counts for part in (F.lit(name), F.col(name))))
+    return counted.select(F.explode(checks).alias("check_name", "n_found"), *keys).where(F.col("n_found") > 0)
 
 
 class ColumnProfile(NamedTuple):
@@ -102,8 +103,10 @@ class ColumnProfile(NamedTuple):
         """The narrowest type whose range strictly contains the column's. A column without values stays ``int``."""
         if self.min_value is None:
             return "int"
-        fitting = (dtype for dtype, limit in _INTEGER_LIMITS.items() if -limit < self.min_value and self.max_value < limit - 1)
-        return next(fitting, "bigint")
+        for dtype, limit in _INTEGER_LIMITS.items():
+            if -limit < self.min_value and self.max_value < limit - 1:
+                return dtype
+        return "bigint"
 
 
 def integer_profile(rows: DataFrame) -> list[ColumnProfile]:

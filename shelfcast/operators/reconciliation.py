@@ -43,7 +43,9 @@ def bottom_up(pairs: DataFrame, history_keys: DataFrame, horizon: int) -> DataFr
     """Sum the usable item-store means and variances into every series, taking errors as independent."""
     forecasts = pairs.where(F.col("lvl") == PAIR_LEVEL).drop("lvl")
     members = shuffle_join(forecasts, pair_catalog(history_keys).withColumn("id", series_id(PAIR_LEVEL)), ["id"])
-    usable = F.zip_with("means", "variances", lambda mean, variance: F.when(is_finite(mean) & (finite(variance) >= 0), 1))
+    usable = F.zip_with(
+        "means", "variances", lambda mean, variance: F.when(is_finite(mean) & (finite(variance) >= 0), 1)
+    )
     masked = members.withColumn("n_forecast", usable).withColumns(
         {name: F.zip_with(f"{name}s", "n_forecast", lambda value, one: value * one) for name in ("mean", "variance")}
     )
@@ -99,25 +101,18 @@ def _solve_item_trees(taken: DataFrame) -> DataFrame:
 
     own, stores, n_stores = F.col("own"), F.col("stores"), F.col("n_stores")
     is_bound = F.col("own_members") == F.col("store_members")
-    branches = (
-        taken.groupBy(*_BRANCH)
-        .agg(
-            F.sum(at(PAIR_LEVEL, "mean")).alias("stores"),
-            F.count(at(PAIR_LEVEL, "mean")).alias("n_stores"),
-            F.sum(at(PAIR_LEVEL, "n_members")).alias("store_members"),
-            F.max(at(STATE_ITEM_LEVEL, "mean")).alias("own"),
-            F.max(at(STATE_ITEM_LEVEL, "n_members")).alias("own_members"),
-            F.max(at(ITEM_LEVEL, "mean")).alias("item"),
-            F.max(at(ITEM_LEVEL, "n_members")).alias("item_members"),
-        )
-        .withColumns(
-            {
-                "estimate": F.when(is_bound, (stores + n_stores * own) / (n_stores + 1)).otherwise(F.coalesce(own, stores)),
-                "slack": F.when(is_bound, n_stores / (n_stores + 1)).when(own.isNull(), n_stores).otherwise(1.0),
-            }
-        )
+    sums = taken.groupBy(*_BRANCH).agg(
+        F.sum(at(PAIR_LEVEL, "mean")).alias("stores"),
+        F.count(at(PAIR_LEVEL, "mean")).alias("n_stores"),
+        F.sum(at(PAIR_LEVEL, "n_members")).alias("store_members"),
+        F.max(at(STATE_ITEM_LEVEL, "mean")).alias("own"),
+        F.max(at(STATE_ITEM_LEVEL, "n_members")).alias("own_members"),
+        F.max(at(ITEM_LEVEL, "mean")).alias("item"),
+        F.max(at(ITEM_LEVEL, "n_members")).alias("item_members"),
     )
-    branches = materialized(branches)
+    estimate = F.when(is_bound, (stores + n_stores * own) / (n_stores + 1)).otherwise(F.coalesce(own, stores))
+    slack = F.when(is_bound, n_stores / (n_stores + 1)).when(own.isNull(), n_stores).otherwise(1.0)
+    branches = materialized(sums.withColumns({"estimate": estimate, "slack": slack}))
 
     is_covered = F.max("item_members") == F.sum(F.coalesce("own_members", "store_members"))
     item_pull = F.when(is_covered, (F.max("item") - F.sum("estimate")) / (F.sum("slack") + 1)).otherwise(0.0)
@@ -152,9 +147,10 @@ def _solve_by_conjugate_gradients(taken: DataFrame, history_keys: DataFrame, hor
     )
     previous: dict[tuple[int, int], float] = {}
     for _ in range(_MAX_ITERATIONS):
-        handed_down = salted_join(members, state.select(*RUN, "residual"), SERIES, "member", salts=salts)
-        gradient = sum_arrays(handed_down, ["origin_day", *KEYS], ["residual"], horizon)
-        summed_up = roll_up(gradient, horizon, ["residual"], by=["origin_day"]).select(*RUN, F.col("residual").alias("pull"))
+        residuals = state.select(*RUN, F.col("residual").alias("pull"))
+        handed_down = salted_join(members, residuals, SERIES, "member", salts=salts)
+        gradient = sum_arrays(handed_down, ["origin_day", *KEYS], ["pull"], horizon)
+        summed_up = roll_up(gradient, horizon, ["pull"], by=["origin_day"]).drop("n_members")
         state = materialized(shuffle_join(state, summed_up, RUN))
 
         steps = state.select(*RUN, F.posexplode(F.arrays_zip("mean", "residual", "direction", "pull")))
@@ -164,20 +160,25 @@ def _solve_by_conjugate_gradients(taken: DataFrame, history_keys: DataFrame, hor
             return steps.withColumn("solution", F.col("mean") - F.col("residual"))
         state = (
             state.join(F.broadcast(sizes), "origin_day")
-            .withColumn("direction", F.transform("direction", lambda old, i: F.col("pull")[i] + F.col("beta")[i] * old))
-            .withColumn("residual", F.transform("residual", lambda old, i: old - F.col("alpha")[i] * F.col("direction")[i]))
+            .withColumn("direction", F.zip_with("pull", _times("beta", "direction"), lambda new, old: new + old))
+            .withColumn("residual", F.zip_with("residual", _times("alpha", "direction"), lambda old, step: old - step))
             .drop("pull", "alpha", "beta")
         )
     raise CheckError(f"reconciliation did not converge within {_MAX_ITERATIONS} iterations")
 
 
+def _times(left: str, right: str) -> Column:
+    return F.zip_with(left, right, lambda first, second: first * second)
+
+
 def _step_sizes(steps: DataFrame, previous: dict[tuple[int, int], float], horizon: int) -> DataFrame | None:
     """Each run's step lengths ``alpha`` and momenta ``beta``, or None once every problem is solved.
 
     ``previous`` holds the squared gradient norms of the last iteration and is updated.
     """
-    factors = [("mean", "mean"), ("residual", "pull"), ("pull", "pull"), ("pull", "direction"), ("direction", "direction")]
-    sums = steps.groupBy(*_PROBLEM).agg(*(F.sum(F.col(left) * F.col(right)) for left, right in factors))
+    mean, residual, pull, direction = map(F.col, ("mean", "residual", "pull", "direction"))
+    products = (mean * mean, residual * pull, pull * pull, pull * direction, direction * direction)
+    sums = steps.groupBy(*_PROBLEM).agg(*map(F.sum, products))
     problems = sums.limit(_MAX_PROBLEMS + 1).collect()
     if len(problems) > _MAX_PROBLEMS:
         raise InputError(f"reconcile at most {_MAX_PROBLEMS // horizon} runs at a time")

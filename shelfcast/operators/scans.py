@@ -48,7 +48,9 @@ def window_totals(scans: DataFrame, calendar: Calendar, first_day: int, last_day
     return daily_totals(counted_scans(scans, calendar).where(F.col("day").between(first_day, last_day)))
 
 
-def scans_outside_panel(scans: DataFrame, calendar: Calendar, pairs: DataFrame, first_day: int, last_day: int) -> DataFrame:
+def scans_outside_panel(
+    scans: DataFrame, calendar: Calendar, pairs: DataFrame, first_day: int, last_day: int
+) -> DataFrame:
     """Every scan that a panel of ``pairs`` over a window of days leaves out, once, with the ``reason``."""
     known = pairs.select(*PAIR, F.lit(True).alias("known"))
     reason = F.coalesce(
@@ -71,7 +73,9 @@ def dense_panel(pairs: DataFrame, totals: DataFrame, first_day: int, observed_en
     """One row per pair and day. An observed day without scans is 0; a later day is null."""
     day = F.col("day")
     scanned = on_day("scanned", day - first_day + 1)
-    measures = (F.when(day <= observed_end, F.coalesce(scanned[name], F.lit(0))).alias(name) for name in ("units", "n_scans"))
+    measures = (
+        F.when(day <= observed_end, F.coalesce(scanned[name], F.lit(0))).alias(name) for name in ("units", "n_scans")
+    )
     days = with_scanned_days(pairs, totals, first_day).withColumn("day", F.explode(day_range(first_day, last_day)))
     return days.select(*PAIR, "day", *measures)
 
@@ -122,14 +126,16 @@ def lag_windows(totals: DataFrame, n_lags: int, stored: DataFrame | None = None)
     ``totals`` are daily totals, with the pair's overall count under a null day. They take the place of the
     same days in the ``stored`` windows. A pair has one row per calendar day at most.
     """
+    names = [f"lag{lag}" for lag in range(1, n_lags + 1)]
     days = totals.withColumn("is_new", F.lit(True))
     if stored is not None:
-        known = (F.struct((F.col("last_day") - k).alias("day"), F.col(f"lag{k + 1}").alias("units")) for k in range(n_lags))
-        days = days.unionByName(stored.select(*PAIR, F.inline(F.array(*known)), F.lit(False).alias("is_new")), True)
+        known = stored.select(*PAIR, "last_day", F.posexplode(F.array(*names)).alias("age", "units"))
+        known = known.select(*PAIR, (F.col("last_day") - F.col("age")).alias("day"), "units")
+        days = days.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
     age = F.col("last_day") - F.col("day")
     lags = (
-        F.coalesce(F.max_by("units", F.when(age == k, F.col("is_new"))), F.lit(0)).alias(f"lag{k + 1}")
-        for k in range(n_lags)
+        F.coalesce(F.max_by("units", F.when(age == k, F.col("is_new"))), F.lit(0)).alias(name)
+        for k, name in enumerate(names)
     )
     anchored = days.withColumn("last_day", F.max("day").over(Window.partitionBy(*PAIR)))
     return anchored.groupBy(*PAIR, "last_day").agg(*lags, F.max("n_scans").alias("n_scans"))

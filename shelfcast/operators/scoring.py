@@ -76,14 +76,15 @@ def worst_series(points: DataFrame, n: int) -> DataFrame:
     return worst.select("model", "lvl", "place", "id", "loss", "n_points")
 
 
-def revenue_weighted_loss(points: DataFrame, series: DataFrame, window_days: int) -> DataFrame:
+def revenue_weighted_loss(points: DataFrame, series: DataFrame, window_days: int, by: Sequence[str] = ()) -> DataFrame:
     """Each run's loss per level, its series weighted by their ``revenue`` in the days up to the origin."""
-    losses = points.groupBy("model", *RUN).agg(F.avg(_scaled_loss()).alias("loss"))
+    losses = points.groupBy(*by, *RUN).agg(F.avg(_scaled_loss()).alias("loss"))
     origin = F.col("origin_day")
     recent = between_days("revenue", F.greatest(origin - window_days + 1, F.lit(1)), origin)
-    weighted = shuffle_join(losses, series.select(*SERIES, "revenue"), SERIES).withColumn("weight", total(recent, "double"))
+    valued = shuffle_join(losses, series.select(*SERIES, "revenue"), SERIES)
+    weighted = valued.withColumn("weight", total(recent, "double"))
     weight = non_negative(F.col("weight"))
-    return weighted.groupBy("model", "origin_day", "lvl").agg(
+    return weighted.groupBy(*by, "origin_day", "lvl").agg(
         F.count("*").alias("n_series"),
         F.sum(weight).alias("revenue"),
         F.try_divide(F.sum(weight * F.col("loss")), F.sum(weight)).alias("weighted_loss"),
@@ -91,6 +92,12 @@ def revenue_weighted_loss(points: DataFrame, series: DataFrame, window_days: int
     )
 
 
+def with_overall_loss(levels: DataFrame) -> DataFrame:
+    """One run's losses per level, and their plain average over the levels."""
+    averaged = (F.avg(name).alias(name) for name in ("weighted_loss", "plain_loss"))
+    return levels.rollup("lvl").agg(F.sum("n_series").alias("n_series"), *averaged).fillna({"lvl": ALL_LEVELS})
+
+
 def error_by_step(means: DataFrame) -> DataFrame:
     """Bias and error of mean forecasts, given with their actuals, per level and step ahead."""
     error = F.col("actual") - F.col("mean")

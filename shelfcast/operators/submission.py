@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import CheckError
-from shelfcast.functions.days import between_days, collect_runs, fill_runs, first_sale_day, on_day, total
+from shelfcast.functions.days import between_days, collect_runs, day_range, fill_runs, first_sale_day, on_day, total
 from shelfcast.functions.numeric import finite, is_finite
 from shelfcast.functions.quantiles import QUANTILES, gaussian_quantile
-from shelfcast.operators.dataset import EVALUATION, FORECAST_SPLITS
+from shelfcast.operators.dataset import EVALUATION, FORECAST_SPLITS, VALIDATION
 from shelfcast.operators.forecasts import RUN
 from shelfcast.operators.hierarchy import SERIES
 from shelfcast.operators.joins import shuffle_join
@@ -38,8 +38,8 @@ def gaussian_rows(moments: DataFrame, horizon: int, keep: Sequence[str] = ()) ->
     """Rows from the arrays ``means`` and ``variances``. Both splits get the same, clipped, normal quantiles."""
     sigmas = F.transform("variances", lambda variance: F.when(finite(variance) >= 0, F.sqrt(variance)))
     cleaned = moments.select(*keep, *SERIES, F.transform("means", finite).alias("means"), sigmas.alias("sigmas"))
-    steps = [gaussian_quantile(on_day("means", h), on_day("sigmas", h), F.col("z")) for h in range(1, horizon + 1)]
-    return _lay_out(cleaned, steps, keep)
+    values = F.zip_with("means", "sigmas", lambda mean, sigma: gaussian_quantile(mean, sigma, F.col("z")))
+    return _lay_out(_per_split(_per_quantile(cleaned).withColumn("values", values)), horizon, keep)
 
 
 def pack_runs(steps: DataFrame, scales: DataFrame) -> DataFrame:
@@ -50,8 +50,9 @@ def pack_runs(steps: DataFrame, scales: DataFrame) -> DataFrame:
 
 def rescaled_rows(runs: DataFrame, horizon: int) -> DataFrame:
     """Rows, in units, for the known series of :func:`pack_runs`. Steps past the horizon form the second split."""
-    steps = [_predicted(h, horizon) * F.col("wt") for h in range(1, horizon + 1)]
-    return _lay_out(runs.where(F.col("wt").isNotNull()), steps, ["origin_day"])
+    rows = _per_quantile(_per_split(runs.where(F.col("wt").isNotNull())))
+    values = F.transform(day_range(1, horizon), lambda h: _predicted(h, horizon) * F.col("wt"))
+    return _lay_out(rows.withColumn("values", values), horizon, ["origin_day"])
 
 
 def predicted_rows(series: DataFrame, predictions: DataFrame, settings: Settings) -> DataFrame:
@@ -69,25 +70,32 @@ def predicted_rows(series: DataFrame, predictions: DataFrame, settings: Settings
         *SERIES, F.array(mean_through(settings.train_end), mean_through(settings.observed_end)).alias("fallbacks")
     )
     complete = shuffle_join(fallbacks, packed, SERIES, "left").withColumn("steps", fill_runs("steps"))
-    fallback = F.col("fallbacks")[F.col("block")]
-    return _lay_out(complete, [F.coalesce(_predicted(h, settings.horizon), fallback) for h in range(1, settings.horizon + 1)])
+    horizon, fallback = settings.horizon, F.col("fallbacks")[F.col("block")]
+    values = F.transform(day_range(1, horizon), lambda h: F.coalesce(_predicted(h, horizon), fallback))
+    return _lay_out(_per_quantile(_per_split(complete)).withColumn("values", values), horizon)
 
 
-def _predicted(h: int, horizon: int) -> Column:
+def _per_quantile(rows: DataFrame) -> DataFrame:
+    entries = (
+        F.struct(F.lit(index).alias("index"), F.lit(quantile.label).alias("quantile"), F.lit(quantile.z).alias("z"))
+        for index, quantile in enumerate(QUANTILES)
+    )
+    return rows.select("*", F.inline(F.array(*entries)))
+
+
+def _per_split(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.posexplode(F.lit(list(FORECAST_SPLITS))).alias("block", "split"))
+
+
+def _predicted(h: Column, horizon: int) -> Column:
     return F.get(on_day("steps", F.col("block") * horizon + h), F.col("index"))
 
 
-def _lay_out(series: DataFrame, steps: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
-    """Give each series its rows. ``steps`` may use the split's ``block`` and the quantile's ``index`` and ``z``."""
-    quantiles = F.array(*(F.struct(F.lit(q.label).alias("quantile"), F.lit(q.z).alias("z")) for q in QUANTILES))
-    rows = (
-        series.select("*", F.posexplode(F.lit(list(FORECAST_SPLITS))).alias("block", "split"))
-        .select("*", F.posexplode(quantiles).alias("index", "entry"))
-        .select("*", "entry.*")
-        .withColumnRenamed("id", "series_id")
-    )
-    values = (step.alias(name) for step, name in zip(steps, step_columns(len(steps))))
-    return rows.select(*keep, "lvl", F.concat_ws("_", *_LABELS).alias("id"), *_LABELS, *values)
+def _lay_out(rows: DataFrame, horizon: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Name each row, and spread its array of ``values`` over the step columns."""
+    steps = (on_day("values", h).alias(name) for h, name in enumerate(step_columns(horizon), start=1))
+    named = rows.withColumnRenamed("id", "series_id")
+    return named.select(*keep, "lvl", F.concat_ws("_", *_LABELS).alias("id"), *_LABELS, *steps)
 
 
 def without_labels(rows: DataFrame) -> DataFrame:
@@ -95,6 +103,18 @@ def without_labels(rows: DataFrame) -> DataFrame:
     return rows.drop(*_LABELS)
 
 
+def validation_points(rows: DataFrame, horizon: int) -> DataFrame:
+    """The validation block of a file as one row per series and step, with its nine ``values``."""
+    quantile_row = F.struct("quantile", F.array(*step_columns(horizon)).alias("steps"))
+    series = (
+        rows.where(F.col("split") == VALIDATION)
+        .groupBy("lvl", F.col("series_id").alias("id"))
+        .agg(F.sort_array(F.collect_list(quantile_row)).alias("rows"))
+    )
+    values = F.transform("rows", lambda row: on_day(row["steps"], F.col("h")))
+    return series.withColumn("h", F.explode(day_range(1, horizon))).select(*SERIES, "h", values.alias("values"))
+
+
 def file_order(within_block: Sequence[str]) -> list[Column]:
     """The validation block before the evaluation block, each sorted by the given columns."""
     return [F.col("split") == EVALUATION, *map(F.col, within_block)]
@@ -124,7 +144,9 @@ def require_complete(rows: DataFrame, n_series: int, horizon: int, allow_negativ
     """Raise :class:`CheckError` unless each of ``n_series`` series has all its rows and every value is sound."""
     values = F.array(*step_columns(horizon))
     sound = F.forall(values, is_finite) & (F.lit(allow_negative) | (F.array_min(values) >= 0))
-    per_series = rows.groupBy("lvl", "series_id").agg(F.count("*").alias("n_rows"), F.count_if(~sound).alias("n_unsound"))
+    per_series = rows.groupBy("lvl", "series_id").agg(
+        F.count("*").alias("n_rows"), F.count_if(~sound).alias("n_unsound")
+    )
     found, incomplete, unsound = per_series.agg(
         F.count("*"), F.count_if(F.col("n_rows") != ROWS_PER_SERIES), F.count_if(F.col("n_unsound") > 0)
     ).first()

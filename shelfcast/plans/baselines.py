@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.models import baselines
 from shelfcast.operators import submission
-from shelfcast.operators.hierarchy import SERIES
 from shelfcast.plans.stages import publish_quantiles
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
@@ -18,18 +16,15 @@ def constant_learner_submission(
 ) -> DataFrame:
     """Write the checked quantile file of the per-series forecaster without any trees: a flat baseline."""
     run = Run(spark, input_dir, output_dir, settings)
-    moments = baselines.with_constant_fit(run.series(settings.train_end), settings.train_end, settings.recent_lags).select(
-        *SERIES,
-        F.array_repeat("mean", settings.horizon).alias("means"),
-        F.array_repeat(baselines.constant_variance(settings.variance_mode), settings.horizon).alias("variances"),
-    )
+    moments = baselines.constant_moments(run.series(settings.train_end), settings)
     rows = submission.gaussian_rows(moments, settings.horizon)
     return publish_quantiles(run, rows, run.catalog().count(), submission.BY_LEVEL)
 
 
 def variance_mode_comparison(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the series whose intervals collapse under the default variance mode, judged on the flat baseline."""
-    return baselines.compare_variance_modes(Run(spark, input_dir, settings=settings).series(settings.train_end), settings)
+    run = Run(spark, input_dir, settings=settings)
+    return baselines.compare_variance_modes(run.series(settings.train_end), settings)
 
 
 def rolling_origin_backtest(
@@ -48,6 +43,9 @@ def empirical_quantile_baseline(spark: SparkSession, input_dir: str, *, settings
     return baselines.weekday_quantiles(run.series(settings.train_end), run.calendar, settings.train_end)
 
 
-def autoregressive_recursive_forecast(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def autoregressive_recursive_forecast(
+    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast every series recursively with a small linear model of its own last days."""
-    return baselines.autoregressive_forecast(Run(spark, input_dir, settings=settings).series(settings.train_end), settings)
+    run = Run(spark, input_dir, settings=settings)
+    return baselines.autoregressive_forecast(run.series(settings.train_end), settings)

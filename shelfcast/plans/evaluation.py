@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized
 from shelfcast.functions.quantiles import quantile_rows
-from shelfcast.operators import forecasts, scoring
+from shelfcast.models.baselines import constant_moments
+from shelfcast.operators import forecasts, scoring, submission
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import roll_up
 from shelfcast.operators.prices import with_daily_revenue
@@ -15,6 +16,7 @@ from shelfcast.plans.publishing import stored_moments
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
+from shelfcast.sources.tables import Table
 
 
 def quantile_archive(
@@ -50,7 +52,9 @@ def series_model_comparison(spark: SparkSession, input_dir: str, *, settings: Se
     return scoring.compare_models(_archive_points(Run(spark, input_dir, settings=settings)))
 
 
-def worst_forecast_series(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, n: int = 20) -> DataFrame:
+def worst_forecast_series(
+    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, n: int = 20
+) -> DataFrame:
     """List the ``n`` worst-forecast series per model and level, for a closer look."""
     return scoring.worst_series(_archive_points(Run(spark, input_dir, settings=settings)), n)
 
@@ -58,9 +62,27 @@ def worst_forecast_series(spark: SparkSession, input_dir: str, *, settings: Sett
 def revenue_weighted_pinball(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score past runs so that each series counts in proportion to its revenue in the horizon before the run."""
     run = Run(spark, input_dir, settings=settings)
-    valued = with_daily_revenue(run.history(), run.inputs.read(schemas.PRICES), run.calendar)
-    series = materialized(with_scale(roll_up(valued, settings.observed_end, ["units", "revenue"]), settings.observed_end))
-    return scoring.revenue_weighted_loss(_archive_points(run, series), series, settings.horizon)
+    series = materialized(_valued_series(run))
+    return scoring.revenue_weighted_loss(_archive_points(run, series), series, settings.horizon, by=["model"])
+
+
+def submission_score(
+    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, forecast_dir: str | None = None
+) -> DataFrame:
+    """Score a quantile file on the validation days, per level and, as level 0, in one figure for the whole file.
+
+    ``forecast_dir`` is the output folder of a forecast; without one, the flat baseline is scored. Within a level,
+    series count by their revenue in the last horizon of training. The levels count equally.
+    """
+    run = Run(spark, input_dir, settings=settings)
+    series = materialized(_valued_series(run))
+    if forecast_dir:
+        rows = Table(spark, f"{forecast_dir}/quantiles").read()
+    else:
+        rows = submission.gaussian_rows(constant_moments(series, settings), settings.horizon)
+    points = submission.validation_points(rows, settings.horizon).withColumn("origin_day", F.lit(settings.train_end))
+    scored = forecasts.with_actuals(points, series).where(F.col("wt") > 0)
+    return scoring.with_overall_loss(scoring.revenue_weighted_loss(scored, series, settings.horizon))
 
 
 def point_error_by_horizon(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,9 +98,17 @@ def residual_variance_targets(spark: SparkSession, input_dir: str, *, settings:
 def approx_residual_quantiles(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the quantiles of standardised errors per level and week ahead, to test the normal assumption."""
     run = Run(spark, input_dir, settings=settings)
-    points = forecasts.with_actuals(forecasts.usable_moments(stored_moments(run), settings.horizon), run.scaled_series())
-    spread = points.where(F.col("sigma") > 0).withColumn("week_ahead", F.ceil(F.col("h") / 7).cast("int"))
-    return scoring.estimate_quantiles(spread, ["lvl", "week_ahead"], (F.col("actual") - F.col("mean")) / F.col("sigma"))
+    moments = forecasts.usable_moments(stored_moments(run), settings.horizon).where(F.col("sigma") > 0)
+    week_ahead = F.ceil(F.col("h") / 7).cast("int")
+    points = forecasts.with_actuals(moments, run.scaled_series()).withColumn("week_ahead", week_ahead)
+    return scoring.estimate_quantiles(points, ["lvl", "week_ahead"], (F.col("actual") - F.col("mean")) / F.col("sigma"))
+
+
+def _valued_series(run: Run) -> DataFrame:
+    """Every series with its units, its scale and its revenue by day."""
+    last_day = run.settings.observed_end
+    valued = with_daily_revenue(run.history(), run.inputs.read(schemas.PRICES), run.calendar)
+    return with_scale(roll_up(valued, last_day, ["units", "revenue"]), last_day)
 
 
 def _archive_points(run: Run, series: DataFrame | None = None) -> DataFrame:

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, small_frame
+from shelfcast.cluster import materialized, side_by_side, small_frame
 from shelfcast.functions.days import first_sale_day, on_day, pack_integers, total
 from shelfcast.operators import lines, quality, revisions, scans
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, PAIR, SERIES, by_day
+from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, by_day
 from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.prices import PRICE_KEY, store_prices
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
-from shelfcast.sources.tables import KeyedTable
+from shelfcast.sources.keyed import KeyedTable
 
 
 def history_csv_ingest(
@@ -97,11 +97,13 @@ def history_revision_merge(
         return by_day(pairs.select(*PAIR, F.col("units").cast("array<int>")))
 
     cells = run.keyed_table("daily_history", revisions.CELL, revisions.REVISION_ORDER)
-    cells.base.ensure(run.stamp((schemas.HISTORY,), last_day), original_cells)
-    pairs = run.pairs()
-    run.table("rejected_revisions").replace(revisions.rejected_revisions(incoming, pairs, last_day))
-    winners = shuffle_join(revisions.latest_revisions(incoming, last_day), pairs, PAIR)
-    cells.upsert(winners.withColumnRenamed("new_units", "units"))
+    side_by_side(
+        spark,
+        lambda: cells.base.ensure(run.stamp((schemas.HISTORY,), last_day), original_cells),
+        lambda: run.table("rejected_revisions").replace(revisions.rejected_revisions(incoming, run.pairs(), last_day)),
+    )
+    units = F.col("new_units").alias("units")
+    cells.upsert(_revised_cells(run).select(*revisions.CELL, units, *revisions.REVISION_ORDER, "n_revisions"))
 
     original = cells.base.read().withColumnRenamed("units", "old_units")
     log = original.join(cells.changed(), list(revisions.CELL))
@@ -122,16 +124,23 @@ def rollup_incremental_refresh(
     stamp = run.stamp((schemas.HISTORY,), settings.observed_end)
     original = rollup.base.ensure(stamp, lambda: by_day(run.series(keys=KEYS).drop("n_members"))).read()
 
-    touched = original.join(materialized(net_changes(run).drop("n_cells")), key)
-    rollup.upsert(touched.withColumn("units", F.col("units") + F.col("change")))
-    changed = rollup.changed().where(F.col("change") != 0)
-    return changed.select(*key, (F.col("units") - F.col("change")).alias("old_units"), F.col("units").alias("new_units"))
+    counts = original.where(F.col("lvl") == PAIR_LEVEL).select("id", "day", F.col("units").alias("old_units"))
+    changes = materialized(revisions.series_changes(counts.join(all_revised_cells(run), ["id", "day"])))
+    rollup.upsert(original.join(changes, key).withColumn("units", F.col("units") + F.col("change")))
 
+    changed = rollup.changed().where(F.col("change") != 0).withColumnRenamed("units", "new_units")
+    return changed.select(*key, (F.col("new_units") - F.col("change")).alias("old_units"), "new_units")
 
-def net_changes(run: Run) -> DataFrame:
-    """What the input's revisions add to each series and day, compared with the unrevised history."""
+
+def all_revised_cells(run: Run) -> DataFrame:
+    """The winning revision of every revised history cell, over this run and earlier ones on its output folder."""
+    winners = run.keyed_table("winning_revisions", revisions.CELL, revisions.REVISION_ORDER)
+    return winners.upsert(_revised_cells(run)).read()
+
+
+def _revised_cells(run: Run) -> DataFrame:
     latest = revisions.latest_revisions(run.inputs.read(schemas.REVISIONS), run.settings.observed_end)
-    return revisions.series_changes(revisions.with_original(latest, run.history()))
+    return revisions.of_known_pairs(latest, run.inputs.history_keys())
 
 
 def history_narrow_types(
@@ -172,9 +181,10 @@ def scans_to_dense_panel(
     run = Run(spark, input_dir, output_dir, settings)
     feed, pairs = run.inputs.read(schemas.SCANS), run.pairs()
     window = (settings.scan_start, settings.observed_end)
-    run.table("ignored_scans").replace(scans.scans_outside_panel(feed, run.calendar, pairs, *window))
+    ignored = scans.scans_outside_panel(feed, run.calendar, pairs, *window)
     panel = scans.dense_panel(pairs, scans.window_totals(feed, run.calendar, *window), *window, settings.forecast_end)
-    return run.table("scan_panel").replace(panel).read()
+    run.store(scan_panel=panel, ignored_scans=ignored)
+    return run.table("scan_panel").read()
 
 
 def history_append_days(

@@ -36,9 +36,11 @@ def gaussian_submission(
     run = Run(spark, input_dir, output_dir, settings)
     pairs = materialized(stored_moments(run))
     rows = _gaussian_rows(pairs, settings)
-    run.csv_table("gaussian_files").replace(submission.as_file(rows, settings.horizon, submission.BY_LEVEL, _BY_RUN), _BY_RUN)
-    run.table("gaussian_file_audit").replace(submission.audit_columns(rows, settings.horizon, _BY_RUN))
-    run.table("unpaired_forecasts").replace(pairs.where(F.col("has_means") != F.col("has_variances")))
+    _write_files(run, "gaussian_files", rows, submission.BY_LEVEL)
+    run.store(
+        gaussian_file_audit=submission.audit_columns(rows, settings.horizon, _BY_RUN),
+        unpaired_forecasts=pairs.where(F.col("has_means") != F.col("has_variances")),
+    )
     return submission.without_labels(rows)
 
 
@@ -53,7 +55,7 @@ def rescaled_quantile_submission(
     run = Run(spark, input_dir, output_dir, settings)
     runs = materialized(_network_runs(run))
     rows = submission.rescaled_rows(runs, settings.horizon)
-    run.csv_table("network_files").replace(submission.as_file(rows, settings.horizon, submission.BY_ID, _BY_RUN), _BY_RUN)
+    _write_files(run, "network_files", rows, submission.BY_ID)
     run.table("unknown_series").replace(runs.where(F.isnull("wt")).drop("wt"))
     return submission.without_labels(rows)
 
@@ -61,14 +63,18 @@ def rescaled_quantile_submission(
 def submission_checks(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Audit the quantile files of both forecasters' stored runs, column by column, for missing and negative values."""
     run = Run(spark, input_dir, settings=settings)
-    gaussian = _gaussian_rows(stored_moments(run), settings).withColumn("model", F.lit(forecasts.GAUSSIAN))
-    network = submission.rescaled_rows(_network_runs(run), settings.horizon).withColumn("model", F.lit(forecasts.NETWORK))
+    files = {
+        forecasts.GAUSSIAN: _gaussian_rows(stored_moments(run), settings),
+        forecasts.NETWORK: submission.rescaled_rows(_network_runs(run), settings.horizon),
+    }
+    gaussian, network = (rows.withColumn("model", F.lit(model)) for model, rows in files.items())
     return submission.audit_columns(gaussian.unionByName(network), settings.horizon, ["model", *_BY_RUN])
 
 
 def submission_preview(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, n: int = 25) -> DataFrame:
     """Show the first and last ``n`` rows of each network run's quantile file, in file order."""
-    rows = submission.rescaled_rows(materialized(_network_runs(Run(spark, input_dir, settings=settings))), settings.horizon)
+    run = Run(spark, input_dir, settings=settings)
+    rows = submission.rescaled_rows(materialized(_network_runs(run)), settings.horizon)
     return submission.without_labels(submission.head_and_tail(rows, "origin_day", submission.BY_ID, n))
 
 
@@ -118,7 +124,11 @@ def coherent_quantile_forecast(spark: SparkSession, input_dir: str, *, settings:
     origins = stored.where(F.col("origin_day").between(1, last_day)).agg(F.collect_set("origin_day")).first()[0]
     counts = with_scale(sum_arrays(run.history(), PAIR, ["units"], last_day), last_day)
     pairs = shuffle_join(counts, pair_catalog(run.inputs.history_keys()), PAIR)
-    return scenarios.coherent_quantiles(pairs, forecasts.usable_quantiles(stored), sorted(origins), 2 * settings.horizon)
+    return scenarios.coherent_quantiles(pairs, forecasts.usable_quantiles(stored), origins, 2 * settings.horizon)
+
+
+def _write_files(run: Run, name: str, rows: DataFrame, order: tuple[str, ...]) -> None:
+    run.csv_table(name).replace(submission.as_file(rows, run.settings.horizon, order, _BY_RUN), _BY_RUN)
 
 
 def _gaussian_rows(pairs: DataFrame, settings: Settings) -> DataFrame:
@@ -126,4 +136,5 @@ def _gaussian_rows(pairs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _network_runs(run: Run) -> DataFrame:
-    return submission.pack_runs(forecasts.quantile_steps(run.inputs.read(schemas.SCALED_QUANTILES)), run.scaled_series())
+    steps = forecasts.quantile_steps(run.inputs.read(schemas.SCALED_QUANTILES))
+    return submission.pack_runs(steps, run.scaled_series())

@@ -1,7 +1,8 @@
 -- uses: history_cells, scans_to_dense_panel
 PIVOT (
     SELECT item_id, store_id, old_total, old_nulls, day, units
-    FROM (SELECT item_id, store_id, coalesce(sum(units), 0)::BIGINT AS old_total, count_if(units IS NULL)::INT AS old_nulls
+    FROM (SELECT item_id, store_id, coalesce(sum(units), 0)::BIGINT AS old_total,
+                 count_if(units IS NULL)::INT AS old_nulls
           FROM history_cells WHERE day <= 1913 GROUP BY ALL)
     JOIN scans_to_dense_panel USING (item_id, store_id)
 ) ON day IN (

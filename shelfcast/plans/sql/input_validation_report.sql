@@ -11,4 +11,5 @@ UNION ALL SELECT 'repeated_price_keys', count(*)
 UNION ALL SELECT 'unknown_price_pairs', count(DISTINCT (item_id, store_id))
           FROM weekly_prices ANTI JOIN unit_history USING (item_id, store_id)
 UNION ALL SELECT 'unpriced_pairs', count(*) FROM unit_history ANTI JOIN weekly_prices USING (item_id, store_id)
-UNION ALL SELECT 'unpriced_weeks', count(DISTINCT wm_yr_wk) FROM retail_calendar ANTI JOIN weekly_prices USING (wm_yr_wk)
+UNION ALL SELECT 'unpriced_weeks', count(DISTINCT wm_yr_wk)
+          FROM retail_calendar ANTI JOIN weekly_prices USING (wm_yr_wk)

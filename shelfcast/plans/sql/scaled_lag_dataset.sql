@@ -16,7 +16,8 @@ WITH lagged AS (
         if(event_type_2 IS NULL, -1, dense_rank() OVER (ORDER BY event_type_2 NULLS LAST) - 1)::INT AS event_type_2
     ) FROM calendar_days
 )
-SELECT lvl, id, day, CASE WHEN day <= 1913 THEN 'train' WHEN day <= 1941 THEN 'validation' ELSE 'evaluation' END AS split,
+SELECT lvl, id, day,
+       CASE WHEN day <= 1913 THEN 'train' WHEN day <= 1941 THEN 'validation' ELSE 'evaluation' END AS split,
        units, wt, units / wt AS scaled, wday, month, year - 2011 AS year_frm,
        event_name_1, event_type_1, event_name_2, event_type_2, snap_av, snap_ke, snap_zo,
        lag28, lag35, lag42, lag49, lag56, lag63,

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.cluster import scratch_folder
+from shelfcast.cluster import shared_folder, side_by_side
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import PAIR, roll_up, series_catalog
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.tables import CsvTable, KeyedTable, Table
+from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.tables import CsvTable, Table
 
 
 class Run:
@@ -27,6 +29,7 @@ class Run:
         self.settings = settings
         self.inputs = Inputs(spark, input_dir)
         self._output_dir = output_dir
+        self._id = uuid.uuid4().hex
         self._fingerprints: dict[tuple[str, ...], str] = {}
 
     @cached_property
@@ -56,8 +59,8 @@ class Run:
 
     def path(self, name: str) -> str:
         """Where the named output goes."""
-        self._output_dir = self._output_dir or scratch_folder(self.spark)
-        return f"{str(self._output_dir).rstrip('/')}/{name}"
+        folder = self._output_dir or f"{shared_folder(self.spark)}/run-{self._id}"
+        return f"{str(folder).rstrip('/')}/{name}"
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
@@ -68,6 +71,11 @@ class Run:
     def keyed_table(self, name: str, key: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key, precedence)
 
+    def store(self, stamp: str | None = None, **tables: DataFrame) -> None:
+        """Replace several tables, side by side."""
+        writes = (partial(self.table(name).replace, rows, stamp=stamp) for name, rows in tables.items())
+        side_by_side(self.spark, *writes)
+
     def stamp(self, tables: tuple[str, ...], *parameters: object) -> str:
         """A mark for work done from these input tables and parameters, which changes whenever they do."""
         if tables not in self._fingerprints:

@@ -13,8 +13,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Folder
@@ -99,12 +98,14 @@ class Table(Artifact):
         """Build and store the table, unless an earlier run already did so under the same stamp."""
         return self if self.stamp == stamp else self.replace(build(), partition_by, stamp)
 
-    def clear(self, schema: StructType) -> None:
+    def clear(self, schema: StructType, properties: dict[str, Any] | None = None) -> None:
         """Make the table an empty one of the given schema."""
-        self._record([], schema=schema.jsonValue())
+        self._record([], schema=schema.jsonValue(), properties=properties)
 
-    def append(self, rows: DataFrame, stamp: str | None = None) -> Table:
-        self._record([*self._parts, self._write_part(rows, ())], schema=rows.schema.jsonValue(), stamp=stamp)
+    def append(self, rows: DataFrame, stamp: str | None = None, properties: dict[str, Any] | None = None) -> Table:
+        """Add ``rows``, which must have the columns of those already there."""
+        parts = [*self._parts, self._write_part(rows, ())]
+        self._record(parts, schema=rows.schema.jsonValue(), stamp=stamp, properties=properties)
         return self
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> Table:
@@ -147,75 +148,3 @@ class CsvTable(Table):
 
     def _load(self, schema: StructType, root: str, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine=True, basePath=root).csv(paths)
-
-
-class KeyedTable:
-    """A table with one row per key that takes upserts.
-
-    An upsert writes the changed rows only, so its cost does not depend on the size of the table.
-    Reading lays the changes over the starting rows in ``base``. Of several changes to a key, the one
-    that is greatest in ``precedence`` wins, and then the one written last. Repeating an upsert
-    therefore does no harm, and with a precedence neither does changing their order.
-    """
-
-    MAX_CHANGE_SETS = 16
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], precedence: Sequence[str] = ()) -> None:
-        self.key = list(key)
-        self.precedence = list(precedence)
-        self.base = Table(spark, f"{path}/base")
-        self._changes = Table(spark, f"{path}/changes")
-
-    @property
-    def stamp(self) -> str | None:
-        """The stamp of the last upsert."""
-        return self._changes.stamp
-
-    def create(self, schema: StructType) -> KeyedTable:
-        """Make the table readable before its first rows arrive."""
-        if not self._changes.version:
-            self._changes.clear(StructType(list(schema)).add("_version", "integer").add("_deleted", "boolean"))
-        return self
-
-    def upsert(self, rows: DataFrame, stamp: str | None = None, delete: Column | bool = False) -> KeyedTable:
-        """Insert or replace ``rows``, one per key. Those for which ``delete`` holds take their key out instead."""
-        marks = {"_version": F.lit(self._changes.version), "_deleted": F.lit(delete)}
-        self._changes.append(rows.withColumns(marks), stamp)
-        if len(self._changes.locations) > self.MAX_CHANGE_SETS:
-            self._changes.replace(self._winners(self._changes.read()), stamp=stamp)
-        return self
-
-    def changed(self) -> DataFrame:
-        """The current rows of the keys that have been upserted."""
-        return self._current(self._changes.read())
-
-    def read(self) -> DataFrame:
-        return self._merged(lambda rows: rows)
-
-    def read_matching(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The rows that agree with one of ``wanted`` on the key, or on the given part of it.
-
-        ``wanted`` should be read from storage. Spark then knows its size, and if it is small filters the
-        table as it is scanned instead of shuffling it.
-        """
-        on = list(on) or self.key
-        return self._merged(lambda rows: rows.join(wanted.select(on), on, "left_semi").select(rows.columns))
-
-    def _merged(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if not self._changes.version:
-            return restrict(self.base.read())
-        changes = self._changes.read()
-        current = self._current(restrict(changes))
-        if not self.base.version:
-            return current
-        untouched = restrict(self.base.read()).join(changes.select(self.key), self.key, "left_anti")
-        return current.unionByName(untouched, allowMissingColumns=True)
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return self._winners(changes).where(~F.col("_deleted")).drop("_version", "_deleted")
-
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        if len(self._changes.locations) <= 1:
-            return changes
-        newest_first = Window.partitionBy(self.key).orderBy([F.desc(name) for name in (*self.precedence, "_version")])
-        return changes.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")

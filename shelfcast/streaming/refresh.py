@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized
+from shelfcast.cluster import cached
 from shelfcast.functions.days import first_sale_day, total
 from shelfcast.operators import forecasts, lines, revisions
 from shelfcast.operators.dataset import with_scale
@@ -23,34 +23,38 @@ def stream_scale_refresh(
 ) -> DataFrame:
     """Keep every series' total, first sale day and scale current while restated counts arrive in any order.
 
-    A batch adds its net effect to the stored units of the series it touches; nothing is rolled up again.
-    Revisions of unknown pairs or days go to ``refused_revisions``.
+    The history is rolled up once per output folder. After that, a batch adds its net effect to the stored units
+    of the series it touches. Revisions of unknown pairs or days go to ``refused_revisions``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    last_day, history, pairs = settings.observed_end, run.history(), run.pairs()
+    last_day, keys = settings.observed_end, run.inputs.history_keys()
     arriving = feed(run, schemas.REVISIONS)
 
-    def profiled(series: DataFrame) -> DataFrame:
-        return with_scale(series, last_day).withColumns({"total_units": total("units"), "first_sale_day": first_sale_day("units")})
+    def profiled(series: DataFrame, n_revised_cells: Column) -> DataFrame:
+        facts = {"total_units": total("units"), "first_sale_day": first_sale_day("units")}
+        return with_scale(series, last_day).withColumns(facts | {"n_revised_cells": n_revised_cells.cast("bigint")})
 
     scales = run.keyed_table("series_scales", SERIES)
-    unrevised = profiled(run.series()).withColumn("n_revised_cells", F.lit(0).cast("bigint"))
-    scales.base.ensure(run.stamp((schemas.HISTORY,), last_day), lambda: unrevised)
-    no_cells = revisions.latest_revisions(spark.createDataFrame([], arriving.schema), last_day).drop("n_revisions")
-    applied = run.keyed_table("revised_cells", revisions.CELL, revisions.REVISION_ORDER).create(no_cells.schema)
+    scales.base.ensure("unrevised", lambda: profiled(run.series(), F.lit(0)), ["lvl"])
+    cell_schema = revisions.latest_revisions(arriving, last_day).drop("n_revisions").schema
+    applied = run.keyed_table("revised_cells", revisions.CELL, revisions.REVISION_ORDER).create(cell_schema)
     refused = run.keyed_table("refused_revisions", ["revision_id"])
 
+    def update_series(cells: DataFrame, stamp: str) -> None:
+        original = revisions.with_old_units(cells, scales.base.read())
+        fresh = revisions.still_to_apply(original, applied.read_matching(cells))
+        with cached(revisions.series_changes(fresh, F.count_if("is_first").alias("n_new"))) as changes:
+            updated = revisions.apply_changes(scales.read_matching(changes), changes, F.sum("n_new").alias("n_new"))
+            scales.upsert(profiled(updated, F.col("n_revised_cells") + F.col("n_new")).drop("n_new"), stamp)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refused.upsert(revisions.rejected_revisions(batch, pairs, last_day))
-        cells = materialized(revisions.with_original(revisions.latest_revisions(batch, last_day), history))
-        # The series take increments, so their stamp keeps a repeated batch out. They are written before the
-        # cells because the increments are measured against the cells as they were.
-        if scales.stamp != f"batch {batch_id}":
-            changes = materialized(revisions.series_changes(revisions.still_to_apply(cells, applied.read_matching(cells))))
-            updated = revisions.apply_changes(scales.read_matching(changes), changes, F.sum("n_cells").alias("n_new"))
-            counted = updated.withColumn("n_revised_cells", F.col("n_revised_cells") + F.col("n_new")).drop("n_new")
-            scales.upsert(profiled(counted), f"batch {batch_id}")
-        applied.upsert(cells.select(no_cells.columns))
+        refused.upsert(revisions.rejected_revisions(batch, run.pairs(), last_day))
+        with cached(revisions.of_known_pairs(revisions.latest_revisions(batch, last_day), keys)) as cells:
+            # The series take increments, so their stamp keeps a repeated batch out. They are written before
+            # the cells because the increments are measured against the cells as they were.
+            if scales.stamp != f"batch {batch_id}":
+                update_series(cells, f"batch {batch_id}")
+            applied.upsert(cells.select(cell_schema.names))
 
     drain(run, to_function(run, arriving, "series_scales", apply))
     return scales.read().select(*SERIES, "total_units", "first_sale_day", "wt", "n_revised_cells")
@@ -69,9 +73,9 @@ def stream_price_refresh(
     states = run.keyed_table("state_prices", STATE_PRICE_KEY).create(state_prices(stores.read()).schema)
 
     def apply(batch: DataFrame, _: int) -> None:
-        winners = materialized(lines.winning_prices(batch))
-        neighbours = stores.upsert(winners).read_matching(winners, ["item_id", "wm_yr_wk"])
-        states.upsert(state_prices(neighbours).join(with_state(winners), list(STATE_PRICE_KEY), "left_semi"))
+        with cached(lines.winning_prices(batch)) as winners:
+            neighbours = stores.upsert(winners).read_matching(winners, ["item_id", "wm_yr_wk"])
+            states.upsert(state_prices(neighbours).join(with_state(winners), list(STATE_PRICE_KEY), "left_semi"))
 
     malformed = to_files(run, lines.malformed_lines(parsed), "malformed_price_lines")
     drain(run, to_function(run, parsed, "state_prices", apply), malformed)

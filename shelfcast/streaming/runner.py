@@ -31,7 +31,7 @@ def to_files(run: Run, rows: DataFrame, name: str) -> DataStreamWriter:
 
 def to_function(run: Run, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat for a batch."""
-    return rows.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", _checkpoint(run, name))
+    return rows.writeStream.outputMode("update").foreachBatch(apply).options(checkpointLocation=_checkpoint(run, name))
 
 
 def drain(run: Run, *writers: DataStreamWriter) -> None:

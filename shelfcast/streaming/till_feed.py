@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.cluster import materialized
+from shelfcast.cluster import cached
 from shelfcast.operators import scans
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.forecasts import latest_upper_bounds, usable_quantiles
@@ -63,7 +63,8 @@ def stream_day_close(
     for name, belongs in (("closed", ~F.col("is_late")), ("late", F.col("is_late"))):
         measures.append(F.sum(F.when(belongs, F.col("units")).otherwise(0)).alias(f"{name}_units"))
         measures.append(F.count_if(belongs).alias(f"{name}_scans"))
-    totals = scans.counted_scans(arriving, run.calendar, ["store_id", "is_late"]).groupBy("store_id", "day").agg(*measures)
+    counted = scans.counted_scans(arriving, run.calendar, ["store_id", "is_late"])
+    totals = counted.groupBy("store_id", "day").agg(*measures)
     return _keep_totals(run, totals, "store_days", ["store_id", "day"], to_files(run, late, "late_scans"))
 
 
@@ -79,9 +80,9 @@ def stream_lag_window(
     windows = run.keyed_table("lag_windows", PAIR).create(empty.schema)
 
     def advance(batch: DataFrame, _: int) -> None:
-        changed = materialized(batch)
-        stored = windows.read_matching(changed.where(F.isnull("day")), PAIR)
-        windows.upsert(scans.lag_windows(changed, settings.recent_lags, stored))
+        with cached(batch):
+            stored = windows.read_matching(batch.where(F.isnull("day")))
+            windows.upsert(scans.lag_windows(batch, settings.recent_lags, stored))
 
     drain(run, to_function(run, totals, "lag_windows", advance))
     return windows.read()
@@ -108,15 +109,21 @@ def stream_forecast_breaches(
     def compared(days: DataFrame) -> DataFrame:
         return days.join(bounds, key).select(*key, "origin_day", "units", "upper_bound")
 
+    alerts = run.keyed_table("open_alerts", key).create(compared(totals).schema)
+    breached = F.col("units") > F.col("upper_bound")
+
     def raise_or_withdraw(batch: DataFrame, _: int) -> None:
-        alerts.upsert(compared(materialized(batch)), delete=F.col("units") <= F.col("upper_bound"))
+        with cached(batch):
+            days = compared(batch).join(alerts.read().select(*key, F.lit(True).alias("was_open")), key, "left")
+            alerts.upsert(days.where(breached | F.col("was_open")).drop("was_open"), delete=~breached)
 
-    alerts = run.keyed_table("open_alerts", key).create(compared(totals).schema)
     drain(run, to_function(run, totals, "open_alerts", raise_or_withdraw))
     return alerts.read()
 
 
-def _keep_totals(run: Run, totals: DataFrame, name: str, key: Sequence[str], *side_outputs: DataStreamWriter) -> DataFrame:
+def _keep_totals(
+    run: Run, totals: DataFrame, name: str, key: Sequence[str], *side_outputs: DataStreamWriter
+) -> DataFrame:
     table = run.keyed_table(name, key).create(totals.schema)
     drain(run, to_function(run, totals, name, lambda batch, _: table.upsert(batch)), *side_outputs)
     return table.read()
