@@ -24,7 +24,7 @@ def sql_result(name: str, input_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Floats may differ by rounding."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
