@@ -49,17 +49,17 @@ def first_sale_day(units: Column | str) -> Column:
 
 def last_sale_day(units: Column | str) -> Column:
     """The last day with units above 0, or null."""
-    return F.size(units) + 1 - first_sale_day(F.reverse(units))
+    return F.array_size(units) + 1 - first_sale_day(F.reverse(units))
 
 
-def mean_abs_change(units: Column | str, last_day: Column | int) -> Column:
+def mean_abs_change(units: Column | str, last_day: int) -> Column:
     """A series' scale, ``wt``: its mean absolute day-to-day change from day 1 through ``last_day``."""
     changes = F.zip_with(
         between_days(units, 2, last_day),
         between_days(units, 1, last_day - 1),
         lambda today, yesterday: F.abs(today - yesterday),
     )
-    return F.try_divide(total(changes), F.lit(last_day - 1))
+    return total(changes) / (last_day - 1)
 
 
 def collect_runs(start: Column | str, value: Column | str, length: Column | int = 1) -> Column:

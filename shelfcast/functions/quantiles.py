@@ -51,7 +51,7 @@ def gaussian_quantiles(mean: Column, sigma: Column) -> Column:
 
 def is_usable(values: Column | str) -> Column:
     """Whether a list holds exactly one finite value per quantile."""
-    return F.coalesce((F.size(values) == len(QUANTILES)) & F.forall(values, is_finite), F.lit(False))
+    return F.coalesce((F.array_size(values) == len(QUANTILES)) & F.forall(values, is_finite), F.lit(False))
 
 
 def rescaled(values: Column, scale: Column) -> Column:

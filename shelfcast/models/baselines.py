@@ -6,14 +6,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import between_days, first_sale_day, mean_abs_change, on_day, total
+from shelfcast.functions.days import day_range, first_sale_day, on_day
 from shelfcast.functions.numeric import snap_to_zero, variance_from_log
 from shelfcast.functions.quantiles import QUANTILES, gaussian_quantiles, mean_pinball
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.features import with_labels
+from shelfcast.operators.forecasts import RUN
 from shelfcast.operators.hierarchy import SERIES
 from shelfcast.settings import VARIANCE_MODES, Settings
 
@@ -21,72 +22,78 @@ _SMALLEST_SIGMA = 1e-9
 _RIDGE_PENALTY = 1.0
 
 
-def with_constant_fit(series: DataFrame, train_end: Column | int, n_lags: int) -> DataFrame:
-    """Add what the mean and variance models predict before their first tree: the means of their targets.
+def _constant_fit_by_value(series: DataFrame, origins: Sequence[int], n_lags: int, days_ahead: int = 0) -> DataFrame:
+    """What the mean and variance models predict before their first tree: the means of their targets.
 
-    ``l2`` and ``log_residual`` are null unless the labels vary. Without labels, ``mean`` is that of the days
-    since the first sale, or 0.
+    Such a fit depends only on how often each count occurs, so there is one row per origin, series and
+    ``value``. Each carries the fit, the ``scale`` as of the origin, and ``n_ahead``, how often the value occurs
+    in the days ahead. ``l2`` and ``log_residual`` are null unless the labels vary. Without labels, ``mean`` is
+    that of the days since the first sale, or 0.
     """
-    labels, squares = F.col("labels"), F.col("squares")
-    mean = F.coalesce(*(F.try_divide(total(name), F.array_size(name)) for name in ("labels", "active")), F.lit(0.0))
+    day, origin, first_sale, value = map(F.col, ("day", "origin_day", "first_sale", "value"))
+    counts = (
+        series.withColumn("first_sale", first_sale_day("units"))
+        .withColumn("origin_day", F.explode(F.lit(list(origins))))
+        .withColumn("day", F.explode(day_range(1, origin + days_ahead)))
+        .withColumn("value", on_day("units", day))
+        .groupBy(*RUN, "value")
+        .agg(
+            F.count_if(day.between(first_sale + n_lags, origin)).alias("n_labels"),
+            F.count_if(day.between(first_sale, origin)).alias("n_active"),
+            F.count_if(day > origin).alias("n_ahead"),
+            F.sum(F.when(day <= origin, F.abs(value - on_day("units", day - 1)))).alias("change"),
+        )
+    )
+    run = Window.partitionBy(*RUN)
 
-    def repeated(name: str) -> Column:
-        # Spark would inline a column used inside a lambda, and so work it out again for every element.
-        return F.array_repeat(F.col(name), F.size(labels))
+    def average(term: Column, count: str) -> Column:
+        return F.try_divide(F.sum(term * F.col(count)).over(run), F.sum(count).over(run))
 
-    logs = F.zip_with(squares, repeated("l2"), lambda square, floor: F.log(square + floor))
+    square = F.when(F.col("n_labels") > 0, F.pow(value - F.col("mean"), 2))
     return (
-        with_labels(series, train_end, n_lags)
-        .withColumn("mean", mean)
-        .withColumn("squares", F.zip_with(labels, repeated("mean"), lambda label, mean: F.pow(label - mean, 2)))
-        .withColumn("l2", F.array_min(F.array_remove(squares, 0.0)) / 2)
-        .withColumn("log_residual", F.when(F.col("l2").isNotNull(), total(logs, "double") / F.size(labels)))
+        counts.withColumn("scale", F.try_divide(F.sum("change").over(run), origin - 1))
+        .withColumn("mean", F.coalesce(average(value, "n_labels"), average(value, "n_active"), F.lit(0.0)))
+        .withColumn("l2", F.min(F.when(square > 0, square)).over(run) / 2)
+        .withColumn("log_residual", average(F.log(square + F.col("l2")), "n_labels"))
     )
 
 
-def constant_variance(mode: str) -> Column:
-    """The variance of a constant fit."""
+def _constant_fits(series: DataFrame, settings: Settings) -> DataFrame:
+    by_value = _constant_fit_by_value(series, [settings.train_end], settings.recent_lags)
+    return by_value.select(*SERIES, "mean", "l2", "log_residual").distinct()
+
+
+def _variance(mode: str) -> Column:
     return variance_from_log(F.col("log_residual"), F.col("l2"), mode)
 
 
 def constant_moments(series: DataFrame, settings: Settings) -> DataFrame:
     """Each series' constant fit as arrays of ``means`` and ``variances`` over one horizon."""
-    return with_constant_fit(series, settings.train_end, settings.recent_lags).select(
+    return _constant_fits(series, settings).select(
         *SERIES,
         F.array_repeat("mean", settings.horizon).alias("means"),
-        F.array_repeat(constant_variance(settings.variance_mode), settings.horizon).alias("variances"),
+        F.array_repeat(_variance(settings.variance_mode), settings.horizon).alias("variances"),
     )
 
 
 def compare_variance_modes(series: DataFrame, settings: Settings) -> DataFrame:
     """Both modes' standard deviations for the constant fit of every series whose labels vary."""
-    sigmas = {
-        f"sigma_{mode}": snap_to_zero(F.sqrt(constant_variance(mode)), _SMALLEST_SIGMA) for mode in VARIANCE_MODES
-    }
-    fits = with_constant_fit(series, settings.train_end, settings.recent_lags).withColumns(sigmas)
-    collapsed = F.col("sigma_default") < F.col("sigma_inverse") / 2
-    # A filter on l2 would be pushed below the fit and compute it a second time.
-    row = F.struct("mean", "l2", *sigmas, collapsed.alias("collapsed"))
-    return fits.select(*SERIES, F.inline(F.when(F.col("l2").isNotNull(), F.array(row))))
+    sigmas = (snap_to_zero(F.sqrt(_variance(mode)), _SMALLEST_SIGMA).alias(f"sigma_{mode}") for mode in VARIANCE_MODES)
+    fits = _constant_fits(series, settings).where(F.col("l2").isNotNull()).select(*SERIES, "mean", "l2", *sigmas)
+    return fits.withColumn("collapsed", F.col("sigma_default") < F.col("sigma_inverse") / 2)
 
 
 def backtest_constant_fit(series: DataFrame, origins: Sequence[int], settings: Settings) -> DataFrame:
     """The constant fit's scaled pinball loss per origin, variance mode and level. Nothing looks past its origin."""
-    origin = F.col("origin_day")
-    runs = series.withColumn("origin_day", F.explode(F.lit(list(origins))))
-    fits = with_constant_fit(runs, origin, settings.recent_lags).withColumn("scale", mean_abs_change("units", origin))
-    forecasts = (
-        F.struct(
-            F.lit(mode).alias("variance_mode"),
-            gaussian_quantiles(F.col("mean"), F.sqrt(constant_variance(mode))).alias("values"),
-        )
-        for mode in VARIANCE_MODES
-    )
-    actuals = F.when(F.col("scale") > 0, between_days("units", origin + 1, origin + settings.horizon))
-    days = fits.select("*", F.inline(F.array(*forecasts))).select("*", F.posexplode(actuals).alias("step", "actual"))
-    return days.groupBy("origin_day", "variance_mode", "lvl").agg(
-        F.count_if(F.col("step") == 0).alias("n_series"),
-        F.avg(mean_pinball(F.col("actual"), F.col("values")) / F.col("scale")).alias("loss"),
+    n_ahead = F.col("n_ahead")
+    fits = _constant_fit_by_value(series, origins, settings.recent_lags, settings.horizon)
+    sigmas = F.create_map(*(part for mode in VARIANCE_MODES for part in (F.lit(mode), F.sqrt(_variance(mode)))))
+    scored = fits.where((F.col("scale") > 0) & (n_ahead > 0))
+    by_mode = scored.select("*", F.explode(sigmas).alias("variance_mode", "sigma"))
+    loss = mean_pinball(F.col("value"), gaussian_quantiles(F.col("mean"), F.col("sigma"))) / F.col("scale")
+    return by_mode.groupBy("origin_day", "variance_mode", "lvl").agg(
+        (F.sum(n_ahead) / settings.horizon).cast("bigint").alias("n_series"),
+        (F.sum(loss * n_ahead) / F.sum(n_ahead)).alias("loss"),
     )
 
 
@@ -103,7 +110,7 @@ def weekday_quantiles(series: DataFrame, calendar: Calendar, train_end: int) ->
         .select("*", F.inline(F.expr(f"array({', '.join(weekdays)})")))
         .select(*SERIES, "wday", in_order.alias("units"))
     )
-    n_days = F.size("units")
+    n_days = F.array_size("units")
     ranks = {quantile.column: F.floor((n_days * quantile.per_mille - 1) / 1000).cast("int") for quantile in QUANTILES}
     row = F.struct(n_days.alias("n_days"), *(F.get("units", rank).alias(name) for name, rank in ranks.items()))
     return ordered.select(*SERIES, "wday", F.inline(F.when(n_days > 0, F.array(row))))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import between_days, total
+from shelfcast.functions.days import between_days, day_range, total
 from shelfcast.functions.quantiles import QUANTILE_LEVELS, QUANTILES
 from shelfcast.operators.forecasts import RUN
 from shelfcast.operators.hierarchy import KEYS, PAIR_LEVEL, roll_up, series_id
@@ -24,6 +24,10 @@ from shelfcast.operators.joins import shuffle_join
 
 # The k-th smallest of these scenarios is the quantile k / 200, so all nine are among them.
 N_SCENARIOS = 199
+# What each quantile contributes to each scenario, interpolating linearly between neighbouring quantiles.
+_INTERPOLATION = np.array(
+    [np.interp(np.linspace(0, 1, N_SCENARIOS + 2)[1:-1], QUANTILE_LEVELS, e) for e in np.eye(len(QUANTILES))]
+)
 _WEEK = 7
 # The days up to an origin that its scenarios draw on. A shorter history is repeated.
 _HISTORY_DAYS = N_SCENARIOS + _WEEK
@@ -60,7 +64,7 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
     drawn = inputs.mapInArrow(run, f"{inputs.select('origin_day', *KEYS).schema.toDDL()}, draws array<double>")
     summed = roll_up(drawn, n_steps * width, ["draws"], by=["origin_day"])
     start = (F.col("h") - 1) * width
-    steps = summed.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(n_steps)))).select(
+    steps = summed.withColumn("h", F.explode(day_range(1, n_steps))).select(
         *RUN,
         "h",
         F.get("draws", start).cast("bigint").alias("n_forecast"),
@@ -77,10 +81,11 @@ def _draw(units: list[int], wt: float, steps: list[dict] | None, seed: int, n_st
     surprises = past[_WEEK:] - past[:-_WEEK]
     # Ties, which sparse series are full of, are broken at random so that they suggest no dependence.
     order = np.lexsort([np.random.default_rng(seed).random(N_SCENARIOS), surprises])
-    levels = (np.argsort(order) + 1) / (N_SCENARIOS + 1)
+    weights = _INTERPOLATION[:, np.argsort(order)]
 
     draws = np.tile(np.append(0, past[_WEEK:].clip(min=0)), (n_steps, 1))
-    for step in steps or ():
-        quantiles = np.sort(step["values"]).clip(min=0) * wt
-        draws[step["h"] - 1] = np.append(1, np.interp(levels, QUANTILE_LEVELS, quantiles))
+    if steps:
+        rows = [step["h"] - 1 for step in steps]
+        quantiles = np.sort([step["values"] for step in steps]).clip(min=0) * wt
+        draws[rows, 0], draws[rows, 1:] = 1, quantiles @ weights
     return draws

@@ -49,7 +49,8 @@ def with_first_row(series: DataFrame, settings: Settings) -> DataFrame:
     """
     first_sale = F.col("first_sale")
     first_row = F.greatest(first_sale, F.lit(settings.start_day)) + max(settings.seasonal_lags)
-    profiled = with_scale(series, settings.observed_end).withColumn("first_sale", first_sale_day("units"))
+    scale_end = settings.train_end if settings.scale_on_training_days else settings.observed_end
+    profiled = with_scale(series, scale_end).withColumn("first_sale", first_sale_day("units"))
     return profiled.withColumn("first_row", F.when(first_sale.isNotNull() & (F.col("wt") > 0), first_row))
 
 

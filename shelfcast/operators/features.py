@@ -28,7 +28,7 @@ def feature_order(calendar_features: DataFrame, n_lags: int) -> list[str]:
     return [*lags, *shared_feature_names(calendar_features), "snap", "sell_price"]
 
 
-def with_labels(series: DataFrame, train_end: Column | int, n_lags: int) -> DataFrame:
+def with_labels(series: DataFrame, train_end: int, n_lags: int) -> DataFrame:
     """Add what a model trained through ``train_end`` knows of a series.
 
     ``first_sale`` is null if nothing has sold by then. ``active`` holds the units from that day on, and
@@ -62,7 +62,7 @@ def seed_windows(series: DataFrame, settings: Settings) -> DataFrame:
     """The lags of the first day after training. Days before the first sale are null."""
     known = with_labels(series, settings.train_end, settings.recent_lags).where(F.col("first_sale").isNotNull())
     lags = (F.try_element_at("active", F.lit(-lag)).alias(f"lag{lag}") for lag in range(1, settings.recent_lags + 1))
-    return known.select(*SERIES, *lags, F.least(F.size("active"), F.lit(settings.recent_lags)).alias("n_values"))
+    return known.select(*SERIES, *lags, F.least(F.array_size("active"), F.lit(settings.recent_lags)).alias("n_values"))
 
 
 def _with_day_features(rows: DataFrame, leading: dict[str, Column], calendar_features: DataFrame) -> DataFrame:

@@ -114,12 +114,14 @@ def incomplete_series(scaled_quantiles: DataFrame, catalog: DataFrame, n_steps:
     expected = lookup_join(catalog, runs, ["lvl"], "id").select(*RUN, F.lit(True).alias("known"))
     usable = F.coalesce("steps", F.array().cast("array<int>"))
     status = (
-        F.when(F.isnull("known"), "unknown").when(F.isnull("steps"), "absent").when(F.size(usable) < n_steps, "partial")
+        F.when(F.isnull("known"), "unknown")
+        .when(F.isnull("steps"), "absent")
+        .when(F.array_size(usable) < n_steps, "partial")
     )
     findings = shuffle_join(expected, covered, RUN, "full").select(
         *RUN,
         status.alias("status"),
-        F.size(usable).alias("usable_steps"),
+        F.array_size(usable).alias("usable_steps"),
         F.array_min(F.array_except(day_range(1, n_steps), usable)).alias("first_missing_h"),
     )
     return findings.where(F.col("status").isNotNull())
@@ -132,15 +134,20 @@ def with_actuals(points: DataFrame, scaled_series: DataFrame) -> DataFrame:
     return matched.select(*points.columns, actual.alias("actual"), "wt").where(F.col("actual").isNotNull())
 
 
-def archive_points(moments: DataFrame, quantiles: DataFrame, scaled_series: DataFrame) -> DataFrame:
-    """Both forecasters' nine ``values`` per point, in units, beside what sold.
+def only_with_scale(scaled_series: DataFrame) -> DataFrame:
+    """Hide the units of series without a scale, for which no scaled score exists, so that they have no actuals.
 
-    Series without a scale are left out, since no scaled score exists for them.
+    A filter would be pushed below the scale and work it out a second time.
     """
+    return scaled_series.withColumn("units", F.when(F.col("wt") > 0, F.col("units")))
+
+
+def archive_points(moments: DataFrame, quantiles: DataFrame, scaled_series: DataFrame) -> DataFrame:
+    """Both forecasters' nine ``values`` per point, in units, beside what sold."""
     normal = gaussian_quantiles(F.col("mean"), F.col("sigma"))
     gaussian = moments.select(F.lit(GAUSSIAN).alias("model"), *POINT, normal.alias("values"))
     network = quantiles.select(F.lit(NETWORK).alias("model"), *POINT, "values")
-    points = with_actuals(gaussian.unionByName(network), scaled_series).where(F.col("wt") > 0)
+    points = with_actuals(gaussian.unionByName(network), only_with_scale(scaled_series))
     to_units = F.when(F.col("model") == NETWORK, F.col("wt")).otherwise(1.0)
     return points.withColumn("values", rescaled(F.col("values"), to_units))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.days import day_range, on_day
 from shelfcast.operators.aggregates import sum_arrays
+from shelfcast.operators.joins import SALTS
 
 # The keys of each level, in the order in which they appear in its series ids.
 LEVELS: dict[int, tuple[str, ...]] = {
@@ -66,6 +67,15 @@ def pair_catalog(history: DataFrame) -> DataFrame:
     return history.groupBy(*PAIR).agg(others).select(*PAIR, "others.*")
 
 
+def near_by_item(history: DataFrame) -> DataFrame:
+    """Spread history rows evenly, each item's rows in a few places, so that item sums too shrink before a shuffle.
+
+    The salt splits a large item, and the rebalance splits it further if need be.
+    """
+    salted = history.withColumn("_salt", F.pmod(F.hash("store_id"), F.lit(SALTS)))
+    return salted.hint("rebalance", "item_id", "_salt").drop("_salt")
+
+
 def roll_up(
     rows: DataFrame,
     length: int,
@@ -76,11 +86,9 @@ def roll_up(
 ) -> DataFrame:
     """Sum array ``columns`` into every series, null elements as 0, in one pass over the rows.
 
-    Returns one row per value of ``by`` and series, with the wanted ``keys`` and ``n_members``. The rows are
-    first gathered by item, so that the item levels too shrink before they are shuffled. Unlike a
-    repartition, the rebalance splits an item that is too large for one task.
+    Returns one row per value of ``by`` and series, with the wanted ``keys`` and ``n_members``.
     """
-    members = memberships(rows.hint("rebalance", "item_id"), levels).withColumns({key: level_key(key) for key in keys})
+    members = memberships(rows, levels).withColumns({key: level_key(key) for key in keys})
     return sum_arrays(members, [*by, *SERIES, *keys], columns, length)
 
 

@@ -30,7 +30,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Every price line with its ``status``, and its four typed fields if that is ``ok``."""
     store, item, week, price = (F.get("fields", index) for index in range(4))
     status = (
-        F.when(~F.size("fields").eqNullSafe(4), "field_count")
+        F.when(~F.array_size("fields").eqNullSafe(4), "field_count")
         .when(store == "store_id", HEADER)
         .when((store == "") | (item == ""), "bad_key")
         .when(~matches(week, _DIGITS), "bad_week")
@@ -58,7 +58,7 @@ def parse_history_lines(lines: DataFrame, n_days: int) -> DataFrame:
     labels = {name: F.get("fields", index) for index, name in enumerate(schemas.COLUMNS[schemas.HISTORY])}
     counts = F.slice("fields", len(labels) + 1, n_days)
     status = (
-        F.when(~F.size("fields").eqNullSafe(len(labels) + n_days), "field_count")
+        F.when(~F.array_size("fields").eqNullSafe(len(labels) + n_days), "field_count")
         .when(labels["id"] == "id", HEADER)
         .when((labels["item_id"] == "") | (labels["store_id"] == ""), "bad_key")
         .when(~F.forall(F.array_distinct(counts), lambda count: matches(count, f"(-?{_DIGITS})?")), "bad_count")

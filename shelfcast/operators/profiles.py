@@ -46,7 +46,7 @@ def eligibility(series: DataFrame, settings: Settings) -> DataFrame:
         "units",
         F.coalesce(F.array_size(labels), F.lit(0)).alias("n_labels"),
         F.when(labels.isNull(), "zero")
-        .when(F.size(labels) == 0, "short")
+        .when(F.array_size(labels) == 0, "short")
         .when(F.array_min(labels) == F.array_max(labels), "flat")
         .otherwise("model")
         .alias("series_model"),

@@ -53,8 +53,8 @@ def count_findings(findings: DataFrame) -> DataFrame:
 def _pair_findings(history: DataFrame, prices: DataFrame) -> DataFrame:
     defects = {
         "null_key_rows": (F.isnull("dept_id") | F.isnull("cat_id") | F.isnull("state_id")).cast("int"),
-        "null_cells": F.size(F.filter("units", lambda units: units.isNull())),
-        "negative_cells": F.size(F.filter("units", lambda units: units < 0)),
+        "null_cells": F.array_size(F.filter("units", lambda units: units.isNull())),
+        "negative_cells": F.array_size(F.filter("units", lambda units: units < 0)),
         "never_sold_rows": F.when(F.array_max("units") > 0, 0).otherwise(1),
     }
     sold = history.select(*PAIR, F.lit(True).alias("is_sales"), *(count.alias(name) for name, count in defects.items()))

@@ -34,12 +34,18 @@ def step_columns(horizon: int) -> list[str]:
     return [f"f{h}" for h in range(1, horizon + 1)]
 
 
-def gaussian_rows(moments: DataFrame, horizon: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows from the arrays ``means`` and ``variances``. Both splits get the same, clipped, normal quantiles."""
+def gaussian_rows(moments: DataFrame, horizon: int, keep: Sequence[str] = (), both_blocks: bool = False) -> DataFrame:
+    """Rows of clipped normal quantiles from the arrays ``means`` and ``variances``.
+
+    The evaluation block takes the arrays' second horizon with ``both_blocks``, and otherwise repeats the first.
+    """
     sigmas = F.transform("variances", lambda variance: F.when(finite(variance) >= 0, F.sqrt(variance)))
     cleaned = moments.select(*keep, *SERIES, F.transform("means", finite).alias("means"), sigmas.alias("sigmas"))
     values = F.zip_with("means", "sigmas", lambda mean, sigma: gaussian_quantile(mean, sigma, F.col("z")))
-    return _lay_out(_per_split(_per_quantile(cleaned).withColumn("values", values)), horizon, keep)
+    rows = _per_split(_per_quantile(cleaned).withColumn("values", values))
+    if both_blocks:
+        rows = rows.withColumn("values", F.slice("values", F.col("block") * horizon + 1, horizon))
+    return _lay_out(rows, horizon, keep)
 
 
 def pack_runs(steps: DataFrame, scales: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def predicted_rows(series: DataFrame, predictions: DataFrame, settings: Settings
 
     def mean_through(last_day: int) -> Column:
         active = between_days("units", F.col("first_sale"), last_day)
-        return F.coalesce(F.try_divide(total(active), F.size(active)), F.lit(0.0))
+        return F.coalesce(F.try_divide(total(active), F.array_size(active)), F.lit(0.0))
 
     fallbacks = series.withColumn("first_sale", first_sale_day("units")).select(
         *SERIES, F.array(mean_through(settings.train_end), mean_through(settings.observed_end)).alias("fallbacks")

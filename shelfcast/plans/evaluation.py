@@ -81,7 +81,7 @@ def submission_score(
     else:
         rows = submission.gaussian_rows(constant_moments(series, settings), settings.horizon)
     points = submission.validation_points(rows, settings.horizon).withColumn("origin_day", F.lit(settings.train_end))
-    scored = forecasts.with_actuals(points, series).where(F.col("wt") > 0)
+    scored = forecasts.with_actuals(points, forecasts.only_with_scale(series))
     return scoring.with_overall_loss(scoring.revenue_weighted_loss(scored, series, settings.horizon))
 
 

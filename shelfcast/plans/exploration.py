@@ -11,7 +11,7 @@ from shelfcast.cluster import materialized
 from shelfcast.functions.days import total
 from shelfcast.operators import prices, profiles
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, SERIES, by_day, level_coherence, memberships, roll_up
+from shelfcast.operators.hierarchy import KEYS, SERIES, by_day, level_coherence, memberships
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -97,7 +97,7 @@ def state_price_matrix(spark: SparkSession, input_dir: str, *, states: Sequence[
 def price_coverage_gaps(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the stretches in which an active series has no price feature, and what it sold in them."""
     run = Run(spark, input_dir, settings=settings)
-    series = roll_up(run.history(), settings.observed_end, levels=prices.PRICED_LEVELS)
+    series = run.series(levels=prices.PRICED_LEVELS)
     priced = prices.with_daily_prices(series, prices.series_prices(run.inputs.read(schemas.PRICES)), run.calendar)
     return prices.unpriced_stretches(priced, run.calendar, settings.train_end, settings.forecast_end)
 

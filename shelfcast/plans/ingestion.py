@@ -9,7 +9,7 @@ from shelfcast.cluster import materialized, side_by_side, small_frame
 from shelfcast.functions.days import first_sale_day, on_day, pack_integers, total
 from shelfcast.operators import lines, quality, revisions, scans
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, by_day
+from shelfcast.operators.hierarchy import KEYS, PAIR, SERIES, by_day
 from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.prices import PRICE_KEY, store_prices
 from shelfcast.run import Run
@@ -38,7 +38,7 @@ def history_csv_ingest(
     summary = {
         "item_id": F.col("item_id"),
         "store_id": F.col("store_id"),
-        "null_days": F.size("units") - F.size(F.array_compact("units")),
+        "null_days": F.array_size("units") - F.array_size(F.array_compact("units")),
         "total_units": total("units"),
         "first_sale_day": first_sale_day("units"),
     }
@@ -115,21 +115,23 @@ def rollup_incremental_refresh(
 ) -> DataFrame:
     """Carry restated counts into the stored rollup of all levels, and return the series days that changed.
 
-    Only the series days above a revised cell are worked out and written. They are written as totals rather
-    than as increments, so a repeated run applies nothing twice.
+    Only the series above a revised cell are worked out and written. Their changes are added to the unrevised
+    units, which are kept, so a repeated run applies nothing twice.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    key = [*SERIES, "day"]
-    rollup = run.keyed_table("daily_rollup", key)
+    rollup = run.keyed_table("rollup", SERIES)
     stamp = run.stamp((schemas.HISTORY,), settings.observed_end)
-    original = rollup.base.ensure(stamp, lambda: by_day(run.series(keys=KEYS).drop("n_members"))).read()
-
-    counts = original.where(F.col("lvl") == PAIR_LEVEL).select("id", "day", F.col("units").alias("old_units"))
-    changes = materialized(revisions.series_changes(counts.join(all_revised_cells(run), ["id", "day"])))
-    rollup.upsert(original.join(changes, key).withColumn("units", F.col("units") + F.col("change")))
+    original, cells = side_by_side(
+        spark,
+        lambda: rollup.base.ensure(stamp, lambda: run.series(keys=KEYS), ["lvl"]).read(),
+        lambda: all_revised_cells(run),
+    )
+    changes = materialized(revisions.series_changes(revisions.with_old_units(cells, original)))
+    rollup.upsert(revisions.apply_changes(original, changes))
 
-    changed = rollup.changed().where(F.col("change") != 0).withColumnRenamed("units", "new_units")
-    return changed.select(*key, (F.col("new_units") - F.col("change")).alias("old_units"), "new_units")
+    change, new_units = F.col("change"), on_day("units", F.col("day"))
+    changed = shuffle_join(changes.where(change != 0), rollup.changed(), SERIES)
+    return changed.select(*SERIES, "day", (new_units - change).alias("old_units"), new_units.alias("new_units"))
 
 
 def all_revised_cells(run: Run) -> DataFrame:
@@ -208,7 +210,7 @@ def history_append_days(
     written = run.csv_table("extended_history").replace(extended.selectExpr(*labels, *cells)).read()
 
     read_back = written.select(*PAIR, pack_integers(old_days).alias("old"), *new_days)
-    old_nulls = F.size("old") - F.size(F.array_compact("old"))
+    old_nulls = F.array_size("old") - F.array_size(F.array_compact("old"))
     return read_back.select(*PAIR, total("old").alias("old_total"), old_nulls.alias("old_nulls"), *new_days)
 
 

@@ -87,7 +87,7 @@ def quantile_crossing_repair(spark: SparkSession, input_dir: str, output_dir: st
     """Make stored network quantiles ordered and non-negative. Lists beyond repair go to ``unusable_quantiles``."""
     run = Run(spark, input_dir, output_dir)
     stored = run.inputs.read(schemas.SCALED_QUANTILES)
-    reason = F.when(F.size("scaled_quantiles") == len(QUANTILES), "not_finite").otherwise("wrong_length")
+    reason = F.when(F.array_size("scaled_quantiles") == len(QUANTILES), "not_finite").otherwise("wrong_length")
     unusable = stored.where(~is_usable("scaled_quantiles")).dropDuplicates(list(forecasts.POINT))
     run.table("unusable_quantiles").replace(unusable.withColumn("reason", reason))
     return forecasts.repair_crossings(forecasts.usable_quantiles(stored))

@@ -68,9 +68,14 @@ class Settings:
     # Pooled models ignore days before ``start_day`` and see these lags of the scaled target.
     start_day: int = 1000
     seasonal_lags: tuple[int, ...] = (28, 35, 42, 49, 56, 63)
+    # Their scale covers the validation days too unless this is set.
+    scale_on_training_days: bool = False
     # The till feed covers this many of the last observed days.
     scan_days: int = 168
+    # How a predicted log residual becomes a variance; see ``functions.numeric.variance_from_log``.
     variance_mode: str = "default"
+    # In the per-series forecaster's file, the evaluation block repeats the validation block unless this is set.
+    forecast_both_blocks: bool = False
     boosting: BoostingSettings = BoostingSettings()
     network: NetworkSettings = NetworkSettings()
     stream: StreamSettings = StreamSettings()

@@ -16,7 +16,7 @@ from shelfcast.cluster import cached
 from shelfcast.operators import scans
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.forecasts import latest_upper_bounds, usable_quantiles
-from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, memberships, roll_up
+from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, memberships
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -99,7 +99,7 @@ def stream_forecast_breaches(
     key, last_day = [*PAIR, "day"], settings.observed_end
 
     def upper_bounds() -> DataFrame:
-        pairs = with_scale(roll_up(run.history(), last_day, keys=PAIR, levels=[PAIR_LEVEL]), last_day)
+        pairs = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), last_day)
         return latest_upper_bounds(usable_quantiles(run.inputs.read(schemas.SCALED_QUANTILES)), pairs)
 
     stamp = run.stamp((schemas.HISTORY, schemas.SCALED_QUANTILES), last_day)

@@ -72,17 +72,16 @@ def test_revisions_in_any_order_give_the_revised_history(spark, shop, tmp_path,
     assert rejected["reason"].to_dict() == {2: "unknown_pair", 3: "unknown_day"}
 
 
-def test_the_refreshed_rollup_equals_a_full_one_however_often_it_runs(spark, shop, tmp_path, out):
-    given = revisions(
-        (1, "TEA_1_001", "SU_2", 3, 77), (2, "TEA_1_001", "SU_1", 11, 5), (3, "TEA_2_001", "SU_1", 3, None)
-    )
-    folder = shop.write(tmp_path, count_revisions=given)
-    for _ in range(2):
+def test_the_refreshed_rollup_equals_a_full_one_however_the_revisions_arrive(spark, shop, tmp_path, out):
+    folder, twice = shop.write(tmp_path), (2, "TEA_1_001", "SU_1", 11, 5)
+    for once in ((1, "TEA_1_001", "SU_2", 3, 77), (3, "TEA_2_001", "SU_1", 3, None)):
+        write_table(revisions(once, twice), tmp_path / "count_revisions.parquet")
         ingestion.rollup_incremental_refresh(spark, folder, out, settings=SETTINGS)
     counts = shop.counts.copy()
     counts[3, 2], counts[2, 10], counts[6, 2] = 77, 5, 0
-    stored = frame(KeyedTable(spark, f"{out}/daily_rollup").read(), "lvl", "id", "day")["units"].unstack()
-    np.testing.assert_array_equal(stored, [units for _, units in sorted(shop.with_counts(counts).series().items())])
+    expected = [units for _, units in sorted(shop.with_counts(counts).series().items())]
+    stored = frame(KeyedTable(spark, f"{out}/rollup").read(), "lvl", "id")
+    np.testing.assert_array_equal(list(stored["units"]), expected)
 
 
 def test_narrowing_changes_types_but_no_value(spark, shop, tmp_path, out):

@@ -134,6 +134,14 @@ def test_the_second_block_continues_the_first(spark, shop_dir, finished, forecas
     assert ((both["variance_inverse"] == 0) >= (both["variance"] == 0)).all()
 
 
+def test_the_file_can_carry_the_second_block(spark, shop_dir, out):
+    settings = replace(SETTINGS, forecast_both_blocks=True)
+    rows = per_series.gaussian_forecast_end_to_end(spark, shop_dir, out, settings=settings, stage="submission")
+    both = frame(per_series.boosted_two_block_forecast(spark, shop_dir, out, settings=settings), "lvl", "id", "h")
+    medians = quantile_blocks(rows)[1, "Total_X", "evaluation"][:, 4]
+    np.testing.assert_array_equal(medians, both.loc[(1, "Total_X"), "mean"].tail(HORIZON))
+
+
 def test_refitting_equals_fitting_the_revised_history(spark, shop, forecasts, tmp_path, out):
     def move(units, first_id):
         """Revisions that move units from one item to another, so that their store's total stays."""
