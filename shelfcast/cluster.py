@@ -27,6 +27,11 @@ _CHOOSING_FOLDER = threading.Lock()
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -36,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            if not named and context.master.partition("[")[0] != "local":
+            if not named and not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfcast-"))
     return (named or context.getCheckpointDir()).rstrip("/")

@@ -2,7 +2,7 @@
 
 The pinball loss is smoothed to ``(q - 1/2)·e + sqrt(e² + s²)/2`` and minimised by damped Newton steps, while
 the smoothing ``s`` shrinks. Each pass over the rows returns a few small matrices. The smoothed slopes also
-bound the least possible loss from below, so the fit stops when it is provably close to the optimum.
+estimate how far the loss is above the least possible (the duality gap), which tells the fit when to stop.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from shelfcast.operators.dataset import TRAIN, VALIDATION, in_split
 
 # Fractions of the Newton step that are tried side by side in one pass.
 _FRACTIONS = np.array([1, 1 / 4, 1 / 16, 0])
-# A quantile is done when its loss is within this share of the least possible.
+# A quantile is done when its loss is estimated to be within this share of the least possible.
 _TOLERANCE = 0.002
 _SHRINK = 8
 _MAX_PASSES = 300

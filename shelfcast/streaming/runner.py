@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.cluster import is_local
 from shelfcast.run import Run
 
 # Late rows are never dropped, so state grows with the feed and belongs on disk rather than on the heap.
@@ -37,11 +38,13 @@ def to_function(run: Run, rows: DataFrame, name: str, apply: Callable[[DataFrame
 
 def drain(run: Run, *writers: DataStreamWriter) -> None:
     """Run the writers side by side until their input is used up or, when polling, until one of them ends."""
-    seconds = run.settings.stream.poll_seconds
+    spark, seconds = run.spark, run.settings.stream.poll_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    # Adaptive execution cannot merge state partitions, and Spark's default of 200 swamps a single machine.
+    sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
     queries = []
     try:
-        with _unless_set(run.spark, _STATE_ON_DISK):
+        with _unless_set(spark, _STATE_ON_DISK | sizing):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         ended = any if seconds else all
