@@ -84,7 +84,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
-def task_count(spark: SparkSession, n_items: int, items_per_task: int) -> int:
-    """Tasks for work that is bound by processor time, which Spark's sizing by bytes would underrate."""
-    by_size = min(math.ceil(n_items / items_per_task), _MAX_TASKS)
-    return max(1, by_size, min(spark.sparkContext.defaultParallelism, n_items))
+def task_count(spark: SparkSession, n_items: int, most_per_task: int, least_per_task: int = 1) -> int:
+    """Tasks for work that is bound by processor time, which Spark's sizing by bytes would underrate.
+
+    That is one per core, as far as the bounds on a task's size allow.
+    """
+    needed = min(math.ceil(n_items / most_per_task), _MAX_TASKS)
+    return max(1, needed, min(spark.sparkContext.defaultParallelism, n_items // least_per_task))

@@ -20,6 +20,14 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return left.join(right.hint("merge"), list(on), how)
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``wanted``, which should be cached or read from storage.
+
+    Spark then knows its true size. If it is small, the table is filtered as it is scanned and is not shuffled.
+    """
+    return rows.join(wanted.select(*on).distinct(), list(on), "left_semi").select(rows.columns)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.text import line_fields, matches
 from shelfcast.operators.aggregates import latest_per_key
 from shelfcast.operators.hierarchy import PAIR
-from shelfcast.operators.joins import shuffle_join
+from shelfcast.operators.joins import having_keys, shuffle_join
 from shelfcast.operators.prices import PRICE_KEY
 from shelfcast.sources import schemas
 
@@ -50,6 +50,12 @@ def winning_prices(parsed: DataFrame) -> DataFrame:
     return latest_per_key(accepted, PRICE_KEY, LINE_ORDER)
 
 
+def with_action(winners: DataFrame, starting: DataFrame) -> DataFrame:
+    """Add ``action``: whether a line has ``updated`` one of the starting prices or ``inserted`` a new one."""
+    met = having_keys(starting, winners, PRICE_KEY).select(*PRICE_KEY, F.lit("updated").alias("action"))
+    return shuffle_join(winners, met, PRICE_KEY, "left").fillna({"action": "inserted"})
+
+
 def parse_history_lines(lines: DataFrame, n_days: int) -> DataFrame:
     """Every sales line with its ``status``, and its keys and the day array ``units`` if that is ``ok``.
 

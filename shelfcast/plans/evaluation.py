@@ -82,7 +82,7 @@ def submission_score(
         rows = submission.gaussian_rows(constant_moments(series, settings), settings.horizon)
     points = submission.validation_points(rows, settings.horizon).withColumn("origin_day", F.lit(settings.train_end))
     scored = forecasts.with_actuals(points, forecasts.only_with_scale(series))
-    return scoring.with_overall_loss(scoring.revenue_weighted_loss(scored, series, settings.horizon))
+    return scoring.with_overall_loss(scoring.revenue_weighted_loss(scored, series, settings.horizon)).orderBy("lvl")
 
 
 def point_error_by_horizon(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, side_by_side, small_frame
+from shelfcast.cluster import cached, materialized, side_by_side, small_frame
 from shelfcast.functions.days import first_sale_day, on_day, pack_integers, total
 from shelfcast.operators import lines, quality, revisions, scans
 from shelfcast.operators.aggregates import sum_arrays
@@ -66,12 +66,9 @@ def price_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     run = Run(spark, input_dir, output_dir)
     prices = store_price_table(run)
-    prices.upsert(lines.winning_prices(lines.parse_price_lines(run.inputs.read(schemas.LINES))))
-
-    started = prices.base.read().select(*PRICE_KEY, F.lit(True).alias("started"))
-    action = F.when(F.isnull("line_id"), "kept").when(F.col("started"), "updated").otherwise("inserted")
-    merged = shuffle_join(prices.read(), started, PRICE_KEY, "left")
-    return merged.select(*PRICE_KEY, "sell_price", action.alias("action"), "line_id")
+    with cached(lines.winning_prices(lines.parse_price_lines(run.inputs.read(schemas.LINES)))) as winners:
+        prices.upsert(lines.with_action(winners, prices.base.read()))
+    return prices.read().select(*PRICE_KEY, "sell_price", "action", "line_id").fillna({"action": "kept"})
 
 
 def store_price_table(run: Run) -> KeyedTable:
@@ -90,7 +87,8 @@ def history_revision_merge(
     go to ``rejected_revisions``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    last_day, incoming = settings.observed_end, run.inputs.read(schemas.REVISIONS)
+    last_day = settings.observed_end
+    rejected = revisions.rejected_revisions(run.inputs.read(schemas.REVISIONS), run.inputs.history_keys(), last_day)
 
     def original_cells() -> DataFrame:
         pairs = sum_arrays(run.history(), PAIR, ["units"], last_day, fill=None)
@@ -100,7 +98,7 @@ def history_revision_merge(
     side_by_side(
         spark,
         lambda: cells.base.ensure(run.stamp((schemas.HISTORY,), last_day), original_cells),
-        lambda: run.table("rejected_revisions").replace(revisions.rejected_revisions(incoming, run.pairs(), last_day)),
+        lambda: run.table("rejected_revisions").replace(rejected),
     )
     units = F.col("new_units").alias("units")
     cells.upsert(_revised_cells(run).select(*revisions.CELL, units, *revisions.REVISION_ORDER, "n_revisions"))
@@ -181,7 +179,7 @@ def scans_to_dense_panel(
     Scans that the panel has no place for go to ``ignored_scans``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    feed, pairs = run.inputs.read(schemas.SCANS), run.pairs()
+    feed, pairs = run.inputs.read(schemas.SCANS), run.inputs.history_keys().select(*PAIR).distinct()
     window = (settings.scan_start, settings.observed_end)
     ignored = scans.scans_outside_panel(feed, run.calendar, pairs, *window)
     panel = scans.dense_panel(pairs, scans.window_totals(feed, run.calendar, *window), *window, settings.forecast_end)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.cluster import shared_folder, side_by_side
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.dataset import with_scale
-from shelfcast.operators.hierarchy import LEVELS, PAIR, near_by_item, roll_up, series_catalog
+from shelfcast.operators.hierarchy import LEVELS, near_by_item, roll_up, series_catalog
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.keyed import KeyedTable
@@ -40,10 +40,6 @@ class Run:
         """The history's rows with all observed days."""
         return self.inputs.history(self.settings.observed_end)
 
-    def pairs(self) -> DataFrame:
-        """The history's distinct item and store pairs."""
-        return self.inputs.history_keys().select(*PAIR).distinct()
-
     def catalog(self) -> DataFrame:
         """Every series, without its units."""
         return series_catalog(self.inputs.history_keys())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.joins import having_keys
 from shelfcast.sources.tables import Table
 
 # Beyond this many, the sets of changes are merged into one.
@@ -56,13 +57,8 @@ class KeyedTable:
         return self._merged(lambda rows: rows)
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The rows that agree with one of ``wanted`` on the key, or on the given part of it.
-
-        ``wanted`` should be cached. Spark then knows its size, and if it is small filters the table as it is
-        scanned instead of shuffling it.
-        """
-        on = list(on) or self.key
-        return self._merged(lambda rows: rows.join(wanted.select(on), on, "left_semi").select(rows.columns))
+        """The rows that agree with one of ``wanted`` on the key, or on the given part of it."""
+        return self._merged(lambda rows: having_keys(rows, wanted, on or self.key))
 
     def changed(self) -> DataFrame:
         """The current rows of the keys that have been upserted."""

@@ -48,7 +48,7 @@ def stream_scale_refresh(
             scales.upsert(profiled(updated, F.col("n_revised_cells") + F.col("n_new")).drop("n_new"), stamp)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refused.upsert(revisions.rejected_revisions(batch, run.pairs(), last_day))
+        refused.upsert(revisions.rejected_revisions(batch, keys, last_day))
         with cached(revisions.of_known_pairs(revisions.latest_revisions(batch, last_day), keys)) as cells:
             # The series take increments, so their stamp keeps a repeated batch out. They are written before
             # the cells because the increments are measured against the cells as they were.
@@ -74,7 +74,8 @@ def stream_price_refresh(
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(lines.winning_prices(batch)) as winners:
-            neighbours = stores.upsert(winners).read_matching(winners, ["item_id", "wm_yr_wk"])
+            stores.upsert(lines.with_action(winners, stores.base.read()))
+            neighbours = stores.read_matching(winners, ["item_id", "wm_yr_wk"])
             states.upsert(state_prices(neighbours).join(with_state(winners), list(STATE_PRICE_KEY), "left_semi"))
 
     malformed = to_files(run, lines.malformed_lines(parsed), "malformed_price_lines")

@@ -22,6 +22,8 @@ SETTINGS = Settings(
     network=NetworkSettings(width=16, embedding_size=4, code_range=50, batch_size=64, learning_rate=0.01, max_epochs=3),
 )
 WEEKLY_PATTERN = np.array([3.0, 2.0, 0.5, 0.5, 0.5, 0.5, 1.0])
+# The rows that follow the pattern for long enough to learn it. The others are new, constant or never sold.
+REGULAR_SELLERS = slice(5)
 
 
 @dataclass(frozen=True)
