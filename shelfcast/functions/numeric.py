@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def whole_numbers(values: Iterable[int], dtype: str = "int") -> Column:
+    """An array literal, made in one call to the JVM rather than in several per element."""
+    return F.expr(f"cast(array({', '.join(str(int(value)) for value in values)}) as array<{dtype}>)")
+
+
 def is_finite(value: Column | str) -> Column:
     """Whether a value is present and neither NaN nor infinite. Spark orders NaN above infinity."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import day_range, first_sale_day, on_day
-from shelfcast.functions.numeric import snap_to_zero, variance_from_log
+from shelfcast.functions.numeric import snap_to_zero, variance_from_log, whole_numbers
 from shelfcast.functions.quantiles import QUANTILES, gaussian_quantiles, mean_pinball
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.features import with_labels
@@ -33,7 +33,7 @@ def _constant_fit_by_value(series: DataFrame, origins: Sequence[int], n_lags: in
     day, origin, first_sale, value = map(F.col, ("day", "origin_day", "first_sale", "value"))
     counts = (
         series.withColumn("first_sale", first_sale_day("units"))
-        .withColumn("origin_day", F.explode(F.lit(list(origins))))
+        .withColumn("origin_day", F.explode(whole_numbers(origins)))
         .withColumn("day", F.explode(day_range(1, origin + days_ahead)))
         .withColumn("value", on_day("units", day))
         .groupBy(*RUN, "value")
@@ -100,14 +100,14 @@ def backtest_constant_fit(series: DataFrame, origins: Sequence[int], settings: S
 def weekday_quantiles(series: DataFrame, calendar: Calendar, train_end: int) -> DataFrame:
     """The nine order statistics of each series' units on each weekday, from its first sale through ``train_end``."""
     weekdays = (
-        f"named_struct('wday', {wday}, 'days', array({', '.join(map(str, days))}))"
+        F.struct(F.lit(wday).alias("wday"), whole_numbers(days).alias("days"))
         for wday, days in calendar.days_by_weekday.items()
     )
     active_days = F.filter("days", lambda day: day.between(F.col("first_sale"), train_end))
     in_order = F.sort_array(F.transform(active_days, lambda day: on_day("units", day)))
     ordered = (
         series.withColumn("first_sale", first_sale_day("units"))
-        .select("*", F.inline(F.expr(f"array({', '.join(weekdays)})")))
+        .select("*", F.inline(F.array(*weekdays)))
         .select(*SERIES, "wday", in_order.alias("units"))
     )
     n_days = F.array_size("units")

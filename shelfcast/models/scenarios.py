@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import between_days, day_range, total
+from shelfcast.functions.numeric import whole_numbers
 from shelfcast.functions.quantiles import QUANTILE_LEVELS, QUANTILES
 from shelfcast.operators.forecasts import RUN
-from shelfcast.operators.hierarchy import KEYS, PAIR_LEVEL, roll_up, series_id
+from shelfcast.operators.hierarchy import KEYS, PAIR_LEVEL, roll_up
 from shelfcast.operators.joins import shuffle_join
 
 # The k-th smallest of these scenarios is the quantile k / 200, so all nine are among them.
@@ -38,7 +39,7 @@ _PAIRS_PER_BATCH = 100
 def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int], n_steps: int) -> DataFrame:
     """The mean and nine quantiles of every series, for each origin and step.
 
-    ``history`` has one row per pair with ``units`` and ``wt``, and ``usable`` the pairs' scaled quantiles. A pair
+    ``history`` has the item-store series with all five keys and ``wt``, and ``usable`` their scaled quantiles. A pair
     without a forecast for a step brings its actual units on the scenario days, so no sum is partial;
     ``n_forecast`` counts the members that had one.
     """
@@ -46,8 +47,8 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
     packed = forecasts.groupBy("origin_day", "id").agg(F.collect_list(F.struct("h", "values")).alias("steps"))
     origin = F.col("origin_day")
     recent = between_days("units", F.greatest(origin - _HISTORY_DAYS + 1, F.lit(1)), origin)
-    runs = history.withColumn("origin_day", F.explode(F.lit(origins).cast("array<int>")))
-    pairs = runs.withColumns({"id": series_id(PAIR_LEVEL), "units": recent})
+    runs = history.withColumn("origin_day", F.explode(whole_numbers(origins)))
+    pairs = runs.withColumn("units", recent)
     inputs = shuffle_join(pairs, packed, ["origin_day", "id"], "left").select(
         "origin_day", *KEYS, "units", "wt", "steps", F.crc32("id").alias("seed")
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +12,33 @@ _BLOCK_WIDTH, _SUMS_PER_ROW = 32, 64
 
 
 def sum_arrays(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], length: int, fill: int | None = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    length: int,
+    fill: int | None = 0,
+    offset: str | None = None,
 ) -> DataFrame:
     """Add up arrays element by element within each group, and count the group's rows as ``n_members``.
 
     The arrays are summed in blocks of positions, each block being a row of plain ``sum`` columns. That is
     exact, costs one hash lookup per block instead of one per element, and sends a task's whole share of
     a group, however large, as one row per block. A position without any value gets ``fill``.
+
+    A single array may come in pieces, cut at multiples of the block width. ``offset`` then names the column
+    that says how many positions precede a piece.
     """
     width = min(length, _BLOCK_WIDTH, _SUMS_PER_ROW // len(columns))
-    blocks = rows.withColumn("_start", F.explode(F.lit([width * i for i in range(math.ceil(length / width))])))
+    size = F.array_size(columns[0]) if offset else F.lit(length)
+    blocks = rows.withColumn("_index", F.explode(F.sequence(F.lit(0), size - 1, F.lit(width))))
+    start = (F.col("_index") + (F.col(offset) if offset else 0)).alias("_start")
 
     def block_sums(column: str) -> Column:
-        sums = (f"sum(get({column}, _start + {offset}))" for offset in range(width))
+        sums = (f"sum(get({column}, _index + {position}))" for position in range(width))
         filled = sums if fill is None else (f"coalesce({sum_}, {fill})" for sum_ in sums)
         return F.expr(f"array({', '.join(filled)})").alias(column)
 
-    summed = blocks.groupBy(*keys, "_start").agg(F.count("*").alias("n_members"), *map(block_sums, columns))
+    summed = blocks.groupBy(*keys, start).agg(F.count("*").alias("n_members"), *map(block_sums, columns))
     if width == length:
         return summed.drop("_start")
     whole = (

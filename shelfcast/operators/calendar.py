@@ -90,11 +90,10 @@ def per_series_features(calendar: Calendar, base_year: int) -> DataFrame:
     rather than named, because event names are free text; ``event_flags`` spells them out as digits.
     """
     flags = state_flags(calendar.days)
-    indicators = {
-        _indicator(position): sum(F.col(slot).eqNullSafe(name).cast("int") for slot in EVENT_SLOTS)
-        for position, name in enumerate(calendar.event_names)
-    }
-    return calendar.days.withColumns(indicators).select(
+    names = F.lit(calendar.event_names).cast("array<string>")
+    counts = F.transform(names, lambda name: sum(F.col(slot).eqNullSafe(name).cast("int") for slot in EVENT_SLOTS))
+    indicators = (F.expr(f"counts[{place}] as {_indicator(place)}") for place in range(len(calendar.event_names)))
+    return calendar.days.withColumn("counts", counts).select(
         "day",
         "wm_yr_wk",
         "wday",
@@ -103,7 +102,7 @@ def per_series_features(calendar: Calendar, base_year: int) -> DataFrame:
         F.dayofyear("date").alias("day_of_year"),
         *flags,
         F.greatest(F.lit(0), *flags).alias(ANY_SNAP),
-        F.concat_ws("", *indicators).alias("event_flags"),
+        F.array_join(F.col("counts").cast("array<string>"), "").alias("event_flags"),
         sum(F.col(slot).isNotNull().cast("int") for slot in EVENT_SLOTS).alias("num_events"),
         *indicators,
     )

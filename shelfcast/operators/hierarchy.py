@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import day_range, on_day
+from shelfcast.functions.numeric import whole_numbers
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.joins import SALTS
 
 # The keys of each level, in the order in which they appear in its series ids.
 LEVELS: dict[int, tuple[str, ...]] = {
@@ -35,24 +35,24 @@ SERIES = ("lvl", "id")
 
 def series_id(level: int) -> Column:
     """A row's series at one level: ``Total_X``, ``<key>_X`` or ``<key>_<key>``. Null if a key is null."""
-    parts = [F.col(key) for key in LEVELS[level]] or [F.lit("Total")]
-    first, second = [*parts, F.lit("X")][:2]
-    return F.concat(first, F.lit("_"), second)
+    first, second, *_ = [*(LEVELS[level] or ["'Total'"]), "'X'"]
+    return F.expr(f"concat({first}, '_', {second})")
 
 
-def memberships(rows: DataFrame, levels: Iterable[int] = LEVELS) -> DataFrame:
+def memberships(rows: DataFrame, levels: Collection[int] = LEVELS) -> DataFrame:
     """Repeat each row for every series it belongs to, adding ``lvl`` and ``id``.
 
     A row with a null key belongs to no series of the levels that use that key.
     """
-    levels = list(levels)
-    ids = F.coalesce(*(F.when(F.col("lvl") == level, series_id(level)) for level in levels))
-    return rows.withColumn("lvl", F.explode(F.lit(levels))).withColumn("id", ids).where(F.col("id").isNotNull())
+    ids = (series_id(level) if level in levels else F.lit(None) for level in LEVELS)
+    members = rows.withColumn("lvl", F.explode(whole_numbers(levels)))
+    return members.withColumn("id", F.elt("lvl", *ids)).where(F.col("id").isNotNull())
 
 
 def level_key(key: str) -> Column:
     """A key column at the levels that use it, and null at the others."""
-    return F.when(F.col("lvl").isin([level for level, keys in LEVELS.items() if key in keys]), F.col(key))
+    users = whole_numbers(level for level, keys in LEVELS.items() if key in keys)
+    return F.when(F.array_contains(users, F.col("lvl")), F.col(key))
 
 
 def series_catalog(history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -67,29 +67,22 @@ def pair_catalog(history: DataFrame) -> DataFrame:
     return history.groupBy(*PAIR).agg(others).select(*PAIR, "others.*")
 
 
-def near_by_item(history: DataFrame) -> DataFrame:
-    """Spread history rows evenly, each item's rows in a few places, so that item sums too shrink before a shuffle.
-
-    The salt splits a large item, and the rebalance splits it further if need be.
-    """
-    salted = history.withColumn("_salt", F.pmod(F.hash("store_id"), F.lit(SALTS)))
-    return salted.hint("rebalance", "item_id", "_salt").drop("_salt")
-
-
 def roll_up(
     rows: DataFrame,
     length: int,
     columns: Sequence[str] = ("units",),
     keys: Sequence[str] = (),
     by: Sequence[str] = (),
-    levels: Iterable[int] = LEVELS,
+    levels: Collection[int] = LEVELS,
+    offset: str | None = None,
 ) -> DataFrame:
     """Sum array ``columns`` into every series, null elements as 0, in one pass over the rows.
 
-    Returns one row per value of ``by`` and series, with the wanted ``keys`` and ``n_members``.
+    Returns one row per value of ``by`` and series, with the wanted ``keys`` and ``n_members``. For
+    ``offset``, see :func:`sum_arrays`.
     """
     members = memberships(rows, levels).withColumns({key: level_key(key) for key in keys})
-    return sum_arrays(members, [*by, *SERIES, *keys], columns, length)
+    return sum_arrays(members, [*by, *SERIES, *keys], columns, length, offset=offset)
 
 
 def by_day(packed: DataFrame, column: str = "units", first_day: int = 1) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import whole_numbers
 from shelfcast.operators.joins import shuffle_join
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -28,7 +29,7 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     """
     counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((counts.get(partition, 0) for partition in range(max(counts, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{number}L' for number in starts)})"), F.spark_partition_id())
+    start = F.get(whole_numbers(starts, "bigint"), F.spark_partition_id())
     return rows.withColumn(name, start + F.monotonically_increasing_id() % (1 << _ROW_BITS))
 
 

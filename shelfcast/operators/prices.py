@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import between_days, collect_runs, day_range, fill_runs, first_sale_day, on_day, total
-from shelfcast.functions.numeric import is_finite
+from shelfcast.functions.numeric import is_finite, whole_numbers
 from shelfcast.functions.text import state_of_store
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.hierarchy import PAIR, PAIR_LEVEL, SERIES, STATE_ITEM_LEVEL, memberships, roll_up
@@ -79,9 +79,9 @@ def with_daily_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar
 def weekly_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar, last_day: int) -> DataFrame:
     """Units, units sold without a price, and revenue for every series and week through ``last_day``."""
     weeks = [week for week in calendar.weeks if week.first_day <= last_day]
-    starts = F.expr(f"array({', '.join(str(week.first_day) for week in weeks)})")
-    ends = F.expr(f"array({', '.join(str(min(week.last_day, last_day)) for week in weeks)})")
-    keys = F.expr(f"array({', '.join(f'{week.key}L' for week in weeks)})")
+    starts = whole_numbers(week.first_day for week in weeks)
+    ends = whole_numbers(min(week.last_day, last_day) for week in weeks)
+    keys = whole_numbers((week.key for week in weeks), "bigint")
 
     priced = _with_prices(history, store_prices(prices), calendar, PAIR, collect_runs("week", "sell_price"))
     by_week = F.zip_with(starts, ends, lambda first, last: total(between_days("units", first, last)))

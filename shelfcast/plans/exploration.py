@@ -70,8 +70,8 @@ def series_trial_sample(
         raise ValueError(f"per_level must lie between 1 and {_MAX_SAMPLE_PER_LEVEL}")
     run = Run(spark, input_dir, output_dir, settings)
     chosen = profiles.sample_by_level(run.catalog(), per_level)
-    members = memberships(run.history()).join(F.broadcast(chosen), list(SERIES))
-    sample = materialized(sum_arrays(members, chosen.columns, ["units"], settings.observed_end))
+    members = memberships(run.inputs.history_spans(settings.observed_end)).join(F.broadcast(chosen), list(SERIES))
+    sample = materialized(sum_arrays(members, chosen.columns, ["units"], settings.observed_end, offset="offset"))
     run.table("trial_sample").replace(by_day(sample.select(*SERIES, "units")))
     return sample.select(*chosen.columns, total("units").alias("total_units"))
 

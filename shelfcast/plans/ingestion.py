@@ -91,7 +91,7 @@ def history_revision_merge(
     rejected = revisions.rejected_revisions(run.inputs.read(schemas.REVISIONS), run.inputs.history_keys(), last_day)
 
     def original_cells() -> DataFrame:
-        pairs = sum_arrays(run.history(), PAIR, ["units"], last_day, fill=None)
+        pairs = sum_arrays(run.inputs.history_spans(last_day), PAIR, ["units"], last_day, fill=None, offset="offset")
         return by_day(pairs.select(*PAIR, F.col("units").cast("array<int>")))
 
     cells = run.keyed_table("daily_history", revisions.CELL, revisions.REVISION_ORDER)

@@ -9,7 +9,6 @@ from shelfcast.cluster import materialized
 from shelfcast.functions.quantiles import QUANTILES, is_usable
 from shelfcast.models import scenarios
 from shelfcast.operators import forecasts, reconciliation, submission
-from shelfcast.operators.aggregates import sum_arrays
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import PAIR, PAIR_LEVEL, pair_catalog
 from shelfcast.operators.joins import shuffle_join
@@ -122,7 +121,7 @@ def coherent_quantile_forecast(spark: SparkSession, input_dir: str, *, settings:
     stored = run.inputs.read(schemas.SCALED_QUANTILES).where(F.col("lvl") == PAIR_LEVEL)
     # A run starts from an observed day, which bounds how many origins there can be.
     origins = stored.where(F.col("origin_day").between(1, last_day)).agg(F.collect_set("origin_day")).first()[0]
-    counts = with_scale(sum_arrays(run.history(), PAIR, ["units"], last_day), last_day)
+    counts = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), last_day)
     pairs = shuffle_join(counts, pair_catalog(run.inputs.history_keys()), PAIR)
     return scenarios.coherent_quantiles(pairs, forecasts.usable_quantiles(stored), origins, 2 * settings.horizon)
 

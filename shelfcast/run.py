@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.cluster import shared_folder, side_by_side
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.dataset import with_scale
-from shelfcast.operators.hierarchy import LEVELS, near_by_item, roll_up, series_catalog
+from shelfcast.operators.hierarchy import LEVELS, roll_up, series_catalog
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.keyed import KeyedTable
@@ -45,11 +45,11 @@ class Run:
         return series_catalog(self.inputs.history_keys())
 
     def series(
-        self, last_day: int | None = None, keys: Sequence[str] = (), levels: Iterable[int] = LEVELS
+        self, last_day: int | None = None, keys: Sequence[str] = (), levels: Collection[int] = LEVELS
     ) -> DataFrame:
         """Every series with its units through ``last_day``, by default the last observed day."""
         last_day = last_day or self.settings.observed_end
-        return roll_up(near_by_item(self.inputs.history(last_day)), last_day, keys=keys, levels=levels)
+        return roll_up(self.inputs.history_spans(last_day), last_day, keys=keys, levels=levels, offset="offset")
 
     def scaled_series(self) -> DataFrame:
         """Every series with its observed units and its scale."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,6 +15,7 @@ from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import CSV_READ_OPTIONS
 
 _FORMATS = ("parquet", "csv")
+_DAYS_PER_SPAN = 512
 
 # A Parquet column may be stored as any type of its declared type's family.
 _TYPE_FAMILIES = (
@@ -54,6 +57,19 @@ class Inputs:
         wide = self.read(schemas.HISTORY, schemas.HIERARCHY_KEYS | days)
         return wide.select(*schemas.HIERARCHY_KEYS, pack_integers(days).alias("units"))
 
+    def history_spans(self, last_day: int) -> DataFrame:
+        """Like :meth:`history`, but a row may come in several spans of days, each after ``offset`` earlier days.
+
+        Spark reads a few hundred Parquet columns at a time much faster than thousands, and in more tasks. Every
+        day is still read once. A CSV line has to be parsed whole, so it is a single span.
+        """
+        span = _DAYS_PER_SPAN if self._format(schemas.HISTORY) == "parquet" else last_day
+        spans = (
+            self.history(min(offset + span, last_day), offset + 1).withColumn("offset", F.lit(offset))
+            for offset in range(0, last_day, span)
+        )
+        return reduce(DataFrame.unionByName, spans)
+
     def wide_history(self, last_day: int) -> DataFrame:
         """The history in the layout of its file, with one column per day."""
         return self.read(schemas.HISTORY, schemas.COLUMNS[schemas.HISTORY] | schemas.day_columns(1, last_day))

@@ -40,6 +40,12 @@ def test_sums_are_exact_beyond_double_precision_and_can_keep_nulls(spark):
     assert sum_arrays(rows, ["key"], ["v"], 2, fill=None).first().v == [2**60 + 1, None]
 
 
+def test_arrays_that_come_in_pieces_sum_like_whole_ones(spark):
+    pieces = [("k", offset, list(range(offset, min(offset + 64, 150)))) for offset in (0, 64, 128)]
+    rows = spark.createDataFrame(pieces * 2, "key string, offset int, v array<bigint>")
+    assert sum_arrays(rows, ["key"], ["v"], 150, offset="offset").collect() == [("k", 2, list(range(0, 300, 2)))]
+
+
 def test_a_level_without_series_is_still_reported(spark):
     rows = spark.createDataFrame([(None, "s", "c", "d", "i", [4, 0])], SCHEMA)
     found = {(row.lvl, row.day): row[2:] for row in level_coherence(roll_up(rows, 2), 2).collect()}

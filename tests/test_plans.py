@@ -13,20 +13,22 @@ def plan(spark, sample_dir, capsys):
         JOBS[job](spark, sample_dir).explain()
         return capsys.readouterr().out
 
-    return explain
+    spark.conf.set("spark.sql.maxMetadataStringLength", 100_000)
+    yield explain
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 @pytest.mark.parametrize(
     "job", ["event_demand_lift", "price_coverage_gaps", "split_profile", "series_model_comparison"]
 )
-def test_the_history_is_scanned_once_and_stays_in_the_jvm(plan, job):
+def test_each_day_is_scanned_once_and_stays_in_the_jvm(plan, job):
     text = plan(job)
-    assert len(re.findall(r"FileScan .*unit_history", text)) == 1
+    assert sorted(map(int, re.findall(r"\bd_([0-9]+):int", text))) == list(range(1, 1942))
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", text)
 
 
 def test_days_are_not_shuffled_once_a_series_is_unpacked(plan):
-    assert plan("event_demand_lift").count("Exchange hash") == plan("hierarchy_rollup").count("Exchange hash") == 3
+    assert plan("event_demand_lift").count("Exchange hash") == plan("hierarchy_rollup").count("Exchange hash") == 2
 
 
 @pytest.mark.parametrize("job", ["pinball_loss_by_level", "bottom_up_moments", "coherent_quantile_forecast"])
