@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -95,10 +96,16 @@ class Inputs:
         raise InputError(f"{self.folder.path} holds neither {table}.parquet nor {table}.csv")
 
     def _stored_types(self, table: str) -> dict[str, str]:
+        """The columns in a table's files. A folder in which none has arrived yet is taken to be as declared."""
         if table not in self._types:
             file_format = self._format(table)
-            stored = self.spark.read.load(self.folder / f"{table}.{file_format}", file_format, header=True)
-            self._types[table] = dict(stored.dtypes)
+            try:
+                stored = self.spark.read.load(self.folder / f"{table}.{file_format}", file_format, header=True).dtypes
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                stored = schemas.COLUMNS[table]
+            self._types[table] = dict(stored)
         return self._types[table]
 
     def _load(

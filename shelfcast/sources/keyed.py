@@ -18,7 +18,7 @@ MAX_CHANGE_SETS = 16
 class KeyedTable:
     """A table with one row per key: the starting rows in ``base``, and the changes that reading lays over them.
 
-    An upsert writes the changed rows only, so its cost does not depend on the size of the table. Of several
+    An upsert writes the changed rows only, and now and then merges them with the earlier changes. Of several
     changes to a key, the one that is greatest in ``precedence`` wins, and then the one written last. Repeating
     an upsert therefore does no harm, and with a precedence neither does changing their order.
     """

@@ -55,6 +55,15 @@ def test_network_files_are_ordered_by_id_without_unknown_series(spark, shop, run
     assert {row.id for row in Table(spark, f"{out}/unknown_series").read().collect()} == {"nobody"}
 
 
+def test_lists_beyond_repair_are_set_aside_once(spark, tmp_path, out):
+    lists = [[1.0] * 9, [1.0] * 8, None, [1.0] * 8 + [float("inf")]]
+    steps = pd.DataFrame({"id": "a_X", "lvl": 10, "origin_day": 9, "h": [1, 2, 3, 4], "scaled_quantiles": lists})
+    write_table(pd.concat([steps, steps]), tmp_path / "past_quantiles.parquet")
+    assert [row.h for row in publishing.quantile_crossing_repair(spark, str(tmp_path), out).collect()] == [1]
+    reasons = frame(Table(spark, f"{out}/unusable_quantiles").read(), "h")["reason"]
+    assert reasons.to_dict() == {2: "wrong_length", 3: "wrong_length", 4: "not_finite"}
+
+
 def test_loading_a_run_again_replaces_only_that_run(spark, shop, runs, tmp_path, out):
     def run_sizes():
         archive = evaluation.quantile_archive(spark, str(tmp_path), out, settings=SETTINGS)

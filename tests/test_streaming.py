@@ -1,6 +1,9 @@
 """Streaming jobs end where their SQL statements do, whatever the batches, the order and the stops."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +13,7 @@ import pytest
 
 from shelfcast import Settings, StreamSettings
 from shelfcast.cli import JOBS
+from shelfcast.sources import schemas
 from shelfcast.sources.keyed import KeyedTable
 from tests.compare import assert_same_rows, sql_result
 from tests.shop import SETTINGS, scans, write_table
@@ -103,3 +107,26 @@ def test_a_return_withdraws_an_alert(spark, shop, tmp_path, out):
         write_table(scans(shop, (number, "TEA_1_001", 281, units)), inbox / f"{number}.parquet")
         open_alerts.append(JOBS["stream_forecast_breaches"](spark, folder, out, settings=SETTINGS).count())
     assert open_alerts == [1, 0]
+
+
+def test_a_polling_job_starts_on_an_empty_inbox_and_takes_csv_files_until_stopped(spark, shop, tmp_path, out):
+    folder, inbox = shop.write(tmp_path), tmp_path / "till_scans.csv"
+    inbox.mkdir()
+    assert JOBS["stream_daily_units"](spark, folder, out, settings=SETTINGS).count() == 0
+
+    polling = replace(SETTINGS, stream=StreamSettings(poll_seconds=1))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_daily_units"], spark, folder, out, settings=polling)
+        try:
+            for number in (1, 2):
+                rows = scans(shop, (number, "TEA_1_001", 281, 5))
+                rows[list(schemas.COLUMNS[schemas.SCANS])].to_csv(tmp_path / "upload", index=False)
+                (tmp_path / "upload").rename(inbox / f"{number}.csv")
+                deadline = time.monotonic() + 120
+                while KeyedTable(spark, f"{out}/daily_units").read().where(f"n_scans = {number}").isEmpty():
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert job.result().collect() == [("TEA_1_001", "NO_1", 281, 10, 2)]
