@@ -5,11 +5,15 @@ spaced evenly over its forecast distribution. Which scenario is high and which i
 surprises on past days, the same day for all series, so that series which moved together in the past do so in
 the scenarios (an empirical copula; Ben Taieb, Taylor and Hyndman, 2017). The scenarios are then summed up the
 hierarchy, and each series' quantiles are read off its sums.
+
+Random errors cancel in those sums but a bias does not, so the top levels are only as well centred as the given
+forecasts are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +22,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.days import between_days, day_range, total
 from shelfcast.functions.numeric import whole_numbers
-from shelfcast.functions.quantiles import QUANTILE_LEVELS, QUANTILES
+from shelfcast.functions.quantiles import QUANTILES
 from shelfcast.operators.forecasts import RUN
 from shelfcast.operators.hierarchy import KEYS, PAIR_LEVEL, roll_up
 from shelfcast.operators.joins import shuffle_join
 
 # The k-th smallest of these scenarios is the quantile k / 200, so all nine are among them.
 N_SCENARIOS = 199
-# What each quantile contributes to each scenario, interpolating linearly between neighbouring quantiles.
-_INTERPOLATION = np.array(
-    [np.interp(np.linspace(0, 1, N_SCENARIOS + 2)[1:-1], QUANTILE_LEVELS, e) for e in np.eye(len(QUANTILES))]
-)
+# What each quantile contributes to each scenario. Interpolating between normal scores rather than between
+# probabilities keeps the tails from being overstated.
+_SCORES = [NormalDist().inv_cdf(rank / (N_SCENARIOS + 1)) for rank in range(1, N_SCENARIOS + 1)]
+_INTERPOLATION = np.array([np.interp(_SCORES, [q.z for q in QUANTILES], unit) for unit in np.eye(len(QUANTILES))])
 _WEEK = 7
 # The days up to an origin that its scenarios draw on. A shorter history is repeated.
 _HISTORY_DAYS = N_SCENARIOS + _WEEK

@@ -25,7 +25,7 @@ def sum_arrays(
     exact, costs one hash lookup per block instead of one per element, and sends a task's whole share of
     a group, however large, as one row per block. A position without any value gets ``fill``.
 
-    A single array may come in pieces, cut at multiples of the block width. ``offset`` then names the column
+    A row's arrays may come in pieces, cut at multiples of the block width. ``offset`` then names the column
     that says how many positions precede a piece.
     """
     width = min(length, _BLOCK_WIDTH, _SUMS_PER_ROW // len(columns))

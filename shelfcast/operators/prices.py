@@ -70,10 +70,11 @@ def _with_prices(rows: DataFrame, weekly: DataFrame, calendar: Calendar, on: Seq
     return shuffle_join(rows, packed, on, "left").withColumn("prices", F.coalesce(fill_runs("prices"), F.array()))
 
 
-def with_daily_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add the day array ``revenue`` to each history row: units times price, null where either is missing."""
-    priced = with_daily_prices(history, store_prices(prices), calendar, PAIR)
-    return priced.withColumn("revenue", F.zip_with("units", "prices", lambda units, price: units * price))
+def with_daily_revenue(spans: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add the array ``revenue`` to each span of the history: units times price, null where either is missing."""
+    in_span = F.slice("prices", F.col("offset") + 1, F.array_size("units"))
+    priced = with_daily_prices(spans, store_prices(prices), calendar, PAIR)
+    return priced.withColumn("revenue", F.zip_with("units", in_span, lambda units, price: units * price))
 
 
 def weekly_revenue(history: DataFrame, prices: DataFrame, calendar: Calendar, last_day: int) -> DataFrame:

@@ -107,8 +107,8 @@ def approx_residual_quantiles(spark: SparkSession, input_dir: str, *, settings:
 def _valued_series(run: Run) -> DataFrame:
     """Every series with its units, its scale and its revenue by day."""
     last_day = run.settings.observed_end
-    valued = with_daily_revenue(run.history(), run.inputs.read(schemas.PRICES), run.calendar)
-    return with_scale(roll_up(valued, last_day, ["units", "revenue"]), last_day)
+    valued = with_daily_revenue(run.inputs.history_spans(last_day), run.inputs.read(schemas.PRICES), run.calendar)
+    return with_scale(roll_up(valued, last_day, ["units", "revenue"], offset="offset"), last_day)
 
 
 def _archive_points(run: Run, series: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import CSV_READ_OPTIONS
 
 _FORMATS = ("parquet", "csv")
+# A multiple of the width of the blocks in which arrays are summed.
 _DAYS_PER_SPAN = 512
 
 # A Parquet column may be stored as any type of its declared type's family.

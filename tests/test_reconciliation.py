@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast.plans import publishing
 from tests.shop import SETTINGS
-from tests.support import frame
+from tests.support import LEVELS, frame
 
 ORIGIN = 250
 
@@ -56,6 +56,12 @@ def test_scenarios_keep_the_given_quantiles_and_add_up(spark, shop, tmp_path):
     assert quantiles.loc[(11, "NO_TEA_1_001"), "q975"] < 0.95 * stores["q975"]
 
 
+def test_scenarios_recover_the_mean_of_a_skewed_forecast(spark, shop, tmp_path):
+    exponential = list(-np.log(1 - LEVELS))
+    found = scenario_forecast(spark, shop, tmp_path, exponential).loc[(12, "TEA_1_001_NO_1"), "mean"]
+    assert found == pytest.approx(np.abs(np.diff(shop.counts[0])).mean(), rel=0.02)
+
+
 def test_quantiles_of_series_that_moved_in_step_add_up(spark, shop, tmp_path):
     counts = shop.counts.copy()
     counts[:2] = np.random.default_rng(0).integers(0, 10**6, counts.shape[1])
