@@ -6,7 +6,7 @@ items and stores, so lags and per-series statistics need neither a sort nor a sh
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,19 @@ def day_range(first: Column | int, last: Column | int) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def day_rows(first: Column | int, last: Column | int, columns: Callable[[Column], Mapping[str, Column]]) -> Column:
+    """A generator of one row per ``day`` from ``first`` through ``last``, with the ``columns`` of that day.
+
+    The rows are built before they are exploded, so no day array is carried into them. Nor does Spark fuse the
+    explode with a wide join or projection into one loop, which the JVM would take many seconds to compile.
+    """
+
+    def row(day: Column) -> Column:
+        return F.struct(day.alias("day"), *(column.alias(name) for name, column in columns(day).items()))
+
+    return F.inline(F.transform(day_range(first, last), row))
+
+
 def between_days(values: Column | str, first: Column | int, last: Column | int) -> Column:
     """The values from day ``first`` through ``last``."""
     first, last = F.lit(first), F.lit(last)

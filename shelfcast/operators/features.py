@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import between_days, day_range, first_sale_day, on_day
+from shelfcast.functions.days import between_days, day_rows, first_sale_day, on_day
 from shelfcast.operators.calendar import ANY_SNAP, state_flags
 from shelfcast.operators.hierarchy import SERIES
 from shelfcast.settings import Settings
@@ -45,17 +45,21 @@ def with_labels(series: DataFrame, train_end: int, n_lags: int) -> DataFrame:
 
 def training_rows(priced: DataFrame, calendar_features: DataFrame, settings: Settings) -> DataFrame:
     """One labelled row per series and training day whose lags all lie on or after the first sale."""
-    day = F.col("day")
-    days = day_range(F.col("first_sale") + settings.recent_lags, settings.train_end)
-    rows = priced.withColumn("first_sale", first_sale_day("units")).withColumn("day", F.explode(days))
-    lags = {f"lag{lag}": on_day("units", day - lag) for lag in range(1, settings.recent_lags + 1)}
-    return _with_day_features(rows, {"day": day, "label": on_day("units", day), **lags}, calendar_features)
+
+    def own_features(day: Column) -> dict[str, Column]:
+        lags = {f"lag{lag}": on_day("units", day - lag) for lag in range(1, settings.recent_lags + 1)}
+        return {"label": on_day("units", day), **lags, "sell_price": on_day("prices", day)}
+
+    days = day_rows(F.col("first_sale") + settings.recent_lags, settings.train_end, own_features)
+    rows = priced.withColumn("first_sale", first_sale_day("units")).select(*SERIES, "state_id", days)
+    return _with_day_features(rows, calendar_features)
 
 
 def future_rows(priced: DataFrame, calendar_features: DataFrame, settings: Settings) -> DataFrame:
     """One row per series and day after training. The lags are not known until the forecast fills them."""
-    rows = priced.withColumn("day", F.explode(day_range(settings.train_end + 1, settings.forecast_end)))
-    return _with_day_features(rows, {"h": F.col("day") - settings.train_end, "day": F.col("day")}, calendar_features)
+    days = day_rows(settings.train_end + 1, settings.forecast_end, lambda day: {"sell_price": on_day("prices", day)})
+    rows = priced.select(*SERIES, "state_id", days).withColumn("h", F.col("day") - settings.train_end)
+    return _with_day_features(rows.select(*SERIES, "state_id", "h", "day", "sell_price"), calendar_features)
 
 
 def seed_windows(series: DataFrame, settings: Settings) -> DataFrame:
@@ -65,16 +69,11 @@ def seed_windows(series: DataFrame, settings: Settings) -> DataFrame:
     return known.select(*SERIES, *lags, F.least(F.array_size("active"), F.lit(settings.recent_lags)).alias("n_values"))
 
 
-def _with_day_features(rows: DataFrame, leading: dict[str, Column], calendar_features: DataFrame) -> DataFrame:
+def _with_day_features(rows: DataFrame, calendar_features: DataFrame) -> DataFrame:
     """``snap`` is the series' own state's flag where its level is keyed by state, else any state's."""
     own_flags = (F.when(F.col("state_id") == flag_state(flag), F.col(flag)) for flag in state_flags(calendar_features))
-    narrow = rows.select(
-        *SERIES,
-        "state_id",
-        *(column.alias(name) for name, column in leading.items()),
-        on_day("prices", F.col("day")).alias("sell_price"),
-    )
+    leading = [name for name in rows.columns if name not in ("state_id", "sell_price")]
     shared = [name for name in calendar_features.columns if name not in ("day", "wm_yr_wk")]
-    return narrow.join(F.broadcast(calendar_features), "day").select(
-        *SERIES, *leading, *shared, F.coalesce(*own_flags, F.col(ANY_SNAP)).alias("snap"), "sell_price"
+    return rows.join(F.broadcast(calendar_features), "day").select(
+        *leading, *shared, F.coalesce(*own_flags, F.col(ANY_SNAP)).alias("snap"), "sell_price"
     )
