@@ -90,7 +90,11 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("input_dir", metavar="INPUT_DIR", help="the folder of input tables")
+    parser.add_argument(
+        "input_dir",
+        metavar="INPUT_DIR",
+        help="the folder of input tables, or several separated by commas; the first to hold a table wins",
+    )
     parser.add_argument("--output", metavar="DIR", help="where to store tables; a rerun on the same folder resumes")
     parser.add_argument(
         "--set",

@@ -192,8 +192,8 @@ def history_append_days(
 ) -> DataFrame:
     """Extend the wide sales file from the end of training by one horizon of till totals, for the next run.
 
-    The file is written as CSV and read back. Returns each row's new cells, and a sum and null count of its old
-    ones by which to tell that they are intact.
+    The file is stored as the CSV table ``unit_history`` and read back. Returns each row's new cells, and a sum and
+    null count of its old ones by which to tell that they are intact.
     """
     run = Run(spark, input_dir, output_dir, settings)
     train_end = settings.train_end
@@ -205,7 +205,7 @@ def history_append_days(
     new_cells = F.array(*(F.coalesce(on_day("scanned", h)["units"], F.lit(0)) for h in range(1, settings.horizon + 1)))
     extended = scans.with_scanned_days(packed, totals, train_end + 1).withColumn("units", F.concat("units", new_cells))
     cells = (f"get(units, {index}) as {name}" for index, name in enumerate([*old_days, *new_days]))
-    written = run.csv_table("extended_history").replace(extended.selectExpr(*labels, *cells)).read()
+    written = run.csv_table(schemas.HISTORY).replace(extended.selectExpr(*labels, *cells)).read()
 
     read_back = written.select(*PAIR, pack_integers(old_days).alias("old"), *new_days)
     old_nulls = F.array_size("old") - F.array_size(F.array_compact("old"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,7 +14,7 @@ from shelfcast.errors import InputError
 from shelfcast.functions.days import pack_integers
 from shelfcast.sources import schemas
 from shelfcast.sources.files import Folder
-from shelfcast.sources.tables import CSV_READ_OPTIONS
+from shelfcast.sources.tables import CSV_READ_OPTIONS, Artifact
 
 _FORMATS = ("parquet", "csv")
 # A multiple of the width of the blocks in which arrays are summed.
@@ -29,23 +30,33 @@ _TYPE_FAMILIES = (
 )
 
 
+class _Source(NamedTuple):
+    path: str
+    file_format: str
+
+
 class Inputs:
-    """A folder of input tables, each a file or folder named ``<table>.parquet`` or ``<table>.csv``."""
+    """The input tables in a folder, or in several that are separated by commas. The first to hold a table wins.
+
+    A table is a file or folder named ``<table>.parquet`` or ``<table>.csv``, or one that a job has stored under
+    its name. One job's output folder can thus stand in front of the raw inputs of the next.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, paths: str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self._folders = [Folder(spark, path) for path in str(paths).split(",")]
+        self._sources: dict[str, _Source] = {}
         self._types: dict[str, dict[str, str]] = {}
 
     def read(self, table: str, columns: dict[str, str] | None = None) -> DataFrame:
         """A table's declared columns, or the given ones. A table that lacks one is refused."""
-        path = self.folder / f"{table}.{self._format(table)}"
-        return self._load(self.spark.read, table, path, columns or schemas.COLUMNS[table])
+        return self._load(self.spark.read, table, self._source(table).path, columns or schemas.COLUMNS[table])
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         # Written as a pattern, the path may name a single file as well as a folder.
-        pattern = self.folder / f"{{{table}}}.{self._format(table)}"
+        folder, _, name = self._source(table).path.rpartition("/")
+        pattern = f"{folder}/{{{name}}}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         return self._load(reader, table, pattern, schemas.COLUMNS[table])
 
@@ -65,7 +76,7 @@ class Inputs:
         Spark reads a few hundred Parquet columns at a time much faster than thousands, and in more tasks. Every
         day is still read once. A CSV line has to be parsed whole, so it is a single span.
         """
-        span = _DAYS_PER_SPAN if self._format(schemas.HISTORY) == "parquet" else last_day
+        span = _DAYS_PER_SPAN if self._source(schemas.HISTORY).file_format == "parquet" else last_day
         spans = (
             self.history(min(offset + span, last_day), offset + 1).withColumn("offset", F.lit(offset))
             for offset in range(0, last_day, span)
@@ -85,23 +96,33 @@ class Inputs:
 
     def fingerprint(self, *tables: str) -> str:
         """A value that changes whenever a file of these tables does. No file is opened."""
-        paths = [self.folder / f"{table}.{self._format(table)}" for table in tables]
+        paths = [self._source(table).path for table in tables]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count}:{digest}"
 
-    def _format(self, table: str) -> str:
-        for file_format in _FORMATS:
-            if self.folder.holds(f"{table}.{file_format}"):
-                return file_format
-        raise InputError(f"{self.folder.path} holds neither {table}.parquet nor {table}.csv")
+    def _source(self, table: str) -> _Source:
+        """Where a table lies. It is looked up once, so that a run sees one version of it throughout."""
+        if table not in self._sources:
+            self._sources[table] = self._find(table)
+        return self._sources[table]
+
+    def _find(self, table: str) -> _Source:
+        for folder in self._folders:
+            for file_format in _FORMATS:
+                if folder.holds(f"{table}.{file_format}"):
+                    return _Source(folder / f"{table}.{file_format}", file_format)
+            stored = Artifact(self.spark, folder / table)
+            if stored.file_format and len(stored.locations) == 1:
+                return _Source(stored.locations[0], stored.file_format)
+        searched = ", ".join(folder.path for folder in self._folders)
+        raise InputError(f"no {table}.parquet, {table}.csv or stored table {table} in {searched}")
 
     def _stored_types(self, table: str) -> dict[str, str]:
         """The columns in a table's files. A folder in which none has arrived yet is taken to be as declared."""
         if table not in self._types:
-            file_format = self._format(table)
             try:
-                stored = self.spark.read.load(self.folder / f"{table}.{file_format}", file_format, header=True).dtypes
+                stored = self.spark.read.load(*self._source(table), header=True).dtypes
             except AnalysisException as error:
                 if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
@@ -117,7 +138,7 @@ class Inputs:
         if missing:
             raise InputError(f"{table} lacks {len(missing)} column(s), starting with {missing[:5]}")
 
-        if self._format(table) == "csv":
+        if self._source(table).file_format == "csv":
             in_file_order = {name: declared.get(name, "string") for name in stored}
             rows = reader.schema(schemas.ddl(in_file_order)).options(**CSV_READ_OPTIONS, enforceSchema=False).csv(path)
             return rows.selectExpr(*(f"`{name}`" for name in declared))

@@ -33,6 +33,8 @@ _COMMITS = "_commits"
 class Artifact:
     """A versioned folder of any content, such as a saved model."""
 
+    _FORMAT: str | None = None
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -54,6 +56,11 @@ class Artifact:
         """Small facts that were committed together with the content."""
         return self._commit.get("properties") or {}
 
+    @property
+    def file_format(self) -> str | None:
+        """The format in which the current content was written, if it is a table."""
+        return self._commit.get("format")
+
     @property
     def locations(self) -> list[str]:
         """The folders that hold the current content."""
@@ -73,7 +80,7 @@ class Artifact:
         return f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
 
     def _record(self, parts: list[str], **facts: Any) -> None:
-        commit = {"version": self.version + 1, "parts": parts, **facts}
+        commit = {"version": self.version + 1, "parts": parts, "format": self._FORMAT, **facts}
         text = json.dumps(commit)
         self.folder.publish_text(f"{_COMMITS}/{commit['version']:010d}.json", text)
         self._commit = json.loads(text)
@@ -82,6 +89,8 @@ class Artifact:
 class Table(Artifact):
     """A versioned Parquet table."""
 
+    _FORMAT = "parquet"
+
     def replace(
         self,
         rows: DataFrame,
@@ -143,6 +152,8 @@ class Table(Artifact):
 class CsvTable(Table):
     """A versioned table of headed CSV files. Read in name order, the files keep the order of the rows."""
 
+    _FORMAT = "csv"
+
     def _save(self, rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
         rows.write.options(**CSV_WRITE_OPTIONS).partitionBy(list(partition_by)).csv(path)
 

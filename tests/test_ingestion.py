@@ -121,6 +121,6 @@ def test_the_extended_file_keeps_the_old_days_and_their_order(spark, shop, tmp_p
     ingestion.history_append_days(spark, folder, out, settings=SETTINGS)
     expected = np.pad(short.counts, ((0, 0), (0, SETTINGS.horizon)))
     expected[0, 281] = 4
-    written = read_csv_parts(Path(Table(spark, f"{out}/extended_history").locations[0])).sort_values("id")
+    written = read_csv_parts(Path(Table(spark, f"{out}/unit_history").locations[0])).sort_values("id")
     assert list(written.columns) == list(shop.history().columns)
     np.testing.assert_array_equal(written.filter(regex="^d_"), expected)
