@@ -50,11 +50,23 @@ def between_days(values: Column | str, first: Column | int, last: Column | int)
     return F.slice(values, first, F.greatest(last - first + 1, F.lit(0)))
 
 
+def trailing_days(values: Column | str, last: Column, n_days: int) -> Column:
+    """The values of the ``n_days`` that end on day ``last``, as far as they lie on or after day 1."""
+    return between_days(values, F.greatest(last - n_days + 1, F.lit(1)), last)
+
+
 def total(values: Column | str, dtype: str = "bigint") -> Column:
     """The sum of an array, with null elements as 0."""
     return F.aggregate(values, F.lit(0).cast(dtype), lambda sum_, value: sum_ + F.coalesce(value, F.lit(0)))
 
 
+def smoothed(values: Column, rate: float) -> Column:
+    """The level that exponential smoothing reaches at the end of an array, starting from its first element."""
+    return F.aggregate(
+        values, F.lit(None).cast("double"), lambda level, value: F.coalesce(level + rate * (value - level), value)
+    )
+
+
 def first_sale_day(units: Column | str) -> Column:
     """The first day with units above 0, or null."""
     return F.nullif(F.array_position(F.transform(units, lambda u: u > 0), True), F.lit(0)).cast("int")

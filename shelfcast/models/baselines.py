@@ -9,13 +9,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import day_range, first_sale_day, on_day
+from shelfcast.functions.days import day_range, first_sale_day, on_day, smoothed
 from shelfcast.functions.numeric import snap_to_zero, variance_from_log, whole_numbers
 from shelfcast.functions.quantiles import QUANTILES, gaussian_quantiles, mean_pinball
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.features import with_labels
 from shelfcast.operators.forecasts import RUN
 from shelfcast.operators.hierarchy import SERIES
+from shelfcast.operators.intermittence import with_sales
 from shelfcast.settings import VARIANCE_MODES, Settings
 
 _SMALLEST_SIGMA = 1e-9
@@ -116,6 +117,18 @@ def weekday_quantiles(series: DataFrame, calendar: Calendar, train_end: int) ->
     return ordered.select(*SERIES, "wday", F.inline(F.when(n_days > 0, F.array(row))))
 
 
+def smoothed_demand(series: DataFrame, train_end: int, rate: float) -> DataFrame:
+    """Each series' flat ``mean``: its smoothed chance of a sale times its smoothed amount per sale.
+
+    The chance is updated every day, so it fades when a series stops selling (Teunter, Syntetos and Babai, 2011).
+    """
+    chance = smoothed(F.transform("active", lambda units: (units > 0).cast("int")), rate)
+    levels = with_sales(series, train_end).select(
+        *SERIES, F.coalesce(chance, F.lit(0.0)).alias("sale_chance"), smoothed(F.col("sales"), rate).alias("sale_size")
+    )
+    return levels.withColumn("mean", F.coalesce(F.col("sale_chance") * F.col("sale_size"), F.lit(0.0)))
+
+
 def autoregressive_forecast(series: DataFrame, settings: Settings) -> DataFrame:
     """Recursive forecasts from a ridge regression of each trainable series on its own recent lags."""
     n_lags = settings.recent_lags

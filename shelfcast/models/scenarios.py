@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import between_days, day_range, total
+from shelfcast.cluster import materialized, task_count
+from shelfcast.functions.days import day_range, total, trailing_days
 from shelfcast.functions.numeric import whole_numbers
 from shelfcast.functions.quantiles import QUANTILES
 from shelfcast.operators.forecasts import RUN
-from shelfcast.operators.hierarchy import KEYS, PAIR_LEVEL, roll_up
+from shelfcast.operators.hierarchy import KEYS, LEVELS, PAIR, PAIR_LEVEL, memberships, roll_up
 from shelfcast.operators.joins import shuffle_join
 
 # The k-th smallest of these scenarios is the quantile k / 200, so all nine are among them.
@@ -37,7 +38,7 @@ _WEEK = 7
 # The days up to an origin that its scenarios draw on. A shorter history is repeated.
 _HISTORY_DAYS = N_SCENARIOS + _WEEK
 # A pair's scenarios are fifty times the size of its input, so they are sent on in small batches.
-_PAIRS_PER_BATCH = 100
+_PAIRS_PER_BATCH, _PAIRS_PER_TASK = 100, 2000
 
 
 def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int], n_steps: int) -> DataFrame:
@@ -49,13 +50,13 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
     """
     forecasts = usable.where((F.col("lvl") == PAIR_LEVEL) & F.col("h").between(1, n_steps))
     packed = forecasts.groupBy("origin_day", "id").agg(F.collect_list(F.struct("h", "values")).alias("steps"))
-    origin = F.col("origin_day")
-    recent = between_days("units", F.greatest(origin - _HISTORY_DAYS + 1, F.lit(1)), origin)
     runs = history.withColumn("origin_day", F.explode(whole_numbers(origins)))
-    pairs = runs.withColumn("units", recent)
-    inputs = shuffle_join(pairs, packed, ["origin_day", "id"], "left").select(
-        "origin_day", *KEYS, "units", "wt", "steps", F.crc32("id").alias("seed")
-    )
+    pairs = runs.withColumn("units", trailing_days("units", F.col("origin_day"), _HISTORY_DAYS))
+    joined = shuffle_join(pairs, packed, ["origin_day", "id"], "left")
+    inputs = materialized(joined.select("origin_day", *KEYS, "units", "wt", "steps", F.crc32("id").alias("seed")))
+    # Ranges are even however many stores an item has, yet keep them together, so most sums finish within a task.
+    n_tasks = task_count(inputs.sparkSession, inputs.count(), _PAIRS_PER_TASK)
+    inputs = inputs.repartitionByRange(n_tasks, "origin_day", *PAIR)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +68,10 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
 
     width = N_SCENARIOS + 1
     drawn = inputs.mapInArrow(run, f"{inputs.select('origin_day', *KEYS).schema.toDDL()}, draws array<double>")
-    summed = roll_up(drawn, n_steps * width, ["draws"], by=["origin_day"])
+    # Drawing a pair's own scenarios a second time is far cheaper than shuffling them.
+    above = roll_up(drawn, n_steps * width, ["draws"], by=["origin_day"], levels=sorted(LEVELS.keys() - {PAIR_LEVEL}))
+    own = memberships(drawn, [PAIR_LEVEL]).withColumn("n_members", F.lit(1))
+    summed = above.unionByName(own.select(above.columns))
     start = (F.col("h") - 1) * width
     steps = summed.withColumn("h", F.explode(day_range(1, n_steps))).select(
         *RUN,

@@ -26,6 +26,11 @@ POINT = (*RUN, "h")
 GAUSSIAN, NETWORK = "gaussian", "network"
 
 
+def observed_origins(runs: DataFrame, last_day: int) -> list[int]:
+    """The origins of the runs that start from an observed day. There cannot be more of those than days."""
+    return sorted(runs.where(F.col("origin_day").between(1, last_day)).agg(F.collect_set("origin_day")).first()[0])
+
+
 def pair_moments(means: DataFrame, variances: DataFrame) -> DataFrame:
     """One row per run and series found in either table, with ``has_means`` and ``has_variances``.
 
@@ -127,11 +132,16 @@ def incomplete_series(scaled_quantiles: DataFrame, catalog: DataFrame, n_steps:
     return findings.where(F.col("status").isNotNull())
 
 
-def with_actuals(points: DataFrame, scaled_series: DataFrame) -> DataFrame:
-    """Keep the points of known series on observed days, and add the ``actual`` units and the scale ``wt``."""
+def of_known_series(points: DataFrame, scaled_series: DataFrame) -> DataFrame:
+    """Keep the points of known series, and add the scale ``wt`` and the ``actual`` units, null if not observed."""
     actual = on_day("units", F.col("origin_day") + F.col("h"))
     matched = shuffle_join(points, scaled_series.select(*SERIES, "units", "wt"), SERIES)
-    return matched.select(*points.columns, actual.alias("actual"), "wt").where(F.col("actual").isNotNull())
+    return matched.select(*points.columns, actual.alias("actual"), "wt")
+
+
+def with_actuals(points: DataFrame, scaled_series: DataFrame) -> DataFrame:
+    """Like :func:`of_known_series`, but only the points on observed days."""
+    return of_known_series(points, scaled_series).where(F.col("actual").isNotNull())
 
 
 def only_with_scale(scaled_series: DataFrame) -> DataFrame:
@@ -142,12 +152,12 @@ def only_with_scale(scaled_series: DataFrame) -> DataFrame:
     return scaled_series.withColumn("units", F.when(F.col("wt") > 0, F.col("units")))
 
 
-def archive_points(moments: DataFrame, quantiles: DataFrame, scaled_series: DataFrame) -> DataFrame:
-    """Both forecasters' nine ``values`` per point, in units, beside what sold."""
+def forecast_points(moments: DataFrame, quantiles: DataFrame, scaled_series: DataFrame) -> DataFrame:
+    """Both forecasters' nine ``values`` per point, in units. ``actual`` is null where the point cannot be scored."""
     normal = gaussian_quantiles(F.col("mean"), F.col("sigma"))
     gaussian = moments.select(F.lit(GAUSSIAN).alias("model"), *POINT, normal.alias("values"))
     network = quantiles.select(F.lit(NETWORK).alias("model"), *POINT, "values")
-    points = with_actuals(gaussian.unionByName(network), only_with_scale(scaled_series))
+    points = of_known_series(gaussian.unionByName(network), only_with_scale(scaled_series))
     to_units = F.when(F.col("model") == NETWORK, F.col("wt")).otherwise(1.0)
     return points.withColumn("values", rescaled(F.col("values"), to_units))
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized, small_frame
 from shelfcast.errors import CheckError, InputError
-from shelfcast.functions.days import collect_runs, fill_runs
-from shelfcast.functions.numeric import finite, is_finite, snap_to_zero
+from shelfcast.functions.days import collect_runs, day_range, fill_runs, on_day, total, trailing_days
+from shelfcast.functions.numeric import finite, is_finite, snap_to_zero, whole_numbers
 from shelfcast.operators.aggregates import sum_arrays
 from shelfcast.operators.forecasts import POINT, RUN, finite_means
 from shelfcast.operators.hierarchy import (
@@ -64,6 +65,27 @@ def bottom_up(pairs: DataFrame, history_keys: DataFrame, horizon: int) -> DataFr
     )
 
 
+def top_down(means: DataFrame, pairs: DataFrame, origins: Sequence[int], horizon: int, window_days: int) -> DataFrame:
+    """Divide each item's finite means among its item-store series, ``pairs``, by their ``share`` of recent sales.
+
+    Recent are the ``window_days`` up to the origin. Net returns count as no sales, and an item without any is
+    divided evenly.
+    """
+    recent = F.greatest(total(trailing_days("units", F.col("origin_day"), window_days)), F.lit(0))
+    runs = pairs.withColumn("origin_day", F.explode(whole_numbers(origins)))
+    stores = materialized(runs.select(*RUN, series_id(ITEM_LEVEL).alias("item"), recent.alias("sold")))
+
+    key = ["origin_day", "item"]
+    given = means.where(F.col("lvl") == ITEM_LEVEL).select("origin_day", F.col("id").alias("item"), "means")
+    totals = stores.groupBy(*key).agg(F.sum("sold").alias("item_sold"), F.count("*").alias("n_stores"))
+    items = shuffle_join(totals, given.dropDuplicates(key), key)
+
+    share = F.coalesce(F.try_divide("sold", "item_sold"), 1 / F.col("n_stores"))
+    steps = salted_join(stores, items, key, "id").withColumn("h", F.explode(day_range(1, horizon)))
+    mean = on_day("means", F.col("h"))
+    return steps.where(is_finite(mean)).select(*POINT, share.alias("share"), (share * mean).alias("mean"))
+
+
 def least_squares(means: DataFrame, history_keys: DataFrame, horizon: int) -> DataFrame:
     """Move the finite means of known series as little as possible, in squared distance, so that they add up.
 

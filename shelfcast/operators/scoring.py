@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import between_days, total
+from shelfcast.functions.days import total, trailing_days
 from shelfcast.functions.numeric import non_negative
 from shelfcast.functions.quantiles import QUANTILE_LEVELS, QUANTILES, mean_pinball, pinball, quantile_rows
 from shelfcast.operators.forecasts import GAUSSIAN, NETWORK, POINT, RUN
@@ -20,7 +20,7 @@ ALL_LEVELS, ALL_QUANTILES = 0, "all"
 # Losses closer than this are a tie.
 _TIE = 1e-9
 # The rank of an estimated quantile is off by at most one part in this many.
-_SKETCH_ACCURACY = 4000
+SKETCH_ACCURACY = 4000
 
 
 def _scaled_loss() -> Column:
@@ -79,8 +79,7 @@ def worst_series(points: DataFrame, n: int) -> DataFrame:
 def revenue_weighted_loss(points: DataFrame, series: DataFrame, window_days: int, by: Sequence[str] = ()) -> DataFrame:
     """Each run's loss per level, its series weighted by their ``revenue`` in the days up to the origin."""
     losses = points.groupBy(*by, *RUN).agg(F.avg(_scaled_loss()).alias("loss"))
-    origin = F.col("origin_day")
-    recent = between_days("revenue", F.greatest(origin - window_days + 1, F.lit(1)), origin)
+    recent = trailing_days("revenue", F.col("origin_day"), window_days)
     valued = shuffle_join(losses, series.select(*SERIES, "revenue"), SERIES)
     weighted = valued.withColumn("weight", total(recent, "double"))
     weight = non_negative(F.col("weight"))
@@ -126,6 +125,6 @@ def variance_targets(means: DataFrame) -> DataFrame:
 
 def estimate_quantiles(rows: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
     """The nine quantiles of a value per group, from a mergeable sketch of bounded size."""
-    sketch = F.percentile_approx(value, list(QUANTILE_LEVELS), _SKETCH_ACCURACY)
+    sketch = F.percentile_approx(value, list(QUANTILE_LEVELS), SKETCH_ACCURACY)
     groups = rows.groupBy(*group).agg(F.count(value).alias("n_values"), sketch.alias("values"))
     return groups.select("*", quantile_rows(F.col("values"))).select(*group, "quantile", "n_values", "value")

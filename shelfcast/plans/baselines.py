@@ -43,6 +43,16 @@ def empirical_quantile_baseline(spark: SparkSession, input_dir: str, *, settings
     return baselines.weekday_quantiles(run.series(settings.train_end), run.calendar, settings.train_end)
 
 
+def intermittent_demand_baseline(
+    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, rate: float = 0.05
+) -> DataFrame:
+    """Forecast each series by smoothing how often and how much it sells, a benchmark for series of mostly zeros."""
+    if not 0 < rate <= 1:
+        raise ValueError(f"rate must lie in (0, 1], not {rate}")
+    run = Run(spark, input_dir, settings=settings)
+    return baselines.smoothed_demand(run.series(settings.train_end), settings.train_end, rate)
+
+
 def autoregressive_recursive_forecast(
     spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import materialized
 from shelfcast.functions.quantiles import quantile_rows
 from shelfcast.models.baselines import constant_moments
-from shelfcast.operators import forecasts, scoring, submission
+from shelfcast.operators import calibration, forecasts, scoring, submission
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import roll_up
 from shelfcast.operators.prices import with_daily_revenue
@@ -37,6 +37,26 @@ def quantile_blend(spark: SparkSession, input_dir: str, *, settings: Settings =
     return forecasts.blend(_archive_points(Run(spark, input_dir, settings=settings)))
 
 
+def recalibrated_quantiles(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    window_days: int = 56,
+    least_errors: int = 200,
+) -> DataFrame:
+    """Move each stored quantile by what earlier runs missed it by, so that intervals hold their stated share of sales.
+
+    A run learns from its model's errors at the same level on the ``window_days`` up to its origin, if there are
+    ``least_errors`` of them; the outermost quantiles need 200. The corrections are stored as ``quantile_shifts``.
+    """
+    run = Run(spark, input_dir, output_dir, settings)
+    points = materialized(_forecast_points(run))
+    shifts = calibration.quantile_shifts(points, forecasts.observed_origins(points, settings.observed_end), window_days)
+    return calibration.recalibrate(points, run.table("quantile_shifts").replace(shifts).read(), max(least_errors, 1))
+
+
 def pinball_loss_by_level(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score past quantiles by scaled pinball loss. Level 0 and quantile ``all`` hold the totals."""
     return scoring.loss_by_level(_archive_points(Run(spark, input_dir, settings=settings)))
@@ -112,9 +132,13 @@ def _valued_series(run: Run) -> DataFrame:
 
 
 def _archive_points(run: Run, series: DataFrame | None = None) -> DataFrame:
+    return _forecast_points(run, series).where(F.col("actual").isNotNull())
+
+
+def _forecast_points(run: Run, series: DataFrame | None = None) -> DataFrame:
     moments = forecasts.usable_moments(stored_moments(run), run.settings.horizon)
     quantiles = forecasts.usable_quantiles(run.inputs.read(schemas.SCALED_QUANTILES))
-    return forecasts.archive_points(moments, quantiles, run.scaled_series() if series is None else series)
+    return forecasts.forecast_points(moments, quantiles, run.scaled_series() if series is None else series)
 
 
 def _means_with_actuals(run: Run) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized
 from shelfcast.functions.days import total
-from shelfcast.operators import prices, profiles
+from shelfcast.operators import intermittence, prices, profiles
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, SERIES, by_day, level_coherence, memberships
+from shelfcast.operators.hierarchy import KEYS, PAIR_LEVEL, SERIES, by_day, level_coherence, memberships
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -48,6 +48,27 @@ def forecast_eligibility(spark: SparkSession, input_dir: str, *, settings: Setti
     return profiles.eligibility(Run(spark, input_dir, settings=settings).series(), settings)
 
 
+def demand_pattern_classes(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Class each series' training days as smooth, erratic, intermittent or lumpy, to tell which forecaster suits it.
+
+    Normal quantiles fit smooth series. The others are better served by the network or by empirical quantiles.
+    """
+    run = Run(spark, input_dir, settings=settings)
+    return intermittence.demand_patterns(run.series(settings.train_end), settings.train_end)
+
+
+def suspected_stockouts(
+    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, false_alarms: float = 0.001
+) -> DataFrame:
+    """List the stretches in which an item went unsold in a store for too long to be chance, and the units lost.
+
+    Models take such days for a lack of demand. A stretch that ``is_open`` lasts to the last observed day, and may
+    be a delisting. ``false_alarms`` is how many chance findings per series to put up with.
+    """
+    pairs = Run(spark, input_dir, settings=settings).series(levels=[PAIR_LEVEL])
+    return intermittence.unlikely_lulls(pairs, settings.observed_end, false_alarms)
+
+
 def event_demand_lift(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each series' demand on every named event with its demand on ordinary days since its first sale."""
     run = Run(spark, input_dir, settings=settings)

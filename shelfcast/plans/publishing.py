@@ -104,6 +104,20 @@ def bottom_up_moments(spark: SparkSession, input_dir: str, *, settings: Settings
     return reconciliation.bottom_up(stored_moments(run), run.inputs.history_keys(), settings.horizon)
 
 
+def top_down_means(
+    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, window_days: int = 56
+) -> DataFrame:
+    """Derive item-store means by dividing the stored item means among stores as their recent sales were divided.
+
+    An item's total is far less noisy than its sales in one store, and the parts add up to it.
+    """
+    run = Run(spark, input_dir, settings=settings)
+    means = run.inputs.read(schemas.MEANS)
+    origins = forecasts.observed_origins(means, settings.observed_end)
+    pairs = run.series(max(origins, default=1), PAIR, [PAIR_LEVEL])
+    return reconciliation.top_down(means, pairs, origins, settings.horizon, window_days)
+
+
 def least_squares_reconciliation(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Adjust independently made mean forecasts as little as possible so that they add up across the hierarchy."""
     inputs = Run(spark, input_dir).inputs
@@ -119,8 +133,7 @@ def coherent_quantile_forecast(spark: SparkSession, input_dir: str, *, settings:
     run = Run(spark, input_dir, settings=settings)
     last_day = settings.observed_end
     stored = run.inputs.read(schemas.SCALED_QUANTILES).where(F.col("lvl") == PAIR_LEVEL)
-    # A run starts from an observed day, which bounds how many origins there can be.
-    origins = stored.where(F.col("origin_day").between(1, last_day)).agg(F.collect_set("origin_day")).first()[0]
+    origins = forecasts.observed_origins(stored, last_day)
     counts = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), last_day)
     pairs = shuffle_join(counts, pair_catalog(run.inputs.history_keys()), PAIR)
     return scenarios.coherent_quantiles(pairs, forecasts.usable_quantiles(stored), origins, 2 * settings.horizon)
