@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +60,20 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *a
     values = [name for name in rows.columns if name not in key]
     grouped = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"), *also)
     return grouped.select("*", "_latest.*").drop("_latest")
+
+
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, of a table or a stream in which rows with equal keys are copies.
+
+    Spark combines a table's copies before the shuffle, but sends all of a stream's to the task that holds their
+    key. So each task thins out its own first, and a row that is delivered over and over crowds none.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key).append_column("_row", pa.array(np.arange(len(batch)))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(key)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import collect_runs, day_range, fill_runs, on_day
+from shelfcast.operators.aggregates import without_copies
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.hierarchy import PAIR, by_day
 from shelfcast.operators.joins import salted_join, shuffle_join
@@ -30,12 +31,12 @@ def counted_scans(scans: DataFrame, calendar: Calendar, columns: Sequence[str] =
     countable = _dated(scans, calendar).where(F.col("units").isNotNull() & F.col("day").isNotNull())
     narrow = countable.select("scan_id", *columns, "day", "units")
     # A stream has to remember what it compares, so it compares the id alone. A table is hashed faster whole.
-    return narrow.dropDuplicates(["scan_id"]) if scans.isStreaming else narrow.distinct()
+    return without_copies(narrow, ["scan_id"]) if scans.isStreaming else narrow.distinct()
 
 
 def uncountable_scans(scans: DataFrame, calendar: Calendar) -> DataFrame:
     """Every scan without units or without a day, once, with the ``reason``."""
-    return _dated(scans, calendar).where(F.col("reason").isNotNull()).dropDuplicates(["scan_id"])
+    return without_copies(_dated(scans, calendar).where(F.col("reason").isNotNull()), ["scan_id"])
 
 
 def daily_totals(counted: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import cached
 from shelfcast.functions.days import first_sale_day, total
 from shelfcast.operators import forecasts, lines, revisions
+from shelfcast.operators.aggregates import without_copies
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import SERIES
 from shelfcast.operators.prices import STATE_PRICE_KEY, state_prices, with_state
@@ -89,7 +90,7 @@ def stream_forecast_intervals(
     """Publish each series' median and 95 percent interval as soon as both its means and its variances have arrived."""
     run = Run(spark, input_dir, output_dir, settings)
     key = list(forecasts.RUN)
-    means, variances = (feed(run, table).dropDuplicates(key) for table in (schemas.MEANS, schemas.VARIANCES))
+    means, variances = (without_copies(feed(run, table), key) for table in (schemas.MEANS, schemas.VARIANCES))
     intervals = forecasts.central_intervals(means.join(variances, key), settings.horizon)
     drain(run, to_files(run, intervals, "intervals"))
     return spark.read.schema(intervals.schema).parquet(run.path("intervals"))
