@@ -25,7 +25,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (*_BATCH, *_STREAMING)
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+    if inspect.isfunction(function)
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
 }
 
 

@@ -20,21 +20,30 @@ from shelfcast.sources.tables import CsvTable, Table
 
 
 class Run:
-    """One execution of a job. Without an output folder, it writes to a new one under the cluster's shared folder."""
+    """One execution of a job. Without an output folder, it writes to a new one under the cluster's shared folder.
+
+    The calendar must reach the end of both forecast splits, unless the job makes do with an earlier ``calendar_end``.
+    """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        settings: Settings = DEFAULTS,
+        calendar_end: int | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self.inputs = Inputs(spark, input_dir)
         self._output_dir = output_dir
+        self._calendar_end = calendar_end or settings.forecast_end
         self._id = uuid.uuid4().hex
         self._fingerprints: dict[tuple[str, ...], str] = {}
 
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar(self.inputs.calendar(), self.settings.forecast_end)
+        return Calendar(self.inputs.calendar(), self._calendar_end)
 
     def history(self) -> DataFrame:
         """The history's rows with all observed days."""

@@ -6,6 +6,7 @@ from shelfcast.operators import calendar as calendars
 from shelfcast.operators.calendar import Calendar, per_series_features, pooled_features
 from shelfcast.plans.per_series import preprocess_inputs
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import Table
 from tests.compare import assert_same_rows
 from tests.shop import SETTINGS
 from tests.support import frame
@@ -38,6 +39,19 @@ def test_missing_and_mistyped_tables_are_refused(spark, shop, tmp_path):
         inputs.read("till_scans")
 
 
+def test_the_first_folder_that_holds_a_table_wins_and_a_run_keeps_its_version(spark, shop, shop_dir, out):
+    prices = Inputs(spark, shop_dir).read("weekly_prices")
+    Table(spark, f"{out}/weekly_prices").replace(prices.limit(3))
+    inputs = Inputs(spark, f"{out},{shop_dir}")
+    assert (inputs.read("weekly_prices").count(), inputs.history_keys().count()) == (3, len(shop.keys))
+    assert Inputs(spark, f"{shop_dir},{out}").read("weekly_prices").count() == len(shop.prices)
+
+    Table(spark, f"{out}/weekly_prices").replace(prices.limit(5))
+    later = Inputs(spark, f"{out},{shop_dir}")
+    assert (inputs.read("weekly_prices").count(), later.read("weekly_prices").count()) == (3, 5)
+    assert inputs.fingerprint("weekly_prices") != later.fingerprint("weekly_prices")
+
+
 def test_the_fingerprint_follows_the_files(spark, shop, tmp_path):
     inputs = Inputs(spark, shop.write(tmp_path))
     before = inputs.fingerprint("weekly_prices")

@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import CheckError
+from shelfcast import CheckError, InputError
 from shelfcast.models.trees import Booster, Splits
 from shelfcast.operators.submission import require_complete
-from shelfcast.plans import baselines, evaluation, per_series
+from shelfcast.plans import baselines, evaluation, ingestion, per_series, publishing
 from shelfcast.sources.tables import Table
+from shelfcast.streaming.refresh import stream_forecast_intervals
 from tests.compare import assert_same_rows
-from tests.shop import SETTINGS, WEEKLY_PATTERN, revisions, write_table
+from tests.shop import SETTINGS, WEEKLY_PATTERN, revisions, scans, write_table
 from tests.support import frame, quantile_blocks, read_csv_parts, stopped_before
 
 TRAIN_END, HORIZON = SETTINGS.train_end, SETTINGS.horizon
@@ -92,6 +93,26 @@ def test_the_boosted_file_scores_better_than_the_flat_baseline(spark, shop_dir,
     assert list(boosted.index) == list(range(13)) and (boosted["weighted_loss"] < flat["weighted_loss"]).all()
 
 
+def test_a_finished_run_is_a_stored_run_for_other_jobs(spark, finished, forecasts):
+    paired = frame(publishing.forecast_moment_alignment(spark, finished, settings=SETTINGS), "lvl", "id", "h")
+    assert set(zip(paired["origin_day"], paired["status"])) == {(TRAIN_END, "ok")}
+    assert paired[["mean", "variance"]].equals(forecasts[["mean", "variance"]])
+    streamed = frame(stream_forecast_intervals(spark, finished, settings=SETTINGS), "lvl", "id", "h")
+    np.testing.assert_array_equal(streamed["median"], forecasts["mean"].clip(lower=0))
+
+
+def test_the_next_run_trains_on_the_appended_days_up_to_the_end_of_the_calendar(spark, shop, tmp_path, out):
+    raw = shop.write(tmp_path / "raw", till_scans=scans(shop, (1, "TEA_1_001", SETTINGS.observed_end, 77)))
+    ingestion.history_append_days(spark, raw, f"{out}/appended", settings=SETTINGS)
+    later = replace(SETTINGS, train_end=SETTINGS.observed_end)
+    steps = per_series.boosted_mean_variance_forecast(spark, f"{out}/appended,{raw}", out, settings=later)
+    assert steps.count() == HORIZON * len(shop.series())
+    labels = frame(Table(spark, f"{out}/fitted_values").read(), "lvl", "id", "day")["label"]
+    assert labels[1, "Total_X", SETTINGS.observed_end] == 77
+    with pytest.raises(InputError, match="calendar"):
+        per_series.boosted_two_block_forecast(spark, f"{out}/appended,{raw}", out, settings=later)
+
+
 def test_a_rerun_does_only_what_is_asked_for_or_out_of_date(spark, shop_dir, finished, stored):
     def rewritten(**options):
         tables = ("series", "training_features", "series_fits/wave_0", "forecasts", "submission")

@@ -67,3 +67,13 @@ def test_quantiles_of_series_that_moved_in_step_add_up(spark, shop, tmp_path):
     counts[:2] = np.random.default_rng(0).integers(0, 10**6, counts.shape[1])
     found = scenario_forecast(spark, shop.with_counts(counts), tmp_path, list(np.arange(9.0))).loc[:, "q005":"q995"]
     np.testing.assert_allclose(found.loc[11, "NO_TEA_1_001"], 2 * found.loc[12, "TEA_1_001_NO_1"])
+
+
+def test_item_means_are_divided_by_recent_sales_and_add_up(spark, shop, tmp_path):
+    given = [(f"{item}_X", 10, ORIGIN, [60.0, np.nan, -6.0]) for item in ("TEA_1_001", "TEA_1_001", "JAM_1_001", "new")]
+    table = pd.DataFrame(given, columns=["id", "lvl", "origin_day", "means"])
+    result = publishing.top_down_means(spark, shop.write(tmp_path, past_means=table), settings=SETTINGS, window_days=7)
+    found = frame(result, "h", "id")["mean"]
+    recent = shop.counts[:4, ORIGIN - 7 : ORIGIN].sum(axis=1)
+    np.testing.assert_allclose(found[1], [60, *(60 * recent / recent.sum())])
+    assert found.groupby("h").sum().to_dict() == pytest.approx({1: 120, 3: -12})
