@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.cluster import side_by_side
 from shelfcast.sources.files import Folder
 
 # Quotes are doubled, padding is kept, and an empty field is null while "" is the empty string.
@@ -103,6 +104,27 @@ class Table(Artifact):
         self._record([part], schema=rows.schema.jsonValue(), stamp=stamp, properties=properties)
         return self
 
+    def replace_in_slices(
+        self,
+        rows: DataFrame,
+        column: str,
+        values: Sequence[str],
+        stamp: str | None = None,
+        properties: dict[str, Any] | None = None,
+    ) -> Table:
+        """Like :meth:`replace`, partitioned by a ``column`` that holds none but these few plain ``values``.
+
+        Each is written by a job of its own. For rows that are cheap to make, that beats sorting them all by it.
+        """
+        part = self._new_part()
+
+        def write(value: str) -> None:
+            self._save(rows.where(rows[column] == value).drop(column), (), self.folder / f"{part}/{column}={value}")
+
+        side_by_side(self.spark, *(partial(write, value) for value in values))
+        self._record([part], schema=rows.schema.jsonValue(), stamp=stamp, properties=properties)
+        return self
+
     def ensure(self, stamp: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> Table:
         """Build and store the table, unless an earlier run already did so under the same stamp."""
         return self if self.stamp == stamp else self.replace(build(), partition_by, stamp)
