@@ -20,6 +20,11 @@ def pack_integers(names: Iterable[str]) -> Column:
     return F.transform(F.expr(f"array({', '.join(f'`{name}`' for name in names)})"), lambda cell: cell.cast("bigint"))
 
 
+def unpack(values: str, names: Iterable[str]) -> list[str]:
+    """SQL expressions that spread an array over the named columns, undoing :func:`pack_integers`."""
+    return [f"get({values}, {index}) as `{name}`" for index, name in enumerate(names)]
+
+
 def on_day(values: Column | str, day: Column | int) -> Column:
     """The value on ``day``, or null if the array does not reach it."""
     return F.get(values, F.lit(day) - 1)

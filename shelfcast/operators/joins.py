@@ -28,6 +28,11 @@ def having_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
     return rows.join(wanted.select(*on).distinct(), list(on), "left_semi").select(rows.columns)
 
 
+def overlay(old: DataFrame, new: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``new`` rows, and the ``old`` ones whose key is not among them, in the columns of the old."""
+    return shuffle_join(old, new, on, "left_anti").unionByName(new.select(old.columns))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

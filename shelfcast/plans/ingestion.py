@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import cached, materialized, side_by_side, small_frame
-from shelfcast.functions.days import first_sale_day, on_day, pack_integers, total
+from shelfcast.functions.days import first_sale_day, on_day, pack_integers, total, unpack
 from shelfcast.operators import lines, quality, revisions, scans
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, PAIR, SERIES, by_day
-from shelfcast.operators.joins import shuffle_join
+from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, by_day, pair_catalog, series_id
+from shelfcast.operators.joins import overlay, shuffle_join
 from shelfcast.operators.prices import PRICE_KEY, store_prices
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
@@ -90,14 +90,10 @@ def history_revision_merge(
     last_day = settings.observed_end
     rejected = revisions.rejected_revisions(run.inputs.read(schemas.REVISIONS), run.inputs.history_keys(), last_day)
 
-    def original_cells() -> DataFrame:
-        pairs = sum_arrays(run.inputs.history_spans(last_day), PAIR, ["units"], last_day, fill=None, offset="offset")
-        return by_day(pairs.select(*PAIR, F.col("units").cast("array<int>")))
-
     cells = run.keyed_table("daily_history", revisions.CELL, revisions.REVISION_ORDER)
     side_by_side(
         spark,
-        lambda: cells.base.ensure(run.stamp((schemas.HISTORY,), last_day), original_cells),
+        lambda: cells.base.ensure(run.stamp((schemas.HISTORY,), last_day), lambda: by_day(_pair_counts(run))),
         lambda: run.table("rejected_revisions").replace(rejected),
     )
     units = F.col("new_units").alias("units")
@@ -143,6 +139,38 @@ def _revised_cells(run: Run) -> DataFrame:
     return revisions.of_known_pairs(latest, run.inputs.history_keys())
 
 
+def _pair_counts(run: Run) -> DataFrame:
+    """One row per item and store with its observed ``units``, nulls kept. A repeated pair's rows are added up."""
+    last_day = run.settings.observed_end
+    pairs = sum_arrays(run.inputs.history_spans(last_day), PAIR, ["units"], last_day, fill=None, offset="offset")
+    return pairs.select(*PAIR, F.col("units").cast("array<int>"))
+
+
+def consolidate_inputs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fold incoming lines and restated counts into a new ``unit_history`` and ``weekly_prices`` for the next forecast.
+
+    A pair's latest sales line adds or replaces its row, and each cell's latest revision is laid over that. The latest
+    price line adds or replaces a price. Returns each pair with the ``source`` of its row and its units after all this.
+    """
+    run = Run(spark, input_dir, output_dir, settings)
+    last_day, incoming = settings.observed_end, run.inputs.read(schemas.LINES)
+
+    known = shuffle_join(_pair_counts(run), pair_catalog(run.inputs.history_keys()), PAIR)
+    marked = lines.mark_superseded(materialized(lines.parse_history_lines(incoming, last_day)))
+    accepted = marked.where(F.col("status") == lines.OK)
+    pairs = overlay(known.withColumn("source", F.lit("history")), accepted.withColumn("source", F.lit("line")), PAIR)
+    cells = revisions.latest_revisions(run.inputs.read(schemas.REVISIONS), last_day)
+    revised = materialized(revisions.overwrite_cells(pairs, cells).withColumn("id", series_id(PAIR_LEVEL)))
+    history = revised.selectExpr(*schemas.COLUMNS[schemas.HISTORY], *unpack("units", schemas.day_columns(1, last_day)))
+
+    corrections = lines.winning_prices(lines.parse_price_lines(incoming))
+    prices = overlay(store_prices(run.inputs.read(schemas.PRICES)), corrections, PRICE_KEY)
+    run.store(**{schemas.HISTORY: history, schemas.PRICES: prices})
+    return revised.select(*PAIR, "source", "n_revised_cells", total("units").alias("total_units"))
+
+
 def history_narrow_types(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -204,7 +232,7 @@ def history_append_days(
     totals = scans.window_totals(run.inputs.read(schemas.SCANS), run.calendar, train_end + 1, settings.observed_end)
     new_cells = F.array(*(F.coalesce(on_day("scanned", h)["units"], F.lit(0)) for h in range(1, settings.horizon + 1)))
     extended = scans.with_scanned_days(packed, totals, train_end + 1).withColumn("units", F.concat("units", new_cells))
-    cells = (f"get(units, {index}) as {name}" for index, name in enumerate([*old_days, *new_days]))
+    cells = unpack("units", [*old_days, *new_days])
     written = run.csv_table(schemas.HISTORY).replace(extended.selectExpr(*labels, *cells)).read()
 
     read_back = written.select(*PAIR, pack_integers(old_days).alias("old"), *new_days)
