@@ -43,10 +43,11 @@ def salted_join(
 ) -> DataFrame:
     """Join facts that may crowd on one key to a narrow table with few rows per key.
 
-    Each key's facts are spread over ``salts`` tasks by a hash of ``salt_by``; the number may depend on the
-    key. As both sides are freshly shuffled, adaptive execution is free to split what is still too large.
+    Each key's facts are spread over ``salts`` tasks, a number that may depend on the key, by a hash of ``salt_by``
+    and of the partition they come from, which parts even exact copies. As both sides are freshly shuffled,
+    adaptive execution is free to split what is still too large.
     """
-    spread = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    spread = facts.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return shuffle_join(spread, copies, [*on, "_salt"], how).drop("_salt")
 

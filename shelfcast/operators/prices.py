@@ -34,6 +34,12 @@ def store_prices(prices: DataFrame) -> DataFrame:
     return _finite_prices(prices).groupBy(*PRICE_KEY).agg(F.avg("sell_price").alias("sell_price"))
 
 
+def corrected_prices(prices: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Like :func:`store_prices`, but a key's one row of ``corrections`` replaces or adds its price."""
+    both = _finite_prices(prices).unionByName(corrections.withColumnRenamed("sell_price", "corrected"), True)
+    return both.groupBy(*PRICE_KEY).agg(F.coalesce(F.max("corrected"), F.avg("sell_price")).alias("sell_price"))
+
+
 def state_prices(merged: DataFrame) -> DataFrame:
     """The mean of a state's store prices per item and week, counting those that came from an incoming line."""
     grouped = with_state(merged).groupBy(*STATE_PRICE_KEY)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import materialized
 from shelfcast.functions.days import collect_runs, day_range, fill_runs, on_day
 from shelfcast.operators.aggregates import without_copies
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.hierarchy import PAIR, by_day
-from shelfcast.operators.joins import salted_join, shuffle_join
+from shelfcast.operators.joins import lookup_join, shuffle_join
 
 # Distinct-count sketches of 2^14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -52,15 +53,16 @@ def window_totals(scans: DataFrame, calendar: Calendar, first_day: int, last_day
 def scans_outside_panel(
     scans: DataFrame, calendar: Calendar, pairs: DataFrame, first_day: int, last_day: int
 ) -> DataFrame:
-    """Every scan that a panel of ``pairs`` over a window of days leaves out, once, with the ``reason``."""
-    known = pairs.select(*PAIR, F.lit(True).alias("known"))
-    reason = F.coalesce(
-        F.col("reason"),
-        F.when(~F.col("day").between(first_day, last_day), "outside_window"),
-        F.when(F.col("known").isNull(), "unknown_pair"),
-    )
-    flagged = salted_join(_dated(scans, calendar), known, PAIR, "scan_id", "left").withColumn("reason", reason)
-    return flagged.where(F.col("reason").isNotNull()).select(*scans.columns, "day", "reason").distinct()
+    """Every scan that a panel of ``pairs`` over a window of days leaves out, once, with the ``reason``.
+
+    The pairs that only the feed has are found first. While they are few, the feed itself is not shuffled.
+    """
+    both = scans.select(*PAIR, F.lit(False).alias("known")).unionByName(pairs.withColumn("known", F.lit(True)))
+    unknown = both.groupBy(*PAIR).agg(F.bool_or("known").alias("known")).where(~F.col("known")).select(*PAIR)
+    reason = F.coalesce("reason", F.when(~F.col("day").between(first_day, last_day), "outside_window"))
+    flagged = _dated(scans, calendar).withColumn("reason", reason)
+    strays = lookup_join(flagged.where(F.isnull("reason")), materialized(unknown), PAIR, "scan_id")
+    return flagged.dropna(subset="reason").unionByName(strays.fillna({"reason": "unknown_pair"})).distinct()
 
 
 def with_scanned_days(rows: DataFrame, totals: DataFrame, first_day: int) -> DataFrame:

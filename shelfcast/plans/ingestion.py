@@ -11,7 +11,7 @@ from shelfcast.operators import lines, quality, revisions, scans
 from shelfcast.operators.aggregates import sum_arrays
 from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, by_day, pair_catalog, series_id
 from shelfcast.operators.joins import overlay, shuffle_join
-from shelfcast.operators.prices import PRICE_KEY, store_prices
+from shelfcast.operators.prices import PRICE_KEY, corrected_prices, store_prices
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -165,8 +165,7 @@ def consolidate_inputs(
     revised = materialized(revisions.overwrite_cells(pairs, cells).withColumn("id", series_id(PAIR_LEVEL)))
     history = revised.selectExpr(*schemas.COLUMNS[schemas.HISTORY], *unpack("units", schemas.day_columns(1, last_day)))
 
-    corrections = lines.winning_prices(lines.parse_price_lines(incoming))
-    prices = overlay(store_prices(run.inputs.read(schemas.PRICES)), corrections, PRICE_KEY)
+    prices = corrected_prices(run.inputs.read(schemas.PRICES), lines.winning_prices(lines.parse_price_lines(incoming)))
     run.store(**{schemas.HISTORY: history, schemas.PRICES: prices})
     return revised.select(*PAIR, "source", "n_revised_cells", total("units").alias("total_units"))
 
