@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.files import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Beyond this, keeping track of a stage's tasks costs more than making them longer.
@@ -47,9 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder in shared storage that lasts as long as the application, unless it is released earlier."""
+    return ScratchFolder(spark, shared_folder(spark))
+
+
+def materialized(rows: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared storage, for a result that is read several times."""
-    folder = f"{shared_folder(rows.sparkSession)}/scratch-{uuid.uuid4().hex}"
+    folder = (scratch or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -91,3 +98,8 @@ def task_count(spark: SparkSession, n_items: int, most_per_task: int, least_per_
     """
     needed = min(math.ceil(n_items / most_per_task), _MAX_TASKS)
     return max(1, needed, min(spark.sparkContext.defaultParallelism, n_items // least_per_task))
+
+
+def shuffle_width(spark: SparkSession, n_pieces: int = 1) -> int:
+    """Tasks for a shuffle of ``n_pieces`` task-sized pieces, and no fewer than the session asks for."""
+    return max(min(n_pieces, _MAX_TASKS), int(spark.conf.get("spark.sql.shuffle.partitions")))

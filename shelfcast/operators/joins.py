@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SALTS = 16
 MAX_BROADCAST_ROWS = 100_000
+ROWS_PER_SALT = 100_000
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,6 +53,24 @@ def salted_join(
     return shuffle_join(spread, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def hot_key_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A :func:`salted_join` that gives each key as many salts as its facts need, which for most keys is one.
+
+    The facts are read twice. Only the counts of the ``MAX_BROADCAST_ROWS`` most crowded keys are broadcast.
+    """
+    counts = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+    crowded = F.broadcast(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(MAX_BROADCAST_ROWS))
+    sides = (side.join(crowded, list(on), "left") for side in (facts, lookup))
+    return salted_join(*sides, on, salt_by, how, F.coalesce("_salts", F.lit(1))).drop("_salts")
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
     """Join facts to a narrow table that is usually small: broadcast if a count says it is, salted otherwise."""
     if lookup.count() <= MAX_BROADCAST_ROWS:

@@ -48,3 +48,17 @@ class Folder:
         self._file_system.mkdirs(target.getParent())
         if self.holds(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self / name} was written by another job")
+
+
+class ScratchFolder(Folder):
+    """A new folder for intermediate results. It is removed when released, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._own_path = self._hadoop_path(self.path)
+        self._file_system.mkdirs(self._own_path)
+        self._file_system.deleteOnExit(self._own_path)
+
+    def release(self) -> None:
+        self._file_system.delete(self._own_path, True)
+        self._file_system.cancelDeleteOnExit(self._own_path)
