@@ -90,7 +90,8 @@ def fit_filters(labelled: DataFrame, settings: LanguageSettings = LanguageSettin
     """
     rows = labelled.where(F.isnotnull("lang") & F.isnotnull("text"))
     rows = rows.select(F.col("lang").cast("string"), corpus.text_bytes())
-    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    n_texts = F.approx_count_distinct("text")
+    sizes = dict(rows.groupBy("lang").agg(n_texts).limit(MAX_LANGUAGES + 1).collect())
     languages = tuple(sorted(sizes))
     shape = (-(-len(languages) // 8), 1 << settings.address_bits)
     if len(languages) > MAX_LANGUAGES or shape[0] * shape[1] > _MAX_FILTER_BYTES:
