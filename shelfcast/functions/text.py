@@ -27,8 +27,11 @@ def token_code(digest: Column, code_range: int) -> Column:
 
 
 def line_fields(line: Column | str) -> Column:
-    """The fields of an unquoted CSV line, without the spaces and carriage returns around them."""
-    return F.split(F.btrim(line, F.lit(" \r")), r"[ \r]*,[ \r]*")
+    """The fields of an unquoted CSV line, without the spaces and carriage returns around them.
+
+    A run of padding is only tried from its first character, so the time is linear in the length of the line.
+    """
+    return F.split(F.btrim(line, F.lit(" \r")), r"(?:(?<![ \r])[ \r]++)?,[ \r]*+")
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -19,6 +19,8 @@ from shelfcast.sources.tables import CSV_READ_OPTIONS, Artifact
 _FORMATS = ("parquet", "csv")
 # A multiple of the width of the blocks in which arrays are summed.
 _DAYS_PER_SPAN = 512
+# By default a stream skips files that are a week older than the newest it has seen, and moved files keep their age.
+_MAX_FILE_AGE = "365000d"
 
 # A Parquet column may be stored as any type of its declared type's family.
 _TYPE_FAMILIES = (
@@ -57,13 +59,17 @@ class Inputs:
         # Written as a pattern, the path may name a single file as well as a folder.
         folder, _, name = self._source(table).path.rpartition("/")
         pattern = f"{folder}/{{{name}}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
         return self._load(reader, table, pattern, schemas.COLUMNS[table])
 
     def history_keys(self) -> DataFrame:
         """The five hierarchy keys of every history row. No day column is read."""
         return self.read(schemas.HISTORY, schemas.HIERARCHY_KEYS)
 
+    def last_history_day(self) -> int:
+        """The greatest day that the history has a column for."""
+        return max((schemas.day_number(name) or 0 for name in self._stored_types(schemas.HISTORY)), default=0)
+
     def history(self, last_day: int, first_day: int = 1) -> DataFrame:
         """The five hierarchy keys and ``units``, an array of the counts from ``first_day`` on."""
         days = schemas.day_columns(first_day, last_day)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 HISTORY = "unit_history"
 CALENDAR = "retail_calendar"
 PRICES = "weekly_prices"
@@ -13,6 +15,7 @@ VARIANCES = "past_variances"
 SCALED_QUANTILES = "past_quantiles"
 WEIGHTS = "network_weights"
 EPOCH_LOGS = "epoch_logs"
+QUANTILE_LINES = "submission_lines"
 
 # The calendar also has one benefit-day flag per state, named by this prefix and the state.
 SNAP_PREFIX = "snap_"
@@ -63,6 +66,7 @@ COLUMNS: dict[str, dict[str, str]] = {
     SCALED_QUANTILES: {**_RUN_KEYS, "h": "int", "scaled_quantiles": "array<double>"},
     WEIGHTS: {"tensor": "string", "row_index": "int", "weights": "array<double>"},
     EPOCH_LOGS: {"run_id": "bigint", "epoch": "int", "start_lr": "double", "loss": "double", "val_loss": "double"},
+    QUANTILE_LINES: {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
 }
 
 
@@ -71,6 +75,11 @@ def day_columns(first_day: int, last_day: int) -> dict[str, str]:
     return {f"d_{day}": "int" for day in range(first_day, last_day + 1)}
 
 
+def day_number(column: str) -> int | None:
+    """The day that a column of a wide sales file holds, if it holds one."""
+    return int(column[2:]) if re.fullmatch("d_[0-9]+", column) else None
+
+
 def ddl(columns: dict[str, str]) -> str:
     """Columns and types as a schema string."""
     return ", ".join(f"`{name}` {dtype}" for name, dtype in columns.items())
