@@ -29,6 +29,10 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._file_system.delete(self._hadoop_path(self / name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(self / name))
         try:

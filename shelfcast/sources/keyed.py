@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,78 +10,149 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.joins import having_keys
-from shelfcast.sources.tables import Table
+from shelfcast.sources.tables import Table, partition_of
 
-# Beyond this many, the sets of changes are merged into one.
-MAX_CHANGE_SETS = 16
+# Beyond this many, a bucket's sets of changes that have been merged equally often are merged into one.
+MAX_CHANGE_SETS = 8
+# Readers have this many commits in which to finish before the files that they read may be expired.
+KEPT_VERSIONS = 16
+
+_BUCKET = "_bucket"
+_BOOKKEEPING = ("_version", "_deleted", _BUCKET)
 
 
 class KeyedTable:
     """A table with one row per key: the starting rows in ``base``, and the changes that reading lays over them.
 
-    An upsert writes the changed rows only, and now and then merges them with the earlier changes. Of several
-    changes to a key, the one that is greatest in ``precedence`` wins, and then the one written last. Repeating
-    an upsert therefore does no harm, and with a precedence neither does changing their order.
+    An upsert writes the changed rows only. Of several changes to a key, the one that is greatest in ``precedence``
+    wins, and then the one written last. Repeating an upsert therefore does no harm, and with a precedence neither does
+    changing their order.
+
+    ``bucket`` is a SQL expression over the key with a bounded number of integer values, such as a week. The table is
+    partitioned by it, and a batch reads and merges only the buckets that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), precedence: Sequence[str] = ()) -> None:
-        """Without a ``key``, an existing table is opened with the key and precedence that it was written under."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        precedence: Sequence[str] = (),
+        bucket: str | None = None,
+    ) -> None:
+        """Without a ``key``, an existing table is opened as it was written."""
         self.base = Table(spark, f"{path}/base")
         self._changes = Table(spark, f"{path}/changes")
-        self._layout = {"key": list(key), "precedence": list(precedence)} if key else self._changes.properties
-
-    @property
-    def key(self) -> list[str]:
-        return self._layout["key"]
+        stored = self._changes.properties
+        self.key = list(key) or stored.get("key")
+        self._precedence = list(precedence) if key else stored.get("precedence")
+        self._bucket = stored.get("bucket") if self._changes.version else bucket
 
     @property
     def stamp(self) -> str | None:
         """The stamp of the last upsert."""
         return self._changes.stamp
 
+    def start_from(self, stamp: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> KeyedTable:
+        """Build and store the starting rows, unless an earlier run already did so under the same stamp."""
+        self.base.ensure(stamp, lambda: self._bucketed(build()), [*partition_by, *self._partitioning])
+        return self
+
     def create(self, schema: StructType) -> KeyedTable:
         """Make the table readable before its first rows arrive."""
         if not self._changes.version:
             marked = StructType(list(schema)).add("_version", "integer").add("_deleted", "boolean")
-            self._changes.clear(marked, self._layout)
+            self._changes.clear(marked, self._properties())
         return self
 
     def upsert(self, rows: DataFrame, stamp: str | None = None, delete: Column | bool = False) -> KeyedTable:
         """Insert or replace ``rows``, one per key. Those for which ``delete`` holds take their key out instead."""
-        marked = rows.withColumns({"_version": F.lit(self._changes.version), "_deleted": F.lit(delete)})
-        self._changes.append(marked, stamp, self._layout)
-        if len(self._changes.locations) > MAX_CHANGE_SETS:
-            self._changes.replace(self._winners(self._changes.read()), stamp=stamp, properties=self._layout)
+        self._changes.exchange([], self._marked(rows, delete), self._partitioning, stamp, self._properties())
+        # A row is thus rewritten a logarithmic number of times, however long the table lives.
+        while crowded := self._crowded_parts():
+            merged = self._bucketed(self._winners(self._changes.read(crowded), crowded))
+            self._changes.exchange(crowded, merged, self._partitioning, stamp, self._properties())
+        self._changes.expire(KEPT_VERSIONS)
+        return self
+
+    def derive(self, rows: DataFrame, stamp: str | None = None) -> KeyedTable:
+        """Make ``rows``, worked out from the present starting rows, the only changes. They lapse with those rows."""
+        properties = self._properties() | {"derived_from": self.base.version}
+        self._changes.exchange(self._changes.parts, self._marked(rows, False), self._partitioning, stamp, properties)
         return self
 
     def read(self) -> DataFrame:
-        return self._merged(lambda rows: rows)
+        return self._merged(lambda rows: rows, None)
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The rows that agree with one of ``wanted`` on the key, or on the given part of it."""
-        return self._merged(lambda rows: having_keys(rows, wanted, on or self.key))
+        """The rows that agree with one of ``wanted`` on the key, or on a part of it that decides the bucket."""
+        return self._merged(lambda rows: having_keys(rows, wanted, on or self.key), self._buckets_of(wanted))
+
+    def starting_rows(self, near: DataFrame | None = None) -> DataFrame:
+        """The starting rows, or only those in the buckets that the given rows fall into."""
+        return self._starting(None if near is None else self._buckets_of(near))
 
     def changed(self) -> DataFrame:
         """The current rows of the keys that have been upserted."""
-        return self._current(self._changes.read())
+        parts = self._valid_parts(None)
+        return self._current(self._changes.read(parts), parts)
 
-    def _merged(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    @property
+    def _partitioning(self) -> list[str]:
+        return [_BUCKET] if self._bucket else []
+
+    def _properties(self) -> dict:
+        return {"key": self.key, "precedence": self._precedence, "bucket": self._bucket}
+
+    def _marked(self, rows: DataFrame, delete: Column | bool) -> DataFrame:
+        return self._bucketed(rows.withColumns({"_version": F.lit(self._changes.version), "_deleted": F.lit(delete)}))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket's rows together, which makes few files. Adaptive execution splits a large bucket."""
+        if not self._bucket:
+            return rows
+        return rows.withColumn(_BUCKET, F.expr(self._bucket).cast("int")).hint("rebalance", _BUCKET)
+
+    def _buckets_of(self, rows: DataFrame) -> list[int] | None:
+        return rows.agg(F.collect_set(F.expr(self._bucket))).first()[0] if self._bucket else None
+
+    def _crowded_parts(self) -> list[str]:
+        """The parts of the youngest generation of which some bucket has too many."""
+        tiers = {part: (self._changes.generation(part), partition_of(part)) for part in self._changes.parts}
+        full = {tier for tier, n_parts in Counter(tiers.values()).items() if n_parts > MAX_CHANGE_SETS}
+        youngest = min((generation for generation, _ in full), default=None)
+        return [part for part, tier in tiers.items() if tier in full and tier[0] == youngest]
+
+    def _valid_parts(self, buckets: list[int] | None) -> list[str]:
+        if self._changes.properties.get("derived_from", self.base.version) != self.base.version:
+            return []
+        names = {f"{_BUCKET}={bucket}" for bucket in buckets or ()}
+        return [part for part in self._changes.parts if buckets is None or partition_of(part) in names]
+
+    def _starting(self, buckets: list[int] | None) -> DataFrame:
+        rows = self.base.read()
+        if buckets is not None and _BUCKET in rows.columns:
+            rows = rows.where(F.col(_BUCKET).isin(buckets))
+        return rows.drop(_BUCKET)
+
+    def _merged(self, restrict: Callable[[DataFrame], DataFrame], buckets: list[int] | None) -> DataFrame:
         if not self._changes.version:
-            return restrict(self.base.read())
-        changes = self._changes.read()
-        current = self._current(restrict(changes))
+            return restrict(self._starting(buckets))
+        parts = self._valid_parts(buckets)
+        changes = self._changes.read(parts)
+        current = self._current(restrict(changes), parts)
         if not self.base.version:
             return current
-        untouched = restrict(self.base.read()).join(changes.select(self.key), self.key, "left_anti")
+        untouched = restrict(self._starting(buckets)).join(changes.select(self.key), self.key, "left_anti")
         return current.unionByName(untouched, allowMissingColumns=True)
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return self._winners(changes).where(~F.col("_deleted")).drop("_version", "_deleted")
+    def _current(self, changes: DataFrame, parts: list[str]) -> DataFrame:
+        return self._winners(changes, parts).where(~F.col("_deleted")).drop(*_BOOKKEEPING)
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        """A key has at most one row in each set of changes, which bounds the window."""
-        if len(self._changes.locations) <= 1:
+    def _winners(self, changes: DataFrame, parts: list[str]) -> DataFrame:
+        """A key has at most one row in each part of its bucket, which bounds the window."""
+        if len(set(map(partition_of, parts))) == len(parts):
             return changes
-        newest_first = [F.desc(name) for name in (*self._layout["precedence"], "_version")]
+        newest_first = [F.desc(name) for name in (*self._precedence, "_version")]
         placed = changes.withColumn("_place", F.row_number().over(Window.partitionBy(self.key).orderBy(newest_first)))
         return placed.where(F.col("_place") == 1).drop("_place")

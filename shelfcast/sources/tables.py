@@ -1,8 +1,8 @@
 """Stored results that a stopped job cannot leave half-written.
 
 Spark writes each new version to a folder of its own. A small commit file then names the folders that
-make up the table, and readers follow the last commit. Nothing is overwritten or deleted, so a reader
-is never disturbed and a failed write is simply never committed. A table has one writer at a time.
+make up the table, and readers follow the last commit. Nothing is overwritten, so a reader is not
+disturbed and a failed write is simply never committed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -30,6 +30,15 @@ CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "mode": "
 _COMMITS = "_commits"
 
 
+def partition_of(part: str) -> str:
+    """The partition, such as ``week=3``, that a part of a table holds; empty for a whole version folder."""
+    return part.partition("/")[2]
+
+
+def _version_folder(part: str) -> str:
+    return part.partition("/")[0]
+
+
 class Artifact:
     """A versioned folder of any content, such as a saved model."""
 
@@ -40,6 +49,8 @@ class Artifact:
         self.folder = Folder(spark, path)
         commits = [name for name in self.folder.names_in(_COMMITS) if name.endswith(".json")]
         self._commit = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        # The folders that this object has made, each with the last version that used it.
+        self._made: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -64,7 +75,7 @@ class Artifact:
     @property
     def locations(self) -> list[str]:
         """The folders that hold the current content."""
-        return [self.folder / part for part in self._parts]
+        return [self.folder / part for part in self.parts]
 
     def publish(self, write: Callable[[str], None], stamp: str | None = None) -> None:
         """Have ``write`` fill a new folder, then make that folder the content."""
@@ -73,17 +84,32 @@ class Artifact:
         self._record([part], stamp=stamp)
 
     @property
-    def _parts(self) -> list[str]:
+    def parts(self) -> list[str]:
+        """The :attr:`locations`, relative to the folder."""
         return self._commit.get("parts", [])
 
+    def superseded(self) -> list[str]:
+        """The version folders that the current content does not use, for a retention job to remove."""
+        used = {_COMMITS, *map(_version_folder, self.parts)}
+        return [self.folder / name for name in self.folder.names_in("") if name not in used]
+
+    def expire(self, kept_versions: int) -> None:
+        """Remove the folders that this object made and that none of the last ``kept_versions`` versions uses."""
+        for name in [name for name, version in self._made.items() if version <= self.version - kept_versions]:
+            self.folder.remove(name)
+            del self._made[name]
+
     def _new_part(self) -> str:
-        return f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        name = f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        self._made[name] = self.version + 1
+        return name
 
     def _record(self, parts: list[str], **facts: Any) -> None:
         commit = {"version": self.version + 1, "parts": parts, "format": self._FORMAT, **facts}
         text = json.dumps(commit)
         self.folder.publish_text(f"{_COMMITS}/{commit['version']:010d}.json", text)
         self._commit = json.loads(text)
+        self._made |= dict.fromkeys(self._made.keys() & map(_version_folder, parts), self.version)
 
 
 class Table(Artifact):
@@ -111,32 +137,50 @@ class Table(Artifact):
         """Make the table an empty one of the given schema."""
         self._record([], schema=schema.jsonValue(), properties=properties)
 
-    def append(self, rows: DataFrame, stamp: str | None = None, properties: dict[str, Any] | None = None) -> Table:
-        """Add ``rows``, which must have the columns of those already there."""
-        parts = [*self._parts, self._write_part(rows, ())]
-        self._record(parts, schema=rows.schema.jsonValue(), stamp=stamp, properties=properties)
+    def exchange(
+        self,
+        old_parts: Sequence[str],
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        stamp: str | None = None,
+        properties: dict[str, Any] | None = None,
+    ) -> Table:
+        """Put ``rows``, one new part for each of their partitions, in the place of any number of old parts."""
+        written, dropped = self._write_partitions(rows, partition_by), set(old_parts)
+        generations = {part: self.generation(part) for part in self.parts if part not in dropped}
+        generations |= dict.fromkeys(written, max(map(self.generation, dropped), default=-1) + 1)
+        facts = {"schema": rows.schema.jsonValue(), "stamp": stamp, "properties": properties}
+        self._record(list(generations), generations={part: n for part, n in generations.items() if n}, **facts)
         return self
 
+    def generation(self, part: str) -> int:
+        """How many exchanges of older parts have led to a part."""
+        return self._commit.get("generations", {}).get(part, 0)
+
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> Table:
         """Replace the partitions that occur in ``rows``, in a table that is only ever written this way."""
-        written = [self._write_part(rows, partition_by)]
-        for _ in partition_by:
-            written = [f"{part}/{name}" for part in written for name in self.folder.names_in(part) if "=" in name]
-        newest = {part.partition("/")[2]: part for part in [*self._parts, *written]}
+        newest = {partition_of(part): part for part in [*self.parts, *self._write_partitions(rows, partition_by)]}
         self._record(list(newest.values()), schema=rows.schema.jsonValue())
         return self
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The whole content, or only some of its parts."""
         if not self.version:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         schema = StructType.fromJson(self._commit["schema"])
         by_version: dict[str, list[str]] = {}
-        for part in self._parts:
-            by_version.setdefault(self.folder / part.partition("/")[0], []).append(self.folder / part)
+        for part in self.parts if parts is None else parts:
+            by_version.setdefault(self.folder / _version_folder(part), []).append(self.folder / part)
         frames = [self._load(schema, root, paths) for root, paths in by_version.items()]
         rows = reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], schema).limit(0)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
+    def _write_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        written = [self._write_part(rows, partition_by)]
+        for _ in partition_by:
+            written = [f"{part}/{name}" for part in written for name in self.folder.names_in(part) if "=" in name]
+        return written
+
     def _write_part(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         part = self._new_part()
         self._save(rows, partition_by, self.folder / part)
