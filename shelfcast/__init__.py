@@ -5,9 +5,17 @@ import sys
 from pyspark import cloudpickle
 
 from shelfcast.errors import CheckError, InputError
-from shelfcast.settings import BoostingSettings, NetworkSettings, Settings, StreamSettings
+from shelfcast.settings import BoostingSettings, NetworkSettings, ScenarioSettings, Settings, StreamSettings
 
 # Task code travels with the task, so executors need only NumPy, pandas and Arrow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["BoostingSettings", "CheckError", "InputError", "NetworkSettings", "Settings", "StreamSettings"]
+__all__ = [
+    "BoostingSettings",
+    "CheckError",
+    "InputError",
+    "NetworkSettings",
+    "ScenarioSettings",
+    "Settings",
+    "StreamSettings",
+]

@@ -13,12 +13,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import CheckError, InputError
-from shelfcast.plans import baselines, evaluation, exploration, ingestion, network, per_series, pooled, publishing
+from shelfcast.plans import (
+    baselines,
+    evaluation,
+    exploration,
+    groupings,
+    ingestion,
+    network,
+    per_series,
+    pooled,
+    publishing,
+)
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources.tables import Table
 from shelfcast.streaming import refresh, till_feed
 
-_BATCH = (ingestion, exploration, per_series, baselines, pooled, network, publishing, evaluation)
+_BATCH = (ingestion, exploration, per_series, groupings, baselines, pooled, network, publishing, evaluation)
 _STREAMING = (till_feed, refresh)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -20,10 +20,10 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+JOBS_AT_ONCE = 4
 
 # Beyond this, keeping track of a stage's tasks costs more than making them longer.
 _MAX_TASKS = 100_000
-_MAX_JOBS_AT_ONCE = 4
 _CHOOSING_FOLDER = threading.Lock()
 
 Result = TypeVar("Result")
@@ -77,10 +77,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent actions as concurrent Spark jobs, so that small ones fill the gaps of a large one."""
-    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result], at_once: int = JOBS_AT_ONCE) -> list[Result]:
+    """Run independent actions as concurrent Spark jobs, so that small ones fill the gaps of a large one.
+
+    After a failure, the actions that have not begun are given up.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        try:
+            wait(futures, return_when=FIRST_EXCEPTION)
+        finally:
+            pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]
 
 

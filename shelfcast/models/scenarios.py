@@ -6,8 +6,9 @@ surprises on past days, the same day for all series, so that series which moved
 the scenarios (an empirical copula; Ben Taieb, Taylor and Hyndman, 2017). The scenarios are then summed up the
 hierarchy, and each series' quantiles are read off its sums.
 
-Random errors cancel in those sums but a bias does not, so the top levels are only as well centred as the given
-forecasts are.
+Random errors cancel in those sums but a bias does not. So a run's quantiles are scaled by the ratio of what sold to
+what earlier runs expected to sell. That ratio is itself uncertain, and varies from scenario to scenario by its
+standard error.
 """
 
 from __future__ import annotations
@@ -22,38 +23,41 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized, task_count
 from shelfcast.functions.days import day_range, total, trailing_days
-from shelfcast.functions.numeric import whole_numbers
-from shelfcast.functions.quantiles import QUANTILES
-from shelfcast.operators.forecasts import RUN
+from shelfcast.functions.numeric import non_negative, whole_numbers
+from shelfcast.functions.quantiles import QUANTILES, repaired
+from shelfcast.operators.calibration import known_at_origins
+from shelfcast.operators.forecasts import RUN, of_known_series
 from shelfcast.operators.hierarchy import KEYS, LEVELS, PAIR, PAIR_LEVEL, memberships, roll_up
 from shelfcast.operators.joins import shuffle_join
+from shelfcast.settings import ScenarioSettings
 
-# The k-th smallest of these scenarios is the quantile k / 200, so all nine are among them.
-N_SCENARIOS = 199
-# What each quantile contributes to each scenario. Interpolating between normal scores rather than between
-# probabilities keeps the tails from being overstated.
-_SCORES = [NormalDist().inv_cdf(rank / (N_SCENARIOS + 1)) for rank in range(1, N_SCENARIOS + 1)]
-_INTERPOLATION = np.array([np.interp(_SCORES, [q.z for q in QUANTILES], unit) for unit in np.eye(len(QUANTILES))])
 _WEEK = 7
-# The days up to an origin that its scenarios draw on. A shorter history is repeated.
-_HISTORY_DAYS = N_SCENARIOS + _WEEK
-# A pair's scenarios are fifty times the size of its input, so they are sent on in small batches.
+# A pair's scenarios are some fifty times the size of its input, so they are sent on in small batches.
 _PAIRS_PER_BATCH, _PAIRS_PER_TASK = 100, 2000
+# Counted as both sold and expected, so that a few earlier forecasts cannot scale a run by much.
+_PRIOR_UNITS = 100
+_DRAWN_FROM = ["units", "scale", "doubt", "steps", "seed"]
 
 
-def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int], n_steps: int) -> DataFrame:
+def coherent_quantiles(
+    history: DataFrame, usable: DataFrame, origins: list[int], n_steps: int, settings: ScenarioSettings
+) -> DataFrame:
     """The mean and nine quantiles of every series, for each origin and step.
 
-    ``history`` has the item-store series with all five keys and ``wt``, and ``usable`` their scaled quantiles. A pair
-    without a forecast for a step brings its actual units on the scenario days, so no sum is partial;
-    ``n_forecast`` counts the members that had one.
+    ``history`` is a stored table of the item-store series with all five keys and ``wt``, and ``usable`` has their
+    scaled quantiles. A pair without a forecast for a step brings its recent units on that weekday, so no sum is
+    partial; ``n_forecast`` counts the members that had one.
     """
     forecasts = usable.where((F.col("lvl") == PAIR_LEVEL) & F.col("h").between(1, n_steps))
+    sampler = _Sampler(settings, n_steps)
+    corrections = _bias_corrections(of_known_series(forecasts, history), origins, sampler)
+
     packed = forecasts.groupBy("origin_day", "id").agg(F.collect_list(F.struct("h", "values")).alias("steps"))
     runs = history.withColumn("origin_day", F.explode(whole_numbers(origins)))
-    pairs = runs.withColumn("units", trailing_days("units", F.col("origin_day"), _HISTORY_DAYS))
-    joined = shuffle_join(pairs, packed, ["origin_day", "id"], "left")
-    inputs = materialized(joined.select("origin_day", *KEYS, "units", "wt", "steps", F.crc32("id").alias("seed")))
+    pairs = runs.withColumn("units", trailing_days("units", F.col("origin_day"), sampler.n_days))
+    joined = shuffle_join(pairs, packed, ["origin_day", "id"], "left").join(corrections, "origin_day", "left")
+    drawing = {"scale": F.col("wt") * F.coalesce("correction", F.lit(1.0)), "seed": F.crc32("id")}
+    inputs = materialized(joined.withColumns(drawing).fillna({"doubt": 0.0}).select("origin_day", *KEYS, *_DRAWN_FROM))
     # Ranges are even however many stores an item has, yet keep them together, so most sums finish within a task.
     n_tasks = task_count(inputs.sparkSession, inputs.count(), _PAIRS_PER_TASK)
     inputs = inputs.repartitionByRange(n_tasks, "origin_day", *PAIR)
@@ -62,11 +66,11 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
         for batch in batches:
             for start in range(0, len(batch), _PAIRS_PER_BATCH):
                 part = batch.slice(start, _PAIRS_PER_BATCH)
-                rows = part.select(["units", "wt", "steps", "seed"]).to_pylist()
-                draws = pa.array([_draw(**row, n_steps=n_steps).ravel() for row in rows])
+                rows = part.select(_DRAWN_FROM).to_pylist()
+                draws = pa.array([sampler.draw(**row).ravel() for row in rows])
                 yield part.select(["origin_day", *KEYS]).append_column("draws", draws)
 
-    width = N_SCENARIOS + 1
+    width = settings.count + 1
     drawn = inputs.mapInArrow(run, f"{inputs.select('origin_day', *KEYS).schema.toDDL()}, draws array<double>")
     # Drawing a pair's own scenarios a second time is far cheaper than shuffling them.
     above = roll_up(drawn, n_steps * width, ["draws"], by=["origin_day"], levels=sorted(LEVELS.keys() - {PAIR_LEVEL}))
@@ -78,23 +82,61 @@ def coherent_quantiles(history: DataFrame, usable: DataFrame, origins: list[int]
         "h",
         F.get("draws", start).cast("bigint").alias("n_forecast"),
         "n_members",
-        F.sort_array(F.slice("draws", start + 2, N_SCENARIOS)).alias("draws"),
+        F.sort_array(F.slice("draws", start + 2, settings.count)).alias("draws"),
+    )
+    ranks = (min(max(round(q.level * width), 1), settings.count) for q in QUANTILES)
+    quantiles = (F.col("draws")[rank - 1].alias(q.column) for rank, q in zip(ranks, QUANTILES))
+    return steps.select("*", (total("draws", "double") / settings.count).alias("mean"), *quantiles).drop("draws")
+
+
+class _Sampler:
+    """Turns one pair's quantiles and past units into scenarios. The k-th smallest of n is the quantile k / (n + 1)."""
+
+    def __init__(self, settings: ScenarioSettings, n_steps: int) -> None:
+        self.settings = settings
+        # The days up to an origin that are drawn on. A shorter history is repeated.
+        self.n_days = max(settings.history_days + _WEEK, settings.recent_days)
+        # What each quantile contributes to each scenario. Interpolating between normal scores rather than between
+        # probabilities keeps the tails from being overstated.
+        numbers, knots = np.arange(settings.count), [quantile.z for quantile in QUANTILES]
+        scores = [NormalDist().inv_cdf((number + 1) / (settings.count + 1)) for number in numbers]
+        self.interpolation = np.array([np.interp(scores, knots, unit) for unit in np.eye(len(QUANTILES))])
+        # By how many standard errors each scenario's correction is off, alike for all pairs.
+        self._deviations = np.random.default_rng(0).permutation(scores)
+        # Counted back from the origin: the day that each scenario follows, and by step a recent day of its weekday.
+        self._followed = -1 - numbers % settings.history_days
+        weeks_back = 1 + numbers // _WEEK % (settings.recent_days // _WEEK)
+        self._same_weekday = np.arange(n_steps)[:, None] % _WEEK - _WEEK * weeks_back
+
+    def draw(self, units: list[int], scale: float, doubt: float, steps: list[dict] | None, seed: int) -> np.ndarray:
+        """One row per step: 1 if the step has a forecast, else 0, and then its scenarios."""
+        days = np.arange(-self.n_days, 0) % len(units)
+        past, luck = np.array(units, float)[days], np.random.default_rng(seed).random(len(units))[days]
+        surprises = past[self._followed] - past[self._followed - _WEEK]
+        # Ties between days, which sparse series are full of, are broken at random so that they suggest no dependence.
+        order = np.lexsort([luck[self._followed], surprises])
+
+        draws = np.pad(past[self._same_weekday].clip(min=0), ((0, 0), (1, 0)))
+        if steps:
+            rows = [step["h"] - 1 for step in steps]
+            quantiles = np.sort([step["values"] for step in steps]).clip(min=0) * scale
+            weights = self.interpolation[:, np.argsort(order)] * (1 + doubt * self._deviations).clip(min=0)
+            draws[rows, 0], draws[rows, 1:] = 1, quantiles @ weights
+        return draws
+
+
+def _bias_corrections(points: DataFrame, origins: list[int], sampler: _Sampler) -> DataFrame:
+    """Per origin, recent sales over the scenario means of earlier runs, and that ratio's relative standard error.
+
+    The result is broadcast: it has at most one row for each day.
+    """
+    known = known_at_origins(points.withColumn("values", repaired("values")), origins, sampler.settings.recent_days)
+    mean = sum(F.col("values")[n] * weight for n, weight in enumerate(sampler.interpolation.mean(axis=1).tolist()))
+    series = known.groupBy(*RUN).agg(
+        F.sum(F.greatest("actual", F.lit(0.0))).alias("sold"), F.sum(mean * F.col("wt")).alias("expected")
     )
-    quantiles = (F.col("draws")[q.per_mille * width // 1000 - 1].alias(q.column) for q in QUANTILES)
-    return steps.select("*", (total("draws", "double") / N_SCENARIOS).alias("mean"), *quantiles).drop("draws")
-
-
-def _draw(units: list[int], wt: float, steps: list[dict] | None, seed: int, n_steps: int) -> np.ndarray:
-    """One pair's row per step: 1 if the step has a forecast, else 0, and then its scenarios."""
-    past = np.resize(np.array(units, float), _HISTORY_DAYS)
-    surprises = past[_WEEK:] - past[:-_WEEK]
-    # Ties, which sparse series are full of, are broken at random so that they suggest no dependence.
-    order = np.lexsort([np.random.default_rng(seed).random(N_SCENARIOS), surprises])
-    weights = _INTERPOLATION[:, np.argsort(order)]
-
-    draws = np.tile(np.append(0, past[_WEEK:].clip(min=0)), (n_steps, 1))
-    if steps:
-        rows = [step["h"] - 1 for step in steps]
-        quantiles = np.sort([step["values"] for step in steps]).clip(min=0) * wt
-        draws[rows, 0], draws[rows, 1:] = 1, quantiles @ weights
-    return draws
+    sold, expected = F.col("sold"), F.col("expected")
+    ratio = (F.sum(sold) + _PRIOR_UNITS) / (F.sum(expected) + _PRIOR_UNITS)
+    scatter = F.sum(sold * sold) - 2 * ratio * F.sum(sold * expected) + ratio * ratio * F.sum(expected * expected)
+    doubt = F.sqrt(non_negative(scatter)) / (F.sum(sold) + _PRIOR_UNITS)
+    return F.broadcast(series.groupBy("origin_day").agg(ratio.alias("correction"), doubt.alias("doubt")))

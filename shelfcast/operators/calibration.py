@@ -10,35 +10,43 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import whole_numbers
 from shelfcast.functions.quantiles import QUANTILE_LEVELS, quantile_columns, repaired
 from shelfcast.operators.forecasts import POINT
-from shelfcast.operators.scoring import SKETCH_ACCURACY
+from shelfcast.operators.scoring import ALL_LEVELS, SKETCH_ACCURACY
 
-_GROUP = ("model", "origin_day", "lvl")
+_RUN = ["model", "origin_day"]
+
+
+def known_at_origins(points: DataFrame, origins: Sequence[int], window_days: int) -> DataFrame:
+    """Each point with an actual, under every ``origin_day`` whose last ``window_days`` hold the point's day."""
+    day = F.col("origin_day") + F.col("h")
+    informed = F.filter(whole_numbers(origins), lambda origin: origin.between(day, day + window_days - 1))
+    return points.where(F.col("actual").isNotNull()).withColumn("origin_day", F.explode(informed))
 
 
 def quantile_shifts(points: DataFrame, origins: Sequence[int], window_days: int) -> DataFrame:
     """Per model, origin and level, the ``shifts`` that would have made each quantile hold its share of sales.
 
-    They are in multiples of the scale, and stem from the ``n_errors`` points of earlier runs on the
-    ``window_days`` that end on the origin. Nothing that was unknown at the origin enters.
+    They stem from the ``n_errors`` points of earlier runs on the ``window_days`` that end on the origin, so no later
+    error enters. Their unit is the scale ``wt``, which does cover all observed days. Level 0 pools all levels.
     """
-    day = F.col("origin_day") + F.col("h")
-    informed = F.filter(whole_numbers(origins), lambda origin: origin.between(day, day + window_days - 1))
-    known = points.where(F.col("actual").isNotNull()).withColumn("origin_day", F.explode(informed))
     shifts = (
         F.percentile_approx((F.col("actual") - F.col("values")[index]) / F.col("wt"), level, SKETCH_ACCURACY)
         for index, level in enumerate(QUANTILE_LEVELS)
     )
-    return known.groupBy(*_GROUP).agg(F.count("*").alias("n_errors"), F.array(*shifts).alias("shifts"))
+    groups = known_at_origins(points, origins, window_days).groupingSets([[*_RUN, "lvl"], _RUN], *_RUN, "lvl")
+    return groups.agg(F.count("*").alias("n_errors"), F.array(*shifts).alias("shifts")).fillna({"lvl": ALL_LEVELS})
 
 
-def recalibrate(points: DataFrame, shifts: DataFrame, least_errors: int) -> DataFrame:
-    """Every point's quantiles, shifted where ``least_errors`` or more back the shift, then ordered and non-negative.
+def recalibrate(points: DataFrame, shifts: DataFrame, prior_errors: int) -> DataFrame:
+    """Every point's quantiles, shifted if its model has earlier errors, then ordered and non-negative.
 
+    A level's own shift weighs as much as it has errors, and that of all levels as much as ``prior_errors``.
     ``shifts`` is broadcast: it has at most one row for each model, level and observed day.
     """
-    is_shifted = F.col("n_errors") >= least_errors
-    moved = F.zip_with("values", "shifts", lambda value, shift: value + shift * F.col("wt"))
-    matched = points.join(F.broadcast(shifts), list(_GROUP), "left").fillna({"n_errors": 0})
-    corrected = matched.withColumn("values", repaired(F.when(is_shifted, moved).otherwise(F.col("values"))))
+    pooled = shifts.where(F.col("lvl") == ALL_LEVELS).select(*_RUN, F.col("shifts").alias("pooled"))
+    matched = points.join(F.broadcast(shifts), [*_RUN, "lvl"], "left").join(F.broadcast(pooled), _RUN, "left")
+    trust = F.col("n_errors") / (F.col("n_errors") + prior_errors)
+    shrunk = F.coalesce(F.zip_with("shifts", "pooled", lambda own, usual: usual + trust * (own - usual)), "pooled")
+    moved = F.zip_with("values", shrunk, lambda value, shift: value + shift * F.col("wt"))
+    corrected = matched.withColumn("values", repaired(F.coalesce(moved, "values"))).fillna({"n_errors": 0})
     quantiles = quantile_columns(F.col("values"))
-    return corrected.select("model", *POINT, "n_errors", is_shifted.alias("is_shifted"), *quantiles)
+    return corrected.select("model", *POINT, "n_errors", F.isnotnull("pooled").alias("is_shifted"), *quantiles)

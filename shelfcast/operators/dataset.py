@@ -54,17 +54,20 @@ def with_first_row(series: DataFrame, settings: Settings) -> DataFrame:
     return profiled.withColumn("first_row", F.when(first_sale.isNotNull() & (F.col("wt") > 0), first_row))
 
 
-def scaled_lag_rows(series: DataFrame, calendar_features: DataFrame, settings: Settings) -> DataFrame:
-    """One row per series and day from its first row on. The target is null on days not yet observed.
+def scaled_lag_rows(
+    series: DataFrame, calendar_features: DataFrame, settings: Settings, first_day: int = 1
+) -> DataFrame:
+    """One row per series and day from its first row, or a later ``first_day``. The target is null in the future.
 
     The tokens of the id are hashed here, once per series rather than once per row.
     """
     day, wt = F.col("day"), F.col("wt")
     lags = {f"lag{lag}": F.try_divide(on_day("units", day - lag), wt) for lag in sorted(settings.seasonal_lags)}
+    start = F.when(F.col("first_row") < first_day, first_day).otherwise(F.col("first_row"))
     rows = (
         with_first_row(series, settings)
         .withColumn("token_digests", F.transform(id_tokens("id"), token_digest))
-        .withColumn("day", F.explode(day_range(F.col("first_row"), settings.forecast_end)))
+        .withColumn("day", F.explode(day_range(start, settings.forecast_end)))
         .withColumns({"split": split_of(day, settings), "units": on_day("units", day), **lags})
         .withColumn("scaled", F.try_divide("units", wt))
     )

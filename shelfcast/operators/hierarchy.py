@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +35,12 @@ SERIES = ("lvl", "id")
 
 def series_id(level: int) -> Column:
     """A row's series at one level: ``Total_X``, ``<key>_X`` or ``<key>_<key>``. Null if a key is null."""
-    first, second, *_ = [*(LEVELS[level] or ["'Total'"]), "'X'"]
-    return F.expr(f"concat({first}, '_', {second})")
+    return _joined_keys(LEVELS[level])
+
+
+def _joined_keys(keys: Sequence[str]) -> Column:
+    parts = keys if len(keys) > 1 else [*(keys or ["'Total'"]), "'X'"]
+    return F.expr("concat({})".format(", '_', ".join(parts)))
 
 
 def memberships(rows: DataFrame, levels: Collection[int] = LEVELS) -> DataFrame:
@@ -44,8 +48,14 @@ def memberships(rows: DataFrame, levels: Collection[int] = LEVELS) -> DataFrame:
 
     A row with a null key belongs to no series of the levels that use that key.
     """
-    ids = (series_id(level) if level in levels else F.lit(None) for level in LEVELS)
-    members = rows.withColumn("lvl", F.explode(whole_numbers(levels)))
+    return grouped_by(rows, {level: LEVELS[level] for level in levels})
+
+
+def grouped_by(rows: DataFrame, groupings: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Like :func:`memberships`, for any keys under each level number."""
+    numbers = range(1, max(groupings, default=1) + 1)
+    ids = (_joined_keys(groupings[level]) if level in groupings else F.lit(None).cast("string") for level in numbers)
+    members = rows.withColumn("lvl", F.explode(whole_numbers(groupings)))
     return members.withColumn("id", F.elt("lvl", *ids)).where(F.col("id").isNotNull())
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import line_fields, matches
 from shelfcast.operators.aggregates import latest_per_key
 from shelfcast.operators.hierarchy import PAIR
-from shelfcast.operators.joins import having_keys, shuffle_join
+from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.prices import PRICE_KEY
 from shelfcast.sources import schemas
 
@@ -50,10 +52,12 @@ def winning_prices(parsed: DataFrame) -> DataFrame:
     return latest_per_key(accepted, PRICE_KEY, LINE_ORDER)
 
 
-def with_action(winners: DataFrame, starting: DataFrame) -> DataFrame:
-    """Add ``action``: whether a line has ``updated`` one of the starting prices or ``inserted`` a new one."""
-    met = having_keys(starting, winners, PRICE_KEY).select(*PRICE_KEY, F.lit("updated").alias("action"))
-    return shuffle_join(winners, met, PRICE_KEY, "left").fillna({"action": "inserted"})
+def merged_prices(winners: DataFrame, starting: DataFrame) -> DataFrame:
+    """Every price with its ``action``: whether a line has ``updated`` or ``inserted`` it, or it was ``kept``."""
+    both = shuffle_join(starting.withColumnRenamed("sell_price", "old_price"), winners, PRICE_KEY, "full")
+    action = F.when(F.isnull("line_id"), "kept").when(F.isnull("old_price"), "inserted").otherwise("updated")
+    price = F.coalesce("sell_price", "old_price")
+    return both.select(*PRICE_KEY, price.alias("sell_price"), action.alias("action"), "line_id")
 
 
 def parse_history_lines(lines: DataFrame, n_days: int) -> DataFrame:
@@ -84,13 +88,13 @@ def parse_history_lines(lines: DataFrame, n_days: int) -> DataFrame:
     )
 
 
-def mark_superseded(parsed: DataFrame) -> DataFrame:
-    """Leave only each pair's latest sales line ``ok``.
+def mark_superseded(parsed: DataFrame, key: Sequence[str] = PAIR, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """Leave only each key's latest line ``ok``.
 
-    The winners are joined back by line, so a pair that is sent again and again crowds no task.
+    The winners are joined back by line, so a key that is sent again and again crowds no task.
     """
-    accepted = parsed.where(F.col("status") == OK).select(*PAIR, *LINE_ORDER)
-    winners = latest_per_key(accepted, PAIR, LINE_ORDER).select("line_id", F.lit(True).alias("won"))
+    accepted = parsed.where(F.col("status") == OK).select(*key, *order)
+    winners = latest_per_key(accepted, key, order).select("line_id", F.lit(True).alias("won"))
     status = F.when((F.col("status") == OK) & F.col("won").isNull(), SUPERSEDED).otherwise(F.col("status"))
     return shuffle_join(parsed, winners, ["line_id"], "left").withColumn("status", status).drop("won")
 
@@ -98,4 +102,4 @@ def mark_superseded(parsed: DataFrame) -> DataFrame:
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, with their file, raw text and ``reason``. A header is no data line either."""
     rejected = parsed.where(~F.col("status").isin(OK, SUPERSEDED))
-    return rejected.select(*_ORIGIN, F.col("status").alias("reason"))
+    return rejected.select(*(name for name in _ORIGIN if name in parsed.columns), F.col("status").alias("reason"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from shelfcast.functions.days import between_days, collect_runs, day_range, fill
 from shelfcast.functions.numeric import is_finite, whole_numbers
 from shelfcast.functions.text import state_of_store
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.hierarchy import PAIR, PAIR_LEVEL, SERIES, STATE_ITEM_LEVEL, memberships, roll_up
+from shelfcast.operators.hierarchy import LEVELS, PAIR, PAIR_LEVEL, SERIES, STATE_ITEM_LEVEL, grouped_by, roll_up
 from shelfcast.operators.joins import shuffle_join
 
 # Only these levels have a price; above them it would be an average over different products.
 PRICED_LEVELS = (STATE_ITEM_LEVEL, PAIR_LEVEL)
+# The hierarchy keys that a price row has.
+PRICED_KEYS = ("state_id", "store_id", "item_id")
 PRICE_KEY = ("store_id", "item_id", "wm_yr_wk")
 STATE_PRICE_KEY = ("state_id", "item_id", "wm_yr_wk")
 
@@ -48,9 +50,10 @@ def state_prices(merged: DataFrame) -> DataFrame:
     )
 
 
-def series_prices(prices: DataFrame) -> DataFrame:
-    """The mean finite price of each state-item and item-store series in each week that has one."""
-    grouped = memberships(_finite_prices(prices), PRICED_LEVELS).groupBy(*SERIES, "wm_yr_wk")
+def series_prices(prices: DataFrame, groupings: Mapping[int, Sequence[str]] | None = None) -> DataFrame:
+    """The mean finite price in each week that has one, of each series of the priced levels or the given groupings."""
+    groupings = {level: LEVELS[level] for level in PRICED_LEVELS} if groupings is None else groupings
+    grouped = grouped_by(_finite_prices(prices), groupings).groupBy(*SERIES, "wm_yr_wk")
     return grouped.agg(F.avg("sell_price").alias("sell_price"), F.count("*").alias("n_prices"))
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, small_frame
+from shelfcast.cluster import materialized, scratch_folder, shuffle_width, small_frame
 from shelfcast.errors import CheckError, InputError
 from shelfcast.functions.days import collect_runs, day_range, fill_runs, on_day, total, trailing_days
 from shelfcast.functions.numeric import finite, is_finite, snap_to_zero, whole_numbers
@@ -21,12 +24,10 @@ from shelfcast.operators.hierarchy import (
     SERIES,
     STATE_ITEM_LEVEL,
     memberships,
-    pair_catalog,
     roll_up,
-    series_catalog,
     series_id,
 )
-from shelfcast.operators.joins import SALTS, salted_join, shuffle_join
+from shelfcast.operators.joins import hot_key_join, salted_join, shuffle_join
 
 _PROBLEM = ("origin_day", "h")
 _ITEM = (*_PROBLEM, "item_id")
@@ -36,14 +37,22 @@ _BRANCH = (*_ITEM, "state")
 _ZERO = 1e-7
 # The iterative solver stops once the gradient is this small relative to the given means.
 _TOLERANCE = 1e-11
-_MAX_ITERATIONS = 2000
+_MAX_ITERATIONS = 100_000
 _MAX_PROBLEMS = 1_000_000
+# At this many history rows, a problem takes about 500 MB of a task's memory.
+MAX_ROWS_IN_TASK = 500_000
 
 
 def bottom_up(pairs: DataFrame, history_keys: DataFrame, horizon: int) -> DataFrame:
-    """Sum the usable item-store means and variances into every series, taking errors as independent."""
-    forecasts = pairs.where(F.col("lvl") == PAIR_LEVEL).drop("lvl")
-    members = shuffle_join(forecasts, pair_catalog(history_keys).withColumn("id", series_id(PAIR_LEVEL)), ["id"])
+    """Sum the usable item-store means and variances into every series, taking errors as independent.
+
+    A pair counts once in each series that any of its history rows belongs to.
+    """
+    belonging = memberships(history_keys).groupBy(series_id(PAIR_LEVEL).alias("pair"))
+    above = belonging.agg(F.collect_set(F.struct(*SERIES)).alias("above"))
+    sizes = above.select(F.inline("above")).groupBy(*SERIES).agg(F.count("*").alias("n_members"))
+    forecasts = pairs.where(F.col("lvl") == PAIR_LEVEL).drop("lvl").withColumnRenamed("id", "pair")
+    members = shuffle_join(forecasts, above, ["pair"])
     usable = F.zip_with(
         "means", "variances", lambda mean, variance: F.when(is_finite(mean) & (finite(variance) >= 0), 1)
     )
@@ -51,8 +60,8 @@ def bottom_up(pairs: DataFrame, history_keys: DataFrame, horizon: int) -> DataFr
         {name: F.zip_with(f"{name}s", "n_forecast", lambda value, one: value * one) for name in ("mean", "variance")}
     )
     measures = ("mean", "variance", "n_forecast")
-    summed = roll_up(masked, horizon, measures, by=["origin_day"]).drop("n_members")
-    steps = shuffle_join(summed, series_catalog(history_keys), SERIES).select(
+    summed = sum_arrays(masked.select("*", F.inline("above")), RUN, measures, horizon).drop("n_members")
+    steps = shuffle_join(summed, sizes, SERIES).select(
         *RUN, "n_members", F.posexplode(F.arrays_zip(*measures)).alias("index", "step")
     )
     return steps.where(F.col("step.n_forecast") > 0).select(
@@ -89,8 +98,9 @@ def top_down(means: DataFrame, pairs: DataFrame, origins: Sequence[int], horizon
 def least_squares(means: DataFrame, history_keys: DataFrame, horizon: int) -> DataFrame:
     """Move the finite means of known series as little as possible, in squared distance, so that they add up.
 
-    Each run and step is a problem of its own. Means given only from the item level down nest like a
-    tree and have a closed form. Higher levels cut across one another and are solved iteratively.
+    Each run and step is a problem of its own. A run with means only from the item level down nests like a
+    tree and has a closed form. Higher levels cut across one another, and such runs are solved by conjugate gradients:
+    each problem within a task if the history has at most ``MAX_ROWS_IN_TASK`` rows, and else across the cluster.
     """
     state = F.struct("state_id")
     catalog = memberships(history_keys).groupBy(*SERIES).agg(
@@ -100,10 +110,16 @@ def least_squares(means: DataFrame, history_keys: DataFrame, horizon: int) -> Da
         ((F.col("lvl") == ITEM_LEVEL) | (F.col("lvl") > ITEM_LEVEL) & (F.min(state) == F.max(state))).alias("nests"),
     )
     taken = materialized(shuffle_join(finite_means(means, horizon), catalog, SERIES))
-    if taken.where(~F.col("nests")).isEmpty():
-        solved = _solve_item_trees(taken)
-    else:
-        solved = _solve_by_conjugate_gradients(taken, history_keys, horizon)
+    crossing = taken.where(~F.col("nests")).select("origin_day").distinct().limit(_MAX_PROBLEMS // horizon + 1)
+    origins = [row.origin_day for row in crossing.collect()]
+    if len(origins) * horizon > _MAX_PROBLEMS:
+        raise InputError(f"reconcile at most {_MAX_PROBLEMS // horizon} runs with means above the items at a time")
+    crosses = F.col("origin_day").isin(origins)
+    solved = _solve_item_trees(taken.where(~crosses))
+    if origins:
+        rows = materialized(history_keys.distinct())
+        solve = _solve_within_tasks if rows.count() <= MAX_ROWS_IN_TASK else _solve_across_tasks
+        solved = solved.unionByName(solve(taken.where(crosses), rows, horizon), allowMissingColumns=True)
     return solved.select(
         *POINT, F.col("mean").alias("base_mean"), snap_to_zero(F.col("solution"), _ZERO).alias("reconciled_mean")
     )
@@ -153,14 +169,50 @@ def _solve_item_trees(taken: DataFrame) -> DataFrame:
     return shuffle_join(taken, pulled, _BRANCH).withColumn("solution", solution)
 
 
-def _solve_by_conjugate_gradients(taken: DataFrame, history_keys: DataFrame, horizon: int) -> DataFrame:
+def _solve_within_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> DataFrame:
+    """Send each run and step its means and the series of every history row, and solve it there in one pass."""
+    name = F.concat_ws(" ", *SERIES)
+    origins = taken.agg(F.collect_set("origin_day")).first()[0]
+    members = memberships(rows).groupBy(*KEYS).agg(F.collect_list(name).alias("names")).select("names")
+    copies = members.withColumn("origin_day", F.explode(whole_numbers(origins)))
+    copies = copies.withColumn("h", F.explode(day_range(1, horizon)))
+
+    def solve(means: pa.Table, history: pa.Table) -> pa.Table:
+        names = history["names"].combine_chunks()
+        series = pc.index_in(names.flatten(), means["name"].combine_chunks())
+        owners = names.value_parent_indices().filter(series.is_valid()).to_numpy()
+        solution = _project(means["mean"].to_numpy(), series.drop_null().to_numpy().astype(int), owners)
+        return means.select([*POINT, "mean"]).append_column("solution", pa.array(solution))
+
+    n_tasks = shuffle_width(taken.sparkSession, len(origins) * horizon)
+    sides = (taken.select(*POINT, "mean", name.alias("name")), copies)
+    given, belonging = (side.repartition(n_tasks, *_PROBLEM).groupBy(*_PROBLEM) for side in sides)
+    schema = f"{taken.select(*POINT, 'mean').schema.toDDL()}, solution double"
+    return given.cogroup(belonging).applyInArrow(solve, schema)
+
+
+def _project(means: np.ndarray, series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sums nearest to ``means``, given that row ``rows[i]`` is a member of series ``series[i]``."""
+    residual, direction, previous = means.copy(), np.zeros(len(means)), math.inf
+    for _ in range(_MAX_ITERATIONS):
+        gradient = np.bincount(rows, residual[series])
+        norm = gradient @ gradient
+        if norm <= _TOLERANCE**2 * (means @ means):
+            return means - residual
+        direction = np.bincount(series, gradient[rows], len(means)) + norm / previous * direction
+        residual -= norm / (direction @ direction) * direction
+        previous = norm
+    raise CheckError(f"reconciliation did not converge within {_MAX_ITERATIONS} iterations")
+
+
+def _solve_across_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> DataFrame:
     """Solve any mix of levels by conjugate gradients on the normal equations (Hestenes and Stiefel, 1952).
 
-    An iteration hands every series' residual down to its members and sums the result back up, for all
-    runs and steps at once. Only a few inner products per run and step are collected.
+    An iteration hands every series' residual down to its members and sums the result back up, for all runs and steps
+    at once. Only a few inner products per run and step are collected, and each iteration frees the one before it.
     """
-    members = materialized(memberships(history_keys.distinct()).withColumn("member", F.hash(*KEYS)))
-    salts = F.when(F.col("lvl") == PAIR_LEVEL, 1).otherwise(SALTS)
+    members = materialized(memberships(rows).withColumn("member", F.hash(*KEYS)))
+    scratch = scratch_folder(taken.sparkSession)
     state = (
         taken.groupBy(*RUN)
         .agg(collect_runs("h", "mean").alias("mean"))
@@ -170,10 +222,12 @@ def _solve_by_conjugate_gradients(taken: DataFrame, history_keys: DataFrame, hor
     previous: dict[tuple[int, int], float] = {}
     for _ in range(_MAX_ITERATIONS):
         residuals = state.select(*RUN, F.col("residual").alias("pull"))
-        handed_down = salted_join(members, residuals, SERIES, "member", salts=salts)
+        handed_down = hot_key_join(members, residuals, SERIES, "member")
         gradient = sum_arrays(handed_down, ["origin_day", *KEYS], ["pull"], horizon)
         summed_up = roll_up(gradient, horizon, ["pull"], by=["origin_day"]).drop("n_members")
-        state = materialized(shuffle_join(state, summed_up, RUN))
+        earlier, scratch = scratch, scratch_folder(taken.sparkSession)
+        state = materialized(shuffle_join(state, summed_up, RUN), scratch)
+        earlier.release()
 
         steps = state.select(*RUN, F.posexplode(F.arrays_zip("mean", "residual", "direction", "pull")))
         steps = steps.select(*RUN, (F.col("pos") + 1).alias("h"), "col.*").where(F.col("mean").isNotNull())
@@ -200,11 +254,7 @@ def _step_sizes(steps: DataFrame, previous: dict[tuple[int, int], float], horizo
     """
     mean, residual, pull, direction = map(F.col, ("mean", "residual", "pull", "direction"))
     products = (mean * mean, residual * pull, pull * pull, pull * direction, direction * direction)
-    sums = steps.groupBy(*_PROBLEM).agg(*map(F.sum, products))
-    problems = sums.limit(_MAX_PROBLEMS + 1).collect()
-    if len(problems) > _MAX_PROBLEMS:
-        raise InputError(f"reconcile at most {_MAX_PROBLEMS // horizon} runs at a time")
-
+    problems = steps.groupBy(*_PROBLEM).agg(*map(F.sum, products)).collect()
     sizes = {problem.origin_day: ([0.0] * horizon, [0.0] * horizon) for problem in problems}
     solved = True
     for origin, h, scale, norm, pull_pull, pull_direction, direction_direction in problems:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import CheckError
 from shelfcast.functions.days import between_days, collect_runs, day_range, fill_runs, first_sale_day, on_day, total
 from shelfcast.functions.numeric import finite, is_finite
-from shelfcast.functions.quantiles import QUANTILES, gaussian_quantile
+from shelfcast.functions.quantiles import QUANTILES, Quantile, gaussian_quantile
 from shelfcast.operators.dataset import EVALUATION, FORECAST_SPLITS, VALIDATION
 from shelfcast.operators.forecasts import RUN
 from shelfcast.operators.hierarchy import SERIES
@@ -34,7 +34,13 @@ def step_columns(horizon: int) -> list[str]:
     return [f"f{h}" for h in range(1, horizon + 1)]
 
 
-def gaussian_rows(moments: DataFrame, horizon: int, keep: Sequence[str] = (), both_blocks: bool = False) -> DataFrame:
+def gaussian_rows(
+    moments: DataFrame,
+    horizon: int,
+    keep: Sequence[str] = (),
+    both_blocks: bool = False,
+    quantiles: Sequence[Quantile] = QUANTILES,
+) -> DataFrame:
     """Rows of clipped normal quantiles from the arrays ``means`` and ``variances``.
 
     The evaluation block takes the arrays' second horizon with ``both_blocks``, and otherwise repeats the first.
@@ -42,7 +48,7 @@ def gaussian_rows(moments: DataFrame, horizon: int, keep: Sequence[str] = (), bo
     sigmas = F.transform("variances", lambda variance: F.when(finite(variance) >= 0, F.sqrt(variance)))
     cleaned = moments.select(*keep, *SERIES, F.transform("means", finite).alias("means"), sigmas.alias("sigmas"))
     values = F.zip_with("means", "sigmas", lambda mean, sigma: gaussian_quantile(mean, sigma, F.col("z")))
-    rows = _per_split(_per_quantile(cleaned).withColumn("values", values))
+    rows = _per_split(_per_quantile(cleaned, quantiles).withColumn("values", values))
     if both_blocks:
         rows = rows.withColumn("values", F.slice("values", F.col("block") * horizon + 1, horizon))
     return _lay_out(rows, horizon, keep)
@@ -81,10 +87,10 @@ def predicted_rows(series: DataFrame, predictions: DataFrame, settings: Settings
     return _lay_out(_per_quantile(_per_split(complete)).withColumn("values", values), horizon)
 
 
-def _per_quantile(rows: DataFrame) -> DataFrame:
+def _per_quantile(rows: DataFrame, quantiles: Sequence[Quantile] = QUANTILES) -> DataFrame:
     entries = (
         F.struct(F.lit(index).alias("index"), F.lit(quantile.label).alias("quantile"), F.lit(quantile.z).alias("z"))
-        for index, quantile in enumerate(QUANTILES)
+        for index, quantile in enumerate(quantiles)
     )
     return rows.select("*", F.inline(F.array(*entries)))
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized
+from shelfcast.errors import InputError
 from shelfcast.functions.quantiles import quantile_rows
 from shelfcast.models.baselines import constant_moments
-from shelfcast.operators import calibration, forecasts, scoring, submission
+from shelfcast.operators import calibration, forecasts, lines, quantile_lines, scoring, submission
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import roll_up
+from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.prices import with_daily_revenue
 from shelfcast.plans.publishing import stored_moments
 from shelfcast.run import Run
@@ -44,17 +46,17 @@ def recalibrated_quantiles(
     *,
     settings: Settings = DEFAULTS,
     window_days: int = 56,
-    least_errors: int = 200,
+    prior_errors: int = 200,
 ) -> DataFrame:
     """Move each stored quantile by what earlier runs missed it by, so that intervals hold their stated share of sales.
 
-    A run learns from its model's errors at the same level on the ``window_days`` up to its origin, if there are
-    ``least_errors`` of them; the outermost quantiles need 200. The corrections are stored as ``quantile_shifts``.
+    A run learns from its model's errors at the same level on the ``window_days`` up to its origin. The fewer those
+    are against ``prior_errors``, the more it leans on the errors at all levels. Both are stored as ``quantile_shifts``.
     """
     run = Run(spark, input_dir, output_dir, settings)
     points = materialized(_forecast_points(run))
     shifts = calibration.quantile_shifts(points, forecasts.observed_origins(points, settings.observed_end), window_days)
-    return calibration.recalibrate(points, run.table("quantile_shifts").replace(shifts).read(), max(least_errors, 1))
+    return calibration.recalibrate(points, run.table("quantile_shifts").replace(shifts).read(), prior_errors)
 
 
 def pinball_loss_by_level(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,16 +89,24 @@ def revenue_weighted_pinball(spark: SparkSession, input_dir: str, *, settings: S
 
 
 def submission_score(
-    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, forecast_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    forecast_dir: str | None = None,
+    csv_file: str | None = None,
 ) -> DataFrame:
     """Score a quantile file on the validation days, per level and, as level 0, in one figure for the whole file.
 
-    ``forecast_dir`` is the output folder of a forecast; without one, the flat baseline is scored. Within a level,
-    series count by their revenue in the last horizon of training. The levels count equally.
+    ``csv_file`` is anyone's file of ``id,F1,...``, or a folder of its parts; it is refused unless it is complete and
+    sound. ``forecast_dir`` is the output folder of a forecast. Without either, the flat baseline is scored. Within a
+    level, series count by their revenue in the last horizon of training. The levels count equally.
     """
     run = Run(spark, input_dir, settings=settings)
     series = materialized(_valued_series(run))
-    if forecast_dir:
+    if csv_file:
+        rows = _checked_file(run, csv_file)
+    elif forecast_dir:
         rows = Table(spark, f"{forecast_dir}/quantiles").read()
     else:
         rows = submission.gaussian_rows(constant_moments(series, settings), settings.horizon)
@@ -120,10 +130,23 @@ def approx_residual_quantiles(spark: SparkSession, input_dir: str, *, settings:
     run = Run(spark, input_dir, settings=settings)
     moments = forecasts.usable_moments(stored_moments(run), settings.horizon).where(F.col("sigma") > 0)
     week_ahead = F.ceil(F.col("h") / 7).cast("int")
-    points = forecasts.with_actuals(moments, run.scaled_series()).withColumn("week_ahead", week_ahead)
+    points = forecasts.with_actuals(moments, run.scaled_series(schemas.MEANS)).withColumn("week_ahead", week_ahead)
     return scoring.estimate_quantiles(points, ["lvl", "week_ahead"], (F.col("actual") - F.col("mean")) / F.col("sigma"))
 
 
+def _checked_file(run: Run, path: str) -> DataFrame:
+    numbering = F.monotonically_increasing_id().alias("line_id"), F.lit(path).alias("file_name")
+    raw = materialized(run.spark.read.text(path).select(*numbering, F.col("value").alias("raw_line")))
+    catalog = materialized(run.catalog())
+    parsed = quantile_lines.parse(raw, catalog, run.settings.horizon)
+    flaws = dict(parsed.where(~F.col("status").isin(lines.OK, lines.HEADER)).groupBy("status").count().collect())
+    if flaws:
+        raise InputError(f"{path} has lines that cannot be scored: {flaws}")
+    rows = shuffle_join(parsed, catalog.select("lvl", F.col("id").alias("series_id")), ["series_id"])
+    submission.require_complete(rows, catalog.count(), run.settings.horizon, allow_negative=True)
+    return rows
+
+
 def _valued_series(run: Run) -> DataFrame:
     """Every series with its units, its scale and its revenue by day."""
     last_day = run.settings.observed_end
@@ -138,9 +161,10 @@ def _archive_points(run: Run, series: DataFrame | None = None) -> DataFrame:
 def _forecast_points(run: Run, series: DataFrame | None = None) -> DataFrame:
     moments = forecasts.usable_moments(stored_moments(run), run.settings.horizon)
     quantiles = forecasts.usable_quantiles(run.inputs.read(schemas.SCALED_QUANTILES))
-    return forecasts.forecast_points(moments, quantiles, run.scaled_series() if series is None else series)
+    series = run.scaled_series(schemas.MEANS, schemas.SCALED_QUANTILES) if series is None else series
+    return forecasts.forecast_points(moments, quantiles, series)
 
 
 def _means_with_actuals(run: Run) -> DataFrame:
     means = forecasts.finite_means(run.inputs.read(schemas.MEANS), run.settings.horizon)
-    return forecasts.with_actuals(means, run.scaled_series())
+    return forecasts.with_actuals(means, run.scaled_series(schemas.MEANS))

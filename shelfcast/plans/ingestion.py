@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import cached, materialized, side_by_side, small_frame
-from shelfcast.functions.days import first_sale_day, on_day, pack_integers, total, unpack
-from shelfcast.operators import lines, quality, revisions, scans
+from shelfcast.cluster import materialized, side_by_side, small_frame
+from shelfcast.errors import InputError
+from shelfcast.functions.days import between_days, first_sale_day, on_day, pack_integers, total, unpack
+from shelfcast.operators import lines, quality, quantile_lines, revisions, scans
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, by_day, pair_catalog, series_id
+from shelfcast.operators.dataset import with_scale
+from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, by_day, pair_catalog, roll_up, series_id
 from shelfcast.operators.joins import overlay, shuffle_join
 from shelfcast.operators.prices import PRICE_KEY, corrected_prices, store_prices
+from shelfcast.operators.submission import step_columns
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.sales_file import SalesFile
+from shelfcast.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+# A price file is mostly about a few weeks.
+PRICE_BUCKET = "pmod(wm_yr_wk, 16)"
 
 
 def history_csv_ingest(
@@ -66,16 +78,14 @@ def price_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     run = Run(spark, input_dir, output_dir)
     prices = store_price_table(run)
-    with cached(lines.winning_prices(lines.parse_price_lines(run.inputs.read(schemas.LINES)))) as winners:
-        prices.upsert(lines.with_action(winners, prices.base.read()))
-    return prices.read().select(*PRICE_KEY, "sell_price", "action", "line_id").fillna({"action": "kept"})
+    prices.upsert(lines.winning_prices(lines.parse_price_lines(run.inputs.read(schemas.LINES))))
+    return lines.merged_prices(prices.changed(), prices.starting_rows())
 
 
 def store_price_table(run: Run) -> KeyedTable:
     """The stored prices that incoming lines are merged into, started from the weekly prices."""
-    prices = run.keyed_table("store_prices", PRICE_KEY, lines.LINE_ORDER)
-    prices.base.ensure(run.stamp((schemas.PRICES,)), lambda: store_prices(run.inputs.read(schemas.PRICES)))
-    return prices
+    prices = run.keyed_table("store_prices", PRICE_KEY, lines.LINE_ORDER, PRICE_BUCKET)
+    return prices.start_from(run.stamp((schemas.PRICES,)), lambda: store_prices(run.inputs.read(schemas.PRICES)))
 
 
 def history_revision_merge(
@@ -83,25 +93,25 @@ def history_revision_merge(
 ) -> DataFrame:
     """Merge restated counts into the stored daily history, and return the log of revised cells.
 
-    A cell's latest revision wins; one without units withdraws the count. Revisions of unknown pairs or days
-    go to ``rejected_revisions``.
+    A cell's latest revision wins; one without units withdraws the count. Revisions of unknown pairs or days go to
+    ``rejected_revisions``. Several loads into one output folder give what one load of all their revisions would.
     """
     run = Run(spark, input_dir, output_dir, settings)
     last_day = settings.observed_end
-    rejected = revisions.rejected_revisions(run.inputs.read(schemas.REVISIONS), run.inputs.history_keys(), last_day)
-
-    cells = run.keyed_table("daily_history", revisions.CELL, revisions.REVISION_ORDER)
-    side_by_side(
+    cells = run.keyed_table("daily_history", revisions.CELL)
+    _, received = side_by_side(
         spark,
-        lambda: cells.base.ensure(run.stamp((schemas.HISTORY,), last_day), lambda: by_day(_pair_counts(run))),
-        lambda: run.table("rejected_revisions").replace(rejected),
+        lambda: cells.start_from(run.stamp((schemas.HISTORY,), last_day), lambda: by_day(_pair_counts(run))),
+        lambda: _received_revisions(run),
     )
     units = F.col("new_units").alias("units")
-    cells.upsert(_revised_cells(run).select(*revisions.CELL, units, *revisions.REVISION_ORDER, "n_revisions"))
+    winners = _revised_cells(run, received).select(*revisions.CELL, units, *revisions.REVISION_ORDER, "n_revisions")
+    rejected = revisions.rejected_revisions(received, run.inputs.history_keys(), last_day)
+    side_by_side(spark, lambda: cells.derive(winners), lambda: run.table("rejected_revisions").replace(rejected))
 
-    original = cells.base.read().withColumnRenamed("units", "old_units")
-    log = original.join(cells.changed(), list(revisions.CELL))
-    return log.select(*revisions.CELL, "old_units", F.col("units").alias("new_units"), "revision_id", "n_revisions")
+    original = cells.starting_rows().withColumnRenamed("units", "old_units")
+    merged = original.join(cells.changed(), list(revisions.CELL))
+    return merged.select(*revisions.CELL, "old_units", F.col("units").alias("new_units"), "revision_id", "n_revisions")
 
 
 def rollup_incremental_refresh(
@@ -109,19 +119,19 @@ def rollup_incremental_refresh(
 ) -> DataFrame:
     """Carry restated counts into the stored rollup of all levels, and return the series days that changed.
 
-    Only the series above a revised cell are worked out and written. Their changes are added to the unrevised
-    units, which are kept, so a repeated run applies nothing twice.
+    Only the series above a revised cell are worked out and written. Their changes are added to the unrevised units,
+    which are kept, so a repeated run applies nothing twice. A changed history is rolled up and revised afresh.
     """
     run = Run(spark, input_dir, output_dir, settings)
     rollup = run.keyed_table("rollup", SERIES)
     stamp = run.stamp((schemas.HISTORY,), settings.observed_end)
     original, cells = side_by_side(
         spark,
-        lambda: rollup.base.ensure(stamp, lambda: run.series(keys=KEYS), ["lvl"]).read(),
+        lambda: rollup.start_from(stamp, lambda: run.series(keys=KEYS), ["lvl"]).starting_rows(),
         lambda: all_revised_cells(run),
     )
     changes = materialized(revisions.series_changes(revisions.with_old_units(cells, original)))
-    rollup.upsert(revisions.apply_changes(original, changes))
+    rollup.derive(revisions.apply_changes(original, changes))
 
     change, new_units = F.col("change"), on_day("units", F.col("day"))
     changed = shuffle_join(changes.where(change != 0), rollup.changed(), SERIES)
@@ -130,12 +140,20 @@ def rollup_incremental_refresh(
 
 def all_revised_cells(run: Run) -> DataFrame:
     """The winning revision of every revised history cell, over this run and earlier ones on its output folder."""
-    winners = run.keyed_table("winning_revisions", revisions.CELL, revisions.REVISION_ORDER)
-    return winners.upsert(_revised_cells(run)).read()
+    return materialized(_revised_cells(run, _received_revisions(run)))
+
 
+def _received_revisions(run: Run) -> DataFrame:
+    """Add the input's revisions to the ``revision_log``, and return all of it.
 
-def _revised_cells(run: Run) -> DataFrame:
-    latest = revisions.latest_revisions(run.inputs.read(schemas.REVISIONS), run.settings.observed_end)
+    The log keeps them as they came. What they mean is judged against whichever history a run is given.
+    """
+    arrived = run.inputs.read(schemas.REVISIONS).distinct()
+    return run.keyed_table("revision_log", ["revision_id"]).upsert(arrived).read()
+
+
+def _revised_cells(run: Run, received: DataFrame) -> DataFrame:
+    latest = revisions.latest_revisions(received, run.settings.observed_end)
     return revisions.of_known_pairs(latest, run.inputs.history_keys())
 
 
@@ -153,20 +171,26 @@ def consolidate_inputs(
 
     A pair's latest sales line adds or replaces its row, and each cell's latest revision is laid over that. The latest
     price line adds or replaces a price. Returns each pair with the ``source`` of its row and its units after all this.
+    What cannot be used goes to ``rejected_history_lines``, ``rejected_price_lines`` and ``rejected_revisions``.
     """
     run = Run(spark, input_dir, output_dir, settings)
     last_day, incoming = settings.observed_end, run.inputs.read(schemas.LINES)
 
     known = shuffle_join(_pair_counts(run), pair_catalog(run.inputs.history_keys()), PAIR)
-    marked = lines.mark_superseded(materialized(lines.parse_history_lines(incoming, last_day)))
-    accepted = marked.where(F.col("status") == lines.OK)
+    sales_lines = materialized(lines.parse_history_lines(incoming, last_day))
+    accepted = lines.mark_superseded(sales_lines).where(F.col("status") == lines.OK)
     pairs = overlay(known.withColumn("source", F.lit("history")), accepted.withColumn("source", F.lit("line")), PAIR)
-    cells = revisions.latest_revisions(run.inputs.read(schemas.REVISIONS), last_day)
+    restated = run.inputs.read(schemas.REVISIONS)
+    cells = revisions.latest_revisions(restated, last_day)
     revised = materialized(revisions.overwrite_cells(pairs, cells).withColumn("id", series_id(PAIR_LEVEL)))
     history = revised.selectExpr(*schemas.COLUMNS[schemas.HISTORY], *unpack("units", schemas.day_columns(1, last_day)))
 
-    prices = corrected_prices(run.inputs.read(schemas.PRICES), lines.winning_prices(lines.parse_price_lines(incoming)))
-    run.store(**{schemas.HISTORY: history, schemas.PRICES: prices})
+    price_lines = lines.parse_price_lines(incoming)
+    prices = corrected_prices(run.inputs.read(schemas.PRICES), lines.winning_prices(price_lines))
+    for name, parsed in (("rejected_history_lines", sales_lines), ("rejected_price_lines", price_lines)):
+        run.keyed_table(name, ["line_id"]).upsert(lines.malformed_lines(parsed))
+    rejected = revisions.rejected_revisions(restated, revised.select(*PAIR), last_day)
+    run.store(**{schemas.HISTORY: history, schemas.PRICES: prices}, rejected_revisions=rejected)
     return revised.select(*PAIR, "source", "n_revised_cells", total("units").alias("total_units"))
 
 
@@ -219,8 +243,9 @@ def history_append_days(
 ) -> DataFrame:
     """Extend the wide sales file from the end of training by one horizon of till totals, for the next run.
 
-    The file is stored as the CSV table ``unit_history`` and read back. Returns each row's new cells, and a sum and
-    null count of its old ones by which to tell that they are intact.
+    Of several rows of one pair, that with the least id gets the totals. The file is stored as the CSV table
+    ``unit_history`` and read back. Returns each pair's new cells, and a sum and null count of its old ones by which to
+    tell that they are intact.
     """
     run = Run(spark, input_dir, output_dir, settings)
     train_end = settings.train_end
@@ -229,14 +254,67 @@ def history_append_days(
 
     packed = run.inputs.wide_history(train_end).select(*labels, pack_integers(old_days).alias("units"))
     totals = scans.window_totals(run.inputs.read(schemas.SCANS), run.calendar, train_end + 1, settings.observed_end)
+    first_rows = run.inputs.read(schemas.HISTORY).groupBy(*PAIR).agg(F.min("id").alias("id"))
+    scanned = scans.with_scanned_days(first_rows, totals, train_end + 1)
     new_cells = F.array(*(F.coalesce(on_day("scanned", h)["units"], F.lit(0)) for h in range(1, settings.horizon + 1)))
-    extended = scans.with_scanned_days(packed, totals, train_end + 1).withColumn("units", F.concat("units", new_cells))
+    extended = shuffle_join(packed, scanned, [*PAIR, "id"], "left").withColumn("units", F.concat("units", new_cells))
     cells = unpack("units", [*old_days, *new_days])
     written = run.csv_table(schemas.HISTORY).replace(extended.selectExpr(*labels, *cells)).read()
 
     read_back = written.select(*PAIR, pack_integers(old_days).alias("old"), *new_days)
     old_nulls = F.array_size("old") - F.array_size(F.array_compact("old"))
-    return read_back.select(*PAIR, total("old").alias("old_total"), old_nulls.alias("old_nulls"), *new_days)
+    return read_back.groupBy(*PAIR).agg(
+        F.sum(total("old")).alias("old_total"),
+        F.sum(old_nulls).cast("int").alias("old_nulls"),
+        *(F.sum(day).alias(day) for day in new_days),
+    )
+
+
+def load_sales_file(spark: SparkSession, path: str, output_dir: str, horizon: int = DEFAULTS.horizon) -> DataFrame:
+    """Store the series of all levels from a wide CSV sales file, over all the days that its header names.
+
+    Training ends one ``horizon`` before the last of them. That ``train_end``, the ``last_day`` and the columns that
+    were ignored are committed with the table ``series``. Returns a profile of each series.
+    """
+    file = SalesFile(spark, path)
+    last_day, train_end = file.last_day, file.last_day - horizon
+    if train_end < 1:
+        raise InputError(f"{path} has {last_day} days, which leaves none before a horizon of {horizon}")
+    if file.ignored_columns:
+        log.warning("ignoring these columns of %s: %s", path, ", ".join(file.ignored_columns))
+    facts = {"last_day": last_day, "train_end": train_end, "ignored_columns": file.ignored_columns}
+    rolled_up = roll_up(file.rows(), last_day, keys=KEYS)
+    series = Table(spark, f"{output_dir}/series").replace(rolled_up, ["lvl"], properties=facts).read()
+    return with_scale(series, last_day).select(
+        *SERIES,
+        F.lit(last_day).alias("last_day"),
+        F.lit(train_end).alias("train_end"),
+        total(between_days("units", 1, train_end)).alias("train_units"),
+        total(between_days("units", train_end + 1, last_day)).alias("validation_units"),
+        first_sale_day("units").alias("first_sale_day"),
+        "wt",
+    )
+
+
+def submission_csv_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load other forecasters' finished quantile files in long form, and report what became of each line.
+
+    Accepted lines go to ``received_quantiles``, a row per file, series, split, quantile and step, and malformed ones to
+    ``rejected_quantile_lines``. Both tables are keyed, so loading a file again adds nothing.
+    """
+    run = Run(spark, input_dir, output_dir, settings)
+    parsed = quantile_lines.parse(run.inputs.read(schemas.QUANTILE_LINES), run.catalog(), settings.horizon)
+    key, steps = ["file_name", *quantile_lines.ID_PARTS], step_columns(settings.horizon)
+    accepted = parsed.where(F.col("status") == lines.OK).select(*key, "line_id", F.array(*steps).alias("value"))
+    long_form = by_day(accepted, "value").withColumnRenamed("day", "h")
+    side_by_side(
+        spark,
+        lambda: run.keyed_table("received_quantiles", [*key, "h"], ["line_id"]).upsert(long_form),
+        lambda: run.keyed_table("rejected_quantile_lines", ["line_id"]).upsert(lines.malformed_lines(parsed)),
+    )
+    return parsed.drop("raw_line")
 
 
 def scan_history_reconcile(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

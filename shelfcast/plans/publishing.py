@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 
+log = logging.getLogger(__name__)
+
 _BY_RUN = ["origin_day"]
 
 
@@ -105,15 +109,21 @@ def bottom_up_moments(spark: SparkSession, input_dir: str, *, settings: Settings
 
 
 def top_down_means(
-    spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS, window_days: int = 56
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    window_days: int = 56,
 ) -> DataFrame:
     """Derive item-store means by dividing the stored item means among stores as their recent sales were divided.
 
-    An item's total is far less noisy than its sales in one store, and the parts add up to it.
+    An item's total is far less noisy than its sales in one store, and the parts add up to it. Runs that start from no
+    observed day have no recent sales, and are listed in ``unusable_runs``.
     """
     run = Run(spark, input_dir, settings=settings)
     means = run.inputs.read(schemas.MEANS)
-    origins = forecasts.observed_origins(means, settings.observed_end)
+    origins = _usable_origins(run, means)
     pairs = run.series(max(origins, default=1), PAIR, [PAIR_LEVEL])
     return reconciliation.top_down(means, pairs, origins, settings.horizon, window_days)
 
@@ -124,19 +134,31 @@ def least_squares_reconciliation(spark: SparkSession, input_dir: str, *, setting
     return reconciliation.least_squares(inputs.read(schemas.MEANS), inputs.history_keys(), settings.horizon)
 
 
-def coherent_quantile_forecast(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def coherent_quantile_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Turn stored item-store quantiles into quantiles for all levels that stem from one joint distribution.
 
-    Item-store series keep their own quantiles, ordered and non-negative, and ``mean`` adds up across levels.
-    See :mod:`shelfcast.models.scenarios` for how the dependence between series is found.
+    Item-store series keep their own quantiles, ordered, non-negative and corrected for the bias of earlier runs, and
+    ``mean`` adds up across levels. See :mod:`shelfcast.models.scenarios` for how the dependence between series is
+    found. Runs that start from no observed day are listed in ``unusable_runs``.
     """
-    run = Run(spark, input_dir, settings=settings)
-    last_day = settings.observed_end
+    run = Run(spark, input_dir, output_dir, settings)
     stored = run.inputs.read(schemas.SCALED_QUANTILES).where(F.col("lvl") == PAIR_LEVEL)
-    origins = forecasts.observed_origins(stored, last_day)
-    counts = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), last_day)
-    pairs = shuffle_join(counts, pair_catalog(run.inputs.history_keys()), PAIR)
-    return scenarios.coherent_quantiles(pairs, forecasts.usable_quantiles(stored), origins, 2 * settings.horizon)
+    origins, usable = _usable_origins(run, stored), forecasts.usable_quantiles(stored)
+    counts = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), settings.observed_end)
+    pairs = materialized(shuffle_join(counts, pair_catalog(run.inputs.history_keys()), PAIR))
+    return scenarios.coherent_quantiles(pairs, usable, origins, 2 * settings.horizon, settings.scenarios)
+
+
+def _usable_origins(run: Run, runs: DataFrame) -> list[int]:
+    """The origins that are observed days. The others are stored, with their numbers of rows, and logged."""
+    last_day = run.settings.observed_end
+    others = runs.where(~F.col("origin_day").between(1, last_day)).groupBy("origin_day")
+    report = run.table("unusable_runs").replace(others.agg(F.count("*").alias("n_rows")))
+    if n_runs := report.read().count():
+        log.warning("%d run(s) start from no observed day and are left out; see %s", n_runs, report.folder.path)
+    return forecasts.observed_origins(runs, last_day)
 
 
 def _write_files(run: Run, name: str, rows: DataFrame, order: tuple[str, ...]) -> None:
@@ -149,4 +171,4 @@ def _gaussian_rows(pairs: DataFrame, settings: Settings) -> DataFrame:
 
 def _network_runs(run: Run) -> DataFrame:
     steps = forecasts.quantile_steps(run.inputs.read(schemas.SCALED_QUANTILES))
-    return submission.pack_runs(steps, run.scaled_series())
+    return submission.pack_runs(steps, run.scaled_series(schemas.SCALED_QUANTILES))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Collection, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.cluster import shared_folder, side_by_side
 from shelfcast.operators.calendar import Calendar
@@ -18,6 +20,8 @@ from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.tables import CsvTable, Table
 
+log = logging.getLogger(__name__)
+
 
 class Run:
     """One execution of a job. Without an output folder, it writes to a new one under the cluster's shared folder.
@@ -57,12 +61,17 @@ class Run:
         self, last_day: int | None = None, keys: Sequence[str] = (), levels: Collection[int] = LEVELS
     ) -> DataFrame:
         """Every series with its units through ``last_day``, by default the last observed day."""
-        last_day = last_day or self.settings.observed_end
+        last_day, n_days = last_day or self.settings.observed_end, self.inputs.last_history_day()
+        if n_days > max(last_day, self.settings.observed_end):
+            train_end = n_days - self.settings.horizon
+            log.warning("the history's days after %d are ignored; set train_end=%d to use them", last_day, train_end)
         return roll_up(self.inputs.history_spans(last_day), last_day, keys=keys, levels=levels, offset="offset")
 
-    def scaled_series(self) -> DataFrame:
-        """Every series with its observed units and its scale."""
-        return with_scale(self.series(), self.settings.observed_end)
+    def scaled_series(self, *forecast_tables: str) -> DataFrame:
+        """The series, with observed units and scale, of the levels that occur in the given input tables."""
+        found = reduce(DataFrame.union, (self.inputs.read(table).select("lvl") for table in forecast_tables))
+        levels = found.where(F.col("lvl").isin(*LEVELS)).agg(F.collect_set("lvl")).first()[0]
+        return with_scale(self.series(levels=sorted(levels) or LEVELS), self.settings.observed_end)
 
     def path(self, name: str) -> str:
         """Where the named output goes."""
@@ -75,8 +84,10 @@ class Run:
     def csv_table(self, name: str) -> CsvTable:
         return CsvTable(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, key: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, precedence)
+    def keyed_table(
+        self, name: str, key: Sequence[str], precedence: Sequence[str] = (), bucket: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key, precedence, bucket)
 
     def store(self, stamp: str | None = None, **tables: DataFrame) -> None:
         """Replace several tables, side by side."""

@@ -13,11 +13,11 @@ class BoostingSettings:
 
     trees: int = 350
     learning_rate: float = 0.1
-    # A feature with more distinct values than this is cut at its quantiles.
-    max_bins: int = 32
-    # Series are fitted and saved in waves, so that a stop loses one wave at most.
-    series_per_wave: int = 1000
-    max_waves: int = 32
+    # A feature with more distinct values than this is cut at its quantiles. With None it is split between all of them,
+    # which lets a tree take the noise of the very last days for a new level.
+    max_bins: int | None = 256
+    # Series are fitted and saved in waves of about this many, so that a stop loses only the waves in flight.
+    series_per_wave: int = 400
 
 
 @dataclass(frozen=True)
@@ -25,20 +25,23 @@ class NetworkSettings:
     """The quantile network that is trained across all series."""
 
     depth: int = 3
-    width: int = 64
-    embedding_size: int = 16
+    width: int = 128
+    embedding_size: int = 32
     # Rows of the embedding table. Row 0 is padding; id tokens are hashed onto the others.
     code_range: int = 836
     dropout: float = 0.3
     learning_rate: float = 0.002
     # Rows per optimiser step within one shard.
     batch_size: int = 512
+    # The shards' weights and optimiser states are averaged at least every this many steps.
+    steps_per_average: int = 500
     max_epochs: int = 20
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.depth, self.width, self.embedding_size, self.batch_size, self.max_epochs) < 1:
-            raise ValueError("depth, width, embedding_size, batch_size and max_epochs must be at least 1")
+        sizes = (self.depth, self.width, self.embedding_size, self.batch_size, self.steps_per_average, self.max_epochs)
+        if min(sizes) < 1:
+            raise ValueError("the sizes of the network, its batches and its training must be at least 1")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must lie in [0, 1), not {self.dropout}")
 
@@ -50,6 +53,24 @@ class StreamSettings:
     files_per_batch: int = 1000
     # Unset, a job works through what has arrived and returns. Set, it keeps polling until stopped.
     poll_seconds: int | None = None
+    # Tables without a day or week are split into this many buckets by hash. A batch reads only those it touches.
+    buckets: int = 32
+
+
+@dataclass(frozen=True)
+class ScenarioSettings:
+    """The demand scenarios from which quantiles of sums are read."""
+
+    # With one less than a multiple of 200, all nine quantiles fall exactly on a scenario.
+    count: int = 399
+    # The scenarios follow this many days up to the origin, each day giving one in turn.
+    history_days: int = 399
+    # Series without a forecast, and the bias of the others, are judged by this many recent days.
+    recent_days: int = 56
+
+    def __post_init__(self) -> None:
+        if min(self.count, self.history_days) < 1 or self.recent_days < 7:
+            raise ValueError("count and history_days must be positive, and recent_days at least a week")
 
 
 @dataclass(frozen=True)
@@ -78,6 +99,7 @@ class Settings:
     forecast_both_blocks: bool = False
     boosting: BoostingSettings = BoostingSettings()
     network: NetworkSettings = NetworkSettings()
+    scenarios: ScenarioSettings = ScenarioSettings()
     stream: StreamSettings = StreamSettings()
 
     def __post_init__(self) -> None:

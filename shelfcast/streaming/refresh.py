@@ -12,7 +12,7 @@ from shelfcast.operators.aggregates import without_copies
 from shelfcast.operators.dataset import with_scale
 from shelfcast.operators.hierarchy import SERIES
 from shelfcast.operators.prices import STATE_PRICE_KEY, state_prices, with_state
-from shelfcast.plans.ingestion import store_price_table
+from shelfcast.plans.ingestion import PRICE_BUCKET, store_price_table
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -35,14 +35,15 @@ def stream_scale_refresh(
         facts = {"total_units": total("units"), "first_sale_day": first_sale_day("units")}
         return with_scale(series, last_day).withColumns(facts | {"n_revised_cells": n_revised_cells.cast("bigint")})
 
-    scales = run.keyed_table("series_scales", SERIES)
-    scales.base.ensure("unrevised", lambda: profiled(run.series(), F.lit(0)), ["lvl"])
+    scales = run.keyed_table("series_scales", SERIES, bucket=f"pmod(xxhash64(lvl, id), {settings.stream.buckets})")
+    scales.start_from("unrevised", lambda: profiled(run.series(), F.lit(0)))
     cell_schema = revisions.latest_revisions(arriving, last_day).drop("n_revisions").schema
-    applied = run.keyed_table("revised_cells", revisions.CELL, revisions.REVISION_ORDER).create(cell_schema)
+    applied = run.keyed_table("revised_cells", revisions.CELL, revisions.REVISION_ORDER, bucket="day div 91")
+    applied.create(cell_schema)
     refused = run.keyed_table("refused_revisions", ["revision_id"])
 
     def update_series(cells: DataFrame, stamp: str) -> None:
-        original = revisions.with_old_units(cells, scales.base.read())
+        original = revisions.with_old_units(cells, scales.starting_rows(near=cells))
         fresh = revisions.still_to_apply(original, applied.read_matching(cells))
         with cached(revisions.series_changes(fresh, F.count_if("is_first").alias("n_new"))) as changes:
             updated = revisions.apply_changes(scales.read_matching(changes), changes, F.sum("n_new").alias("n_new"))
@@ -71,14 +72,22 @@ def stream_price_refresh(
     run = Run(spark, input_dir, output_dir, settings)
     parsed = lines.parse_price_lines(feed(run, schemas.LINES))
     stores = store_price_table(run).create(lines.winning_prices(parsed).schema)
-    states = run.keyed_table("state_prices", STATE_PRICE_KEY).create(state_prices(stores.read()).schema)
+    states = run.keyed_table("state_prices", STATE_PRICE_KEY, bucket=PRICE_BUCKET)
+    outdated = states.stamp not in (None, stores.base.stamp)
+    states.create(state_prices(stores.read()).schema)
+
+    def update_states(touched: DataFrame) -> None:
+        neighbours = stores.read_matching(touched, ["item_id", "wm_yr_wk"])
+        updated = state_prices(neighbours).join(with_state(touched), list(STATE_PRICE_KEY), "left_semi")
+        states.upsert(updated, stores.base.stamp)
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(lines.winning_prices(batch)) as winners:
-            stores.upsert(lines.with_action(winners, stores.base.read()))
-            neighbours = stores.read_matching(winners, ["item_id", "wm_yr_wk"])
-            states.upsert(state_prices(neighbours).join(with_state(winners), list(STATE_PRICE_KEY), "left_semi"))
+            stores.upsert(winners)
+            update_states(winners)
 
+    if outdated:
+        update_states(stores.changed())
     malformed = to_files(run, lines.malformed_lines(parsed), "malformed_price_lines")
     drain(run, to_function(run, parsed, "state_prices", apply), malformed)
     return states.read()

@@ -22,6 +22,9 @@ from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 from shelfcast.streaming.runner import drain, feed, to_files, to_function
 
+# Most of a batch falls on the last few days, so tables by day are kept week by week.
+_BY_WEEK = "day div 7"
+
 
 def stream_daily_units(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
@@ -77,7 +80,8 @@ def stream_lag_window(
     # Each scan counts towards its day and, under a null day, towards the pair's overall total.
     totals = scans.daily_totals(counted.withColumn("day", F.explode(F.array("day", F.lit(None)))))
     empty = scans.lag_windows(spark.createDataFrame([], totals.schema), settings.recent_lags)
-    windows = run.keyed_table("lag_windows", PAIR).create(empty.schema)
+    by_store = f"pmod(xxhash64(store_id), {settings.stream.buckets})"
+    windows = run.keyed_table("lag_windows", PAIR, bucket=by_store).create(empty.schema)
 
     def advance(batch: DataFrame, _: int) -> None:
         with cached(batch):
@@ -103,18 +107,19 @@ def stream_forecast_breaches(
         return latest_upper_bounds(usable_quantiles(run.inputs.read(schemas.SCALED_QUANTILES)), pairs)
 
     stamp = run.stamp((schemas.HISTORY, schemas.SCALED_QUANTILES), last_day)
-    bounds = run.table("upper_bounds").ensure(stamp, upper_bounds).read()
+    bounds = run.keyed_table("upper_bounds", key, bucket=_BY_WEEK).start_from(stamp, upper_bounds)
     totals = scans.daily_totals(scans.counted_scans(feed(run, schemas.SCANS), run.calendar))
 
-    def compared(days: DataFrame) -> DataFrame:
-        return days.join(bounds, key).select(*key, "origin_day", "units", "upper_bound")
+    def compared(days: DataFrame, limits: DataFrame) -> DataFrame:
+        return days.join(limits, key).select(*key, "origin_day", "units", "upper_bound")
 
-    alerts = run.keyed_table("open_alerts", key).create(compared(totals).schema)
+    alerts = run.keyed_table("open_alerts", key, bucket=_BY_WEEK).create(compared(totals, bounds.read()).schema)
     breached = F.col("units") > F.col("upper_bound")
 
     def raise_or_withdraw(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            days = compared(batch).join(alerts.read().select(*key, F.lit(True).alias("was_open")), key, "left")
+            open_alerts = alerts.read_matching(batch).select(*key, F.lit(True).alias("was_open"))
+            days = compared(batch, bounds.starting_rows(near=batch)).join(open_alerts, key, "left")
             alerts.upsert(days.where(breached | F.col("was_open")).drop("was_open"), delete=~breached)
 
     drain(run, to_function(run, totals, "open_alerts", raise_or_withdraw))
@@ -124,6 +129,6 @@ def stream_forecast_breaches(
 def _keep_totals(
     run: Run, totals: DataFrame, name: str, key: Sequence[str], *side_outputs: DataStreamWriter
 ) -> DataFrame:
-    table = run.keyed_table(name, key).create(totals.schema)
+    table = run.keyed_table(name, key, bucket=_BY_WEEK).create(totals.schema)
     drain(run, to_function(run, totals, name, lambda batch, _: table.upsert(batch)), *side_outputs)
     return table.read()

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.cluster import small_frame
 from shelfcast.functions.quantiles import QUANTILES
+from shelfcast.operators.calibration import recalibrate
 from shelfcast.plans.evaluation import recalibrated_quantiles
 from tests.shop import SETTINGS
 from tests.support import LEVELS, frame
@@ -41,10 +43,22 @@ def test_every_known_series_is_kept_even_without_a_scale_or_actuals(noisy, found
     assert len(found) == len(ORIGINS) * len(noisy.keys) * HORIZON
 
 
-def test_runs_with_too_few_earlier_errors_stay_as_they_are(found):
-    early = found.loc[: 3 * HORIZON]
-    assert list(early["n_errors"].unique()) == [0, 7 * HORIZON, 14 * HORIZON] and not early["is_shifted"].any()
-    np.testing.assert_allclose(early.loc[:, "q005":].drop_duplicates(), [GIVEN])
+def test_only_a_run_without_any_earlier_error_stays_as_it_is(found):
+    early = found.loc[: 3 * HORIZON, ["n_errors", "is_shifted"]].drop_duplicates()
+    assert early.values.tolist() == [[0, False], [7 * HORIZON, True], [14 * HORIZON, True]]
+    np.testing.assert_allclose(found.loc[HORIZON].loc[:, "q005":].drop_duplicates(), [GIVEN])
+
+
+def test_a_level_with_few_errors_leans_on_the_shift_of_all_levels(spark):
+    run = "model string, origin_day int, lvl int"
+    shifts = [("m", 9, level, n, [shift] * 9) for level, n, shift in [(0, 1000, 1.0), (10, 50, 6.0), (12, 800, 6.0)]]
+    points = [("m", 9, level, "x", 1, 2.0, [10.0] * 9) for level in (10, 11, 12)]
+    corrected = recalibrate(
+        small_frame(spark, points, f"{run}, id string, h int, wt double, values array<double>"),
+        small_frame(spark, shifts, f"{run}, n_errors long, shifts array<double>"),
+        prior_errors=200,
+    )
+    assert frame(corrected, "lvl")["q500"].tolist() == pytest.approx([14, 12, 20])
 
 
 def test_shifts_are_the_quantiles_of_the_errors_in_the_window(noisy, found):

@@ -5,6 +5,8 @@ import pandas as pd
 
 from shelfcast.plans.ingestion import consolidate_inputs
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.tables import Table
 from tests.shop import SETTINGS, revisions
 from tests.support import frame
 
@@ -57,3 +59,8 @@ def test_corrections_reach_the_next_inputs_and_a_second_pass_changes_nothing(spa
         np.testing.assert_array_equal(history.loc[:, "d_1":], counts)
         assert list(history[history["state_id"].isna()].index) == [("TEA_1_001", "SU_2")]
         assert frame(stored.read("weekly_prices"), *PRICE_KEY)["sell_price"].to_dict() == prices
+
+        quarantines = [KeyedTable(spark, f"{out}/rejected_{kind}_lines") for kind in ("history", "price")]
+        quarantines.append(Table(spark, f"{out}/rejected_revisions"))
+        reasons = [sorted(row.reason for row in table.read().collect()) for table in quarantines]
+        assert reasons == [["bad_count"], ["field_count"], ["unknown_day", "unknown_pair"]]

@@ -1,5 +1,6 @@
 """What the loading and merging jobs leave in their stored tables. The lines and scans are made up."""
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -55,21 +56,26 @@ def test_a_stopped_price_merge_stays_readable_and_older_files_lose(spark, shop,
     merged = ingestion.price_upsert(spark, folder, out)
     assert sorted(merged.where("action != 'kept'").select("wm_yr_wk", "sell_price").collect()) == [(7, 9.0), (8, 2.0)]
 
+    write_table(shop.prices[:1].assign(store_id="s", item_id="i", wm_yr_wk=7), tmp_path / "weekly_prices.parquet")
+    merged = ingestion.price_upsert(spark, folder, out).select("sell_price", "action")
+    assert sorted(merged.collect()) == [(2.0, "inserted"), (9.0, "updated")]
+
 
 def test_revisions_in_any_order_give_the_revised_history(spark, shop, tmp_path, out):
-    newer = revisions((5, "TEA_1_001", "NO_1", 3, 77), (6, "TEA_1_001", "NO_2", 9, None))
+    newer = revisions((5, "TEA_1_001", "NO_1", 3, 77), (6, "TEA_1_001", "NO_2", 9, None), (7, "gone", "NO_1", 3, 1))
     older = revisions((1, "TEA_1_001", "NO_1", 3, 11), (2, "nobody", "NO_1", 3, 1), (3, "TEA_1_001", "NO_1", 999, 1))
     folder = shop.write(tmp_path)
     for table in (newer, older):
         write_table(table, tmp_path / "count_revisions.parquet")
-        ingestion.history_revision_merge(spark, folder, out, settings=SETTINGS)
+        log = ingestion.history_revision_merge(spark, folder, out, settings=SETTINGS)
+    assert sorted(log.select("revision_id", "n_revisions").collect()) == [(5, 2), (6, 1)]
 
     expected = shop.counts.copy()
     expected[0, 2], expected[1, 8] = 77, np.nan
     stored = frame(KeyedTable(spark, f"{out}/daily_history").read(), *CELL)["units"].unstack()
     np.testing.assert_array_equal(stored.loc[list(zip(shop.keys["item_id"], shop.keys["store_id"]))], expected)
     rejected = frame(Table(spark, f"{out}/rejected_revisions").read(), "revision_id")
-    assert rejected["reason"].to_dict() == {2: "unknown_pair", 3: "unknown_day"}
+    assert rejected["reason"].to_dict() == {2: "unknown_pair", 3: "unknown_day", 7: "unknown_pair"}
 
 
 def test_the_refreshed_rollup_equals_a_full_one_however_the_revisions_arrive(spark, shop, tmp_path, out):
@@ -84,6 +90,28 @@ def test_the_refreshed_rollup_equals_a_full_one_however_the_revisions_arrive(spa
     np.testing.assert_array_equal(list(stored["units"]), expected)
 
 
+def test_a_rerun_on_a_changed_history_equals_a_fresh_run(spark, shop, tmp_path, out):
+    def stored(folder):
+        for job in (ingestion.rollup_incremental_refresh, ingestion.history_revision_merge):
+            job(spark, str(tmp_path), folder, settings=SETTINGS)
+        rollup, cells = (KeyedTable(spark, f"{folder}/{name}").read() for name in ("rollup", "daily_history"))
+        return sorted(rollup.select("lvl", "id", "units").collect()), sorted(cells.select(*CELL, "units").collect())
+
+    shop.write(tmp_path, count_revisions=revisions((1, "TEA_1_001", "NO_1", 3, 77), (2, "TEA_2_001", "NO_1", 3, 55)))
+    before = stored(out)
+    moved = shop.history().drop(index=0).replace({"dept_id": {"TEA_2": "TEA_3"}})
+    write_table(moved, tmp_path / "unit_history.parquet")
+    assert stored(out) == stored(f"{out}-fresh") != before
+
+
+def test_a_line_with_a_million_inner_spaces_parses_at_once(spark, tmp_path):
+    gap = " " * 1_000_000
+    write_table(lines("prices", (1, f"s,i,7,1{gap}5"), (2, f"s{gap},i, 7 ,{gap}2")), tmp_path / "csv_lines.parquet")
+    began = time.monotonic()
+    report = frame(ingestion.price_csv_ingest(spark, str(tmp_path)), "line_id")
+    assert list(report["status"]) == ["bad_price", "ok"] and time.monotonic() - began < 60
+
+
 def test_narrowing_changes_types_but_no_value(spark, shop, tmp_path, out):
     counts = shop.counts.copy()
     counts[0, :5], counts[:, 5] = [126, 127, -128, 32_767, 2**31 - 1], np.nan

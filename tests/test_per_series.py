@@ -1,13 +1,15 @@
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import CheckError, InputError
-from shelfcast.models.trees import Booster, Splits
+from shelfcast.models.trees import Booster
 from shelfcast.operators.submission import require_complete
-from shelfcast.plans import baselines, evaluation, ingestion, per_series, publishing
+from shelfcast.plans import baselines, evaluation, groupings, ingestion, per_series, publishing
+from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.tables import Table
 from shelfcast.streaming.refresh import stream_forecast_intervals
 from tests.compare import assert_same_rows
@@ -51,11 +53,12 @@ def test_series_that_cannot_be_learned_fall_back(shop, forecasts):
 def test_forecasts_follow_from_the_stored_feature_tables(stored, forecasts, key):
     order = stored("training_features").properties["feature_order"]
     training = frame(stored("training_features").read(), "lvl", "id", "day").loc[key]
-    splits, labels = Splits(training.reset_index()[order].to_numpy(np.float32), 32), training["label"].to_numpy(float)
-    mean_model = Booster(splits).fit(labels, 40, 0.1)
+    booster = Booster(training.reset_index()[order].to_numpy(np.float32), 256)
+    labels = training["label"].to_numpy(float)
+    mean_model = booster.fit(labels, 40, 0.1)
     squared = (labels - mean_model.fitted) ** 2
     floor = squared[squared > 0].min() / 2
-    variance_model = Booster(splits).fit(np.log(squared + floor), 40, 0.1)
+    variance_model = booster.fit(np.log(squared + floor), 40, 0.1)
 
     fitted = frame(stored("fitted_values").read(), "lvl", "id", "day").loc[key]
     assert fitted["label"].equals(training["label"])
@@ -64,9 +67,9 @@ def test_forecasts_follow_from_the_stored_feature_tables(stored, forecasts, key)
     recent, expected = list(labels), []
     for _, row in frame(stored("future_features").read(), "lvl", "id", "h").loc[key].head(HORIZON).iterrows():
         lags = {f"lag{lag}": recent[-lag] for lag in range(1, 5)}
-        passes = splits.test(np.array([(dict(row) | lags)[name] for name in order], float))
-        recent.append(mean_model.predict(passes))
-        expected.append((recent[-1], np.exp(variance_model.predict(passes) - floor)))
+        features = np.array([(dict(row) | lags)[name] for name in order], float)
+        recent.append(mean_model.predict(features))
+        expected.append((recent[-1], np.exp(variance_model.predict(features) - floor)))
     np.testing.assert_allclose(forecasts.loc[key][["mean", "variance"]], expected)
 
 
@@ -93,6 +96,39 @@ def test_the_boosted_file_scores_better_than_the_flat_baseline(spark, shop_dir,
     assert list(boosted.index) == list(range(13)) and (boosted["weighted_loss"] < flat["weighted_loss"]).all()
 
 
+def test_the_csv_file_scores_like_its_table_unless_it_is_incomplete(spark, shop_dir, finished, stored, tmp_path):
+    def score(**source):
+        return evaluation.submission_score(spark, shop_dir, settings=SETTINGS, **source).toArrow()
+
+    parts = stored("submission").locations[0]
+    assert_same_rows(score(csv_file=parts), score(forecast_dir=finished))
+    read_csv_parts(parts)[1:].to_csv(tmp_path / "short.csv", index=False)
+    with pytest.raises(CheckError, match="1 do not have 18 rows"):
+        score(csv_file=str(tmp_path / "short.csv"))
+
+
+def test_the_default_groupings_give_the_usual_forecasts(spark, shop_dir, forecasts):
+    found = groupings.forecast_groupings(spark, shop_dir, settings=SETTINGS).where("interval_pct = 95")
+    assert frame(found, "id", "h")[forecasts.columns].equals(forecasts.droplevel("lvl").sort_index())
+
+
+def test_saved_models_forecast_from_later_sales_without_fitting(spark, shop, shop_dir, forecasts, tmp_path, out):
+    key, middle = ("origin_day", "lvl", "id", "h"), TRAIN_END + HORIZON // 2
+    found = frame(per_series.stored_boosted_scoring(spark, shop_dir, out, settings=SETTINGS), *key)
+    assert found.loc[TRAIN_END][forecasts.columns].equals(forecasts)
+    total, newcomer = found.loc[middle, 1, "Total_X"], shop.series()[12, "TEA_2_001_NO_2"][TRAIN_END - 2 : middle]
+    assert total["lag1"].tolist() == [shop.series()[1, "Total_X"][middle - 1], *total["mean"][:-1]]
+    assert set(found.loc[(middle, 12, "TEA_2_001_NO_2"), "mean"]) == {newcomer.mean()}
+
+    options = {"settings": SETTINGS, "model_dir": f"{out}/series_models", "origin_day": middle}
+    so_far = shop.with_counts(shop.counts[:, :middle]).write(tmp_path / "so_far")
+    with mock.patch.object(Booster, "fit", None):
+        assert frame(per_series.forecast_from_saved_models(spark, so_far, **options), *key).equals(found.loc[[middle]])
+    renamed = shop.write(tmp_path / "renamed", retail_calendar=shop.calendar.replace({"Éclair day": "Apple day"}))
+    with pytest.raises(InputError, match="these features"):
+        per_series.forecast_from_saved_models(spark, renamed, **options)
+
+
 def test_a_finished_run_is_a_stored_run_for_other_jobs(spark, finished, forecasts):
     paired = frame(publishing.forecast_moment_alignment(spark, finished, settings=SETTINGS), "lvl", "id", "h")
     assert set(zip(paired["origin_day"], paired["status"])) == {(TRAIN_END, "ok")}
@@ -131,11 +167,12 @@ def test_stops_row_order_and_later_sales_change_nothing(spark, shop, forecasts,
     counts[:, TRAIN_END:] = 99
     history = shop.with_counts(counts).history()
     folder = shop.write(tmp_path, unit_history=history[::-1], weekly_prices=shop.prices[::-1])
-    settings = replace(SETTINGS, boosting=replace(SETTINGS.boosting, series_per_wave=30))
-    with stopped_before("series_fits/wave_1"):
+    settings = replace(SETTINGS, boosting=replace(SETTINGS.boosting, series_per_wave=8))
+    with stopped_before("series_fits/wave_2"):
         per_series.boosted_mean_variance_forecast(spark, folder, out, settings=settings)
+    assert [Table(spark, f"{out}/series_fits/wave_{wave}").version for wave in range(3)] == [1, 1, 0]
     resumed = per_series.boosted_mean_variance_forecast(spark, folder, out, settings=settings)
-    assert Table(spark, f"{out}/series_fits/wave_0").version == 1
+    assert {Table(spark, f"{out}/series_fits/wave_{wave}").version for wave in range(6)} == {1}
     assert frame(resumed, "lvl", "id", "h").equals(forecasts)
 
 
@@ -190,6 +227,12 @@ def test_refitting_equals_fitting_the_revised_history(spark, shop, forecasts, tm
     undone = frame(per_series.refit_revised_series(spark, folder, out, settings=SETTINGS), "lvl", "id", "h")
     assert undone[forecasts.columns].equals(forecasts) and not undone["refitted"].any()
 
+    write_table(revisions(*move(9, first_id=7)), tmp_path / "given" / "count_revisions.parquet")
+    per_series.refit_revised_series(spark, folder, out, settings=SETTINGS)
+    write_table(shop.history()[1:], tmp_path / "given" / "unit_history.parquet")
+    remaining = per_series.refit_revised_series(spark, folder, out, settings=SETTINGS)
+    assert KeyedTable(spark, f"{out}/current_forecasts").read().count() == remaining.count() < len(forecasts)
+
 
 def test_importance_goes_to_the_weekday(spark, shop_dir):
     found = frame(per_series.boosted_feature_importance(spark, shop_dir, settings=SETTINGS), "lvl", "feature_group")

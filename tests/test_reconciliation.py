@@ -1,16 +1,26 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast import ScenarioSettings
+from shelfcast.functions.quantiles import QUANTILES
 from shelfcast.plans import publishing
+from shelfcast.sources.tables import Table
 from tests.shop import SETTINGS
 from tests.support import LEVELS, frame
 
 ORIGIN = 250
 
 
-@pytest.mark.parametrize("levels", [(10, 11, 12), (1, 3, 10, 12)], ids=["item trees", "crossing levels"])
-def test_reconciled_means_are_the_least_squares_projection(spark, shop, tmp_path, levels):
+@pytest.mark.parametrize(
+    ("levels", "most_rows"),
+    [((10, 11, 12), 8), (range(1, 13), 8), ((1, 3, 10, 12), 7)],
+    ids=["item trees", "all levels within tasks", "crossing levels across tasks"],
+)
+def test_reconciled_means_are_the_least_squares_projection(spark, shop, tmp_path, levels, most_rows, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.reconciliation.MAX_ROWS_IN_TASK", most_rows)
     random = np.random.default_rng(5)
     members = {key: rows for key, rows in shop.members().items() if key[0] in levels}
     means = random.normal(10, 5, (len(members), 10))
@@ -69,6 +79,43 @@ def test_quantiles_of_series_that_moved_in_step_add_up(spark, shop, tmp_path):
     np.testing.assert_allclose(found.loc[11, "NO_TEA_1_001"], 2 * found.loc[12, "TEA_1_001_NO_1"])
 
 
+def test_earlier_runs_take_the_bias_out_of_the_top_levels(spark, shop, tmp_path):
+    steady = shop.with_counts(np.random.default_rng(2).normal(100, 10, shop.counts.shape).round())
+    units, origins = steady.series(), (190, 220, 250)
+    too_high = 1.2 * (100 + 10 * np.array([quantile.z for quantile in QUANTILES]))
+    given = [
+        (name, 12, origin, h, list(too_high / np.abs(np.diff(sold)).mean()))
+        for (level, name), sold in units.items()
+        for origin in origins * (level == 12)
+        for h in range(1, 29)
+    ]
+    table = pd.DataFrame(given, columns=["id", "lvl", "origin_day", "h", "scaled_quantiles"])
+    folder = steady.write(tmp_path, past_quantiles=table)
+    result = publishing.coherent_quantile_forecast(spark, folder, settings=SETTINGS)
+    found = frame(result.where("lvl <= 3"), "origin_day", "lvl", "id", "h")
+    actual = np.array([units[level, name][origin + h - 1] for origin, level, name, h in found.index])
+    covered = (found["q025"] <= actual) & (actual <= found["q975"])
+    assert covered[190, 1].mean() < 0.1 and (covered.loc[220:].groupby("lvl").mean() >= 0.87).all()
+
+
+def test_a_pair_without_a_forecast_brings_its_sales_on_the_same_weekday(spark, shop, tmp_path):
+    counts = shop.counts.copy()
+    counts[6] = np.arange(1, counts.shape[1] + 1) % 7
+    found = scenario_forecast(spark, shop.with_counts(counts), tmp_path, [1.0] * 9)
+    assert (found.loc[(12, "TEA_2_001_SU_1"), "q005":"q995"] == (ORIGIN + 1) % 7).all()
+
+
+def test_scenarios_follow_their_settings_and_unusable_runs_are_reported(spark, shop, tmp_path, out):
+    given = [("TEA_1_001_NO_1", 12, origin, 1, list(np.arange(9.0))) for origin in (ORIGIN, 0, 999, 999)]
+    table = pd.DataFrame(given, columns=["id", "lvl", "origin_day", "h", "scaled_quantiles"])
+    settings = replace(SETTINGS, scenarios=ScenarioSettings(count=3, history_days=2, recent_days=7))
+    folder = shop.write(tmp_path, past_quantiles=table)
+    found = frame(publishing.coherent_quantile_forecast(spark, folder, out, settings=settings), "h", "lvl", "id")
+    quantiles = found.loc[(1, 12, "TEA_1_001_NO_1"), "q005":"q995"] / np.abs(np.diff(shop.counts[0])).mean()
+    assert quantiles.tolist() == pytest.approx([3, 3, 3, 3, 4, 5, 5, 5, 5])
+    assert sorted(Table(spark, f"{out}/unusable_runs").read().collect()) == [(0, 1), (999, 2)]
+
+
 def test_item_means_are_divided_by_recent_sales_and_add_up(spark, shop, tmp_path):
     given = [(f"{item}_X", 10, ORIGIN, [60.0, np.nan, -6.0]) for item in ("TEA_1_001", "TEA_1_001", "JAM_1_001", "new")]
     table = pd.DataFrame(given, columns=["id", "lvl", "origin_day", "means"])

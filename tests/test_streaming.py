@@ -1,5 +1,6 @@
 """Streaming jobs end where their SQL statements do, whatever the batches, the order and the stops."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +25,10 @@ ONE_FILE_AT_A_TIME = Settings(stream=StreamSettings(files_per_batch=1))
 
 @pytest.fixture
 def replay(spark, rough_dir, tmp_path, out):
-    """Feed a job its streams in three shuffled, overlapping files, stopping it within the second."""
+    """Feed a job its streams in three shuffled, overlapping files, stopping it within the second.
+
+    The last file is dated 40 days before the others, as a late upload would be that was moved into place.
+    """
 
     def run(name, streams, stop_before=None, commits_allowed=2):
         folder = tmp_path / "inputs"
@@ -37,6 +41,8 @@ def replay(spark, rough_dir, tmp_path, out):
                 chosen = np.append(np.array_split(order, 3)[part], order[:10])
                 (folder / f"{table}.parquet").mkdir(exist_ok=True)
                 pq.write_table(rows.take(chosen), folder / f"{table}.parquet" / f"{part}.parquet")
+                if part == 2:
+                    os.utime(folder / f"{table}.parquet" / "2.parquet", (time.time() - 40 * 86_400,) * 2)
 
         def job():
             return JOBS[name](spark, str(folder), out, settings=ONE_FILE_AT_A_TIME)
@@ -97,6 +103,15 @@ def test_forecast_intervals(replay):
     replay("stream_forecast_intervals", ["past_means", "past_variances"])
 
 
+def test_state_prices_follow_new_starting_prices(spark, tmp_path, out):
+    line = {"line_id": 1, "kind": "prices", "file_name": "f", "issued_at": pd.Timestamp(0), "raw_line": "S_1,a,7,2"}
+    write_table(pd.DataFrame([line]), tmp_path / "csv_lines.parquet")
+    for price, mean in ((4.0, 3.0), (8.0, 5.0)):
+        starting = {"store_id": "S_2", "item_id": "a", "wm_yr_wk": 7, "sell_price": price}
+        write_table(pd.DataFrame([starting]), tmp_path / "weekly_prices.parquet")
+        assert JOBS["stream_price_refresh"](spark, str(tmp_path), out).collect() == [("S", "a", 7, mean, 2, 1)]
+
+
 def test_a_return_withdraws_an_alert(spark, shop, tmp_path, out):
     forecast = {"id": "TEA_1_001_NO_1", "lvl": 12, "origin_day": 280, "h": 1, "scaled_quantiles": [1.0] * 9}
     folder = shop.write(tmp_path, past_quantiles=pd.DataFrame([forecast]))
