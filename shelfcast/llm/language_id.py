@@ -22,7 +22,6 @@ from shelfcast.errors import InputError
 from shelfcast.functions.numeric import whole_numbers
 from shelfcast.llm import corpus
 from shelfcast.llm.batches import bounded_batches, mixed, offsets_of
-from shelfcast.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -143,13 +142,15 @@ def _prediction(spark: SparkSession, filters: LanguageFilters) -> Column:
 
 
 def _sample(rows: DataFrame, languages: Sequence[str], sizes: dict[str, int], quota: int) -> DataFrame:
-    """Up to ``quota`` distinct texts with their ``language`` number. Most others are passed over before any shuffle."""
+    """Up to ``quota`` distinct texts with their ``language`` number. About twice as many get past the scan."""
     chances = [(name, number, 2 * quota / sizes[name]) for number, name in enumerate(languages)]
     chances = small_frame(rows.sparkSession, chances, "lang string, language int, chance double")
     drawn = rows.join(F.broadcast(chances), "lang").withColumn("draw", F.xxhash64("text"))
     lucky = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("chance"))
-    distinct = lucky.select("language", "draw", "text").distinct()
-    return top_per_group(distinct, ["language"], [F.col("draw")], quota, "place").select("language", "text")
+    distinct = materialized(lucky.select("language", "draw", "text").distinct())
+    last_draw = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, quota)).alias("last_draw")
+    cut = distinct.join(F.broadcast(distinct.groupBy("language").agg(last_draw)), "language")
+    return cut.where(F.col("draw") <= F.col("last_draw")).select("language", "text")
 
 
 def _typical_ngrams(sample: DataFrame, languages: Sequence[str], settings: LanguageSettings) -> DataFrame:
