@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 CONTENT_KEY = ("id_key", "text_key")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Without this, two threads could each take the other's change of the setting for the user's own value.
+_CHANGING_CLEANUP = threading.Lock()
 
 
 def doc_id() -> Column:
@@ -83,9 +86,10 @@ def numbered(rows: DataFrame) -> DataFrame:
 def distilled(rows: DataFrame) -> DataFrame:
     """Store the small result of a heavy plan, and have Spark free the plan's shuffle files as soon as it is done."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        return materialized(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+    with _CHANGING_CLEANUP:
+        before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, True)
+        try:
+            return materialized(rows)
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, before)
