@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import shuffle_width
@@ -33,7 +33,7 @@ QUERIES_PER_BLOCK = 1024
 _MAX_SQUARED_LENGTH = 2.0**62
 # Relative allowances for rounding in single and double precision, which keep every cap above its true score.
 _SINGLE_SLACK, _DOUBLE_SLACK = 1e-6, 1e-12
-_FOUND = "row_id long, query_id long, vec_id long, score long"
+_FOUND = ("row_id", "query_id", "vec_id", "score")
 
 
 def quantized(embedding: Column | str, scale: float) -> Column:
@@ -66,28 +66,30 @@ def top_inner_products(
     if min(k, n_pivots) < 1:
         raise ValueError("k and n_pivots must be at least 1")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for asked, indexed in zip(batch["queries"], batch["table"]):
-                row_ids, query_ids, matrix = pickle.loads(asked.as_py())
-                table = PivotTable(*pickle.loads(indexed.as_py()))
-                found = [table.search(query, k, own if skip_own_id else None) for own, query in zip(query_ids, matrix)]
-                ids, scores, _ = zip(*found)
-                counts = list(map(len, ids))
-                origin = {"row_id": row_ids.repeat(counts), "query_id": query_ids.repeat(counts)}
-                yield pa.record_batch(origin | {"vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+        if not len(asked) or not len(indexed):
+            return pa.table(dict.fromkeys(_FOUND, np.empty(0, np.int64)))
+        row_ids, query_ids, matrix = pickle.loads(asked["content"][0].as_py())
+        table = PivotTable(*pickle.loads(indexed["content"][0].as_py()))
+        found = [table.search(query, k, own if skip_own_id else None) for own, query in zip(query_ids, matrix)]
+        ids, scores, _ = zip(*found)
+        counts = list(map(len, ids))
+        origin = {"row_id": row_ids.repeat(counts), "query_id": query_ids.repeat(counts)}
+        return pa.table(origin | {"vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     asked, n_asked = _blocks(queries, queries_per_block, lambda *block: block)
     tables, n_tables = _blocks(vectors, vectors_per_block, lambda _, *block: tuple(PivotTable.of(*block, n_pivots)))
     n_tasks = shuffle_width(vectors.sparkSession, n_asked * n_tables)
 
-    def meetings(blocks: DataFrame, name: str, first: Column, count: int, step: int) -> DataFrame:
-        numbers = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))).alias("meeting")
-        return blocks.select(numbers, F.col("content").alias(name)).repartition(n_tasks, "meeting")
+    def meetings(blocks: DataFrame, first: Column, count: int, step: int) -> GroupedData:
+        """Meetings are few and heavy, so they are dealt to the tasks in turn rather than by hash."""
+        copies = blocks.withColumn("meeting", F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))))
+        dealt = copies.withColumn("task", (F.col("meeting") % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "meeting")
 
-    left = meetings(asked, "queries", F.col("block") * n_tables, n_tables, 1)
-    right = meetings(tables, "table", F.col("block"), n_asked, n_tables)
-    best = left.join(right.hint("merge"), "meeting").mapInArrow(search, _FOUND)
+    left = meetings(asked, F.col("block") * n_tables, n_tables, 1)
+    right = meetings(tables, F.col("block"), n_asked, n_tables)
+    best = left.cogroup(right).applyInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
     ranked = top_per_group(best, ["row_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
