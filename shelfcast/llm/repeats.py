@@ -36,7 +36,7 @@ from shelfcast.llm import anchors, corpus
 from shelfcast.llm.batches import bounded_batches, flat_bytes
 from shelfcast.llm.corpus import CONTENT_KEY
 from shelfcast.llm.suffix_runs import Entry, common_prefix, front_coded, merge_runs, read_run
-from shelfcast.operators.joins import shuffle_join
+from shelfcast.operators.joins import hot_key_join
 
 TEXT_BYTES_PER_RANGE = 16 << 20
 
@@ -94,12 +94,12 @@ def _with_spans(documents: DataFrame, length: int, text_bytes_per_range: int) ->
     def merge(parcels: pa.Table) -> pa.Table:
         return _spans_of_range(parcels, length)
 
-    marked = shuffle_join(texts, _lone_anchors(texts, length), CONTENT_KEY, "left")
+    marked = hot_key_join(texts, _lone_anchors(texts, length), CONTENT_KEY, "id_key", "left")
     parcels = marked.mapInArrow(partial(_parcels, length=length, ranges=ranges), _PARCEL)
     spans = parcels.repartitionById(n_tasks, "range").groupBy("range").applyInArrow(merge, _SPAN)
     by_document = spans.groupBy(*CONTENT_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     rows = documents.select(*corpus.content_key(), corpus.whole_row())
-    return shuffle_join(rows, corpus.distilled(by_document), CONTENT_KEY, "left")
+    return hot_key_join(rows, corpus.distilled(by_document), CONTENT_KEY, "id_key", "left")
 
 
 def _lone_anchors(texts: DataFrame, length: int) -> DataFrame:
