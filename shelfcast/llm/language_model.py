@@ -1,11 +1,11 @@
 """Score documents with an n-gram model of the corpus, however large that model is.
 
 No n-gram is pruned, and no machine holds the whole model. Documents are stored in blocks of a few megabytes. Each block
-sends the counts of its distinct n-grams to the shards that own them, and the shards answer with the counts of the rest
-of the corpus. That is all a block needs to build the part of the backoff automaton that its own text can reach, and to
-walk it. A shard hears of an n-gram at most once from each block, so frequent words and phrases crowd no task.
+sends out the counts of its distinct n-grams, and is answered with those of the rest of the corpus; see
+:mod:`shelfcast.llm.count_exchange`. That is all a block needs to build the part of the backoff automaton that its own
+text can reach, and to walk it. Counts are added up on the way, so frequent words and phrases crowd no task.
 
-Shards know words by a 64-bit fingerprint, and phrases (n-grams of two or more words) by a 56-bit one.
+Words travel as a 64-bit fingerprint, and phrases (n-grams of two or more words) as a 56-bit one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -27,10 +26,10 @@ from shelfcast.cluster import materialized, shuffle_width
 from shelfcast.llm import corpus
 from shelfcast.llm.backoff_automaton import BackoffAutomaton, Ngrams
 from shelfcast.llm.batches import bounded_batches, offsets_of
+from shelfcast.llm.butterfly import FAN_OUT, Butterfly
+from shelfcast.llm.count_exchange import REQUEST, counts_elsewhere, exchange_counts, packed, requests_of, unpacked
 
 _BLOCK = "doc_ids array<long>, held_out array<boolean>, train_tokens long, words binary, tokens binary"
-_REQUEST = "shard int, block long, gaps binary, counts binary"
-_REPLY = "shard int, block long, counts binary, n_seen long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -43,6 +42,8 @@ class NgramSettings:
     strength: float = 1000.0
     # The text that a task works on at once. It bounds memory and does not change any score.
     block_bytes: int = 6 << 20
+    # The messages that a block sends at most. It does not change any score either.
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
         if min(self.order, self.strength, self.block_bytes) <= 0:
@@ -66,15 +67,16 @@ def score_documents(
     blocks = materialized(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_blocks, train_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("train_tokens"), F.lit(0))).first()
     n_tasks = shuffle_width(documents.sparkSession, n_blocks)
+    network = Butterfly.over(max(n_blocks, n_tasks), settings.fan_out)
 
-    def exchange(phrases: bool) -> DataFrame:
-        ask = partial(_requests, order=settings.order, phrases=phrases, n_shards=max(n_blocks, n_tasks))
-        shards = blocks.mapInArrow(ask, _REQUEST).repartitionById(n_tasks, "shard").groupBy("shard")
-        return corpus.distilled(shards.applyInArrow(_replies, _REPLY)).withColumn("phrases", F.lit(phrases))
+    def exchange(phrases: bool) -> tuple[DataFrame, int]:
+        ask = partial(_requests, order=settings.order, phrases=phrases, network=network)
+        replies, n_seen = exchange_counts(blocks.mapInArrow(ask, REQUEST), network)
+        return replies.select(F.col("sender").alias("block"), "node", "counts", F.lit(phrases).alias("phrases")), n_seen
 
-    word_replies = exchange(phrases=False)
-    n_words = word_replies.select("shard", "n_seen").distinct().agg(F.sum("n_seen")).first()[0] or 0
-    replies = word_replies.unionByName(exchange(phrases=True))
+    word_replies, n_words = exchange(phrases=False)
+    phrase_replies, _ = exchange(phrases=True)
+    replies = word_replies.unionByName(phrase_replies)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _scores(block.to_struct_array()[0], replies, settings, train_tokens, n_words)
@@ -99,38 +101,31 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 "held_out": pa.ListArray.from_arrays([0, len(batch)], batch["held_out"]),
                 "train_tokens": [int(split.value_lengths().to_numpy()[trained].sum())],
                 "words": [zstandard.compress(b" ".join(words))],
-                "tokens": [_packed(np.argsort(by_frequency)[codes])],
+                "tokens": [packed(np.argsort(by_frequency)[codes])],
             }
         )
 
 
 def _read_block(block: pa.StructScalar, order: int) -> tuple[np.ndarray, np.ndarray, Ngrams]:
     """A block's tokens, the number of them in each document, and its n-grams with their training counts."""
-    tokens = _unpacked(block["tokens"].as_py()).astype(np.int32)
+    tokens = unpacked(block["tokens"].as_py()).astype(np.int32)
     lengths = np.diff(np.flatnonzero(tokens == tokens[-1]), prepend=-1)
     trained = ~block["held_out"].values.to_numpy(zero_copy_only=False)
     return tokens, lengths, Ngrams(tokens, np.repeat(trained, lengths), order)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], order: int, phrases: bool, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the words or phrases in the shard's range of fingerprints, and the block's counts."""
+def _requests(
+    batches: Iterator[pa.RecordBatch], order: int, phrases: bool, network: Butterfly
+) -> Iterator[pa.RecordBatch]:
+    """The messages that hold each block's words or phrases, and its counts of them."""
     for batch in batches:
         for block in batch.to_struct_array():
             _, _, ngrams = _read_block(block, order if phrases else 1)
             hashes = _fingerprints(block, ngrams)
             asked = _in_hash_order(hashes, ngrams.phrases if phrases else ngrams.words)
             hashes, counts = hashes[asked], ngrams.counts[asked]
-            owners = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            if len(firsts):
-                yield pa.record_batch(
-                    {
-                        "shard": owners[firsts],
-                        "block": pa.repeat(block["block"], len(firsts)),
-                        "gaps": [_packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, firsts[1:])],
-                        "counts": [_packed(part) for part in np.split(counts, firsts[1:])],
-                    }
-                )
+            if len(asked):
+                yield from requests_of(block["block"].as_py(), hashes, counts, network).to_batches()
 
 
 def _fingerprints(block: pa.StructScalar, ngrams: Ngrams) -> np.ndarray:
@@ -144,28 +139,19 @@ def _in_hash_order(hashes: np.ndarray, numbers: slice) -> np.ndarray:
     return np.sort(tagged).astype(np.uint32)
 
 
-def _replies(requests: pa.Table) -> pa.Table:
-    """For each request, how often the other blocks have its n-grams, and how many n-grams the shard has seen."""
-    counts = [_unpacked(part) for part in requests["counts"].to_pylist()]
-    codes, distinct = pd.factorize(np.concatenate([_unpacked(part).cumsum() for part in requests["gaps"].to_pylist()]))
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, codes, np.concatenate(counts))
-    offsets = offsets_of(np.array([len(own) for own in counts]))
-    others = [_packed(total - own) for total, own in zip(np.split(totals[codes], offsets[1:-1]), counts)]
-    n_seen = np.full(len(requests), np.count_nonzero(totals))
-    return pa.table({"shard": requests["shard"], "block": requests["block"], "counts": others, "n_seen": n_seen})
+def _corpus_counts(block: pa.StructScalar, ngrams: Ngrams, replies: pa.Table) -> np.ndarray:
+    """Add what the other blocks have counted to the block's own counts."""
+    hashes, counts, of_phrases = _fingerprints(block, ngrams), ngrams.counts, replies["phrases"]
+    counts[_in_hash_order(hashes, ngrams.words)] += counts_elsewhere(replies.filter(pc.invert(of_phrases)))
+    counts[_in_hash_order(hashes, ngrams.phrases)] += counts_elsewhere(replies.filter(of_phrases))
+    return counts
 
 
 def _scores(
     block: pa.StructScalar, replies: pa.Table, settings: NgramSettings, train_tokens: int, n_words: int
 ) -> pa.Table:
     tokens, lengths, ngrams = _read_block(block, settings.order)
-    hashes = _fingerprints(block, ngrams)
-    asked = np.concatenate([_in_hash_order(hashes, ngrams.words), _in_hash_order(hashes, ngrams.phrases)])
-    answers = replies.sort_by([("phrases", "ascending"), ("shard", "ascending")])["counts"].to_pylist()
-    counts = ngrams.counts
-    counts[asked] += np.concatenate([_unpacked(part) for part in answers])
-
+    counts = _corpus_counts(block, ngrams, replies)
     word_total, word_counts = train_tokens + n_words + 1, counts[ngrams.words]
     automaton = BackoffAutomaton(ngrams, counts, word_total, settings.strength)
     per_document = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
@@ -180,20 +166,3 @@ def _scores(
             "score": per_document(automaton.traverse(tokens)),
         }
     )
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Compress non-negative 64-bit integers byte plane by byte plane, leaving out the planes above the greatest."""
-    n_planes = max(1, -(-int(values.max()).bit_length() // 8))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:n_planes]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([n_planes]), *parts, stream.flush()])
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for byte, plane in enumerate(planes):
-        values[:, byte] = plane
-    return values.view("<i8").ravel()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.backoff_automaton import BackoffAutomaton, Ngrams
+from shelfcast.llm.butterfly import FAN_OUT
 from shelfcast.llm.language_model import NgramSettings, score_documents
 from tests.llm.samples import ascii_lower, documents_of, words_of
 
@@ -80,9 +81,9 @@ def test_awkward_rows_score_as_under_one_model_of_the_whole_corpus(spark, corpus
     assert_same_scores(queries.language_model_scores(spark, corpus_dir), expected_scores(rows, NgramSettings()))
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_many_small_blocks_add_up_to_the_same_model(documents, rows, order):
-    small = NgramSettings(order=order, strength=3, block_bytes=3000)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, FAN_OUT), (4, FAN_OUT), (3, 3)])
+def test_many_small_blocks_add_up_to_the_same_model(documents, rows, order, fan_out):
+    small = NgramSettings(order=order, strength=3, block_bytes=3000, fan_out=fan_out)
     found = score_documents(documents, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, small)
     assert_same_scores(found, expected_scores(rows, small))
 
