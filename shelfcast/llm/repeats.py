@@ -6,13 +6,14 @@ The result is that of a full suffix array (Lee et al., "Deduplicating Training D
 1. An anchor whose key occurs once in the corpus lies in no repeat, and is left out of the sort.
 2. Each task sorts its other suffixes, cuts them into ranges at sampled splitters, and sends each range a front-coded
    run. A suffix is cut off where its last window ends, and brings along the bytes from its first window to the anchor.
-3. Each range merges its runs with a loser tree, which also gives the common-prefix length of all neighbours.
+3. Each range merges its runs with a loser tree, which also gives the common-prefix length of all neighbours. With more
+   than ``fan_out`` ranges, runs get there through a butterfly, and are merged and cut finer at every hop.
 4. A window that starts ``d`` bytes before its anchor is repeated if another suffix shares ``length - d`` bytes after
    the anchor and ``d`` bytes before it.
 
-Hashes only decide what is sorted and where; every removal rests on compared bytes. Copies within a task are settled
-there and send one suffix on. If many different stretches share a key, their windows are sorted one by one, in ranges
-chosen by a hash of the window. So neither a flood of copies nor a common passage crowds a range.
+Hashes only decide what is sorted and where; every removal rests on compared bytes. Copies that meet in a task or on the
+way are settled there and send one suffix on. If many different stretches share a key, their windows are sorted one by
+one, in ranges chosen by a hash of the window. So neither a flood of copies nor a common passage crowds a range.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import math
 import zlib
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,9 +32,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import shuffle_width
+from shelfcast.cluster import materialized, shuffle_width
 from shelfcast.llm import anchors, corpus
 from shelfcast.llm.batches import bounded_batches, flat_bytes
+from shelfcast.llm.butterfly import FAN_OUT, Butterfly
 from shelfcast.llm.corpus import CONTENT_KEY
 from shelfcast.llm.suffix_runs import Entry, common_prefix, front_coded, merge_runs, read_run
 from shelfcast.operators.joins import hot_key_join
@@ -43,60 +45,69 @@ TEXT_BYTES_PER_RANGE = 16 << 20
 _BATCH_BYTES = 2 << 20
 _SUFFIXES_AT_ONCE = 100_000
 _MAX_SPLITTERS = 4096
-_SAMPLES_PER_SPLITTER = 16
+_MAX_CROWDED_KEYS = 250_000
+_SAMPLES_PER_RANGE = 16
 # The text that is read for each sampled stretch, so that the sample comes from many documents.
 _BYTES_PER_SAMPLE = 2048
 
 # A row holds either a run or one span of a document.
-_PARCEL = "range int, run binary, id_key long, text_key long, start long, stop long"
+_PARCEL = "node int, run binary, id_key long, text_key long, start long, stop long"
 _SPAN = "id_key long, text_key long, start long, stop long"
 _SPAN_COLUMNS = [*CONTENT_KEY, "start", "stop"]
 _SPANS = "array<struct<start: long, stop: long>>"
 
 # A document's content key and a place in its text.
 Origin = tuple[int, int, int]
+# A stretch's bytes from its anchor on, those before the anchor, and where the anchor is.
+Suffix = tuple[bytes, bytes, Origin]
 # A document's content key, and the first byte and the end of a part of its text.
 Span = tuple[int, int, int, int]
 
 
-def find_repeats(documents: DataFrame, length: int, text_bytes_per_range: int = TEXT_BYTES_PER_RANGE) -> DataFrame:
+def find_repeats(
+    documents: DataFrame, length: int, text_bytes_per_range: int = TEXT_BYTES_PER_RANGE, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Each row's ``doc_id`` and ``n_bytes``, its maximal repeated ``spans``, and the UTF-8 bytes that are ``kept``.
 
     All occurrences of a repeat go, within one document too, and they may overlap; no match crosses documents. Null,
     empty and short texts have no spans. Repeated rows are copies of each other, whatever their ids.
     """
-    rows = _with_spans(documents.select(corpus.doc_id(), corpus.text()), length, text_bytes_per_range)
+    rows = _with_spans(documents.select(corpus.doc_id(), corpus.text()), length, text_bytes_per_range, fan_out)
     cut = rows.select("row.*", _without_spans(F.col("row.text"), whole_characters=False).alias("cut"))
     return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.spans", "cut.kept")
 
 
-def remove_repeats(documents: DataFrame, length: int, text_bytes_per_range: int = TEXT_BYTES_PER_RANGE) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int, text_bytes_per_range: int = TEXT_BYTES_PER_RANGE, fan_out: int = FAN_OUT
+) -> DataFrame:
     """The documents without the spans of :func:`find_repeats`, and without any character that a span cuts through.
 
     A document that loses all its words goes. One without spans, such as a null or empty one, stays as it is.
     """
-    rows = _with_spans(documents, length, text_bytes_per_range)
+    rows = _with_spans(documents, length, text_bytes_per_range, fan_out)
     kept = _without_spans(F.when(F.isnotnull("spans"), F.col("row.text")), whole_characters=True)["kept"]
     rows = rows.select("row", kept.cast("string").alias("kept"))
     return corpus.with_new_text(rows.where(F.isnull("kept") | F.col("kept").rlike(corpus.WORD)), F.col("kept"))
 
 
-def _with_spans(documents: DataFrame, length: int, text_bytes_per_range: int) -> DataFrame:
+def _with_spans(documents: DataFrame, length: int, text_bytes_per_range: int, fan_out: int) -> DataFrame:
     """Each folded row with its repeated ``spans``, which may overlap and are null if there are none."""
     if length < anchors.LEAST_LENGTH:
         raise ValueError(f"length must be at least {anchors.LEAST_LENGTH}, not {length}")
     texts = documents.select(*corpus.content_key(), corpus.text_bytes())
     n_bytes = corpus.total_bytes(documents)
     n_ranges = math.ceil(n_bytes / text_bytes_per_range)
-    n_tasks = shuffle_width(documents.sparkSession, n_ranges)
-    ranges = _Ranges.sampled(texts, n_bytes, max(n_ranges, n_tasks), length)
+    network = Butterfly.over(max(n_ranges, shuffle_width(documents.sparkSession)), fan_out)
+    ranges = _sampled_ranges(texts, n_bytes, network, length)
 
     def merge(parcels: pa.Table) -> pa.Table:
         return _spans_of_range(parcels, length)
 
     marked = hot_key_join(texts, _lone_anchors(texts, length), CONTENT_KEY, "id_key", "left")
-    parcels = marked.mapInArrow(partial(_parcels, length=length, ranges=ranges), _PARCEL)
-    spans = parcels.repartitionById(n_tasks, "range").groupBy("range").applyInArrow(merge, _SPAN)
+    parcels = marked.mapInArrow(partial(_first_parcels, length=length, ranges=ranges), _PARCEL)
+    for hop in range(1, network.n_hops):
+        parcels = _relayed(parcels, ranges, hop)
+    spans = network.delivered(parcels).applyInArrow(merge, _SPAN)
     by_document = spans.groupBy(*CONTENT_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     rows = documents.select(*corpus.content_key(), corpus.whole_row())
     return hot_key_join(rows, corpus.distilled(by_document), CONTENT_KEY, "id_key", "left")
@@ -126,38 +137,44 @@ def _lone_anchors(texts: DataFrame, length: int) -> DataFrame:
 class _Ranges:
     """Where suffixes are merged. Splitters are whole keys, so suffixes that could match meet in one range."""
 
-    n_ranges: int
+    network: Butterfly
+    key_length: int
     splitters: list[bytes]
-    # Keys that would fill a range by themselves. There are no more of them than splitters.
+    # Keys that would fill a range by themselves.
     crowded: frozenset[bytes]
 
-    @classmethod
-    def sampled(cls, texts: DataFrame, n_bytes: int, n_ranges: int, length: int) -> _Ranges:
-        """Balance the ranges on a bounded sample of distinct stretches. The sample does not change any result."""
-
-        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches, _BATCH_BYTES):
-                found = {zlib.crc32(before + suffix): suffix[:n_key] for suffix, before, _ in _suffixes(batch, length)}
-                yield pa.record_batch([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names)
-
-        n_key, names = anchors.key_length(length), ["draw", "key"]
-        n_parts = min(n_ranges, _MAX_SPLITTERS)
-        n_samples = n_parts * _SAMPLES_PER_SPLITTER
-        some = texts.sample(min(1.0, n_samples * _BYTES_PER_SAMPLE / max(n_bytes, 1)), seed=0)
-        drawn = some.mapInArrow(keys, "draw long, key binary").distinct().orderBy(names).limit(n_samples)
-        sample = sorted(bytes(row.key) for row in drawn.collect())
-        splitters = [sample[part * len(sample) // n_parts] for part in range(1, n_parts)] if sample else []
-        return cls(n_ranges, splitters, frozenset(k for k, n in Counter(sample).items() if n > _SAMPLES_PER_SPLITTER))
-
-    def of(self, stretch: bytes, key: bytes) -> int:
+    def of(self, suffix: bytes, before: bytes) -> int:
+        key, n_ranges = suffix[: self.key_length], self.network.n_nodes
         if key in self.crowded:
-            return zlib.crc32(stretch) % self.n_ranges
+            return zlib.crc32(before + suffix) % n_ranges
         # When there are more ranges than splitters can mark, the keys between two splitters are parted by hash.
-        each = self.n_ranges // (len(self.splitters) + 1)
-        return bisect_right(self.splitters, key) * each + zlib.crc32(key) % each
+        return (bisect_right(self.splitters, key) * n_ranges + zlib.crc32(key) % n_ranges) // (len(self.splitters) + 1)
 
 
-def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, bytes, Origin]]:
+def _sampled_ranges(texts: DataFrame, n_bytes: int, network: Butterfly, length: int) -> _Ranges:
+    """Balance the ranges on a sample of distinct stretches, which does not change any result.
+
+    The sample grows with the number of ranges and stays on the cluster, so that a crowded key is noticed however
+    small its share of the corpus is. Only the splitters and the ``_MAX_CROWDED_KEYS`` most crowded are collected.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            found = {zlib.crc32(before + suffix): suffix[:n_key] for suffix, before, _ in _suffixes(batch, length)}
+            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names)
+
+    n_key, names = anchors.key_length(length), ["draw", "key"]
+    n_ranges, n_parts = network.n_nodes, min(network.n_nodes, _MAX_SPLITTERS)
+    some = texts.sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE * _BYTES_PER_SAMPLE / max(n_bytes, 1)), seed=0)
+    drawn = materialized(some.mapInArrow(keys, "draw long, key binary").distinct())
+    sample = sorted(bytes(row.key) for row in drawn.orderBy(names).limit(n_parts * _SAMPLES_PER_RANGE).collect())
+    splitters = [sample[part * len(sample) // n_parts] for part in range(1, n_parts)] if sample else []
+    filling = drawn.groupBy("key").count().where(F.col("count") > max(_SAMPLES_PER_RANGE, drawn.count() / n_ranges))
+    crowded = filling.orderBy(F.desc("count"), "key").limit(min(n_ranges, _MAX_CROWDED_KEYS)).collect()
+    return _Ranges(network, n_key, splitters, frozenset(bytes(row.key) for row in crowded))
+
+
+def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[Suffix]:
     """For each stretch but those of ``lone`` anchors: its bytes from the anchor on, those before it, and the anchor."""
     data, offsets = flat_bytes(batch["text"])
     raw, wanted = data.tobytes(), np.ones(len(data), bool)
@@ -172,9 +189,7 @@ def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, bytes
             yield raw[anchor:stop], raw[start:anchor], origin
 
 
-def _uncrowded(
-    suffixes: Iterable[tuple[bytes, bytes, Origin]], length: int, crowded: frozenset[bytes]
-) -> Iterator[tuple[bytes, bytes, Origin]]:
+def _uncrowded(suffixes: Iterable[Suffix], length: int, crowded: frozenset[bytes]) -> Iterator[Suffix]:
     """Replace each stretch of a crowded key by one for each of its windows, which can only match as a whole."""
     n_key = anchors.key_length(length)
     for suffix, before, origin in suffixes:
@@ -185,45 +200,69 @@ def _uncrowded(
             yield suffix[: length - lead], before[len(before) - lead :], origin
 
 
-def _parcels(batches: Iterator[pa.RecordBatch], length: int, ranges: _Ranges) -> Iterator[pa.RecordBatch]:
-    """The sorted runs of a task's distinct stretches, and the spans of those that it met more than once."""
+def _first_parcels(batches: Iterator[pa.RecordBatch], length: int, ranges: _Ranges) -> Iterator[pa.RecordBatch]:
+    suffixes = (suffix for batch in bounded_batches(batches, _BATCH_BYTES) for suffix in _suffixes(batch, length))
+    return _parcels(_uncrowded(suffixes, length, ranges.crowded), ranges, None, 0)
+
+
+def _relayed(parcels: DataFrame, ranges: _Ranges, hop: int) -> DataFrame:
+    def pass_on(received: pa.Table) -> pa.Table:
+        return _passed_on(received, ranges, hop)
+
+    return ranges.network.delivered(parcels).applyInArrow(pass_on, _PARCEL)
+
+
+def _passed_on(parcels: pa.Table, ranges: _Ranges, hop: int) -> pa.Table:
+    """Merge the runs that a node on the way has received, and cut the result into runs for the next hop."""
+    suffixes = ((suffix, before, origin) for _, suffix, (before, origin) in _merged(parcels))
+    onward = pa.Table.from_batches(_parcels(suffixes, ranges, parcels["node"][0].as_py(), hop))
+    return pa.concat_tables([onward, parcels.filter(parcels["run"].is_null()).select(onward.column_names)])
+
+
+def _parcels(suffixes: Iterable[Suffix], ranges: _Ranges, node: int | None, hop: int) -> Iterator[pa.RecordBatch]:
+    """The sorted runs of the distinct stretches, and the spans of those that occur more than once."""
     distinct: dict[tuple[bytes, bytes], Origin] = {}
     settled: set[Span] = set()
-    for batch in bounded_batches(batches, _BATCH_BYTES):
-        for suffix, before, origin in _uncrowded(_suffixes(batch, length), length, ranges.crowded):
-            earlier = distinct.get((suffix, before))
-            if earlier is None:
-                distinct[suffix, before] = origin
-            else:
-                settled.update(_span(place, len(before), len(suffix)) for place in (earlier, origin))
-            if len(distinct) + len(settled) >= _SUFFIXES_AT_ONCE:
-                yield from _sealed(distinct, settled, length, ranges)
-                distinct, settled = {}, set()
-    yield from _sealed(distinct, settled, length, ranges)
+    for suffix, before, origin in suffixes:
+        earlier = distinct.get((suffix, before))
+        if earlier is None:
+            distinct[suffix, before] = origin
+        else:
+            settled.update(_span(place, len(before), len(suffix)) for place in (earlier, origin))
+        if len(distinct) + len(settled) >= _SUFFIXES_AT_ONCE:
+            yield from _sealed(distinct, settled, ranges, node, hop)
+            distinct, settled = {}, set()
+    yield from _sealed(distinct, settled, ranges, node, hop)
 
 
 def _sealed(
-    distinct: dict[tuple[bytes, bytes], Origin], settled: set[Span], length: int, ranges: _Ranges
+    distinct: dict[tuple[bytes, bytes], Origin], settled: set[Span], ranges: _Ranges, node: int | None, hop: int
 ) -> Iterator[pa.RecordBatch]:
-    n_key = anchors.key_length(length)
+    # A task that reads texts is no node, and goes by the key of its first text.
+    sender = next((text_key for _, text_key, _ in distinct.values()), 0) if node is None else node
+    owners = np.array([ranges.of(suffix, before) for suffix, before in distinct], np.int64)
     runs = defaultdict(list)
-    for (suffix, before), origin in distinct.items():
-        runs[ranges.of(before + suffix, suffix[:n_key])].append((suffix, (before, origin)))
+    for to, ((suffix, before), origin) in zip(ranges.network.towards(owners, sender, hop).tolist(), distinct.items()):
+        runs[to].append((suffix, (before, origin)))
     coded = pa.array([front_coded(sorted(run)) for run in runs.values()], pa.binary())
     no_spans = dict.fromkeys(_SPAN_COLUMNS, pa.nulls(len(runs), pa.int64()))
-    yield pa.record_batch({"range": pa.array(runs, pa.int32()), "run": coded, **no_spans})
+    yield pa.record_batch({"node": pa.array(runs, pa.int32()), "run": coded, **no_spans})
 
-    # Settled spans only pass through the merge, so any range will do.
+    # Settled spans only pass through the merge, so any node will do.
     spans = _span_columns(_united(settled))
-    anywhere = ((spans["text_key"] ^ spans["start"]) % ranges.n_ranges).astype(np.int32)
-    yield pa.record_batch({"range": anywhere, "run": pa.nulls(len(anywhere), pa.binary()), **spans})
+    anywhere = ((spans["text_key"] ^ spans["start"]) % ranges.network.n_nodes).astype(np.int32)
+    yield pa.record_batch({"node": anywhere, "run": pa.nulls(len(anywhere), pa.binary()), **spans})
+
+
+def _merged(parcels: pa.Table) -> Iterator[Entry]:
+    return merge_runs([read_run(run) for run in parcels["run"].drop_null().to_pylist()])
 
 
 def _spans_of_range(parcels: pa.Table, length: int) -> pa.Table:
     n_key = anchors.key_length(length)
     found = [parcels.select(_SPAN_COLUMNS).drop_null()]
     held: list[Entry] = []
-    for entry in merge_runs([read_run(run) for run in parcels["run"].drop_null().to_pylist()]):
+    for entry in _merged(parcels):
         if len(held) >= _SUFFIXES_AT_ONCE and entry[0] < n_key:
             found.append(pa.table(_span_columns(_matched_spans(held, length))))
             held = []

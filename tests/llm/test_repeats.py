@@ -5,12 +5,14 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import anchors, queries, repeats, suffix_runs
+from shelfcast.llm import anchors, corpus, queries, repeats, suffix_runs
 from shelfcast.llm.batches import offsets_of
+from shelfcast.llm.butterfly import FAN_OUT, Butterfly
 from tests.llm.samples import bag, documents_of, prose
 
 STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"abab"]), max_size=12).map(b"".join)
@@ -76,8 +78,10 @@ def test_awkward_rows_lose_what_a_count_of_all_windows_removes(spark, corpus_dir
     assert bag(queries.repeated_passages(spark, corpus_dir)) == bag(expected)
 
 
-@pytest.mark.parametrize("length", [11, 200])
-def test_matches_at_the_edge_of_the_length_are_exact_across_ranges_and_crowded_keys(spark, length, monkeypatch):
+@pytest.mark.parametrize(("length", "fan_out"), [(11, FAN_OUT), (200, FAN_OUT), (200, 6)])
+def test_matches_at_the_edge_of_the_length_are_exact_across_ranges_and_crowded_keys(
+    spark, length, fan_out, monkeypatch
+):
     monkeypatch.setattr(repeats, "_SUFFIXES_AT_ONCE", 150)
     monkeypatch.setattr(repeats, "_MAX_SPLITTERS", 40)
     monkeypatch.setattr(anchors, "_WINDOWS_AT_ONCE", 999)
@@ -94,11 +98,30 @@ def test_matches_at_the_edge_of_the_length_are_exact_across_ranges_and_crowded_k
     halves = [noise(length), noise(length)]
     texts += ["z" * length, "y" * (length + 1), *halves, halves[0][length // 2 :] + halves[1][: length // 2]]
 
-    found = repeats.find_repeats(documents_of(spark, enumerate(texts)), length, text_bytes_per_range=3 * length)
+    found = repeats.find_repeats(documents_of(spark, enumerate(texts)), length, 3 * length, fan_out)
     expected = [data[~removed].tobytes() for data, removed in plain_removal(texts, length)]
     assert bag(found, "doc_id", "kept") == bag(enumerate(expected))
 
 
+def test_copies_that_meet_on_the_way_go_on_as_one_suffix():
+    ranges = repeats._Ranges(Butterfly(width=4, n_hops=2), 8, [], frozenset())
+    sent = [batch for n in range(50) for batch in repeats._parcels([(b"same text", b"", (n, n, 3))], ranges, None, 0)]
+    onward = repeats._passed_on(pa.Table.from_batches(sent), ranges, 1)
+    assert [entry[1] for entry in repeats._merged(onward)] == [b"same text"]
+    spans = onward.select(["id_key", "start", "stop"]).drop_null().to_pylist()
+    assert bag(span.values() for span in spans) == bag((n, 3, 12) for n in range(50))
+
+
+def test_a_key_that_fills_a_range_is_noticed_although_no_splitter_falls_on_it(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MAX_SPLITTERS", 2)
+    draw = random.Random(3)
+    line = "".join(draw.choices("abcdefgh", k=199))
+    texts = ["".join(draw.choices("ijklmnop", k=3000)) + line for _ in range(100)]
+    texts = documents_of(spark, enumerate(texts)).select(*corpus.content_key(), corpus.text_bytes())
+    ranges = repeats._sampled_ranges(texts, 320_000, Butterfly.over(200), 200)
+    assert ranges.crowded and all(key in line.encode() for key in ranges.crowded)
+
+
 def test_removal_leaves_whole_characters_and_all_other_columns(spark, documents):
     passage = prose(200, 50)
     # In UTF-8, "é" and "ê" start with the same byte, so the repeat ends inside them.
