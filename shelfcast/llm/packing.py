@@ -76,6 +76,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_P
     return corpus.unfolded(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Join the pieces that :func:`pack_pieces` placed into what a trainer reads: one row for each ``sequence_id``.
+
+    A row has the sequence's ``length``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order, by
+    which attention can be kept within a document. A null id stays in its place. Nothing is padded. A sequence has no
+    more pieces than tokens, so no group is large.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces)
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("ids")
+    borders = [F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")]
+    return sequences.select("sequence_id", "length", ids, *borders)
+
+
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
     """Put each length in turn into the bin with the least room that takes it. Returns bins and offsets in them."""
     open_bins = _OpenBins(capacity)

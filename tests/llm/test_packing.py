@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from shelfcast import InputError
 from shelfcast.cluster import small_frame
 from shelfcast.llm import production, queries
-from shelfcast.llm.packing import best_fit, cut_pieces, pack_pieces
+from shelfcast.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
 from tests.llm.samples import bag, documents_of
 
 
@@ -59,6 +59,20 @@ def test_a_document_of_whole_sequences_has_no_short_piece(spark):
     assert bag(pieces, "doc_id", "start", "length") == bag([(1, 0, 4), (2, 0, 1), (2, 1, 4), (3, 0, 4), (3, 4, 4)])
 
 
+def test_sequences_hold_the_ids_of_their_pieces_between_the_stated_offsets(spark):
+    documents = documents_of(spark, [(1, "a b c d e f g h i j"), (None, "k l"), (3, None), (4, "m n o"), (4, "m n o")])
+    pieces = cut_pieces(documents, production.vocabulary_file(production.PACKING_VOCABULARY), capacity=8, end_id=0)
+    placed = pack_pieces(pieces, 8)
+    sequences = assemble_sequences(placed).collect()
+    assert sorted((row.length, len(row.ids)) for row in sequences) == [(7, 28), (8, 32), (8, 32)]
+    cut_again = (
+        (doc_id, row.ids[4 * start : 4 * stop])
+        for row in sequences
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise([*row.offsets, row.length]), strict=True)
+    )
+    assert bag(cut_again) == bag(pieces, "doc_id", "ids") and assemble_sequences(placed.limit(0)).isEmpty()
+
+
 def test_lots_cost_few_sequences_and_repeat_under_any_partitioning(spark, many_partitions):
     draw = random.Random(1)
     rows = [(n, min(128, int(draw.lognormvariate(3.3, 0.9)) + 1)) for n in range(2000)] + [(0, 17)] * 1000
