@@ -6,27 +6,31 @@ surprises on past days, the same day for all series, so that series which moved
 the scenarios (an empirical copula; Ben Taieb, Taylor and Hyndman, 2017). The scenarios are then summed up the
 hierarchy, and each series' quantiles are read off its sums.
 
-Random errors cancel in those sums but a bias does not. So a run's quantiles are scaled by the ratio of what sold to
-what earlier runs expected to sell. That ratio is itself uncertain, and varies from scenario to scenario by its
-standard error.
+Random errors cancel in those sums but a bias does not, nor does a weekly pattern that is too flat. So on each weekday,
+a run's quantiles are scaled by the ratio of what sold to what earlier runs expected to sell. Where those runs cover few
+series that ratio is noisy, so it is weighed against a second one: what sold in the weeks before the origin, over what
+the run itself expects for as many weeks after it. That one errs by as much as total demand drifts over such a span. The
+correction varies from scenario to scenario by its own standard error. A run that has no earlier one is taken as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, task_count
+from shelfcast.cluster import materialized, small_frame, task_count
 from shelfcast.functions.days import day_range, total, trailing_days
 from shelfcast.functions.numeric import non_negative, whole_numbers
 from shelfcast.functions.quantiles import QUANTILES, repaired
+from shelfcast.operators.aggregates import sum_arrays
 from shelfcast.operators.calibration import known_at_origins
-from shelfcast.operators.forecasts import RUN, of_known_series
+from shelfcast.operators.forecasts import RUN, with_actuals
 from shelfcast.operators.hierarchy import KEYS, LEVELS, PAIR, PAIR_LEVEL, memberships, roll_up
 from shelfcast.operators.joins import shuffle_join
 from shelfcast.settings import ScenarioSettings
@@ -34,9 +38,9 @@ from shelfcast.settings import ScenarioSettings
 _WEEK = 7
 # A pair's scenarios are some fifty times the size of its input, so they are sent on in small batches.
 _PAIRS_PER_BATCH, _PAIRS_PER_TASK = 100, 2000
-# Counted as both sold and expected, so that a few earlier forecasts cannot scale a run by much.
-_PRIOR_UNITS = 100
-_DRAWN_FROM = ["units", "scale", "doubt", "steps", "seed"]
+# Counted as both sold and expected on each weekday, so that a few earlier forecasts cannot scale a run by much.
+_PRIOR_UNITS = 100 / _WEEK
+_DRAWN_FROM = ["units", "wt", "corrections", "steps", "seed"]
 
 
 def coherent_quantiles(
@@ -50,14 +54,13 @@ def coherent_quantiles(
     """
     forecasts = usable.where((F.col("lvl") == PAIR_LEVEL) & F.col("h").between(1, n_steps))
     sampler = _Sampler(settings, n_steps)
-    corrections = _bias_corrections(of_known_series(forecasts, history), origins, sampler)
+    corrections = _bias_corrections(forecasts, history, origins, sampler)
 
     packed = forecasts.groupBy("origin_day", "id").agg(F.collect_list(F.struct("h", "values")).alias("steps"))
     runs = history.withColumn("origin_day", F.explode(whole_numbers(origins)))
     pairs = runs.withColumn("units", trailing_days("units", F.col("origin_day"), sampler.n_days))
     joined = shuffle_join(pairs, packed, ["origin_day", "id"], "left").join(corrections, "origin_day", "left")
-    drawing = {"scale": F.col("wt") * F.coalesce("correction", F.lit(1.0)), "seed": F.crc32("id")}
-    inputs = materialized(joined.withColumns(drawing).fillna({"doubt": 0.0}).select("origin_day", *KEYS, *_DRAWN_FROM))
+    inputs = materialized(joined.withColumn("seed", F.crc32("id")).select("origin_day", *KEYS, *_DRAWN_FROM))
     # Ranges are even however many stores an item has, yet keep them together, so most sums finish within a task.
     n_tasks = task_count(inputs.sparkSession, inputs.count(), _PAIRS_PER_TASK)
     inputs = inputs.repartitionByRange(n_tasks, "origin_day", *PAIR)
@@ -96,6 +99,8 @@ class _Sampler:
         self.settings = settings
         # The days up to an origin that are drawn on. A shorter history is repeated.
         self.n_days = max(settings.history_days + _WEEK, settings.recent_days)
+        # The steps that are compared with as many days before the origin: whole weeks, so that weekdays match.
+        self.span = _WEEK * max(1, min(n_steps, settings.recent_days) // _WEEK)
         # What each quantile contributes to each scenario. Interpolating between normal scores rather than between
         # probabilities keeps the tails from being overstated.
         numbers, knots = np.arange(settings.count), [quantile.z for quantile in QUANTILES]
@@ -108,7 +113,9 @@ class _Sampler:
         weeks_back = 1 + numbers // _WEEK % (settings.recent_days // _WEEK)
         self._same_weekday = np.arange(n_steps)[:, None] % _WEEK - _WEEK * weeks_back
 
-    def draw(self, units: list[int], scale: float, doubt: float, steps: list[dict] | None, seed: int) -> np.ndarray:
+    def draw(
+        self, units: list[int], wt: float, corrections: list[list[float]] | None, steps: list[dict] | None, seed: int
+    ) -> np.ndarray:
         """One row per step: 1 if the step has a forecast, else 0, and then its scenarios."""
         days = np.arange(-self.n_days, 0) % len(units)
         past, luck = np.array(units, float)[days], np.random.default_rng(seed).random(len(units))[days]
@@ -118,25 +125,71 @@ class _Sampler:
 
         draws = np.pad(past[self._same_weekday].clip(min=0), ((0, 0), (1, 0)))
         if steps:
-            rows = [step["h"] - 1 for step in steps]
-            quantiles = np.sort([step["values"] for step in steps]).clip(min=0) * scale
-            weights = self.interpolation[:, np.argsort(order)] * (1 + doubt * self._deviations).clip(min=0)
-            draws[rows, 0], draws[rows, 1:] = 1, quantiles @ weights
+            rows = np.array([step["h"] - 1 for step in steps])
+            quantiles = np.sort([step["values"] for step in steps]).clip(min=0) * wt
+            draws[rows, 0], draws[rows, 1:] = 1, quantiles @ self.interpolation[:, np.argsort(order)]
+            if corrections:
+                ratios, doubts = np.hsplit(np.array(corrections), 2)
+                draws[rows, 1:] *= (ratios * (1 + doubts * self._deviations).clip(min=0))[rows % _WEEK]
         return draws
 
 
-def _bias_corrections(points: DataFrame, origins: list[int], sampler: _Sampler) -> DataFrame:
-    """Per origin, recent sales over the scenario means of earlier runs, and that ratio's relative standard error.
+class _Ratio(NamedTuple):
+    """Units sold over units expected, and the relative standard error of that as a correction for a run."""
 
-    The result is broadcast: it has at most one row for each day.
+    value: float = 1.0
+    doubt: float = 0.0
+
+    def weighed_against(self, other: _Ratio) -> _Ratio:
+        """The mean by precision. Both rest on the same recent sales, so their errors are not taken to cancel."""
+        share = self.doubt**2 / (self.doubt**2 + other.doubt**2) if self.doubt else 0.0
+        return _Ratio(*((1 - share) * own + share * others for own, others in zip(self, other)))
+
+
+def _bias_corrections(forecasts: DataFrame, history: DataFrame, origins: list[int], sampler: _Sampler) -> DataFrame:
+    """Each origin's ``corrections``: a ratio and its doubt for each of its first seven steps, and so on every week.
+
+    What is collected and broadcast is bounded by the calendar.
     """
-    known = known_at_origins(points.withColumn("values", repaired("values")), origins, sampler.settings.recent_days)
+    settings, span = sampler.settings, sampler.span
+    forecasts = forecasts.withColumn("weekday", F.pmod(F.col("origin_day") + F.col("h"), F.lit(_WEEK)))
+    ratios = _ratios(known_at_origins(with_actuals(forecasts, history), origins, settings.recent_days), sampler)
+    informed = sorted({origin for origin, _ in ratios})
+    if informed:
+        totals = np.array(sum_arrays(history, ["lvl"], ["units"], informed[-1]).first().units)
+        judged = forecasts.where(F.col("origin_day").isin(informed) & (F.col("h") <= span))
+        set_back = with_actuals(judged.withColumn("h", F.col("h") - span), history)
+        for (origin, weekday), unchanged in _ratios(set_back, sampler).items():
+            drift = _drift(totals[:origin][-settings.history_days :], span)
+            if drift is not None:
+                unchanged = _Ratio(unchanged.value, max(unchanged.doubt, drift))
+                ratios[origin, weekday] = ratios.get((origin, weekday), unchanged).weighed_against(unchanged)
+    rows = [
+        (origin, [list(ratios.get((origin, (origin + h) % _WEEK), _Ratio())) for h in range(1, _WEEK + 1)])
+        for origin in informed
+    ]
+    return F.broadcast(small_frame(history.sparkSession, rows, "origin_day int, corrections array<array<double>>"))
+
+
+def _drift(totals: np.ndarray, span: int) -> float | None:
+    """The typical relative change of sales from ``span`` days to the next as many, or None if the days show none."""
+    running = np.cumsum([0, *totals])
+    sums = running[span:] - running[:-span]
+    before, after = sums[:-span], sums[span:]
+    selling = (before > 0) & (after > 0)
+    return float(np.sqrt(np.mean(np.log(after[selling] / before[selling]) ** 2))) if selling.any() else None
+
+
+def _ratios(points: DataFrame, sampler: _Sampler) -> dict[tuple[int, int], _Ratio]:
+    """By origin and weekday, actual units over scenario means. The error is judged by how the series differ."""
+    known = points.withColumn("values", repaired("values"))
     mean = sum(F.col("values")[n] * weight for n, weight in enumerate(sampler.interpolation.mean(axis=1).tolist()))
-    series = known.groupBy(*RUN).agg(
+    series = known.groupBy(*RUN, "weekday").agg(
         F.sum(F.greatest("actual", F.lit(0.0))).alias("sold"), F.sum(mean * F.col("wt")).alias("expected")
     )
     sold, expected = F.col("sold"), F.col("expected")
     ratio = (F.sum(sold) + _PRIOR_UNITS) / (F.sum(expected) + _PRIOR_UNITS)
     scatter = F.sum(sold * sold) - 2 * ratio * F.sum(sold * expected) + ratio * ratio * F.sum(expected * expected)
     doubt = F.sqrt(non_negative(scatter)) / (F.sum(sold) + _PRIOR_UNITS)
-    return F.broadcast(series.groupBy("origin_day").agg(ratio.alias("correction"), doubt.alias("doubt")))
+    found = series.groupBy("origin_day", "weekday").agg(ratio, doubt).collect()
+    return {(origin, weekday): _Ratio(*rest) for origin, weekday, *rest in found}

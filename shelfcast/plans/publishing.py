@@ -139,7 +139,7 @@ def coherent_quantile_forecast(
 ) -> DataFrame:
     """Turn stored item-store quantiles into quantiles for all levels that stem from one joint distribution.
 
-    Item-store series keep their own quantiles, ordered, non-negative and corrected for the bias of earlier runs, and
+    Item-store series keep their own quantiles, ordered, non-negative and corrected for bias on each weekday, and
     ``mean`` adds up across levels. See :mod:`shelfcast.models.scenarios` for how the dependence between series is
     found. Runs that start from no observed day are listed in ``unusable_runs``.
     """

@@ -98,6 +98,22 @@ def test_earlier_runs_take_the_bias_out_of_the_top_levels(spark, shop, tmp_path)
     assert covered[190, 1].mean() < 0.1 and (covered.loc[220:].groupby("lvl").mean() >= 0.87).all()
 
 
+def test_a_flat_run_gets_the_weekly_pattern_although_the_earlier_run_is_small_and_erratic(spark, shop, tmp_path):
+    usual = np.where(np.arange(1, shop.counts.shape[1] + 1) % 7 < 2, 150, 80)
+    steady = shop.with_counts(np.random.default_rng(3).normal(usual, 5, shop.counts.shape).round())
+    scales = {name: np.abs(np.diff(sold)).mean() for (level, name), sold in steady.series().items() if level == 12}
+    flat = 100 + 5 * np.array([quantile.z for quantile in QUANTILES])
+    runs = [*zip(scales, [ORIGIN - 30] * 2, (0.7, 2.1)), *((name, ORIGIN, 1) for name in scales)]
+    given = [
+        (name, 12, origin, h, list(bias * flat / scales[name])) for name, origin, bias in runs for h in range(1, 29)
+    ]
+    table = pd.DataFrame(given, columns=["id", "lvl", "origin_day", "h", "scaled_quantiles"])
+    folder = steady.write(tmp_path, past_quantiles=table)
+    result = publishing.coherent_quantile_forecast(spark, folder, settings=SETTINGS)
+    total = frame(result.where(f"lvl = 1 and origin_day = {ORIGIN}"), "h")
+    np.testing.assert_allclose(total["mean"], len(scales) * usual[ORIGIN : ORIGIN + 28], rtol=0.04)
+
+
 def test_a_pair_without_a_forecast_brings_its_sales_on_the_same_weekday(spark, shop, tmp_path):
     counts = shop.counts.copy()
     counts[6] = np.arange(1, counts.shape[1] + 1) % 7
