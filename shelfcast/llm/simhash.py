@@ -52,11 +52,14 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int, distance: int
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
-    """Exactly one row, with the least id, of each component of :func:`find_near_duplicates`, with all its columns."""
+    """Exactly one row, with the least id, of each component of :func:`find_near_duplicates`, with all its columns.
+
+    Repeated rows are thinned out before the texts' only shuffle, so a row that occurs very often crowds no task.
+    """
     _, _, leaders = _components(documents, shingle_words, distance)
-    rows = documents.select(*corpus.content_key(), corpus.whole_row())
-    kept = rows.join(leaders.select("leader.*"), list(CONTENT_KEY), "left_semi")
-    return corpus.unfolded(corpus.one_row_per(kept, CONTENT_KEY))
+    rows = corpus.one_row_per(documents.select(*corpus.content_key(), corpus.whole_row()), CONTENT_KEY)
+    # A semi join would be pushed below the thinning.
+    return corpus.unfolded(rows.join(leaders.select("leader.*"), list(CONTENT_KEY)))
 
 
 def _components(documents: DataFrame, shingle_words: int, distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:

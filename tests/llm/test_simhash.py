@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ from shelfcast.cluster import small_frame
 from shelfcast.llm import pigeonhole, queries
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.simhash import drop_near_duplicates, fingerprint
-from tests.llm.samples import ascii_lower, bag, words_of
+from tests.llm.samples import ascii_lower, bag, documents_of, words_of
 
 
 def plain_fingerprint(text):
@@ -75,6 +76,16 @@ def test_no_link_is_lost_in_chains_crowds_or_skewed_bits(spark, distance, n_part
     assert bag(found) == bag(pair for pair in expected if pair[0] != pair[1])
 
 
+def test_a_row_that_is_repeated_very_often_is_thinned_out_before_the_shuffle(spark, tmp_path, capsys):
+    rows = [(7, "one row over and over")] * 3000 + [(9, "a later copy of it")] * 3000 + [(8, "A later copy of it")]
+    documents_of(spark, rows, n_partitions=8).write.parquet(str(tmp_path / "rows"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "rows")), 3, 2)
+    kept.explain()
+    below_the_thinning = re.search(r"WindowGroupLimit [^\n]*Partial(.*?)FileScan", capsys.readouterr().out, re.DOTALL)
+    assert not re.search("Exchange|Join", below_the_thinning[1])
+    assert sorted(row.doc_id for row in kept.collect()) == [7, 8]
+
+
 def test_the_allocation_is_the_cheapest_that_the_pigeonhole_principle_allows():
     costs = [np.random.default_rng(part).random((50, 5)).cumsum(axis=1) for part in range(3)]
     thresholds, cost = pigeonhole.allocate(costs)
