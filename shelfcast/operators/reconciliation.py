@@ -28,18 +28,18 @@ from shelfcast.operators.hierarchy import (
     series_id,
 )
 from shelfcast.operators.joins import hot_key_join, salted_join, shuffle_join
+from shelfcast.operators.preconditioner import PROBLEM, ClusterPreconditioner, TaskPreconditioner
 
-_PROBLEM = ("origin_day", "h")
-_ITEM = (*_PROBLEM, "item_id")
+_ITEM = (*PROBLEM, "item_id")
 _BRANCH = (*_ITEM, "state")
 
 # Reconciled means smaller than this are rounding noise.
 _ZERO = 1e-7
-# The iterative solver stops once the gradient is this small relative to the given means.
+# The iterative solver stops once the preconditioned gradient is this small relative to the given means.
 _TOLERANCE = 1e-11
 _MAX_ITERATIONS = 100_000
 _MAX_PROBLEMS = 1_000_000
-# At this many history rows, a problem takes about 500 MB of a task's memory.
+# At this many history rows, a problem takes about 600 MB of a task's memory.
 MAX_ROWS_IN_TASK = 500_000
 
 
@@ -181,25 +181,28 @@ def _solve_within_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> Data
         names = history["names"].combine_chunks()
         series = pc.index_in(names.flatten(), means["name"].combine_chunks())
         owners = names.value_parent_indices().filter(series.is_valid()).to_numpy()
-        solution = _project(means["mean"].to_numpy(), series.drop_null().to_numpy().astype(int), owners)
+        series = series.drop_null().to_numpy().astype(int)
+        solution = _project(means["mean"].to_numpy(), means["lvl"].to_numpy()[series], series, owners)
         return means.select([*POINT, "mean"]).append_column("solution", pa.array(solution))
 
     n_tasks = shuffle_width(taken.sparkSession, len(origins) * horizon)
     sides = (taken.select(*POINT, "mean", name.alias("name")), copies)
-    given, belonging = (side.repartition(n_tasks, *_PROBLEM).groupBy(*_PROBLEM) for side in sides)
+    given, belonging = (side.repartition(n_tasks, *PROBLEM).groupBy(*PROBLEM) for side in sides)
     schema = f"{taken.select(*POINT, 'mean').schema.toDDL()}, solution double"
     return given.cogroup(belonging).applyInArrow(solve, schema)
 
 
-def _project(means: np.ndarray, series: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sums nearest to ``means``, given that row ``rows[i]`` is a member of series ``series[i]``."""
+def _project(means: np.ndarray, levels: np.ndarray, series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sums nearest to ``means``, given that row ``rows[i]`` is in series ``series[i]``, of ``levels[i]``."""
+    preconditioner = TaskPreconditioner(levels, series, rows)
     residual, direction, previous = means.copy(), np.zeros(len(means)), math.inf
     for _ in range(_MAX_ITERATIONS):
         gradient = np.bincount(rows, residual[series])
-        norm = gradient @ gradient
+        damped = preconditioner.apply(gradient)
+        norm = gradient @ damped
         if norm <= _TOLERANCE**2 * (means @ means):
             return means - residual
-        direction = np.bincount(series, gradient[rows], len(means)) + norm / previous * direction
+        direction = np.bincount(series, damped[rows], len(means)) + norm / previous * direction
         residual -= norm / (direction @ direction) * direction
         previous = norm
     raise CheckError(f"reconciliation did not converge within {_MAX_ITERATIONS} iterations")
@@ -208,10 +211,12 @@ def _project(means: np.ndarray, series: np.ndarray, rows: np.ndarray) -> np.ndar
 def _solve_across_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> DataFrame:
     """Solve any mix of levels by conjugate gradients on the normal equations (Hestenes and Stiefel, 1952).
 
-    An iteration hands every series' residual down to its members and sums the result back up, for all runs and steps
-    at once. Only a few inner products per run and step are collected, and each iteration frees the one before it.
+    An iteration hands every series' residual down to its members, preconditions the result and sums it back up, for
+    all runs and steps at once. Only a few inner products per run and step are collected, and each iteration frees the
+    one before it.
     """
     members = materialized(memberships(rows).withColumn("member", F.hash(*KEYS)))
+    preconditioner = ClusterPreconditioner(taken, rows, horizon)
     scratch = scratch_folder(taken.sparkSession)
     state = (
         taken.groupBy(*RUN)
@@ -224,9 +229,9 @@ def _solve_across_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> Data
         residuals = state.select(*RUN, F.col("residual").alias("pull"))
         handed_down = hot_key_join(members, residuals, SERIES, "member")
         gradient = sum_arrays(handed_down, ["origin_day", *KEYS], ["pull"], horizon)
-        summed_up = roll_up(gradient, horizon, ["pull"], by=["origin_day"]).drop("n_members")
         earlier, scratch = scratch, scratch_folder(taken.sparkSession)
-        state = materialized(shuffle_join(state, summed_up, RUN), scratch)
+        summed_up = roll_up(preconditioner.apply(gradient, scratch), horizon, ["pull"], by=["origin_day"])
+        state = materialized(shuffle_join(state, summed_up.drop("n_members"), RUN), scratch)
         earlier.release()
 
         steps = state.select(*RUN, F.posexplode(F.arrays_zip("mean", "residual", "direction", "pull")))
@@ -254,7 +259,7 @@ def _step_sizes(steps: DataFrame, previous: dict[tuple[int, int], float], horizo
     """
     mean, residual, pull, direction = map(F.col, ("mean", "residual", "pull", "direction"))
     products = (mean * mean, residual * pull, pull * pull, pull * direction, direction * direction)
-    problems = steps.groupBy(*_PROBLEM).agg(*map(F.sum, products)).collect()
+    problems = steps.groupBy(*PROBLEM).agg(*map(F.sum, products)).collect()
     sizes = {problem.origin_day: ([0.0] * horizon, [0.0] * horizon) for problem in problems}
     solved = True
     for origin, h, scale, norm, pull_pull, pull_direction, direction_direction in problems:
