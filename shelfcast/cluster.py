@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ JOBS_AT_ONCE = 4
 # Beyond this, keeping track of a stage's tasks costs more than making them longer.
 _MAX_TASKS = 100_000
 _CHOOSING_FOLDER = threading.Lock()
+_SCOPE: ContextVar[list[ScratchFolder]] = ContextVar("scratch folders")
 
 Result = TypeVar("Result")
 
@@ -50,8 +52,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
-    """A new folder in shared storage that lasts as long as the application, unless it is released earlier."""
-    return ScratchFolder(spark, shared_folder(spark))
+    """A new folder in shared storage. It lasts until it is released, or until its scope or the application ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all scratch folders that are made within a block when it ends, also after a failure."""
+    folders: list[ScratchFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.release()
 
 
 def materialized(rows: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
@@ -83,7 +100,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result], at_once: i
     After a failure, the actions that have not begun are given up.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             wait(futures, return_when=FIRST_EXCEPTION)
         finally:
