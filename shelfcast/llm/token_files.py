@@ -40,6 +40,7 @@ def write_token_files(
 
     Blocks are packed at the width that ``percentile`` percent of their values fit into. A null or empty text is just
     the end id. Rows without an id come last; rows with the same id are all written, ordered by a hash of their text.
+    A text larger than a batch is written whole, and ends its segment.
     """
     spark = documents.sparkSession
     encoder = SharedEncoder(spark, vocabulary_file)

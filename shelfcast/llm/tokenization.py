@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import pairwise
+import re
+from collections.abc import Sequence
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from shelfcast.errors import InputError
 from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of
@@ -21,61 +25,104 @@ BATCH_BYTES = 2 << 20
 
 _MAX_VOCABULARY_BYTES = 64 << 20
 _MEMO_BYTES = 128 << 20
-# What a remembered word takes besides its own bytes and ids.
+# What a remembered word takes besides its own bytes and tokens.
 _ENTRY_BYTES = 130
 _WORDS_PER_LINE = 32
 _WORDS_PER_CALL = 4096
+_WORDS_AT_ONCE = 1 << 20
 _PUNCTUATION = b".,;:!?"
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Between them, these hold every kind of place at which texts are cut into words.
-_TRIAL_TEXTS = ["It's one, two;  three:\n\nÉté 1234! So?! a.b,c x \n y\tz\xa0 w \u0301 ΟΣ. 東京\n ", " two one\nEnd."]
+_TRIAL_TEXTS = ["It's one, two;  three:\n\nÉté 1234! So?! a.b,c x \n y\tz\xa0 w ́ ΟΣ. 東京\n ", " two one\nEnd."]
+
+
+class Tokens(NamedTuple):
+    """The tokens of texts laid end to end, each with the code points that it stands for, and the texts' offsets."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    offsets: np.ndarray
+
+
+class _CrossedEdge(Exception):
+    """A token reaches from one word into the next."""
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it about each word only once while it remembers the word.
 
-    Texts are cut only where word-based tokenizers end a token anyway. A tokenizer for which that changes the ids of
-    the trial texts is given whole texts instead.
+    Like the tokenizer, it first splits each text at the added tokens. What lies between them is cut only where
+    word-based tokenizers end a token anyway, and without looking beyond its ends. A tokenizer is given whole texts
+    instead if its added tokens depend on their surroundings, if the cuts change the ids of the trial texts, or from
+    the moment that one of its tokens is seen to cross a cut.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memo_bytes: int = _MEMO_BYTES) -> None:
+    def __init__(self, tokenizer: Tokenizer, memo_bytes: int = _MEMO_BYTES, with_spans: bool = False) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._memo: dict[bytes, bytes] = {}
-        self._room = memo_bytes
-        self.by_word = True
-        whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in _TRIAL_TEXTS]
-        self.by_word = whole == [self.encode(pa.array([text]), 0)[0].tolist() for text in _TRIAL_TEXTS]
-        self._memo, self._room = {}, memo_bytes
+        self._tokenizer, self._memo_bytes, self._n_fields = tokenizer, memo_bytes, 3 if with_spans else 1
+        added = sorted(tokenizer.get_added_tokens_decoder().values(), key=lambda token: -len(token.content.encode()))
+        self._added = re.compile(b"|".join(re.escape(token.content.encode()) for token in added)) if added else None
+        self._start_afresh(by_word=all(_stands_alone(token, tokenizer) for token in added))
+        trials = [*_TRIAL_TEXTS, *(f"a\n\n{token.content}b {token.content} c" for token in added[:1])]
+        whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in trials]
+        agrees = whole == [self.encode(pa.array([text]), 0)[0].tolist() for text in trials]
+        self._start_afresh(by_word=agrees and self.by_word)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the offsets of the texts."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self.by_word else offsets
-        words = binary_array(data, cuts).dictionary_encode()
-        known = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
-        ends = word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-        return np.insert(ids.view(ID_TYPE), ends[1:], end_id), ends + np.arange(len(ends))
+        tokens, cuts, counts = self._by_words(data, offsets)
+        ends = offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        return np.insert(tokens[:, 0], ends[1:], end_id), ends + np.arange(len(ends))
+
+    def encode_with_spans(self, texts: pa.Array) -> Tokens:
+        """The tokens of texts in valid UTF-8, from an encoder that was made ``with_spans``."""
+        data, offsets = flat_bytes(texts)
+        tokens, cuts, counts = self._by_words(data, offsets)
+        continuations = np.flatnonzero(data >> 6 == 0b10)
+        word_starts = np.repeat((cuts - np.searchsorted(continuations, cuts))[:-1], counts)
+        text_offsets = offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        return Tokens(tokens[:, 0].copy(), word_starts + tokens[:, 1], word_starts + tokens[:, 2], text_offsets)
+
+    def _start_afresh(self, by_word: bool) -> None:
+        self.by_word, self._room = by_word, self._memo_bytes
+        self._memo: dict[bytes, bytes] = {}
+
+    def _by_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row for each token, the places at which the bytes were cut into words, and each word's number of tokens."""
+        cuts = _word_cuts(data, offsets, self._added) if self.by_word else offsets
+        tokens, counts = [], []
+        for first in range(0, len(cuts), _WORDS_AT_ONCE):
+            words = binary_array(data, cuts[first : first + _WORDS_AT_ONCE + 1]).dictionary_encode()
+            try:
+                known = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+            except _CrossedEdge:
+                self._start_afresh(by_word=False)
+                return self._by_words(data, offsets)
+            fields, word_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+            tokens.append(fields.view(ID_TYPE).reshape(-1, self._n_fields))
+            counts.append(np.diff(word_offsets).astype(np.int32) // (ID_TYPE.itemsize * self._n_fields))
+        return np.concatenate(tokens), cuts, np.concatenate(counts)
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._memo.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+        missing = [place for place, tokens in enumerate(found) if tokens is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask([words[place] for place in places])):
-                found[place] = self._memo[words[place]] = ids
-                self._room -= len(words[place]) + len(ids) + _ENTRY_BYTES
+            for place, tokens in zip(places, self._ask([words[place] for place in places])):
+                found[place] = self._memo[words[place]] = tokens
+                self._room -= len(words[place]) + len(tokens) + _ENTRY_BYTES
         # Frequent words were met early, so the latest ones are the first to be forgotten.
         while self._room < 0:
-            word, ids = self._memo.popitem()
-            self._room += len(word) + len(ids) + _ENTRY_BYTES
+            word, tokens = self._memo.popitem()
+            self._room += len(word) + len(tokens) + _ENTRY_BYTES
         return found
 
     def _ask(self, words: list[bytes]) -> np.ndarray:
-        """The ids of each word. Words that bring their own leading space are strung into lines, which is faster."""
+        """The tokens of each word. Words that bring their own leading space are strung into lines, which is faster."""
         heads = np.array(words, "S2").view(np.uint8).reshape(-1, 2)
         opens_line = ~_leads_word(heads[:, 0], heads[:, 1])
         opens_line[:: _WORDS_PER_LINE if self.by_word else 1] = True
@@ -86,42 +133,90 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = self._tokenizer.encode_batch(lines, add_special_tokens=False)
-        ids = np.array([token for encoding in encodings for token in encoding.ids], ID_TYPE)
-        ends = np.array([end for encoding in encodings for _, end in encoding.offsets], np.int64)
-        word_starts = offsets_of(np.fromiter(map(len, texts), np.int64))
-        last_characters = np.repeat(word_starts[firsts], list(map(len, encodings))) + np.maximum(ends - 1, 0)
-        return binary_array(ids, np.searchsorted(last_characters, word_starts)).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
+        pairs = chain.from_iterable(encoding.offsets for encoding in encodings)
+        spans = np.fromiter(chain.from_iterable(pairs), np.int64).reshape(-1, 2)
+        owners = np.repeat(firsts, list(map(len, encodings)))
+        if self.by_word:
+            word_starts = offsets_of(np.fromiter(map(len, texts), np.int64))
+            spans += word_starts[owners, None]
+            owners = np.maximum(owners, np.searchsorted(word_starts, spans[:, 1]) - 1)
+            spans -= word_starts[owners, None]
+            if (spans < 0).any():
+                raise _CrossedEdge
+        fields = np.column_stack([ids, spans])[:, : self._n_fields].astype(ID_TYPE).ravel()
+        bounds = np.searchsorted(owners, np.arange(len(words) + 1)) * self._n_fields
+        return binary_array(fields, bounds).to_numpy(zero_copy_only=False)
 
 
 class SharedEncoder:
-    """An :class:`Encoder` for use in tasks. The vocabulary is broadcast, so executors need not have the file."""
+    """An :class:`Encoder` for use in tasks. The vocabulary is broadcast, so executors need not have the file.
 
-    def __init__(self, spark: SparkSession, vocabulary_file: str) -> None:
-        path = Path(vocabulary_file)
-        if path.stat().st_size > _MAX_VOCABULARY_BYTES:
-            raise InputError(f"{path} is larger than {_MAX_VOCABULARY_BYTES} bytes")
-        self._shared = spark.sparkContext.broadcast({"vocabulary": path.read_text(encoding="utf-8")})
+    Each of ``special_tokens`` becomes a single token; those that the vocabulary lacks get its next free ids in turn.
+    """
+
+    def __init__(self, spark: SparkSession, vocabulary_file: str, special_tokens: Sequence[str] = ()) -> None:
+        self._special_tokens = list(special_tokens)
+        self._shared = spark.sparkContext.broadcast({"vocabulary": _read_vocabulary(vocabulary_file)})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        return self._encoder(with_spans=False).encode(texts, end_id)
+
+    def encode_with_spans(self, texts: pa.Array) -> Tokens:
+        return self._encoder(with_spans=True).encode_with_spans(texts)
+
+    def _encoder(self, with_spans: bool) -> Encoder:
         # A worker keeps its copy of a broadcast value from task to task, and with it the words that it remembers.
         held = self._shared.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(Tokenizer.from_str(held["vocabulary"]))
-        return held["encoder"].encode(texts, end_id)
+        if with_spans not in held:
+            tokenizer = Tokenizer.from_str(held["vocabulary"])
+            tokenizer.add_special_tokens(self._special_tokens)
+            held[with_spans] = Encoder(tokenizer, with_spans=with_spans)
+        return held[with_spans]
+
+
+def added_tokens(vocabulary_file: str) -> list[str]:
+    """The strings that a vocabulary turns into tokens of their own wherever they stand."""
+    return [token["content"] for token in json.loads(_read_vocabulary(vocabulary_file)).get("added_tokens", [])]
+
+
+def _read_vocabulary(vocabulary_file: str) -> str:
+    path = Path(vocabulary_file)
+    if path.stat().st_size > _MAX_VOCABULARY_BYTES:
+        raise InputError(f"{path} is larger than {_MAX_VOCABULARY_BYTES} bytes")
+    return path.read_text(encoding="utf-8")
+
+
+def _stands_alone(token: AddedToken, tokenizer: Tokenizer) -> bool:
+    """Whether an added token is found by its own bytes, and cannot arise when words are strung together."""
+    looks_around = token.lstrip or token.rstrip or token.single_word or (token.normalized and tokenizer.normalizer)
+    return not looks_around and token.content.split() == [token.content]
 
 
 def _leads_word(here: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Whether a byte is a space or line break, and the next one surely starts something other than white space."""
-    word_follows = np.logical_and.reduce([after > 0x20, *(after != lead for lead in _WIDE_SPACE_LEADS)])
-    return ((here == ord(" ")) | (here == ord("\n"))) & word_follows
+    leads = ((here == ord(" ")) | (here == ord("\n"))) & (after > 0x20)
+    for lead in _WIDE_SPACE_LEADS:
+        leads &= after != lead
+    return leads
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before the space or line break that leads a word, and between a letter and punctuation."""
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, added: re.Pattern[bytes] | None) -> np.ndarray:
+    """Cut around texts and added tokens, before a space or line break that leads a word, and before punctuation."""
     before, here, after = data[:-2], data[1:-1], data[2:]
-    punctuation = np.logical_or.reduce([here == mark for mark in _PUNCTUATION])
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1 : len(here) + 1] = _leads_word(here, after) | punctuation & after_letter
-    cut[offsets] = True
+    inner = cut[1 : len(here) + 1]
+    for mark in _PUNCTUATION:
+        inner |= here == mark
+    inner &= (before | 0x20) - np.uint8(ord("a")) < 26
+    inner |= _leads_word(here, after)
+
+    edges = offsets.tolist()
+    for start, stop in pairwise(offsets.tolist() if added else ()):
+        for match in added.finditer(data.data, start, stop):
+            cut[slice(*match.span())] = False
+            edges += match.span()
+    # What follows an edge says nothing about the byte before it.
+    cut[np.array(edges) - 1] = False
+    cut[edges] = True
     return np.flatnonzero(cut)

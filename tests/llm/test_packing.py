@@ -53,6 +53,15 @@ def test_awkward_rows_are_cut_and_packed_like_plain_best_fit_decreasing(spark, c
     assert count_sequences(found, 2048) == plain_best_fit(sorted((row[3] for row in expected), reverse=True), 2048)[1]
 
 
+def test_ids_depend_neither_on_the_next_row_nor_on_an_added_token_before(spark, out):
+    texts = ["Hello world.\n\n", "Hello world.\n\n", "One.\n\n<|endoftext|>", "Two.\n\nThree"]
+    documents_of(spark, enumerate(texts), n_partitions=1).write.parquet(f"{out}/documents.parquet")
+    tokenizer = Tokenizer.from_file(production.vocabulary_file(production.PACKING_VOCABULARY))
+    whole = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for text in texts]
+    expected = [(doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in enumerate(whole)]
+    assert bag(queries.packed_sequences(spark, out), "doc_id", "length", "ids_crc32") == bag(expected)
+
+
 def test_a_document_of_whole_sequences_has_no_short_piece(spark):
     documents = documents_of(spark, [(1, "a b c"), (2, "a b c d"), (3, "a b c d e f g")])
     pieces = cut_pieces(documents, production.vocabulary_file(production.PACKING_VOCABULARY), capacity=4, end_id=0)
