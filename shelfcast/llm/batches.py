@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 
+Item = TypeVar("Item")
+
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches that end with the row at which their ``text`` reaches ``max_bytes``."""
@@ -30,6 +35,25 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterat
         yield pa.concat_batches(held)
 
 
+def bounded_lists(items: Iterable[Item], size: Callable[[Item], int], max_bytes: int) -> Iterator[list[Item]]:
+    """Group items into lists that end with the item at which their sizes reach ``max_bytes``."""
+    held, room = [], max_bytes
+    for item in items:
+        held.append(item)
+        room -= size(item) + _ROW_BYTES
+        if room <= 0:
+            yield held
+            held, room = [], max_bytes
+    if held:
+        yield held
+
+
+def record_batch(schema: str) -> Callable[[Iterable[Sequence]], pa.RecordBatch]:
+    """A function for tasks that makes a batch of the given columns from rows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda rows: pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several pieces starts when they are laid end to end, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

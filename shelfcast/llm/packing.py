@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import shuffle_width
 from shelfcast.errors import InputError
 from shelfcast.llm import corpus
 from shelfcast.llm.batches import binary_array, bounded_batches, offsets_of
@@ -28,7 +29,7 @@ def cut_pieces(documents: DataFrame, vocabulary_file: str, capacity: int, end_id
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers). A null or empty text is one piece that holds the end id. Every row gives
-    its own pieces, whether its id is null or repeated.
+    its own pieces, whether its id is null or repeated. A text larger than a batch is encoded whole all the same.
     """
     encoder = SharedEncoder(documents.sparkSession, vocabulary_file)
 
@@ -70,9 +71,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_P
         return pa.table({"row_id": lot["row_id"], "sequence_id": sequence_ids, "offset": offsets})
 
     ranked = with_prefix_sums(rows.drop("row"), [F.desc("length"), "draw", "row_id"], {"rank": F.lit(1)})
-    lots = ranked.select("row_id", "length", "rank", (F.col("rank") % n_lots).alias("lot")).groupBy("lot")
-    places = lots.applyInArrow(pack, "row_id long, sequence_id long, offset long")
-    placed = rows.join(places.hint("shuffle_hash"), "row_id")
+    n_tasks = shuffle_width(pieces.sparkSession, n_lots)
+    dealt = ranked.select("row_id", "length", "rank", (F.col("rank") % n_lots).cast("int").alias("lot"))
+    lots = dealt.repartitionById(min(n_lots, n_tasks), "lot").groupBy("lot")
+    places = lots.applyInArrow(pack, "row_id long, sequence_id long, offset long").repartition(n_tasks, "row_id")
+    # With a task for each lot, a task's places fit a hash table, which spares sorting the pieces with their ids.
+    placed = rows.repartition(n_tasks, "row_id").join(places.hint("shuffle_hash"), "row_id")
     return corpus.unfolded(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

@@ -7,19 +7,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized
+from shelfcast.cluster import materialized, shuffle_width
+
+ROWS_PER_RANGE = 2_000_000
 
 
 def with_prefix_sums(
-    rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column], group: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    group: Sequence[str] = (),
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add, for each of ``sums``, the total of a whole number over the earlier rows of the same group.
 
     Rows are range-partitioned by group and order, so a large group spans many ranges. Each range adds up its own rows
     and is told the total of the ranges before it. ``order`` must leave no ties, and the group must not be null. The
-    rows are read twice, so they should come from storage.
+    rows are counted and read twice, so they should come from storage.
     """
-    ranged = materialized(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    n_ranges = shuffle_width(rows.sparkSession, -(-rows.count() // rows_per_range))
+    ranged = rows.repartitionByRange(n_ranges, *group, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialized(ranged)
     cell = [*group, "_range"]
 
     def before(value: Column, within: Sequence[str], along: Sequence[Column | str]) -> Column:
@@ -28,4 +36,5 @@ def with_prefix_sums(
 
     carried = [before(F.sum(value), group, ["_range"]).alias(name) for name, value in sums.items()]
     totals = {name: F.col(name) + before(value, cell, order) for name, value in sums.items()}
-    return ranged.join(ranged.groupBy(cell).agg(*carried), cell).withColumns(totals).drop("_range")
+    joined = ranged.repartition(n_ranges, *cell).join(ranged.groupBy(cell).agg(*carried), cell)
+    return joined.withColumns(totals).drop("_range")
