@@ -16,8 +16,6 @@ from shelfcast.llm.batches import mixed
 _ROOT = 0
 _NONE = -1
 _LANE_TOKENS = 128
-# Fingerprints of n-grams of two or more words leave out this many of their 64 bits.
-_SPARE_BITS = 8
 
 
 class Ngrams:
@@ -52,24 +50,26 @@ class Ngrams:
 
     @property
     def words(self) -> slice:
-        """The n-grams of one word."""
-        return slice(*self._firsts[:2])
+        return self.of_length(1)
 
-    @property
-    def phrases(self) -> slice:
-        """The n-grams of two or more words."""
-        return slice(self._firsts[1], self._firsts[-1])
+    def of_length(self, length: int) -> slice:
+        return slice(self._firsts[length - 1], self._firsts[length])
 
     def phrases_by_length(self) -> Iterator[slice]:
-        return map(slice, self._firsts[1:], self._firsts[2:])
+        """The n-grams of two or more words."""
+        return map(self.of_length, range(2, self.order + 1))
 
-    def fingerprints(self, word_hashes: np.ndarray) -> np.ndarray:
-        """A hash of each n-gram's words that is the same in every run of tokens."""
-        hashes = np.zeros(len(self.word), np.uint64)
+    def fingerprints(self, word_hashes: np.ndarray, phrase_bits: int) -> np.ndarray:
+        """A hash of each n-gram's words that is the same in every run of tokens.
+
+        Hashes are rows of 64-bit numbers. Those of phrases keep only their first ``phrase_bits``.
+        """
+        hashes = np.zeros((len(self.word), word_hashes.shape[1]), np.uint64)
         hashes[self.words] = word_hashes
         for level in self.phrases_by_length():
-            hashes[level] = mixed(mixed(hashes[self.history[level]]) + word_hashes[self.word[level]])
-        hashes[self.phrases] &= ~np.uint64((1 << _SPARE_BITS) - 1)
+            before, last = hashes.take(self.history[level], axis=0), word_hashes.take(self.word[level], axis=0)
+            hashes[level] = mixed(mixed(before) + last)
+        hashes[self.words.stop :, -1] &= ~np.uint64((1 << -phrase_bits % 64) - 1)
         return hashes
 
 

@@ -1,8 +1,11 @@
-"""Tell each of many senders how often all the others have its 64-bit keys.
+"""Tell each of many senders how often all the others have its keys, which are of 64 or 128 bits.
 
 Keys and counts travel through a butterfly to the nodes that own their ranges, and are added up at every hop. The totals
 come back the same way, without the keys: a reply is in the order of its request. This is the sparse all-reduce of Zhao
 and Canny, "Kylix" (2014).
+
+A node on the way stores a receipt for each request: where its keys lie among those that the node passes on. That takes
+a few bits per key and is all that the way back needs. So keys cross each hop once, and no hop is computed twice.
 """
 
 from __future__ import annotations
@@ -11,27 +14,38 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import scratch_folder
 from shelfcast.llm import corpus
 from shelfcast.llm.batches import offsets_of
 from shelfcast.llm.butterfly import Butterfly
 
-REQUEST = "node int, sender long, gaps binary, counts binary"
-_REPLY = "node int, sender long, counts binary, n_seen long"
+# The first halves of the keys travel as the gaps between them, and any second halves as they are.
+REQUEST = "node int, sender long, gaps binary, tails binary, counts binary"
+_REPLY = "node int, sender long, counts binary"
+# A row of either ``kind``. A receipt has the gaps between its places, and what the node's other senders have counted.
+_RELAYED = f"{REQUEST}, kind string"
+_ONWARD, _RECEIPT = "onward", "receipt"
 
 
 def requests_of(sender: int, keys: np.ndarray, counts: np.ndarray, network: Butterfly, hop: int = 0) -> pa.Table:
-    """A sender's message to each node. There must be a key, and keys must be sorted by their upper half."""
-    owners = ((keys >> 32) * np.uint64(network.n_nodes) >> 32).astype(np.int32)
+    """A sender's message to each node.
+
+    A key is an unsigned 64-bit number or a row of two. There must be some, sorted by their first 32 bits.
+    """
+    heads, *tails = keys.reshape(len(keys), -1).T
+    owners = ((heads >> 32) * np.uint64(network.n_nodes) >> 32).astype(np.int32)
     nodes = network.towards(owners, sender, hop)
     firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+    second_halves = map(packed, np.split(tails[0], firsts[1:])) if tails else [None] * len(firsts)
     return pa.table(
         {
             "node": nodes[firsts],
             "sender": np.full(len(firsts), sender),
-            "gaps": [packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, firsts[1:])],
+            "gaps": [_packed_gaps(part) for part in np.split(heads, firsts[1:])],
+            "tails": pa.array(second_halves, pa.binary()),
             "counts": [packed(part) for part in np.split(counts, firsts[1:])],
         }
     )
@@ -40,26 +54,27 @@ def requests_of(sender: int, keys: np.ndarray, counts: np.ndarray, network: Butt
 def exchange_counts(requests: DataFrame, network: Butterfly) -> tuple[DataFrame, int]:
     """The stored replies to each ``sender``, and the number of distinct keys whose total is above 0.
 
-    Requests are far larger than replies, so they are not stored but computed again for each hop of the way back. They
-    must come out the same every time.
+    The requests are read once. Each hop's keys are removed from storage as soon as the next hop is done.
     """
+    spark = requests.sparkSession
+    scratch = scratch_folder(spark)
 
-    def answer(received: pa.Table) -> pa.Table:
-        return _Tally(received).replies()
+    def stored(hop: int, kind: str) -> DataFrame:
+        return spark.read.schema(_RELAYED).parquet(scratch / f"hop{hop}").where(F.col("kind") == kind).drop("kind")
 
-    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
-        tally = _Tally(received)
-        tally.totals[np.argsort(tally.keys)] += counts_elsewhere(answers)
-        return tally.replies()
-
-    inboxes = [network.delivered(requests)]
     for hop in range(1, network.n_hops):
-        inboxes.append(network.delivered(_passed_on(inboxes[-1], network, hop)))
-    replies = corpus.distilled(inboxes.pop().applyInArrow(answer, _REPLY))
-    n_seen = replies.select("node", "n_seen").distinct().agg(F.sum("n_seen")).first()[0] or 0
-    for inbox in reversed(inboxes):
+        with corpus.freeing_shuffles(_relayed(requests, network, hop)) as relayed:
+            relayed.write.parquet(scratch / f"hop{hop}", partitionBy="kind")
+        scratch.remove(f"hop{hop - 1}/kind={_ONWARD}")
+        requests = stored(hop, _ONWARD)
+    replies = corpus.distilled(network.delivered(requests).applyInArrow(_answer, f"{_REPLY}, n_seen long"))
+    scratch.remove(f"hop{network.n_hops - 1}/kind={_ONWARD}")
+    n_seen, replies = replies.agg(F.sum("n_seen")).first()[0] or 0, replies.drop("n_seen")
+    for hop in reversed(range(1, network.n_hops)):
         answers = network.delivered(replies.withColumn("sender", F.col("sender").cast("int")), "sender")
-        replies = corpus.distilled(inbox.cogroup(answers).applyInArrow(pass_back, _REPLY))
+        receipts = network.delivered(stored(hop, _RECEIPT))
+        replies = corpus.distilled(receipts.cogroup(answers).applyInArrow(_back, _REPLY))
+    scratch.release()
     return replies, n_seen
 
 
@@ -68,33 +83,60 @@ def counts_elsewhere(replies: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *map(unpacked, replies.sort_by("node")["counts"].to_pylist())])
 
 
-def _passed_on(inboxes: GroupedData, network: Butterfly, hop: int) -> DataFrame:
-    """Each node's own requests: the distinct keys that it was asked about, with their counts added up."""
+def _relayed(requests: DataFrame, network: Butterfly, hop: int) -> DataFrame:
+    """Each node's receipts, and its own requests: the distinct keys that it was asked about, with their totals."""
 
     def pass_on(received: pa.Table) -> pa.Table:
         tally = _Tally(received)
-        order = np.argsort(tally.keys)
-        return requests_of(received["node"][0].as_py(), tally.keys[order], tally.totals[order], network, hop)
+        order = np.argsort(tally.keys[:, 0])
+        places = np.empty(len(order), np.uint64)
+        places[order] = np.arange(len(order))
+        onward = requests_of(received["node"][0].as_py(), tally.keys[order], tally.totals[order], network, hop)
+        gaps, no_tails = [_packed_gaps(places[codes]) for codes in tally.asked], pa.nulls(len(received), pa.binary())
+        receipts = pa.table([received["node"], received["sender"], gaps, no_tails, tally.others()], onward.schema)
+        kinds = {_ONWARD: onward, _RECEIPT: receipts}
+        return pa.concat_tables(rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in kinds.items())
+
+    return network.delivered(requests).applyInArrow(pass_on, _RELAYED)
 
-    return inboxes.applyInArrow(pass_on, REQUEST)
+
+def _answer(received: pa.Table) -> pa.Table:
+    """An owner's replies. The first also says how many of its keys were counted at all."""
+    tally, n_seen = _Tally(received), np.zeros(len(received), np.int64)
+    n_seen[0] = np.count_nonzero(tally.totals)
+    addresses = {name: received[name] for name in ("node", "sender")}
+    return pa.table(addresses | {"counts": tally.others(), "n_seen": n_seen})
+
+
+def _back(receipts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The replies of a node on the way: what its own senders have counted, and what the nodes after it were told."""
+    beyond, each = counts_elsewhere(answers), zip(receipts["gaps"].to_pylist(), receipts["counts"].to_pylist())
+    counts = [packed(unpacked(here) + beyond[unpacked(gaps).cumsum()]) for gaps, here in each]
+    return receipts.select(["node", "sender"]).append_column("counts", pa.array(counts))
 
 
 class _Tally:
-    """The distinct ``keys`` among the requests to one node, and their ``totals``."""
+    """The distinct ``keys`` among the requests to one node, their ``totals``, and those that each request ``asked``."""
 
     def __init__(self, requests: pa.Table) -> None:
-        self._addresses = requests.select(["node", "sender"])
-        self._counts = [unpacked(part) for part in requests["counts"].to_pylist()]
-        self._codes, keys = pd.factorize(np.concatenate([unpacked(part.as_py()).cumsum() for part in requests["gaps"]]))
-        self.keys, self.totals = keys.view(np.uint64), np.zeros(len(keys), np.int64)
-        np.add.at(self.totals, self._codes, np.concatenate(self._counts))
-
-    def replies(self) -> pa.Table:
+        self._counts = [unpacked(part.as_py()) for part in requests["counts"]]
+        codes, heads = pd.factorize(np.concatenate([unpacked(part.as_py()).cumsum() for part in requests["gaps"]]))
+        self.keys = heads.view(np.uint64)[:, None]
+        if not requests["tails"].null_count:
+            tail_codes, tails = pd.factorize(np.concatenate([unpacked(part.as_py()) for part in requests["tails"]]))
+            codes, pairs = pd.factorize(codes * len(tails) + tail_codes)
+            self.keys = np.column_stack([heads[pairs // len(tails)], tails[pairs % len(tails)]]).view(np.uint64)
+        self.totals = np.zeros(len(self.keys), np.int64)
+        np.add.at(self.totals, codes, np.concatenate(self._counts))
+        self.asked = np.split(codes, offsets_of(np.array([len(own) for own in self._counts]))[1:-1])
+
+    def others(self) -> pa.Array:
         """For each request, the totals of its keys less its own counts, which leaves mostly zeros."""
-        asked = np.split(self._codes, offsets_of(np.array([len(own) for own in self._counts]))[1:-1])
-        others = pa.array([packed(self.totals[codes] - own) for codes, own in zip(asked, self._counts)])
-        n_seen = pa.array(np.full(len(others), np.count_nonzero(self.totals)))
-        return self._addresses.append_column("counts", others).append_column("n_seen", n_seen)
+        return pa.array([packed(self.totals[codes] - own) for codes, own in zip(self.asked, self._counts)])
+
+
+def _packed_gaps(values: np.ndarray) -> bytes:
+    return packed(np.diff(values, prepend=np.uint64(0)))
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -5,14 +5,14 @@ sends out the counts of its distinct n-grams, and is answered with those of the
 :mod:`shelfcast.llm.count_exchange`. That is all a block needs to build the part of the backoff automaton that its own
 text can reach, and to walk it. Counts are added up on the way, so frequent words and phrases crowd no task.
 
-Words travel as a 64-bit fingerprint, and phrases (n-grams of two or more words) as a 56-bit one.
+N-grams travel as fingerprints, those of one length at a time, which bounds the scratch space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +40,19 @@ class NgramSettings:
     order: int = 3
     # A history that was seen this often trusts its own counts as much as those of the next shorter history.
     strength: float = 1000.0
+    # Phrases with the same fingerprint share their counts. A lookup meets such a clash with a chance of the distinct
+    # phrases over 2 ** phrase_bits: with 56 bits, one in 10 ** 8 for 3 GB of text and one in 10 ** 4 for 30 TB. With
+    # 128, no two phrases of any corpus are likely to clash, for over twice the shuffle. Words get 64 bits, or 128 if
+    # phrases have more than 64.
+    phrase_bits: int = 56
     # The text that a task works on at once. It bounds memory and does not change any score.
     block_bytes: int = 6 << 20
     # The messages that a block sends at most. It does not change any score either.
     fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
-        if min(self.order, self.strength, self.block_bytes) <= 0:
-            raise ValueError("order, strength and block_bytes must be positive")
+        if min(self.order, self.strength, self.block_bytes) <= 0 or not 1 <= self.phrase_bits <= 128:
+            raise ValueError("order, strength and block_bytes must be positive, and phrase_bits between 1 and 128")
 
 
 def score_documents(
@@ -56,11 +61,76 @@ def score_documents(
     """Learn from all documents that are not ``held_out``, and score every document.
 
     Tokens are the words of a text with A-Z in lower case, and then one end token, which is all that a null or empty
-    text has. Each row is counted and scored, whether its id is null or repeated. Returns ``doc_id``, ``held_out``
-    (null counts as false), ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` (the size of the
-    training text) and two log10 probabilities: ``base_score`` by add-one word frequencies, with one share for all
-    unknown words, and ``score`` by the model. Without any training text, both are 0.
+    text has. Each row is counted and scored, whether its id is null or repeated. A text larger than a block is scored
+    whole, in a block that grows to hold it. Returns ``doc_id``, ``held_out`` (null counts as false), ``n_tokens``,
+    ``n_known`` (those seen in training), ``train_tokens`` (the size of the training text) and two log10 probabilities:
+    ``base_score`` by add-one word frequencies, with one share for all unknown words, and ``score`` by the model.
+    Without any training text, both are 0.
     """
+
+    def scores(block: _CountedBlock) -> pa.Table:
+        word_counts = block.counts[block.ngrams.words]
+        return pa.table(
+            {
+                "doc_id": block.doc_ids,
+                "held_out": block.held_out,
+                "n_tokens": block.lengths,
+                "n_known": block.per_document((word_counts > 0)[block.tokens], np.int64),
+                "train_tokens": np.full(len(block.lengths), block.train_tokens),
+                "base_score": block.per_document(np.log10((word_counts + 1) / block.word_total)[block.tokens]),
+                "score": block.scores(settings.strength),
+            }
+        )
+
+    return _for_each_block(documents, held_out, settings, scores, _SCORES)
+
+
+def compare_strengths(
+    documents: DataFrame, held_out: Column, strengths: Sequence[float], settings: NgramSettings = NgramSettings()
+) -> DataFrame:
+    """For each ``strength``, the log10 probability ``per_token`` of the ``held_out`` documents. The highest is best.
+
+    The corpus is counted once for all of them. Hold out part of the training text, not that which judges the model.
+    """
+
+    def totals(block: _CountedBlock) -> pa.Table:
+        scores = [block.scores(strength)[block.held_out].sum() for strength in strengths]
+        n_tokens = np.full(len(strengths), block.lengths[block.held_out].sum())
+        return pa.table({"strength": np.array(strengths, float), "score": scores, "n_tokens": n_tokens})
+
+    by_block = _for_each_block(documents, held_out, settings, totals, "strength double, score double, n_tokens long")
+    return by_block.groupBy("strength").agg(F.try_divide(F.sum("score"), F.sum("n_tokens")).alias("per_token"))
+
+
+class _CountedBlock:
+    """A block's documents and n-grams, with the ``counts`` that the whole training text has of those."""
+
+    def __init__(
+        self, block: pa.StructScalar, replies: pa.Table, settings: NgramSettings, train_tokens: int, n_words: int
+    ) -> None:
+        self.doc_ids, self.held_out = block["doc_ids"].values, block["held_out"].values.to_numpy(zero_copy_only=False)
+        self.tokens, self.lengths, self.ngrams = _read_block(block, settings.order)
+        self.counts, self.train_tokens, self.word_total = self.ngrams.counts, train_tokens, train_tokens + n_words + 1
+        hashes = _fingerprints(block, self.ngrams, settings.phrase_bits)
+        for length in range(1, settings.order + 1):
+            asked = _in_hash_order(hashes, self.ngrams.of_length(length))
+            self.counts[asked] += counts_elsewhere(replies.filter(pc.equal(replies["length"], length)))
+
+    def per_document(self, values: np.ndarray, dtype: type = float) -> np.ndarray:
+        return np.add.reduceat(values, offsets_of(self.lengths)[:-1], dtype=dtype)
+
+    def scores(self, strength: float) -> np.ndarray:
+        automaton = BackoffAutomaton(self.ngrams, self.counts, self.word_total, strength)
+        return self.per_document(automaton.traverse(self.tokens))
+
+
+def _for_each_block(
+    documents: DataFrame,
+    held_out: Column | bool,
+    settings: NgramSettings,
+    work: Callable[[_CountedBlock], pa.Table],
+    schema: str,
+) -> DataFrame:
     flag = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     texts = documents.select(corpus.doc_id(), flag, corpus.text())
     blocks = texts.mapInArrow(partial(_blocks, block_bytes=settings.block_bytes), _BLOCK)
@@ -69,20 +139,19 @@ def score_documents(
     n_tasks = shuffle_width(documents.sparkSession, n_blocks)
     network = Butterfly.over(max(n_blocks, n_tasks), settings.fan_out)
 
-    def exchange(phrases: bool) -> tuple[DataFrame, int]:
-        ask = partial(_requests, order=settings.order, phrases=phrases, network=network)
+    def exchange(length: int) -> tuple[DataFrame, int]:
+        ask = partial(_requests, length=length, phrase_bits=settings.phrase_bits, network=network)
         replies, n_seen = exchange_counts(blocks.mapInArrow(ask, REQUEST), network)
-        return replies.select(F.col("sender").alias("block"), "node", "counts", F.lit(phrases).alias("phrases")), n_seen
+        return replies.select(F.col("sender").alias("block"), "node", "counts", F.lit(length).alias("length")), n_seen
 
-    word_replies, n_words = exchange(phrases=False)
-    phrase_replies, _ = exchange(phrases=True)
-    replies = word_replies.unionByName(phrase_replies)
+    by_length, (n_words, *_) = zip(*map(exchange, range(1, settings.order + 1)))
 
-    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _scores(block.to_struct_array()[0], replies, settings, train_tokens, n_words)
+    def run(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return work(_CountedBlock(block.to_struct_array()[0], replies, settings, train_tokens, n_words))
 
-    by_block = [rows.repartition(n_tasks, "block").groupBy("block") for rows in (blocks, replies)]
-    return by_block[0].cogroup(by_block[1]).applyInArrow(score, _SCORES)
+    sides = (blocks, reduce(DataFrame.unionByName, by_length))
+    own, answered = (rows.repartition(n_tasks, "block").groupBy("block") for rows in sides)
+    return own.cogroup(answered).applyInArrow(run, schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -115,54 +184,27 @@ def _read_block(block: pa.StructScalar, order: int) -> tuple[np.ndarray, np.ndar
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], order: int, phrases: bool, network: Butterfly
+    batches: Iterator[pa.RecordBatch], length: int, phrase_bits: int, network: Butterfly
 ) -> Iterator[pa.RecordBatch]:
-    """The messages that hold each block's words or phrases, and its counts of them."""
+    """The messages that hold each block's n-grams of one length, and its counts of them."""
     for batch in batches:
         for block in batch.to_struct_array():
-            _, _, ngrams = _read_block(block, order if phrases else 1)
-            hashes = _fingerprints(block, ngrams)
-            asked = _in_hash_order(hashes, ngrams.phrases if phrases else ngrams.words)
-            hashes, counts = hashes[asked], ngrams.counts[asked]
+            _, _, ngrams = _read_block(block, length)
+            hashes = _fingerprints(block, ngrams, phrase_bits)
+            asked = _in_hash_order(hashes, ngrams.of_length(length))
+            hashes, counts = hashes.take(asked, axis=0), ngrams.counts[asked]
             if len(asked):
                 yield from requests_of(block["block"].as_py(), hashes, counts, network).to_batches()
 
 
-def _fingerprints(block: pa.StructScalar, ngrams: Ngrams) -> np.ndarray:
+def _fingerprints(block: pa.StructScalar, ngrams: Ngrams, phrase_bits: int) -> np.ndarray:
     words = zstandard.decompress(block["words"].as_py()).split(b" ")
-    return ngrams.fingerprints(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+    digest = xxhash.xxh3_64_digest if phrase_bits <= 64 else xxhash.xxh3_128_digest
+    word_hashes = np.frombuffer(b"".join(map(digest, words)), "<u8").reshape(len(words), -1)
+    return ngrams.fingerprints(word_hashes, phrase_bits)
 
 
 def _in_hash_order(hashes: np.ndarray, numbers: slice) -> np.ndarray:
-    """The given n-gram numbers, sorted by the upper half of their fingerprints."""
-    tagged = hashes[numbers] >> 32 << 32 | np.arange(numbers.start, numbers.stop, dtype=np.uint64)
+    """The given n-gram numbers, sorted by the first 32 bits of their fingerprints."""
+    tagged = hashes[numbers, 0] >> 32 << 32 | np.arange(numbers.start, numbers.stop, dtype=np.uint64)
     return np.sort(tagged).astype(np.uint32)
-
-
-def _corpus_counts(block: pa.StructScalar, ngrams: Ngrams, replies: pa.Table) -> np.ndarray:
-    """Add what the other blocks have counted to the block's own counts."""
-    hashes, counts, of_phrases = _fingerprints(block, ngrams), ngrams.counts, replies["phrases"]
-    counts[_in_hash_order(hashes, ngrams.words)] += counts_elsewhere(replies.filter(pc.invert(of_phrases)))
-    counts[_in_hash_order(hashes, ngrams.phrases)] += counts_elsewhere(replies.filter(of_phrases))
-    return counts
-
-
-def _scores(
-    block: pa.StructScalar, replies: pa.Table, settings: NgramSettings, train_tokens: int, n_words: int
-) -> pa.Table:
-    tokens, lengths, ngrams = _read_block(block, settings.order)
-    counts = _corpus_counts(block, ngrams, replies)
-    word_total, word_counts = train_tokens + n_words + 1, counts[ngrams.words]
-    automaton = BackoffAutomaton(ngrams, counts, word_total, settings.strength)
-    per_document = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"].values,
-            "held_out": block["held_out"].values,
-            "n_tokens": lengths,
-            "n_known": per_document((word_counts > 0)[tokens], dtype=np.int64),
-            "train_tokens": np.full(len(lengths), train_tokens),
-            "base_score": per_document(np.log10((word_counts + 1) / word_total)[tokens]),
-            "score": per_document(automaton.traverse(tokens)),
-        }
-    )

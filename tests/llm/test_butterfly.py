@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm.butterfly import Butterfly
-from shelfcast.llm.count_exchange import counts_elsewhere, exchange_counts, requests_of
+from shelfcast.llm.count_exchange import REQUEST, counts_elsewhere, exchange_counts, requests_of
 
 
 @given(st.integers(0, 3000), st.integers(2, 60), st.integers(-(2**63), 2**63 - 1))
@@ -47,3 +47,18 @@ def test_each_sender_learns_what_all_others_have_counted(spark):
     for sender, (keys, counts) in owned.items():
         elsewhere = counts_elsewhere(replies.filter(pc.field("sender") == sender))
         assert (counts + elsewhere).tolist() == [totals[key] for key in keys]
+
+
+def test_wide_keys_stay_apart_and_requests_are_computed_once_however_many_hops_there_are(spark):
+    network, n_reads = Butterfly(width=2, n_hops=3), spark.sparkContext.accumulator(0)
+    keys = np.array([[7, 1], [7, 2], [2**63, 1]], np.uint64)
+    owned = {0: (keys, np.array([1, 10, 100])), 1: (keys[1:], np.array([20, 200])), 2: (keys[:1], np.array([3]))}
+
+    def ask(batches):
+        for sender in (sender for batch in batches for sender in batch["id"].to_pylist()):
+            n_reads.add(1)
+            yield from requests_of(sender, *owned[sender], network).to_batches()
+
+    replies, n_seen = exchange_counts(spark.range(len(owned)).mapInArrow(ask, REQUEST), network)
+    found = [counts_elsewhere(replies.where(f"sender = {sender}").toArrow()).tolist() for sender in owned]
+    assert found == [[3, 20, 200], [10, 100], [1]] and n_seen == 3 and n_reads.value == len(owned)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import queries
 from shelfcast.llm.backoff_automaton import BackoffAutomaton, Ngrams
 from shelfcast.llm.butterfly import FAN_OUT
-from shelfcast.llm.language_model import NgramSettings, score_documents
+from shelfcast.llm.language_model import NgramSettings, compare_strengths, score_documents
 from tests.llm.samples import ascii_lower, documents_of, words_of
 
 END = 0
@@ -81,13 +81,20 @@ def test_awkward_rows_score_as_under_one_model_of_the_whole_corpus(spark, corpus
     assert_same_scores(queries.language_model_scores(spark, corpus_dir), expected_scores(rows, NgramSettings()))
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, FAN_OUT), (4, FAN_OUT), (3, 3)])
-def test_many_small_blocks_add_up_to_the_same_model(documents, rows, order, fan_out):
-    small = NgramSettings(order=order, strength=3, block_bytes=3000, fan_out=fan_out)
+@pytest.mark.parametrize(("order", "fan_out", "bits"), [(1, FAN_OUT, 56), (4, FAN_OUT, 56), (3, 3, 56), (2, 6, 128)])
+def test_many_small_blocks_add_up_to_the_same_model(documents, rows, order, fan_out, bits):
+    small = NgramSettings(order=order, strength=3, phrase_bits=bits, block_bytes=3000, fan_out=fan_out)
     found = score_documents(documents, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, small)
     assert_same_scores(found, expected_scores(rows, small))
 
 
+def test_strengths_are_compared_by_their_held_out_scores(documents, rows):
+    found = dict(compare_strengths(documents, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, [2, 500]).collect())
+    for strength in (2, 500):
+        held_out = [row for row in expected_scores(rows, NgramSettings(strength=strength)) if row[1]]
+        assert found[strength] == pytest.approx(sum(row[-1] for row in held_out) / sum(row[2] for row in held_out))
+
+
 def test_without_training_text_nothing_is_known(spark):
     found = score_documents(documents_of(spark, [(1, "a b")]), held_out=True).collect()
     assert found == [(1, True, 3, 0, 0, 0.0, 0.0)]
