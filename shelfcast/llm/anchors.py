@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.llm.batches import mixed
+from shelfcast.llm.batches import binary_array, mixed
 
 LEAST_LENGTH = 8
 
 _WINDOWS_AT_ONCE = 1 << 17
+_WINDOW_BYTES_AT_ONCE = 32 << 20
 # 2**64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,6 +30,15 @@ class Stretches(NamedTuple):
     anchors: np.ndarray
     stops: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> Stretches:
+        return Stretches(*(column[chosen] for column in self))
+
+    def united(self) -> Stretches:
+        """Those that overlap or touch within a text as one, with the anchor of the first."""
+        apart = np.ones(len(self.starts) + 1, bool)
+        apart[1:-1] = (self.texts[1:] != self.texts[:-1]) | (self.starts[1:] > self.stops[:-1])
+        return self.where(apart[:-1])._replace(stops=self.stops[apart[1:]])
+
 
 def key_length(length: int) -> int:
     """The bytes from an anchor on that all its windows hold: about a third of a window, in whole 8-byte words."""
@@ -38,8 +48,9 @@ def key_length(length: int) -> int:
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Stretches]:
     """Stretches that hold every window of the texts exactly once, a bounded number at a time."""
     choices = length - key_length(length) + 1
-    for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        n_windows = min(_WINDOWS_AT_ONCE, len(data) - length + 1 - first)
+    at_once = min(_WINDOWS_AT_ONCE, 1 + _WINDOW_BYTES_AT_ONCE // length)
+    for first in range(0, len(data) - length + 1, at_once):
+        n_windows = min(at_once, len(data) - length + 1 - first)
         words = _words(data)[first : first + n_windows + choices - 1]
         ranks = words * _SPREAD >> 32 << 32 | np.arange(len(words), dtype=np.uint64)
         chosen = _sliding_minimum(ranks, choices).astype(np.uint32)
@@ -53,7 +64,22 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[St
         texts = np.searchsorted(offsets, starts, side="right") - 1
         inside = stops <= offsets[texts + 1]
         anchors = chosen[bounds[:-1]].astype(np.int64) + first
-        yield Stretches(texts[inside], starts[inside], anchors[inside], stops[inside])
+        yield Stretches(texts, starts, anchors, stops).where(inside)
+
+
+def collapse_copies(data: np.ndarray, found: Stretches, length: int) -> tuple[Stretches, Stretches]:
+    """The first of all stretches with the same bytes; and, united, those whose bytes occur more than once.
+
+    A run of one character or a short pattern has a stretch at nearly every byte, but only a few different ones.
+    """
+    windows = np.lib.stride_tricks.sliding_window_view(data, length)
+    sizes = (found.stops - found.starts).astype("<u4").view(np.uint8).reshape(-1, 4)
+    # A stretch is shorter than two windows, so its first and last window and its size say all about it.
+    records = np.hstack([windows[found.starts], windows[found.stops - length], sizes])
+    contents = binary_array(records.ravel(), np.arange(len(records) + 1) * records.shape[1])
+    codes = contents.dictionary_encode().indices.to_numpy()
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    return found.where(is_first), found.where(np.bincount(codes)[codes] > 1).united()
 
 
 def key_hashes(data: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:

@@ -25,7 +25,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,8 @@ def find_repeats(
     """Each row's ``doc_id`` and ``n_bytes``, its maximal repeated ``spans``, and the UTF-8 bytes that are ``kept``.
 
     All occurrences of a repeat go, within one document too, and they may overlap; no match crosses documents. Null,
-    empty and short texts have no spans. Repeated rows are copies of each other, whatever their ids.
+    empty and short texts have no spans. Repeated rows are copies of each other, whatever their ids. A text larger
+    than a batch is searched whole, a bounded number of windows at a time.
     """
     rows = _with_spans(documents.select(corpus.doc_id(), corpus.text()), length, text_bytes_per_range, fan_out)
     cut = rows.select("row.*", _without_spans(F.col("row.text"), whole_characters=False).alias("cut"))
@@ -160,7 +161,7 @@ def _sampled_ranges(texts: DataFrame, n_bytes: int, network: Butterfly, length:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            found = {zlib.crc32(before + suffix): suffix[:n_key] for suffix, before, _ in _suffixes(batch, length)}
+            found = {zlib.crc32(before + suffix): suffix[:n_key] for suffix, before, _ in _suffixes(batch, length, [])}
             yield pa.record_batch([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names)
 
     n_key, names = anchors.key_length(length), ["draw", "key"]
@@ -174,18 +175,27 @@ def _sampled_ranges(texts: DataFrame, n_bytes: int, network: Butterfly, length:
     return _Ranges(network, n_key, splitters, frozenset(bytes(row.key) for row in crowded))
 
 
-def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[Suffix]:
-    """For each stretch but those of ``lone`` anchors: its bytes from the anchor on, those before it, and the anchor."""
+def _suffixes(batch: pa.RecordBatch, length: int, settled: list[Span]) -> Iterator[Suffix]:
+    """For each stretch but those of ``lone`` anchors: its bytes from the anchor on, those before it, and the anchor.
+
+    Of copies that lie close together, only the first is given, and the spans of all are added to ``settled``.
+    """
     data, offsets = flat_bytes(batch["text"])
     raw, wanted = data.tobytes(), np.ones(len(data), bool)
     if "lone" in batch.schema.names:
         lone = batch["lone"]
         wanted[offsets[lone.value_parent_indices().to_numpy()] + lone.flatten().to_numpy()] = False
     id_keys, text_keys = (batch[name].to_numpy() for name in CONTENT_KEY)
+
+    def located(texts: np.ndarray, *places: np.ndarray) -> Iterator[tuple]:
+        columns = id_keys[texts], text_keys[texts], *(place - offsets[texts] for place in places)
+        return zip(*(column.tolist() for column in columns))
+
     for found in anchors.stretches(data, offsets, length):
-        texts, starts, places, stops = (column[wanted[found.anchors]] for column in found)
-        origins = zip(id_keys[texts].tolist(), text_keys[texts].tolist(), (places - offsets[texts]).tolist())
-        for start, anchor, stop, origin in zip(starts.tolist(), places.tolist(), stops.tolist(), origins):
+        distinct, copied = anchors.collapse_copies(data, found.where(wanted[found.anchors]), length)
+        settled += located(copied.texts, copied.starts, copied.stops)
+        origins = located(distinct.texts, distinct.anchors)
+        for _, start, anchor, stop, origin in zip(*(column.tolist() for column in distinct), origins):
             yield raw[anchor:stop], raw[start:anchor], origin
 
 
@@ -201,8 +211,12 @@ def _uncrowded(suffixes: Iterable[Suffix], length: int, crowded: frozenset[bytes
 
 
 def _first_parcels(batches: Iterator[pa.RecordBatch], length: int, ranges: _Ranges) -> Iterator[pa.RecordBatch]:
-    suffixes = (suffix for batch in bounded_batches(batches, _BATCH_BYTES) for suffix in _suffixes(batch, length))
-    return _parcels(_uncrowded(suffixes, length, ranges.crowded), ranges, None, 0)
+    settled: list[Span] = []
+    bounded = bounded_batches(batches, _BATCH_BYTES)
+    suffixes = chain.from_iterable(_suffixes(batch, length, settled) for batch in bounded)
+    for parcels in _parcels(_uncrowded(suffixes, length, ranges.crowded), ranges, None, 0):
+        yield pa.concat_batches([parcels, _span_parcels(settled, ranges)])
+        settled.clear()
 
 
 def _relayed(parcels: DataFrame, ranges: _Ranges, hop: int) -> DataFrame:
@@ -247,11 +261,14 @@ def _sealed(
     coded = pa.array([front_coded(sorted(run)) for run in runs.values()], pa.binary())
     no_spans = dict.fromkeys(_SPAN_COLUMNS, pa.nulls(len(runs), pa.int64()))
     yield pa.record_batch({"node": pa.array(runs, pa.int32()), "run": coded, **no_spans})
+    yield _span_parcels(settled, ranges)
+
 
-    # Settled spans only pass through the merge, so any node will do.
+def _span_parcels(settled: Iterable[Span], ranges: _Ranges) -> pa.RecordBatch:
+    """Settled spans only pass through the merge, so any node will do."""
     spans = _span_columns(_united(settled))
     anywhere = ((spans["text_key"] ^ spans["start"]) % ranges.network.n_nodes).astype(np.int32)
-    yield pa.record_batch({"node": anywhere, "run": pa.nulls(len(anywhere), pa.binary()), **spans})
+    return pa.record_batch({"node": anywhere, "run": pa.nulls(len(anywhere), pa.binary()), **spans})
 
 
 def _merged(parcels: pa.Table) -> Iterator[Entry]:

@@ -112,6 +112,26 @@ def test_copies_that_meet_on_the_way_go_on_as_one_suffix():
     assert bag(span.values() for span in spans) == bag((n, 3, 12) for n in range(50))
 
 
+@pytest.mark.parametrize("pattern", ["=", "-=", "=" * 80 + "\n"])
+def test_a_periodic_run_gives_fewer_suffixes_than_prose_and_is_settled_at_once(pattern):
+    def sort_out(text):
+        batch, settled = pa.record_batch({"id_key": [1], "text_key": [2], "text": [text.encode()[:300_000]]}), []
+        return len(list(repeats._suffixes(batch, 200, settled))), repeats._united(settled)
+
+    n_suffixes, spans = sort_out(pattern * 300_000)
+    assert n_suffixes < sort_out(prose(0, 60_000))[0] / 10
+    assert sum(stop - start for *_, start, stop in spans) > 299_500
+
+
+def test_periodic_runs_lose_what_a_count_of_all_windows_removes(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "_WINDOWS_AT_ONCE", 700)
+    runs = ["=" * 5000, "ab" * 100, "cd" * 101, "efg" * 67 + "e", ("-" * 80 + "\n") * 30, "+" * 300 + "!" + "+" * 199]
+    texts = [f"{prose(n, 40)}<{run}>{prose(n + 50, 40)}" for n, run in enumerate(runs)]
+    expected = [data[~removed].tobytes() for data, removed in plain_removal(texts, 200)]
+    found = repeats.find_repeats(documents_of(spark, enumerate(texts)), 200)
+    assert bag(found, "doc_id", "kept") == bag(enumerate(expected))
+
+
 def test_a_key_that_fills_a_range_is_noticed_although_no_splitter_falls_on_it(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_MAX_SPLITTERS", 2)
     draw = random.Random(3)
