@@ -8,12 +8,12 @@ Rae et al., "Scaling Language Models" (2021), without those that hold for Englis
 from __future__ import annotations
 
 import time
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,10 @@ SAMPLE_ROWS = 2000
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and code not in _WHITE_SPACE)
+# Turns all white space into a space, and every other byte into an x.
+_OUTLINE = bytes(ord(" " if code in _WHITE_SPACE else "x") for code in range(256))
+# The numbers of three words fit one 64-bit integer if there are fewer distinct words than this.
+_MOST_PACKED_WORDS = 1 << 21
 
 
 class Signals(dict):
@@ -38,30 +42,65 @@ def _count_of(characters: bytes, text: bytes) -> int:
     return len(text) - len(text.translate(None, characters))
 
 
-def _repeat_words(words: list[bytes]) -> int:
+def _count_words(text: bytes, ignored: bytes = b"") -> int:
+    outline = text.translate(_OUTLINE, ignored)
+    return outline.count(b" x") + outline.startswith(b"x")
+
+
+class Pieces(NamedTuple):
+    """The words or lines of a text as numbers, which takes a few bytes for each however long the text is."""
+
+    codes: np.ndarray
+    distinct: pa.StringArray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, text: bytes, split: Callable[[pa.Array], pa.ListArray]) -> Pieces:
+        coded = split(pa.array([text] if text else [], pa.binary()).view(pa.string())).values.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        return cls(codes, coded.dictionary, np.bincount(codes))
+
+    def counts_where(self, test: Callable[[pa.Array], pa.BooleanArray]) -> np.ndarray:
+        """How often each distinct piece occurs that passes a test."""
+        return self.counts[test(self.distinct).to_numpy(zero_copy_only=False)]
+
+
+def _has_word(lines: pa.Array) -> pa.BooleanArray:
+    return pc.binary_length(pc.ascii_trim_whitespace(lines)).cast(pa.bool_())
+
+
+def _repeat_words(words: Pieces) -> int:
     """The number of words that lie in a three-word window which occurs more than once."""
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return len({start + step for start in starts for step in range(3)})
+    codes, n_distinct = words.codes, len(words.distinct)
+    windows = codes[:-2] * np.int64(n_distinct)
+    windows += codes[1:-1]
+    if n_distinct >= _MOST_PACKED_WORDS:
+        windows = np.sort(windows).searchsorted(windows)
+    windows *= n_distinct
+    windows += codes[2:]
+    starts = windows.argsort().astype(np.int32)
+    windows.sort()
+    twins, covered = windows[1:] == windows[:-1], np.zeros(len(codes), bool)
+    covered[starts[1:][twins]] = covered[starts[:-1][twins]] = True
+    for _ in range(2):
+        covered[1:] |= covered[:-1].copy()
+    return np.count_nonzero(covered)
 
 
 # Words are runs of anything but ASCII white space, and lines are those between line feeds that hold a word.
 SIGNALS: dict[str, Callable[[Signals], Any]] = {
-    "words": lambda s: s["text"].split(),
-    "lines": lambda s: [line for line in s["text"].split(b"\n") if line.strip()],
-    "n_words": lambda s: len(s["words"]),
+    "words": lambda s: Pieces.of(s["text"].strip(), pc.ascii_split_whitespace),
+    "line_counts": lambda s: Pieces.of(s["text"], lambda text: pc.split_pattern(text, "\n")).counts_where(_has_word),
+    "n_words": lambda s: _count_words(s["text"]),
     "word_chars": lambda s: len(s["text"].decode(errors="replace")) - _count_of(_WHITE_SPACE, s["text"]),
     "n_symbols": lambda s: _count_of(_SYMBOLS, s["text"]),
-    "n_lines": lambda s: len(s["lines"]),
-    "n_dup_lines": lambda s: s["n_lines"] - len(set(s["lines"])),
+    "n_lines": lambda s: s["line_counts"].sum(),
+    "n_dup_lines": lambda s: s["n_lines"] - len(s["line_counts"]),
     "n_repeat_words": lambda s: _repeat_words(s["words"]),
     # Any character beyond ASCII is taken for a letter.
-    "n_lettered_words": lambda s: len(s["text"].translate(None, _ASCII_NON_LETTERS).split()),
-    "n_capital_words": lambda s: sum(map(bytes.isupper, s["words"])),
-    "n_top_word": lambda s: max(Counter(s["words"]).values(), default=0),
+    "n_lettered_words": lambda s: _count_words(s["text"], _ASCII_NON_LETTERS),
+    "n_capital_words": lambda s: s["words"].counts_where(pc.ascii_is_upper).sum(),
+    "n_top_word": lambda s: s["words"].counts.max(initial=0),
 }
 
 
@@ -90,8 +129,9 @@ def judge_documents(
 ) -> DataFrame:
     """Each row's ``doc_id``, the counts named in ``report``, ``kept``, and the rule that it was ``rejected_by``.
 
-    Whole texts are judged, each row by itself. A null or empty text has no words and all its counts are 0. Which of
-    several failing rules is named depends on the measured order, but ``kept`` never does.
+    Whole texts are judged, each row by itself; a very long one takes a small multiple of its size in memory. A null or
+    empty text has no words and all its counts are 0. Which of several failing rules is named depends on the measured
+    order, but ``kept`` never does.
     """
     cascade = plan_cascade(documents, rules, report, sample_rows)
 
@@ -131,7 +171,7 @@ def plan_cascade(
 ) -> list[Rule]:
     """Order rules by what they cost and reject on up to ``sample_rows`` random documents.
 
-    A rule is not charged for the split into words, which nearly all share, nor for signals that are ``given`` anyway.
+    A rule is not charged for the signals that are ``given`` anyway, nor for those that they rest on.
     """
 
     def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +179,7 @@ def plan_cascade(
             seconds, rejected = np.zeros((len(batch), len(rules))), np.zeros((len(batch), len(rules)), bool)
             for row, text in enumerate(batch["text"]):
                 known = Signals(text=text.as_py())
-                known.update({name: known[name] for name in ("words", *given)})
+                known.update({name: known[name] for name in given})
                 for column, rule in enumerate(rules):
                     signals, began = Signals(known), time.perf_counter()
                     rejected[row, column] = rule.rejects(signals)

@@ -1,9 +1,13 @@
 import time
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from shelfcast.llm import quality
+from shelfcast.llm import quality, queries
 from shelfcast.llm.quality import Rule, Signals
 from tests.llm.samples import bag, documents_of, prose, words_of
 
@@ -23,6 +27,52 @@ SPOILED = {
 }
 
 
+def plain_counts(text):
+    """Every count of a text, from lists of its words and lines."""
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(character in "#*$%&|<>" for word in words for character in word),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_lines": len(lines),
+        "n_lettered_words": sum(any(c.isalpha() or not c.isascii() for c in word) for word in words),
+        "n_capital_words": sum(word.encode().isupper() for word in words),
+        "n_top_word": max(Counter(words).values(), default=0),
+    }
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.text(" \n\t\x0b\x1f\xa0aB#7é", max_size=60), st.sampled_from([1, 1 << 21]))
+def test_counts_on_arrays_equal_those_on_lists(text, most_packed):
+    signals, expected = Signals(text=text.encode()), plain_counts(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_MOST_PACKED_WORDS", most_packed)
+        assert {name: signals[name] for name in expected} == expected
+
+
+def test_awkward_rows_get_the_verdicts_of_plain_counts(spark, corpus_dir, rows):
+    expected = []
+    for doc_id, text, *_ in rows:
+        counts = plain_counts(text)
+        failed = counts["n_words"] < 50 or 2 * counts["n_repeat_words"] > counts["n_words"]
+        kept = not failed and not any(rule.rejects(counts) for rule in quality.RULES)
+        expected.append((doc_id, *list(counts.values())[:5], failed, kept))
+    assert bag(queries.quality_verdicts(spark, corpus_dir)) == bag(expected)
+
+
+def test_a_long_text_takes_a_small_multiple_of_its_size():
+    signals = Signals(text=prose(2, 500_000).encode())
+    tracemalloc.start()
+    assert all(signals[name] is not None for name in quality.SIGNALS)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * len(signals["text"])
+
+
 def test_signals_of_a_text_worked_by_hand():
     signals = Signals(text="a b c é\n \n#a b c|\na b c é\n \n12\xa03 OK".encode())
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_top_word"]
@@ -39,7 +89,7 @@ def test_each_rule_rejects_its_own_kind_of_text_and_none_rejects_prose(name, tex
 def test_rules_after_the_first_rejection_compute_nothing():
     signals = Signals(text=b"too few words")
     assert quality.first_rejection(quality.RULES, signals) == "too_short"
-    assert set(signals) == {"text", "words", "n_words"}
+    assert set(signals) == {"text", "n_words"}
 
 
 def test_a_rule_earns_nothing_for_what_an_earlier_one_rejects():
