@@ -6,38 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized, scratch_folder
+from shelfcast.operators.joins import ROWS_PER_SALT, hot_key_join
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, edges_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """For links between two columns of numbers: each ``node`` but the least of its component, and that ``root``.
 
-    A node's neighbours are only ever reduced to their minimum or joined row by row, so a hub is never gathered, and
-    adaptive execution splits its join. Every pass is stored in shared storage, and frees the one before it.
+    A node's neighbours are only ever reduced to their minimum, before the shuffle, or joined with it row by row. For
+    that join, a hub's edges are salted into lots of about ``edges_per_salt``, so one giant component crowds no task.
+    Every pass is stored in shared storage, and frees the one before it.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"), F.lit(True).alias("moved"))
     scratch = scratch_folder(links.sparkSession)
     edges = materialized(edges.where(F.col("node") != F.col("root")).distinct(), scratch)
-    while edges.agg(F.bool_or("moved")).first()[0]:
+    while not edges.where("moved").isEmpty():
         earlier, scratch = scratch, scratch_folder(links.sparkSession)
-        edges = materialized(_small_star(_large_star(edges)), scratch)
+        for step in (_large_star, _small_star):
+            edges = materialized(step(edges, edges_per_salt), scratch)
         earlier.release()
     return edges.drop("moved")
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+def with_least_neighbour(edges: DataFrame, end: str, edges_per_salt: int) -> DataFrame:
+    """Add the ``least`` of the lower neighbours that one ``end`` of each edge has, null if it has none."""
+    minima = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
+    return hot_key_join(edges, minima, [end], "node" if end == "root" else "root", "left", edges_per_salt)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, edges_per_salt: int) -> DataFrame:
     """Point each edge at the least neighbour of its lower end."""
-    joined = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    joined = with_least_neighbour(edges, "root", edges_per_salt)
     return joined.select("node", F.coalesce("least", "root").alias("root"), F.isnotnull("least").alias("moved"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, edges_per_salt: int) -> DataFrame:
     """Point each node, and all its lower neighbours, at the least of them."""
-    joined = edges.join(_least_neighbours(edges, "node"), "node")
+    joined = with_least_neighbour(edges, "node", edges_per_salt)
     moves = F.col("root") != F.col("least")
     node = F.when(moves, F.col("root")).otherwise(F.col("node"))
     moved = joined.select(node.alias("node"), F.col("least").alias("root"), (F.col("moved") | moves).alias("moved"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -19,7 +21,9 @@ from shelfcast.operators.joins import hot_key_join
 
 HASH_SEED = 42
 
-_SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+# So many bytes hold fewer words than a 16-bit counter can count.
+_BYTES_AT_ONCE = 1 << 16
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -28,14 +32,24 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Shingles are words joined by spaces, with A-Z in lower case; repeats count. A text of fewer words is one shingle,
     and one without words has fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(BITS, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, n_shingles = np.zeros(BITS, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "little", signed=True)
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
+    """The shingles of one bounded slice of the text after another."""
+    words, start, n_words = [], 0, 0
+    while start < len(text):
+        stop = _WORD_END.search(text, start + _BYTES_AT_ONCE).start()
+        new = text[start:stop].lower().split()
+        words, start, n_words = words[max(0, len(words) - size + 1) :] + new, stop, n_words + len(new)
+        yield map(b" ".join, zip(*(islice(words, first, None) for first in range(size))))
+    if 0 < n_words < size:
+        yield iter([b" ".join(words)])
 
 
 def find_near_duplicates(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
@@ -43,7 +57,8 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int, distance: int
 
     Fingerprints are linked if they differ in at most ``distance`` bits, and links are followed to any depth. Null and
     empty texts have fingerprint 0 and are linked like any other. Repeated rows share a component. A row without an id
-    still passes links on; a component of only such rows has a null id.
+    still passes links on; a component of only such rows has a null id. A text of any length is hashed whole, slice by
+    slice.
     """
     prints, members, leaders = _components(documents, shingle_words, distance)
     labels = hot_key_join(members, leaders, ["root"], "fingerprint").select("fingerprint", "leader")

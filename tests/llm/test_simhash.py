@@ -5,10 +5,13 @@ from itertools import product
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.cluster import small_frame
-from shelfcast.llm import pigeonhole, queries
-from shelfcast.llm.components import component_roots
+from shelfcast.llm import pigeonhole, queries, simhash
+from shelfcast.llm.components import component_roots, with_least_neighbour
 from shelfcast.llm.simhash import drop_near_duplicates, fingerprint
 from tests.llm.samples import ascii_lower, bag, documents_of, words_of
 
@@ -49,6 +52,13 @@ def test_exactly_one_row_of_each_group_stays(documents, rows):
     assert bag(kept, "doc_id", "row") == bag((doc_id, "own row") for doc_id in expected_groups(rows)[2].values())
 
 
+@given(st.text(" \n\x0b\x1faBÉ", max_size=40), st.integers(1, 9))
+def test_slices_of_any_size_give_the_fingerprint_of_the_whole(text, n_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "_BYTES_AT_ONCE", n_bytes)
+        assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 def test_votes_do_not_overflow_in_a_very_long_text():
     assert fingerprint(b"A " * 140_000, 3) % 2**64 == xxhash.xxh64_intdigest(b"a a a", 42)
 
@@ -112,3 +122,14 @@ def test_a_long_path_and_a_hub_are_each_one_component(spark):
     links = [(n, n + 1) for n in range(100)] + [(9000, n) for n in range(1000, 3000)] + [(-5, -5), (1, 0)]
     expected = [(n, 0) for n in range(1, 101)] + [(n, 1000) for n in [*range(1001, 3000), 9000]]
     assert bag(component_roots(small_frame(spark, links, "a long, b long"))) == bag(expected)
+
+
+@pytest.mark.parametrize(("end", "other", "hub"), [("root", "node", 0), ("node", "root", 10**6)])
+def test_the_edges_of_a_giant_component_are_spread_over_the_tasks(spark, many_partitions, out, end, other, hub):
+    spark.range(1, 20_001).select(F.col("id").alias(other), F.lit(hub).cast("long").alias(end)).write.parquet(out)
+    edges = spark.read.parquet(out)
+    by_task = with_least_neighbour(edges, end, 500).groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("least"))
+    sizes = [row[1] for row in by_task.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 6000
+    root, *nodes = sorted([hub, *range(1, 20_001)])
+    assert bag(component_roots(edges, 500)) == bag((node, root) for node in nodes)
