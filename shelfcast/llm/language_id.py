@@ -116,6 +116,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     """Each row's ``doc_id``, ``lang_pred`` and ``score`` (from 0 to 1), from its whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
+    Ties go to the language that sorts first. A text larger than a batch is read in slices that lose no n-gram.
     """
     guess = _prediction(documents.sparkSession, filters).alias("guess")
     return documents.select(corpus.doc_id(), guess).select("doc_id", "guess.*")

@@ -57,8 +57,9 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row's ``doc_id``, ``source`` and ``size``, that source's ``source_size`` and ``target``, and ``taken``.
 
     All are in words, and ``taken`` counts repeats. A source's taken words add up to its target, rounded. Null is a
-    source like any other, and a null or empty text has size 0. Repeated rows count separately. The result depends on
-    the seed but not on how the table is partitioned. More than ``MAX_SOURCES`` sources are refused.
+    source like any other, and a null or empty text has size 0. A text of any length is counted whole, and one that is
+    longer than its source's budget is taken in part. Repeated rows count separately. The result depends on the seed but
+    not on how the table is partitioned. More than ``MAX_SOURCES`` sources are refused.
     """
     taken = F.col("epochs") * F.col("size") + F.col("last_words")
     plan, _ = _plan(documents, mixture)

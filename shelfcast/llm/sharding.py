@@ -48,7 +48,8 @@ def assign_shards(
 
     Of the cuts that keep the largest shard least, those are taken that leave the others most even. A shard stays
     empty only if there are too few groups. Null is a group like any other, and repeated rows get slots of their own.
-    A size that is null or below 1 is refused. Only ids, sizes and groups are sorted; the other columns move once.
+    A size that is null or below 1 is refused. A row or group that is larger than an even share is never cut, and sets
+    the size of the largest shard. Only ids, sizes and groups are sorted; the other columns move once.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")

@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,31 @@ def test_every_awkward_row_gets_a_defined_answer(spark, corpus_dir, rows):
     assert {(row[0], row[2]) for row in rows[:36]} <= {(row.doc_id, row.lang_pred) for row in found}
 
 
+def plain_ngrams(text):
+    blanked = "    " + "".join(character.lower()[0] if character.isalpha() else " " for character in text) + "    "
+    found = (blanked[start : start + order] for order in (1, 3, 5) for start in range(len(blanked) - order + 1))
+    return [ngram for ngram in found if ngram.strip()]
+
+
+def test_the_filters_give_the_shares_of_exact_sets_of_ngrams(filters, rows):
+    texts = {lang: {row[1] for row in rows if row[2] == lang} - {None} for lang in filters.languages}
+    counts = [Counter(ngram for text in own for ngram in plain_ngrams(text)) for own in texts.values()]
+    rates = [{ngram: n / total for ngram, n in own.items()} for own, total in zip(counts, map(Counter.total, counts))]
+    typical = [{g for g, rate in own.items() if rate >= max(other.get(g, 0) for other in rates) / 4} for own in rates]
+    unseen = [prose(700, 40, lang) for lang in SYLLABLES] + [f"{prose(701, 30)} {prose(702, 20, 'ße')}", "Kato, ach!"]
+    expected = [[np.mean([ngram in own for ngram in plain_ngrams(text)]) for own in typical] for text in unseen]
+    batch = pa.array([text.encode() for text in unseen])
+    np.testing.assert_allclose(filters.shares(batch), expected, atol=0.003)
+    best = [filters.languages[number] for number in np.argmax(expected, axis=1)]
+    assert filters.predict(batch).field("lang_pred").to_pylist() == best
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    documents = documents_of(spark, [(1, "the same words", "zu"), (2, "the same words", "af"), (3, "иное", "ab")])
+    found = identify_languages(documents, fit_filters(documents))
+    assert bag(found, "doc_id", "lang_pred") == bag([(1, "af"), (2, "af"), (3, "ab")])
+
+
 def test_the_whole_text_decides_and_a_batch_does_not_change_it(filters):
     long = prose(1, 500, "ße") + " " + prose(2, 60_000, "жа").upper()
     together = filters.predict(pa.array([b"kato", long.encode(), b"", b"ach"])).to_pylist()
