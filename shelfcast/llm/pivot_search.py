@@ -1,50 +1,77 @@
 """Exact top-k search by inner product, with a pivot table (LAESA; Micó, Oncina and Vidal, 1994).
 
-For any pivot ``p``, ``|d(q, p) - d(x, p)|`` is at most the distance ``d(q, x)``. The greatest such bound over all
-pivots caps the inner product, which is ``(|q|² + |x|² - d(q, x)²) / 2``. Candidates are scored from the highest cap
-down, until the next cap is below the k-th best score.
+All vectors share one set of pivots, and are sorted into blocks by the pivots that they lie nearest to. The range of a
+block's distances to each pivot then caps the scores of the whole block; see :mod:`shelfcast.llm.pivot_table`.
 
-Queries and vectors are both dealt to blocks by hash, and every block of queries meets every block of vectors in a task
-of its own. Neither side is broadcast or has to fit on one machine. How many scores the bounds save depends on the
-data: most of them for clustered vectors, hardly any for vectors spread evenly over many dimensions.
+A query visits the blocks from the highest cap down, in a few waves of growing size. It carries its k-th best score from
+wave to wave, is sent only to blocks whose cap reaches that score, and gets back only vectors that do. Within a block,
+it goes by the caps of single vectors in the same way. Neither side is broadcast or has to fit on one machine. How much
+the bounds save depends on the data: most blocks for clustered vectors, none for vectors spread evenly over many
+dimensions.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable
-from typing import Any, NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import shuffle_width
+from shelfcast.cluster import materialized, small_frame, task_count
 from shelfcast.llm import corpus
+from shelfcast.llm.batches import bounded_lists, mixed, record_batch
+from shelfcast.llm.pivot_table import PivotTable, block_caps, choose_pivots, distances_to
+from shelfcast.llm.vectors import complete_vectors, matrix_of, unless_clipped, with_width
 from shelfcast.operators.ordering import top_per_group
 
-N_PIVOTS = 32
-VECTORS_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 1024
+# Vectors are sorted by this many of their nearest pivots.
+_SORTING_PIVOTS = 3
+# Each wave covers this many times the vectors of the one before.
+_WAVE_GROWTH = 32
+_BLOCKS_PER_TASK = 64
+_PAIRS_PER_TASK = 200_000_000
+_CAPS_AT_ONCE = 1 << 22
+_PARCEL_BYTES = 16 << 20
+_MAX_SAMPLE_VALUES = 1 << 22
 
-# Below this squared length, every inner product fits a signed 64-bit integer.
-_MAX_SQUARED_LENGTH = 2.0**62
-# Relative allowances for rounding in single and double precision, which keep every cap above its true score.
-_SINGLE_SLACK, _DOUBLE_SLACK = 1e-6, 1e-12
-_FOUND = ("row_id", "query_id", "vec_id", "score")
+_BLOCK = "block long, n_vectors long, nearest array<double>, farthest array<double>, content binary"
+_PARCEL = "block long, n_queries long, content binary"
+_FOUND = "row_id long, query_id long, vec_id long, score long, clipped byte"
 
 
-def quantized(embedding: Column | str, scale: float) -> Column:
-    """Each component as the whole number ``floor(scale * x)``.
+@dataclass(frozen=True)
+class SearchSettings:
+    """None of these changes a result."""
 
-    The result is null for a vector that is null, holds a null or non-finite component, or is so long that its inner
-    products could overflow 64 bits.
-    """
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    n_pivots: int = 32
+    # The pivots are chosen from this many vectors.
+    sample_size: int = 2048
+    vectors_per_block: int = 4096
+    # A block that more queries ask for is copied to several tasks.
+    queries_per_meeting: int = 16_384
+    # The summaries of this many blocks are broadcast at a time. A larger index is searched page by page.
+    blocks_per_page: int = 16_384
+
+    def __post_init__(self) -> None:
+        if min(vars(self).values()) < 1:
+            raise ValueError("all search settings must be at least 1")
+
+
+class _Page(NamedTuple):
+    """Some blocks with their sizes and, in a row per pivot, the least and greatest distance of their vectors."""
+
+    blocks: np.ndarray
+    sizes: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
 
 
 def top_inner_products(
@@ -52,122 +79,182 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     skip_own_id: bool = True,
-    n_pivots: int = N_PIVOTS,
-    vectors_per_block: int = VECTORS_PER_BLOCK,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """For each query its ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have a ``vec_id`` and a ``vector`` of whole numbers, such as :func:`quantized` gives. A row in which
-    either is null takes no part. Shorter vectors count as filled up with zeros. Ranks start at 1, and ties go to the
-    smaller id. With ``skip_own_id``, no row with the query's id is a candidate. Repeated rows are separate candidates,
-    and a repeated query gets its own ranking.
+    Both tables have a ``vec_id`` and a ``vector`` of whole numbers, such as :func:`shelfcast.llm.vectors.quantized`
+    gives. A row in which either is null takes no part. Shorter vectors count as filled up with zeros. Ranks start at 1,
+    and ties go to the smaller id. With ``skip_own_id``, no row with the query's id is a candidate. Repeated rows are
+    separate candidates, and a repeated query gets its own ranking. Vectors of any magnitude are scored exactly; only a
+    score that is to be returned and does not fit 64 bits is an error.
     """
-    if min(k, n_pivots) < 1:
-        raise ValueError("k and n_pivots must be at least 1")
-
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        if not len(asked) or not len(indexed):
-            return pa.table(dict.fromkeys(_FOUND, np.empty(0, np.int64)))
-        row_ids, query_ids, matrix = pickle.loads(asked["content"][0].as_py())
-        table = PivotTable(*pickle.loads(indexed["content"][0].as_py()))
-        found = [table.search(query, k, own if skip_own_id else None) for own, query in zip(query_ids, matrix)]
-        ids, scores, _ = zip(*found)
-        counts = list(map(len, ids))
-        origin = {"row_id": row_ids.repeat(counts), "query_id": query_ids.repeat(counts)}
-        return pa.table(origin | {"vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
-
-    asked, n_asked = _blocks(queries, queries_per_block, lambda *block: block)
-    tables, n_tables = _blocks(vectors, vectors_per_block, lambda _, *block: tuple(PivotTable.of(*block, n_pivots)))
-    n_tasks = shuffle_width(vectors.sparkSession, n_asked * n_tables)
-
-    def meetings(blocks: DataFrame, first: Column, count: int, step: int) -> GroupedData:
-        """Meetings are few and heavy, so they are dealt to the tasks in turn rather than by hash."""
-        copies = blocks.withColumn("meeting", F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))))
-        dealt = copies.withColumn("task", (F.col("meeting") % n_tasks).cast("int"))
-        return dealt.repartitionById(n_tasks, "task").groupBy("task", "meeting")
-
-    left = meetings(asked, F.col("block") * n_tables, n_tables, 1)
-    right = meetings(tables, F.col("block"), n_asked, n_tables)
-    best = left.cogroup(right).applyInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
-    ranked = top_per_group(best, ["row_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-class PivotTable(NamedTuple):
-    """Vectors with their distances to pivots, which are chosen from among them, each far from the earlier ones."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    squared_lengths: np.ndarray
-    pivots: np.ndarray
-    # One row per pivot.
-    distances: np.ndarray
-
-    @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray, n_pivots: int) -> PivotTable:
-        points = vectors.astype(float)
-        squared_lengths = np.square(points).sum(axis=1)
-        chosen, distances, nearest = [squared_lengths.argmax()], [], np.inf
-        for _ in range(min(n_pivots, len(points))):
-            distances.append(_distances(points, points[chosen[-1]]))
-            nearest = np.minimum(nearest, distances[-1])
-            chosen.append(nearest.argmax())
-        return cls(ids, vectors, squared_lengths, points[chosen[:-1]], np.array(distances, np.float32))
-
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best vectors, and the number of vectors that had to be scored."""
-        width = self.vectors.shape[1]
-        query = np.pad(query[:width].astype(np.int64), (0, max(0, width - len(query))))
-        caps = self._caps(query.astype(float))
-        order = np.argsort(-caps)
-        order = order[self.ids[order] != skipped_id]
-        falling = -caps[order]
-
-        ids, scores = np.empty((2, 0), np.int64)
-        done, stop = 0, len(order)
-        while done < stop:
-            # Growing strides keep the number of steps low, and the work past the stopping point in proportion.
-            taken = order[done : min(stop, 3 * done + k)]
-            done += len(taken)
-            new = np.einsum("ij,j->i", self.vectors.take(taken, axis=0), query)
-            good = new >= scores[-1] if len(scores) == k else slice(None)
-            ids, scores = np.append(ids, self.ids[taken[good]]), np.append(scores, new[good])
-            best = np.lexsort([ids, -scores])[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                stop = np.searchsorted(falling, -float(scores[-1]), side="right")
-        return ids, scores, done
-
-    def _caps(self, query: np.ndarray) -> np.ndarray:
-        """For each vector, a number that its inner product with the query cannot exceed."""
-        least_distance, gap = np.zeros((2, len(self.ids)), np.float32)
-        for to_vectors, to_query in zip(self.distances, _distances(self.pivots, query).astype(np.float32)):
-            np.maximum(least_distance, np.abs(np.subtract(to_vectors, to_query, out=gap), out=gap), out=least_distance)
-        lengths = self.squared_lengths + query @ query
-        least_distance = np.maximum(least_distance.astype(float) - _SINGLE_SLACK * math.sqrt(lengths.max()), 0)
-        return (lengths * (1 + _DOUBLE_SLACK) - np.square(least_distance)) / 2
-
-
-def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    differences = points - point
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
-
-
-def _blocks(rows: DataFrame, rows_per_block: int, prepare: Callable[..., Any]) -> tuple[DataFrame, int]:
-    """One row per ``block``, whose ``content`` is made of its row ids, ids and matrix; and the number of blocks."""
-
-    def pack(block: pa.Table) -> pa.Table:
-        vectors = block["vector"].combine_chunks()
-        lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-        narrowest = np.min_scalar_type(-1 - int(np.abs(values).max(initial=0)))
-        matrix = np.zeros((len(block), lengths.max()), narrowest)
-        matrix[np.arange(lengths.max()) < lengths[:, None]] = values
-        content = prepare(block["row_id"].to_numpy(), block["vec_id"].to_numpy(), matrix)
-        return pa.table({"block": block["block"][:1], "content": [pickle.dumps(content)]})
-
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    rows = corpus.numbered(rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull)))
-    n_blocks = max(1, math.ceil(rows.count() / rows_per_block))
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(n_blocks))).groupBy("block")
-    return blocks.applyInArrow(pack, "block long, content binary"), n_blocks
+    return PivotIndex(vectors, settings).search(queries, k, skip_own_id)
+
+
+class PivotIndex:
+    """Stored blocks of vectors that can be searched again and again. ``n_visits`` counts the queries sent to blocks."""
+
+    def __init__(self, vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> None:
+        self._spark, self._settings, self.n_visits = vectors.sparkSession, settings, 0
+        rows = _stored(vectors)
+        self.n_vectors, width = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+        sample_size = min(settings.sample_size, 1 + _MAX_SAMPLE_VALUES // (width or 1))
+        sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        self._pivots = choose_pivots(matrix_of(sample["vector"]), settings.n_pivots)
+        self.blocks = materialized(self._in_blocks(rows))
+
+    def search(self, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
+        """See :func:`top_inner_products`."""
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        stored, best = _stored(queries), None
+        for page in self._pages():
+            for wave in pairwise(_wave_bounds(page.sizes.sum(), k, self._settings.vectors_per_block)):
+                best = None if best is None else materialized(best)
+                found = self._visit(_with_floors(stored, best, k), page, wave, k, skip_own_id)
+                found = found if best is None else found.unionByName(best.drop("rank"))
+                best = top_per_group(found, ["row_id"], [F.desc("clipped"), F.desc("score"), "vec_id"], k, "rank")
+        if best is None:
+            best = small_frame(self._spark, [], f"{_FOUND}, rank int")
+        return best.select("query_id", "rank", "vec_id", unless_clipped("score", "clipped"))
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Sort by the nearest pivots, and cut where the very nearest changes or a block is full."""
+        pivots, size, as_batch = self._pivots, self._settings.vectors_per_block, record_batch(_BLOCK)
+
+        def locate(vectors: pa.Array) -> pa.Array:
+            distances = distances_to(pivots[1:], matrix_of(vectors))
+            nearest = np.argsort(distances, axis=0)[:_SORTING_PIVOTS]
+            region = np.ravel_multi_index(tuple(nearest), [len(pivots)] * len(nearest))
+            fields = [nearest[0], region, distances.min(axis=0).astype(float)]
+            return pa.StructArray.from_arrays(fields, ["pivot", "region", "distance"])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, members in enumerate(_runs(batches, size), start=TaskContext.get().partitionId() << 32):
+                matrix = matrix_of(members["vector"])
+                distances = distances_to(pivots, matrix)
+                content = pickle.dumps((members["vec_id"].to_numpy(), matrix, distances))
+                # Scrambled numbers make every page a sample of the whole index.
+                (block,) = mixed(np.array([number], np.uint64)).view(np.int64)
+                ends = distances.min(axis=1).tolist(), distances.max(axis=1).tolist()
+                yield as_batch([(block, len(members), *ends, content)])
+
+        place = F.arrow_udf(locate, "struct<pivot: long, region: long, distance: double>")("vector").alias("place")
+        located, order = rows.select("*", place).select(*rows.columns, "place.*"), ["region", "distance", "row_id"]
+        n_tasks = task_count(self._spark, self.n_vectors, _BLOCKS_PER_TASK * size, size)
+        return located.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInArrow(pack, _BLOCK)
+
+    def _pages(self) -> Iterator[_Page]:
+        summaries, n_left = self.blocks.drop("content"), self.n_vectors
+        while n_left:
+            rows = summaries.orderBy("block").limit(self._settings.blocks_per_page).toArrow()
+            ends = (np.stack(rows[name].to_numpy(), axis=1) for name in ("nearest", "farthest"))
+            page = _Page(rows["block"].to_numpy(), rows["n_vectors"].to_numpy(), *ends)
+            yield page
+            summaries = self.blocks.drop("content").where(F.col("block") > int(page.blocks.max()))
+            n_left -= page.sizes.sum()
+
+    def _parcels(self, queries: DataFrame, page: _Page, wave: tuple[int, int]) -> DataFrame:
+        """The queries for each block. It is in a query's wave if the blocks with higher caps hold so many vectors."""
+        shared, pivots, as_batch = self._spark.sparkContext.broadcast(tuple(page)), self._pivots, record_batch(_PARCEL)
+        at_once = max(1, min(_CAPS_AT_ONCE // len(page.blocks), self._settings.queries_per_meeting))
+
+        def parcels(rows: pa.RecordBatch) -> Iterator[tuple]:
+            blocks, sizes, nearest, farthest = shared.value
+            row_ids, ids, floors = (rows[name].to_numpy() for name in ("row_id", "vec_id", "floor"))
+            matrix = matrix_of(rows["vector"])
+            caps = block_caps(distances_to(pivots, matrix).astype(float), nearest, farthest)
+            order, before = np.argsort(-caps, kind="stable"), np.empty(caps.shape, np.int64)
+            np.put_along_axis(before, order, sizes[order].cumsum(axis=1) - sizes[order], axis=1)
+            wanted = (before >= wave[0]) & (before < wave[1]) & (caps >= floors[:, None])
+            for column in np.flatnonzero(wanted.any(axis=0)):
+                own = np.flatnonzero(wanted[:, column])
+                yield blocks[column], len(own), pickle.dumps((row_ids[own], ids[own], floors[own], matrix[own]))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch.slice(first, at_once) for batch in batches for first in range(0, len(batch), at_once)):
+                yield from map(as_batch, bounded_lists(parcels(rows), lambda parcel: len(parcel[2]), _PARCEL_BYTES))
+
+        return queries.mapInArrow(route, _PARCEL)
+
+    def _visit(self, queries: DataFrame, page: _Page, wave: tuple[int, int], k: int, skip_own_id: bool) -> DataFrame:
+        """Bring the parcels of one wave and the blocks that they ask for together. No other block is shuffled."""
+        pivots = self._pivots
+
+        def meet(parcels: pa.Table, blocks: pa.Table) -> pa.Table:
+            if not len(parcels):
+                return nothing
+            table = PivotTable(*pickle.loads(blocks["content"][0].as_buffer()))
+            *columns, matrices = zip(*(pickle.loads(content.as_buffer()) for content in parcels["content"]))
+            row_ids, ids, floors = map(np.concatenate, columns)
+            # Components beyond the block's width meet only zeros.
+            matrix = _stacked([with_width(matrix, table.vectors.shape[1]) for matrix in matrices])
+            found, _ = table.search(matrix, distances_to(pivots, matrix), floors, ids if skip_own_id else None, k)
+            return pa.table([row_ids[found.queries], ids[found.queries], *found[1:]], nothing.schema)
+
+        nothing = pa.table(record_batch(_FOUND)([]))
+        parcels = materialized(self._parcels(queries, page, wave))
+        plan, n_tasks = self._meetings(dict(parcels.groupBy("block").sum("n_queries").collect()), page)
+        first, count = F.col("first"), F.col("count")
+        sides = (parcels, first + F.pmod(F.xxhash64("content"), count)), (self.blocks, F.explode("meetings"))
+        asked, indexed = (
+            rows.join(F.broadcast(plan.withColumn("meetings", F.sequence(first, first + count - 1))), "block")
+            .select("content", meeting.alias("meeting"))
+            .withColumn("task", (F.col("meeting") % n_tasks).cast("int"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "meeting")
+            for rows, meeting in sides
+        )
+        return asked.cogroup(indexed).applyInArrow(meet, _FOUND)
+
+    def _meetings(self, n_queries: dict[int, int], page: _Page) -> tuple[DataFrame, int]:
+        """Each wanted block's ``first`` meeting and their ``count``, and the tasks to which they are dealt in turn."""
+        self.n_visits += sum(n_queries.values())
+        sizes = dict(zip(page.blocks.tolist(), page.sizes.tolist()))
+        blocks = sorted(n_queries, key=lambda block: n_queries[block] * sizes[block])
+        counts = [math.ceil(n_queries[block] / self._settings.queries_per_meeting) for block in blocks]
+        rows = zip(blocks, accumulate(counts, initial=0), counts)
+        n_pairs = sum(n_queries[block] * sizes[block] for block in blocks)
+        n_tasks = task_count(self._spark, n_pairs, _PAIRS_PER_TASK, _PAIRS_PER_TASK // 200)
+        return small_frame(self._spark, rows, "block long, first long, count long"), n_tasks
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return corpus.numbered(complete_vectors(rows).where(F.isnotnull("vec_id")))
+
+
+def _stacked(matrices: list[np.ndarray]) -> np.ndarray:
+    """The rows of all matrices. Doubles would round long integers, so a mix of the two becomes Python numbers."""
+    kinds = {matrix.dtype.kind for matrix in matrices}
+    return np.concatenate(matrices, dtype=object if len(kinds) > 1 else None)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in runs of at most ``size`` that have the same nearest pivot."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        changes = [*np.flatnonzero(np.diff(rows["pivot"].to_numpy(), prepend=-1)), len(rows)]
+        cuts = [cut for start, stop in pairwise(changes) for cut in range(start, stop, size)]
+        yield from (rows[start:stop] for start, stop in pairwise(cuts))
+        held = [rows[cuts[-1] :]]
+    yield from held
+
+
+def _wave_bounds(n_vectors: int, k: int, vectors_per_block: int) -> list[int]:
+    """The vectors that precede each wave. The first covers just enough to give every query a k-th best score."""
+    bounds = [0, 2 * k]
+    while bounds[-1] < n_vectors:
+        bounds.append(_WAVE_GROWTH * max(bounds[-1], vectors_per_block))
+    return bounds
+
+
+def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add the ``floor`` that a score must reach to be among the best so far. As a double, it is rounded down."""
+    if best is None:
+        return queries.withColumn("floor", F.lit(-math.inf))
+    score = F.col("score").cast("double")
+    last = best.where((F.col("rank") == k) & (F.col("clipped") >= 0))
+    floors = last.select("row_id", (score - F.abs(score) * 2.0**-50).alias("floor"))
+    return queries.join(floors, "row_id", "left").fillna({"floor": -math.inf})

@@ -2,11 +2,18 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfcast.cluster import small_frame
-from shelfcast.llm.pivot_search import PivotTable, quantized, top_inner_products
+from shelfcast.llm import queries
+from shelfcast.llm.pivot_search import PivotIndex, SearchSettings, top_inner_products
+from shelfcast.llm.pivot_table import PivotTable, block_caps, choose_pivots, distances_to
+from shelfcast.llm.vectors import quantized
 from tests.llm.samples import bag, with_clashes
 
+SCHEMA = "vec_id long, vector array<long>"
+
 
 def plain_search(queries, vectors, k):
     for query_id, query in queries:
@@ -15,15 +22,40 @@ def plain_search(queries, vectors, k):
             yield query_id, rank, vec_id, -loss
 
 
+def clustered(n_clusters, n_members):
+    draw = np.random.default_rng(0)
+    centres = draw.integers(-60, 60, (n_clusters, 24)).repeat(n_members, axis=0)
+    return centres + draw.integers(-2, 3, centres.shape)
+
+
+def search_own_rows(vectors, own, k, n_pivots=32):
+    distances = distances_to(choose_pivots(vectors, n_pivots), vectors)
+    table = PivotTable(np.arange(len(vectors)), vectors, distances)
+    return table.search(vectors[own], distances[:, own], np.full(len(own), -np.inf), own, k)
+
+
 @pytest.mark.parametrize("scale", [1, 1_000_000])
 def test_bounds_spare_most_of_a_clustered_set_and_lose_nothing(scale):
-    draw = np.random.default_rng(0)
-    vectors = (draw.integers(-60, 60, (20, 24)).repeat(100, axis=0) + draw.integers(-2, 3, (2000, 24))) * scale
-    table = PivotTable.of(np.arange(2000), vectors, 32)
+    vectors = clustered(20, 100) * scale
     for own in range(0, 2000, 97):
-        ids, scores, n_scored = table.search(vectors[own], 10, own)
+        found, n_scored = search_own_rows(vectors, np.array([own]), 10)
         expected = list(plain_search([(own, vectors[own].tolist())], enumerate(vectors.tolist()), 10))
-        assert list(zip(ids, scores)) == [row[2:] for row in expected] and n_scored < 400
+        assert list(zip(found.ids, found.scores)) == [row[2:] for row in expected] and n_scored < 400
+
+
+COMPONENTS = st.integers(-3, 3) | st.integers(2**25, 2**25 + 3) | st.integers(-(2**62), 2**62)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(COMPONENTS, min_size=3, max_size=3), min_size=1, max_size=30), st.integers(1, 4))
+def test_rounding_loses_no_vector_at_any_magnitude(rows, k):
+    vectors = np.array(rows)
+    found, _ = search_own_rows(vectors, np.arange(len(rows)), k, n_pivots=3)
+    expected = plain_search(enumerate(rows), list(enumerate(rows)), k)
+    for (query, _, vec_id, score), *row, clipped in zip(expected, *found, strict=True):
+        assert (row, clipped) == ([query, vec_id, score], 0) if -(2**63) <= score < 2**63 else clipped
+    distances = distances_to(choose_pivots(vectors, 3), vectors).astype(float)
+    assert (block_caps(distances, distances, distances) >= vectors.astype(object) @ vectors.T.astype(object)).all()
 
 
 def test_blocks_give_the_plain_ranking_with_ties_repeats_and_uneven_lengths(spark):
@@ -31,18 +63,49 @@ def test_blocks_give_the_plain_ranking_with_ties_repeats_and_uneven_lengths(spar
     rows = [(n, draw.integers(-3, 4, draw.integers(0, 6)).tolist()) for n in range(150)]
     rows += [(n, [1, 2, 3]) for n in range(200, 280)] + [rows[10], rows[11], (-20, [128, -300, 0, 0, 0, 0, 5])]
     unusable = [(None, [9, 9]), (300, None), (310, [9, None])]
-    table = with_clashes(small_frame(spark, rows + unusable, "vec_id long, vector array<long>"))
-    found = top_inner_products(table.where("vec_id % 10 = 0"), table, 7, vectors_per_block=60, queries_per_block=9)
+    table = with_clashes(small_frame(spark, rows + unusable, SCHEMA))
+    small = SearchSettings(n_pivots=4, sample_size=50, vectors_per_block=3, queries_per_meeting=9, blocks_per_page=50)
+    found = top_inner_products(table.where("vec_id % 10 = 0"), table, 7, settings=small)
     assert bag(found) == bag(plain_search([row for row in rows if row[0] % 10 == 0], rows, 7))
 
 
+def test_most_blocks_of_a_clustered_set_are_never_visited(spark):
+    rows = list(enumerate(np.random.default_rng(2).permutation(clustered(40, 150)).tolist()))
+    table = small_frame(spark, rows, SCHEMA)
+    index = PivotIndex(table, SearchSettings(vectors_per_block=50))
+    found = index.search(table.where("vec_id % 100 = 0"), 10)
+    assert bag(found) == bag(plain_search(rows[::100], rows, 10))
+    assert index.n_visits < 0.15 * len(rows[::100]) * index.blocks.count()
+
+
+def test_awkward_embeddings_are_ranked_as_by_scoring_all_pairs(spark, out):
+    draw = np.random.default_rng(3)
+    given = [(n, draw.normal(0, 0.2, 8).astype(np.float32).tolist()) for n in range(130)]
+    given += [(140, [0.0, 4e7]), (141, [4e7, 0.0]), (142, [0.0] * 8 + [-(2.0**100)]), (160, []), (161, given[0][1])]
+    unusable = [(180, None), (200, [0.1, None]), (220, [math.nan]), (221, [-math.inf])]
+    embeddings = small_frame(spark, given + unusable, "vec_id long, embedding array<float>")
+    embeddings.write.parquet(f"{out}/embeddings.parquet")
+    rows = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in given]
+    expected = list(plain_search([row for row in rows if row[0] % 20 == 0], rows, 20))
+    assert bag(queries.nearest_embeddings(spark, out)) == bag(expected)
+    assert any(row[1:3] == (1, 141) for row in expected) and sum(row[0] == 140 for row in expected) == 20
+
+
+def test_only_a_score_that_is_returned_has_to_fit_64_bits(spark):
+    table = small_frame(spark, [(1, [2**40]), (2, [-(2**40)]), (3, [5])], SCHEMA)
+    index = PivotIndex(table)
+    assert index.search(table.limit(1), 1).collect() == [(1, 1, 3, 5 * 2**40)]
+    with pytest.raises(Exception, match="score of vector 2 does not fit"):
+        index.search(table.limit(1), 2).collect()
+
+
 def test_with_few_vectors_all_are_returned(spark):
-    table = small_frame(spark, [(1, [2]), (2, [-3])], "vec_id long, vector array<long>")
+    table = small_frame(spark, [(1, [2]), (2, [-3])], SCHEMA)
     found = top_inner_products(table.limit(1), table, 5, skip_own_id=False)
     assert bag(found) == bag([(1, 1, 1, 4), (1, 2, 2, -6)])
 
 
-def test_only_finite_vectors_are_quantized(spark):
-    given = [[0.99, -0.01, 0.5], [], None, [0.1, None], [math.nan], [-math.inf], [1e30]]
+def test_all_finite_vectors_and_no_others_are_quantized(spark):
+    given = [[0.99, -0.01, 0.5], [], None, [0.1, None], [math.nan], [-math.inf], [2.0**100]]
     found = small_frame(spark, zip(given), "embedding array<float>").select(quantized("embedding", 64)).collect()
-    assert [row[0] for row in found] == [[63, -1, 32], [], None, None, None, None, None]
+    assert [row[0] for row in found] == [[63, -1, 32], [], None, None, None, None, [2**106]]
