@@ -26,6 +26,19 @@ N_NEIGHBOURS = 20
 # Every row whose id is a multiple of this is a query.
 QUERY_STEP = 20
 
+CHAT_VOCABULARY = PACKING_VOCABULARY
+
+CLUSTER_SCALE = 1024
+CLUSTER_DIMENSIONS = 64
+N_CLUSTERS = 8
+CLUSTER_ITERATIONS = 10
+CLUSTER_SEED = 3
+
+LEAST_WORD_LENGTH = 6
+LEAST_WORD_COUNT = 5
+# A word's form must be this many times as frequent as the word.
+LEAST_FORM_RATIO = 5
+
 # The fold that is held out, and the number of folds.
 SCORING_FOLD = (2, 7)
 LANGUAGE_FOLD = (2, 4)

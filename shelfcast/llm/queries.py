@@ -1,27 +1,36 @@
-"""One report for each operator, over the whole ``documents`` or ``embeddings`` table of an input folder."""
+"""One report for each operator, over a whole table of documents, embeddings or conversations."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import scratch_folder
-from shelfcast.llm import corpus, production, quality, sharding
+from shelfcast.cluster import materialized, scratch_folder, small_frame
+from shelfcast.llm import chat, corpus, production, quality, sharding, spelling
+from shelfcast.llm.clustering import cluster_vectors
 from shelfcast.llm.language_id import fit_filters, identify_languages
 from shelfcast.llm.language_model import score_documents
 from shelfcast.llm.mixing import plan_mix
 from shelfcast.llm.packing import cut_pieces, pack_pieces
-from shelfcast.llm.pivot_search import quantized, top_inner_products
+from shelfcast.llm.pivot_search import top_inner_products
 from shelfcast.llm.repeats import find_repeats
 from shelfcast.llm.simhash import find_near_duplicates
 from shelfcast.llm.token_files import write_token_files
 from shelfcast.llm.tokenization import ID_TYPE
+from shelfcast.llm.vectors import quantized
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/documents.parquet")
 
 
+def read_vectors(spark: SparkSession, input_dir: str, scale: float) -> DataFrame:
+    embeddings = spark.read.parquet(f"{input_dir}/embeddings.parquet")
+    return embeddings.select("vec_id", quantized("embedding", scale).alias("vector"))
+
+
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of all documents outside the held-out fold."""
     return score_documents(read_documents(spark, input_dir), corpus.in_fold(*production.SCORING_FOLD))
@@ -80,8 +89,7 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each query row, the other embeddings with the highest inner products after quantization."""
-    embeddings = spark.read.parquet(f"{input_dir}/embeddings.parquet")
-    vectors = embeddings.select("vec_id", quantized("embedding", production.VECTOR_SCALE).alias("vector"))
+    vectors = read_vectors(spark, input_dir, production.VECTOR_SCALE)
     queries = vectors.where(F.col("vec_id") % production.QUERY_STEP == 0)
     return top_inner_products(queries, vectors, production.N_NEIGHBOURS)
 
@@ -104,3 +112,29 @@ def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     placed = sharding.assign_shards(records, production.N_SHARDS, F.col("size"), F.col("digest"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format all conversations, and report each one's turns and learned text as read back from the result."""
+    vocabulary = production.vocabulary_file(production.CHAT_VOCABULARY, tokenizer_dir)
+    formatter = chat.ChatFormatter(turns.sparkSession, vocabulary)
+    return chat.digests(formatter.read_back(formatter.format(turns)))
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's cluster and squared distance, the sums of those distances, and a digest of its centroid."""
+    vectors = read_vectors(spark, input_dir, production.CLUSTER_SCALE)
+    shape = production.CLUSTER_DIMENSIONS, production.N_CLUSTERS
+    assignments, centroids = cluster_vectors(vectors, *shape, production.CLUSTER_ITERATIONS, production.CLUSTER_SEED)
+    assignments = materialized(assignments)
+    inertias = dict(assignments.groupBy("cluster").sum("distance").collect())
+    digests = (hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids)
+    rows = [(number, inertias.get(number), sum(inertias.values()), digest) for number, digest in enumerate(digests)]
+    clusters = small_frame(spark, rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assignments.join(F.broadcast(clusters), "cluster").select(*assignments.columns, *clusters.columns[1:])
+
+
+def spelling_groups(occurrences: DataFrame) -> DataFrame:
+    """Each long and frequent ``word`` among the given occurrences, with the more common spelling that it stands for."""
+    vocabulary = spelling.count_words(occurrences, production.LEAST_WORD_LENGTH, production.LEAST_WORD_COUNT)
+    return spelling.group_variants(vocabulary, production.LEAST_FORM_RATIO)

@@ -21,6 +21,7 @@ COLUMNS = {
     queries.nearest_embeddings: "query_id rank vec_id score",
     queries.document_languages: "doc_id held_out lang_pred score",
     queries.document_shards: "doc_id size text_crc32 law shard slot grown_shard",
+    queries.embedding_clusters: "vec_id cluster distance cluster_inertia inertia centroid_sha256",
     corpus_pipeline.run: "doc_id piece start length ids_crc32 sequence_id offset ids",
 }
 
