@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their columns unchanged
-but for ``text`` and ``n_chars``. An empty table passes through every stage.
+but for ``text`` and ``n_chars``. An empty table passes through every stage, and a text of any length is
+taken whole by each.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
@@ -9,22 +10,30 @@ but for ``text`` and ``n_chars``. An empty table passes through every stage.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, scratch_folder
-from shelfcast.llm import language_id, mixing, packing, production, repeats, simhash
+from shelfcast.cluster import materialized, scratch_folder, scratch_scope
+from shelfcast.errors import InputError
+from shelfcast.llm import corpus, language_id, mixing, packing, production, repeats, simhash
 from shelfcast.llm.queries import read_documents
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that read like none of them.
 
-    A row is judged by its text alone, whatever its id or label. Null, empty and letterless texts go. If no row has a
-    label, no language is known and all go.
+    A row is judged by its text alone, whatever its id or label. Null, empty and letterless texts go. If no text has a
+    label, there is nothing to judge the others by: they all stay, with a warning.
     """
-    return language_id.keep_languages(docs, language_id.fit_filters(docs), production.LEAST_LANGUAGE_SCORE)
+    filters = language_id.fit_filters(docs)
+    if not filters.languages:
+        log.warning("no document has a language label, so only those without a letter are dropped")
+        return docs.where(corpus.text().rlike(r"\p{L}"))
+    return language_id.keep_languages(docs, filters, production.LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +69,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on a folder's ``documents``. Each result is written as Parquet, and frees the one before it."""
+    """Run all stages on a folder's ``documents``, which are refused if they have texts but no language label.
+
+    Each result is written as Parquet. That frees the stage's own scratch tables and the result before it, so only the
+    last result is left.
+    """
     docs, earlier = read_documents(spark, sf_dir), None
+    texts = docs.where(corpus.text() != "")
+    if texts.where(F.isnotnull("lang")).isEmpty() and not texts.isEmpty():
+        raise InputError("no text has a lang label, so the languages cannot be learned; label some of each language")
     for _, stage in STAGES:
-        scratch = scratch_folder(spark)
-        docs = materialized(stage(spark, docs, sf_dir), scratch)
+        result = scratch_folder(spark)
+        with scratch_scope():
+            docs = materialized(stage(spark, docs, sf_dir), result)
         if earlier:
             earlier.release()
-        earlier = scratch
+        earlier = result
     return docs
 
 

@@ -1,13 +1,15 @@
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfcast.cluster import materialized
-from shelfcast.llm import production
-from tests.llm.samples import bag, prose, words_of
+from shelfcast import InputError
+from shelfcast.cluster import materialized, shared_folder
+from shelfcast.llm import corpus, production
+from tests.llm.samples import bag, documents_of, prose, words_of
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +21,14 @@ def results(spark, documents, corpus_dir):
     return found
 
 
+@pytest.fixture(scope="module")
+def whole_run(spark, corpus_dir):
+    """The result of a run, and the scratch folders that it left."""
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("scratch-*"))
+    return corpus_pipeline.run(spark, corpus_dir), set(shared.glob("scratch-*")) - before
+
+
 def test_all_stages_but_the_last_return_the_columns_they_were_given(results, documents):
     assert [result.dtypes for result in results.values()][:-1] == [documents.dtypes] * 4
 
@@ -42,12 +52,36 @@ def test_the_mix_is_half_as_long_again_as_what_was_left(results):
     assert n_mixed == pytest.approx(1.5 * n_left, abs=len({row.source for row in left}))
 
 
-def test_the_sequences_hold_exactly_the_tokens_of_the_mix(spark, results, corpus_dir):
+def test_the_sequences_hold_exactly_the_tokens_of_the_mix(results, whole_run):
     tokenizer = Tokenizer.from_file(production.vocabulary_file(production.PACKING_VOCABULARY))
     expected, packed = defaultdict(Counter), defaultdict(Counter)
     for row in results["source_mixing"].collect():
         expected[row.doc_id].update([*tokenizer.encode(row.text, add_special_tokens=False).ids, 0])
-    pieces = corpus_pipeline.run(spark, corpus_dir).collect()
+    pieces = whole_run[0].collect()
     for row in pieces:
         packed[row.doc_id].update(np.frombuffer(row.ids, "<u4").tolist())
     assert packed == expected and bag(pieces) == bag(results["best_fit_packing"])
+
+
+def test_a_run_leaves_only_its_result_in_scratch(whole_run):
+    pieces, (folder,) = whole_run
+    assert all(folder.name in path for path in pieces.inputFiles()) and len(list(folder.iterdir())) == 1
+
+
+def test_without_labels_a_run_is_refused_and_the_stage_drops_no_text_with_a_letter(spark, out, caplog):
+    unlabelled = documents_of(spark, [(1, prose(1, 60)), (2, "жа"), (3, "12 345"), (4, None)])
+    unlabelled.write.parquet(f"{out}/documents.parquet")
+    with pytest.raises(InputError, match="lang label"):
+        corpus_pipeline.run(spark, out)
+    assert bag(corpus_pipeline.keep_known_languages(spark, unlabelled, out), "doc_id") == bag([(1,), (2,)])
+    assert "no document has a language label" in caplog.text
+
+
+def test_freeing_shuffles_leaves_the_callers_session_alone(spark, many_partitions):
+    before = spark.conf.getAll
+    with corpus.freeing_shuffles(spark.range(5)) as own:
+        changed = own.sparkSession.conf.getAll.items() - before.items()
+        assert [name for name, _ in changed] == ["spark.sql.classic.shuffleDependency.fileCleanup.enabled"]
+        assert own.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false"
+        assert own.count() == 5 and spark.conf.getAll == before
+    assert not spark.catalog.listTables("global_temp")
