@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK = "_start"
+
 # Positions per block, and sums per row. With its keys, a row stays under the 100 fields that Spark compiles.
 _BLOCK_WIDTH, _SUMS_PER_ROW = 32, 64
 
@@ -30,29 +32,49 @@ def sum_arrays(
     A row's arrays may come in pieces, cut at multiples of the block width. ``offset`` then names the column
     that says how many positions precede a piece.
     """
-    width = min(length, _BLOCK_WIDTH, _SUMS_PER_ROW // len(columns))
+    return joined_blocks(sum_blocks(rows, keys, columns, length, fill, offset), keys, columns, length)
+
+
+def sum_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    length: int,
+    fill: int | None = 0,
+    offset: str | None = None,
+) -> DataFrame:
+    """The first half of :func:`sum_arrays`: a row for each group and block, with the positions before it as ``BLOCK``.
+
+    Such rows can be summed further, with that column as their ``offset``. Their members are then added up too.
+    """
+    width = _block_width(columns, length)
     size = F.array_size(columns[0]) if offset else F.lit(length)
     blocks = rows.withColumn("_index", F.explode(F.sequence(F.lit(0), size - 1, F.lit(width))))
-    start = (F.col("_index") + (F.col(offset) if offset else 0)).alias("_start")
+    start = (F.col("_index") + (F.col(offset) if offset else 0)).alias(BLOCK)
 
     def block_sums(column: str) -> Column:
         sums = (f"sum(get({column}, _index + {position}))" for position in range(width))
         filled = sums if fill is None else (f"coalesce({sum_}, {fill})" for sum_ in sums)
         return F.expr(f"array({', '.join(filled)})").alias(column)
 
-    summed = blocks.groupBy(*keys, start).agg(F.count("*").alias("n_members"), *map(block_sums, columns))
-    if width == length:
-        return summed.drop("_start")
-    whole = (
-        summed.repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.max("n_members").alias("n_members"),
-            F.sort_array(F.collect_list(F.struct("_start", *columns))).alias("_blocks"),
-        )
-    )
+    n_members = F.sum("n_members") if offset == BLOCK else F.count("*")
+    return blocks.groupBy(*keys, start).agg(n_members.alias("n_members"), *map(block_sums, columns))
+
+
+def joined_blocks(
+    blocks: DataFrame, keys: Sequence[str], columns: Sequence[str], length: int, together: bool = False
+) -> DataFrame:
+    """Each group's blocks as whole arrays. That takes a shuffle, unless they are known to lie ``together``."""
+    if _block_width(columns, length) == length:
+        return blocks.drop(BLOCK)
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, *columns))).alias("_blocks")
+    grouped = (blocks if together else blocks.repartition(*keys)).groupBy(*keys)
     arrays = (F.slice(F.flatten(F.col("_blocks")[column]), 1, length).alias(column) for column in columns)
-    return whole.select(*keys, "n_members", *arrays)
+    return grouped.agg(F.max("n_members").alias("n_members"), in_order).select(*keys, "n_members", *arrays)
+
+
+def _block_width(columns: Sequence[str], length: int) -> int:
+    return min(length, _BLOCK_WIDTH, _SUMS_PER_ROW // len(columns))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.days import day_range, on_day
 from shelfcast.functions.numeric import whole_numbers
-from shelfcast.operators.aggregates import sum_arrays
+from shelfcast.operators.aggregates import BLOCK, joined_blocks, sum_arrays, sum_blocks
 
 # The keys of each level, in the order in which they appear in its series ids.
 LEVELS: dict[int, tuple[str, ...]] = {
@@ -28,10 +28,17 @@ LEVELS: dict[int, tuple[str, ...]] = {
 }
 TOTAL_LEVEL, ITEM_LEVEL, STATE_ITEM_LEVEL, PAIR_LEVEL = 1, 10, 11, 12
 
-KEYS = ("state_id", "store_id", "cat_id", "dept_id", "item_id")
+# A cell is a department of a store. Every series above the items is made of whole cells.
+CELL_KEYS = ("state_id", "store_id", "cat_id", "dept_id")
+KEYS = (*CELL_KEYS, "item_id")
 PAIR = LEVELS[PAIR_LEVEL]
 SERIES = ("lvl", "id")
 
+# Beyond this many history rows, an item is too large for one task.
+ROWS_PER_ITEM = 10_000
+# Any item beyond this many of the largest has less than their inverse as its share of the rows.
+_MAX_CROWDED_ITEMS = 2000
+
 
 def series_id(level: int) -> Column:
     """A row's series at one level: ``Total_X``, ``<key>_X`` or ``<key>_<key>``. Null if a key is null."""
@@ -72,9 +79,37 @@ def series_catalog(history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def pair_catalog(history: DataFrame) -> DataFrame:
-    """One row per item and store, with its five keys. Of a repeated pair's rows, the least is taken."""
-    others = F.min(F.struct(*(key for key in KEYS if key not in PAIR))).alias("others")
-    return history.groupBy(*PAIR).agg(others).select(*PAIR, "others.*")
+    """One row per item and store, with its five keys: those of the pair's history row with the least ``id``."""
+    others = F.min(F.struct("id", *(key for key in KEYS if key not in PAIR))).alias("others")
+    return history.groupBy(*PAIR).agg(others).select(*PAIR, "others.*").drop("id")
+
+
+def crowded_items(history_keys: DataFrame, most_rows: int = ROWS_PER_ITEM) -> list[str]:
+    """The largest of the items that have over ``most_rows`` history rows."""
+    sizes = history_keys.groupBy("item_id").count().where(F.isnotnull("item_id") & (F.col("count") > most_rows))
+    return [row.item_id for row in sizes.orderBy(F.desc("count"), "item_id").limit(_MAX_CROWDED_ITEMS).collect()]
+
+
+def roll_up_history(spans: DataFrame, n_days: int, crowded: Collection[str], keys: Sequence[str] = ()) -> DataFrame:
+    """What :func:`roll_up` gives for the history's ``units``, in spans of days after an ``offset``, in two steps.
+
+    The rows are shuffled once, by item, and each task finishes the three levels of its items. From the same shuffle,
+    the rows are summed into cells, and the nine levels above the items are sums of those. The rows of a ``crowded``
+    item are spread over the tasks instead, and are cells of their own, so they are added up before they meet.
+    """
+    item, spread, units, series = F.col("item_id"), F.col("_spread"), ["units"], [*SERIES, *keys]
+    marked = spans.withColumn("_spread", item.isNull() | item.isin(*crowded))
+    dealt = marked.withColumn("_lot", F.xxhash64(item, F.when(spread, F.spark_partition_id()))).repartition("_lot")
+
+    def members(rows: DataFrame) -> DataFrame:
+        return memberships(rows).withColumns({key: level_key(key) for key in keys})
+
+    # Both steps read all the keys, so Spark finds their shuffles to be one and the same.
+    in_items = members(dealt.withColumn("item_id", F.when(~spread, item))).where(F.col("lvl") >= ITEM_LEVEL)
+    blocks = sum_blocks(in_items, ["_lot", *series], units, n_days, offset="offset")
+    within_items = joined_blocks(blocks, ["_lot", *series], units, n_days, together=True).drop("_lot")
+    cells = sum_blocks(dealt.withColumn("item_id", F.when(spread, item)), KEYS, units, n_days, offset="offset")
+    return within_items.union(sum_arrays(members(cells), series, units, n_days, offset=BLOCK))
 
 
 def roll_up(

@@ -22,7 +22,7 @@ _MAX_SAMPLE_PER_LEVEL = 1000
 
 def hierarchy_rollup(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum daily sales into every series of the 12 levels: one row per series and observed day, zeros included."""
-    return by_day(Run(spark, input_dir, settings=settings).series(keys=KEYS).drop("n_members"))
+    return by_day(Run(spark, input_dir, settings=settings).series_to_store(keys=KEYS).drop("n_members"))
 
 
 def hierarchy_coherence_check(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,6 +20,7 @@ from shelfcast.operators.submission import step_columns
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
+from shelfcast.sources.inputs import files_fingerprint
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.sales_file import SalesFile
 from shelfcast.sources.tables import Table
@@ -127,7 +128,7 @@ def rollup_incremental_refresh(
     stamp = run.stamp((schemas.HISTORY,), settings.observed_end)
     original, cells = side_by_side(
         spark,
-        lambda: rollup.start_from(stamp, lambda: run.series(keys=KEYS), ["lvl"]).starting_rows(),
+        lambda: rollup.start_from(stamp, lambda: run.series_to_store(keys=KEYS), ["lvl"]).starting_rows(),
         lambda: all_revised_cells(run),
     )
     changes = materialized(revisions.series_changes(revisions.with_old_units(cells, original)))
@@ -154,7 +155,7 @@ def _received_revisions(run: Run) -> DataFrame:
 
 def _revised_cells(run: Run, received: DataFrame) -> DataFrame:
     latest = revisions.latest_revisions(received, run.settings.observed_end)
-    return revisions.of_known_pairs(latest, run.inputs.history_keys())
+    return revisions.of_known_pairs(latest, run.inputs.read(schemas.HISTORY))
 
 
 def _pair_counts(run: Run) -> DataFrame:
@@ -176,7 +177,7 @@ def consolidate_inputs(
     run = Run(spark, input_dir, output_dir, settings)
     last_day, incoming = settings.observed_end, run.inputs.read(schemas.LINES)
 
-    known = shuffle_join(_pair_counts(run), pair_catalog(run.inputs.history_keys()), PAIR)
+    known = shuffle_join(_pair_counts(run), pair_catalog(run.inputs.read(schemas.HISTORY)), PAIR)
     sales_lines = materialized(lines.parse_history_lines(incoming, last_day))
     accepted = lines.mark_superseded(sales_lines).where(F.col("status") == lines.OK)
     pairs = overlay(known.withColumn("source", F.lit("history")), accepted.withColumn("source", F.lit("line")), PAIR)
@@ -276,16 +277,9 @@ def load_sales_file(spark: SparkSession, path: str, output_dir: str, horizon: in
     Training ends one ``horizon`` before the last of them. That ``train_end``, the ``last_day`` and the columns that
     were ignored are committed with the table ``series``. Returns a profile of each series.
     """
-    file = SalesFile(spark, path)
-    last_day, train_end = file.last_day, file.last_day - horizon
-    if train_end < 1:
-        raise InputError(f"{path} has {last_day} days, which leaves none before a horizon of {horizon}")
-    if file.ignored_columns:
-        log.warning("ignoring these columns of %s: %s", path, ", ".join(file.ignored_columns))
-    facts = {"last_day": last_day, "train_end": train_end, "ignored_columns": file.ignored_columns}
-    rolled_up = roll_up(file.rows(), last_day, keys=KEYS)
-    series = Table(spark, f"{output_dir}/series").replace(rolled_up, ["lvl"], properties=facts).read()
-    return with_scale(series, last_day).select(
+    table = store_sales_file(Table(spark, f"{output_dir}/series"), path, horizon)
+    last_day, train_end = table.properties["last_day"], table.properties["train_end"]
+    return with_scale(table.read(), last_day).select(
         *SERIES,
         F.lit(last_day).alias("last_day"),
         F.lit(train_end).alias("train_end"),
@@ -296,6 +290,20 @@ def load_sales_file(spark: SparkSession, path: str, output_dir: str, horizon: in
     )
 
 
+def store_sales_file(table: Table, path: str, horizon: int) -> Table:
+    """Fill the table of :func:`load_sales_file`, unless it was made from the file as it is now."""
+    file, stamp = SalesFile(table.spark, path), f"{files_fingerprint(table.spark, [path])}/{horizon}"
+    last_day, train_end = file.last_day, file.last_day - horizon
+    if train_end < 1:
+        raise InputError(f"{path} has {last_day} days, which leaves none before a horizon of {horizon}")
+    if file.ignored_columns:
+        log.warning("ignoring these columns of %s: %s", path, ", ".join(file.ignored_columns))
+    facts = {"last_day": last_day, "train_end": train_end, "ignored_columns": file.ignored_columns}
+    if table.stamp != stamp:
+        table.replace(roll_up(file.rows(), last_day, keys=KEYS), ["lvl"], stamp, facts)
+    return table
+
+
 def submission_csv_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -147,7 +147,7 @@ def coherent_quantile_forecast(
     stored = run.inputs.read(schemas.SCALED_QUANTILES).where(F.col("lvl") == PAIR_LEVEL)
     origins, usable = _usable_origins(run, stored), forecasts.usable_quantiles(stored)
     counts = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), settings.observed_end)
-    pairs = materialized(shuffle_join(counts, pair_catalog(run.inputs.history_keys()), PAIR))
+    pairs = materialized(shuffle_join(counts, pair_catalog(run.inputs.read(schemas.HISTORY)), PAIR))
     return scenarios.coherent_quantiles(pairs, usable, origins, 2 * settings.horizon, settings.scenarios)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import shared_folder, side_by_side
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.dataset import with_scale
-from shelfcast.operators.hierarchy import LEVELS, roll_up, series_catalog
+from shelfcast.operators.hierarchy import LEVELS, crowded_items, roll_up, roll_up_history, series_catalog
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.keyed import KeyedTable
@@ -60,12 +60,24 @@ class Run:
     def series(
         self, last_day: int | None = None, keys: Sequence[str] = (), levels: Collection[int] = LEVELS
     ) -> DataFrame:
-        """Every series with its units through ``last_day``, by default the last observed day."""
-        last_day, n_days = last_day or self.settings.observed_end, self.inputs.last_history_day()
+        """Every series with its units through ``last_day``, by default the last observed day.
+
+        The result is partitioned by series, so joining or grouping it by those takes no further shuffle.
+        """
+        last_day = self._last_day(last_day)
+        return roll_up(self.inputs.history_spans(last_day), last_day, keys=keys, levels=levels, offset="offset")
+
+    def series_to_store(self, last_day: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows of :meth:`series` in no particular partitions, which takes only one shuffle of the history."""
+        last_day, crowded = self._last_day(last_day), crowded_items(self.inputs.history_keys())
+        return roll_up_history(self.inputs.history_spans(last_day), last_day, crowded, keys)
+
+    def _last_day(self, wanted: int | None) -> int:
+        last_day, n_days = wanted or self.settings.observed_end, self.inputs.last_history_day()
         if n_days > max(last_day, self.settings.observed_end):
             train_end = n_days - self.settings.horizon
             log.warning("the history's days after %d are ignored; set train_end=%d to use them", last_day, train_end)
-        return roll_up(self.inputs.history_spans(last_day), last_day, keys=keys, levels=levels, offset="offset")
+        return last_day
 
     def scaled_series(self, *forecast_tables: str) -> DataFrame:
         """The series, with observed units and scale, of the levels that occur in the given input tables."""

@@ -32,6 +32,13 @@ _TYPE_FAMILIES = (
 )
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A value that changes whenever a file at or below these paths does. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"
+
+
 class _Source(NamedTuple):
     path: str
     file_format: str
@@ -101,11 +108,8 @@ class Inputs:
         return self.read(schemas.CALENDAR, schemas.COLUMNS[schemas.CALENDAR] | dict.fromkeys(flags, "int"))
 
     def fingerprint(self, *tables: str) -> str:
-        """A value that changes whenever a file of these tables does. No file is opened."""
-        paths = [self._source(table).path for table in tables]
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"{count}:{digest}"
+        """A value that changes whenever a file of these tables does."""
+        return files_fingerprint(self.spark, [self._source(table).path for table in tables])
 
     def _source(self, table: str) -> _Source:
         """Where a table lies. It is looked up once, so that a run sees one version of it throughout."""

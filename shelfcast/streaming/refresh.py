@@ -28,7 +28,7 @@ def stream_scale_refresh(
     of the series it touches. Revisions of unknown pairs or days go to ``refused_revisions``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    last_day, keys = settings.observed_end, run.inputs.history_keys()
+    last_day, keys = settings.observed_end, run.inputs.read(schemas.HISTORY)
     arriving = feed(run, schemas.REVISIONS)
 
     def profiled(series: DataFrame, n_revised_cells: Column) -> DataFrame:

@@ -2,11 +2,13 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.cluster import small_frame
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, level_coherence, roll_up, series_catalog
+from shelfcast.operators.hierarchy import KEYS, crowded_items, level_coherence, roll_up, roll_up_history, series_catalog
 
 SCHEMA = ", ".join(f"{key} string" for key in KEYS) + ", units array<bigint>"
 N_DAYS = 40
@@ -27,6 +29,21 @@ def test_roll_up_equals_plain_sums_with_null_keys_and_repeated_pairs(spark, shop
     assert {(row.lvl, row.id): row.n_members for row in found} == {key: len(m) for key, m in plain.members().items()}
 
 
+@pytest.mark.parametrize("most_rows", [20, 99])
+def test_two_steps_give_the_plain_sums_whether_or_not_an_item_is_crowded(spark, shop, most_rows):
+    random = np.random.default_rng(0)
+    choices = [["a", "b", None], ["p", "q"], ["a", None], ["a", "b", None], ["hot"] * 3 + ["x", "y", None]]
+    keys = pd.DataFrame({key: random.choice(np.array(own, object), 60) for key, own in zip(KEYS, choices)})
+    plain = replace(shop, keys=keys, counts=random.integers(-5, 99, (60, 100)))
+    pieces = [(*row, own[n : n + 64].tolist(), n) for row, own in zip(keys.values, plain.counts) for n in (0, 64)]
+    spans = small_frame(spark, pieces, f"{SCHEMA}, offset int").repartition(3)
+    crowded = crowded_items(spans.where("offset = 0"), most_rows)
+    found = {row[:2]: row[2:] for row in roll_up_history(spans, 100, crowded).collect()}
+    sums = plain.series()
+    assert found == {key: (len(rows), list(sums[key])) for key, rows in plain.members().items()}
+    assert crowded == ["hot"] * (most_rows == 20)
+
+
 def test_ids_put_the_state_before_the_item_and_the_item_before_the_store(spark):
     row = spark.createDataFrame([("NO", "NO_1", "TEA", "TEA_1", "TEA_1_001", [1])], SCHEMA)
     assert [series.id for series in series_catalog(row).orderBy("lvl").collect()] == [

@@ -152,3 +152,12 @@ def test_the_extended_file_keeps_the_old_days_and_their_order(spark, shop, tmp_p
     written = read_csv_parts(Path(Table(spark, f"{out}/unit_history").locations[0])).sort_values("id")
     assert list(written.columns) == list(shop.history().columns)
     np.testing.assert_array_equal(written.filter(regex="^d_"), expected)
+
+
+def test_the_row_with_the_least_id_takes_the_whole_change_of_a_repeated_pair(spark, shop, tmp_path):
+    history = shop.history()
+    twin = history[:1].assign(id="a twin", dept_id="ZZZ_1", d_5=7)
+    restated = revisions((1, "TEA_1_001", "NO_1", 5, shop.counts[0, 4] + 10))
+    folder = shop.write(tmp_path, unit_history=pd.concat([history, twin]), count_revisions=restated)
+    changed = frame(ingestion.rollup_incremental_refresh(spark, folder, settings=SETTINGS), "lvl", "id")
+    assert changed.loc[5].reset_index().values.tolist() == [["ZZZ_1_X", 5, 7, 10]]

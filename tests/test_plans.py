@@ -14,7 +14,10 @@ def plan(spark, sample_dir, capsys):
         return capsys.readouterr().out
 
     spark.conf.set("spark.sql.maxMetadataStringLength", 100_000)
+    # An adaptive plan shows which shuffles it reuses only once it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", False)
     yield explain
+    spark.conf.unset("spark.sql.adaptive.enabled")
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
@@ -28,7 +31,12 @@ def test_each_day_is_scanned_once_and_stays_in_the_jvm(plan, job):
 
 
 def test_days_are_not_shuffled_once_a_series_is_unpacked(plan):
-    assert plan("event_demand_lift").count("Exchange hash") == plan("hierarchy_rollup").count("Exchange hash") == 2
+    assert plan("event_demand_lift").count("Exchange hash") == plan("series_scale_profile").count("Exchange hash") == 2
+
+
+def test_the_item_levels_are_shuffled_once_and_the_others_are_summed_from_the_same_shuffle(plan):
+    within_items, above = re.split(r"\n\+- ", plan("hierarchy_rollup").partition("Union")[2].replace("\n      ", "\n"))
+    assert within_items.count("Exchange") == 1 and "ReusedExchange" in above and "FileScan" not in above
 
 
 @pytest.mark.parametrize("job", ["pinball_loss_by_level", "bottom_up_moments", "coherent_quantile_forecast"])
