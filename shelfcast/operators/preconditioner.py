@@ -1,117 +1,172 @@
-"""A preconditioner for least squares over the hierarchy.
+"""The equations of the series above the items, for one run and step, and their preconditioner.
 
-A series pulls on the solution in proportion to its members, so plain conjugate gradients need ever more passes as the
-chain grows. But the hierarchy is the product of two trees, one of goods and one of places, and so are its normal
-equations if every store sells every item. Solving each store's tree and each item's tree is then exact, and it stays
-close when the panel has gaps.
+Each such series pulls on its members with a multiplier: its mean less its sum. All rows of a cell, which is a
+department of a store, feel the same pull, and the items' trees answer it in proportion. That gives one symmetric
+equation per series, which projected conjugate gradients solve (Gould, Hribar and Nocedal, 2001). Only the trees' answer
+takes a pass over the history.
 
-A tree's inverse square root takes one step for each level, from the leaves up: every series that has a mean damps its
-members' gradient ``x`` along one ``axis``, to ``x - axis * sum(axis * x)``. The steps are taken forth and then back,
-which is positive definite on any input. They change how fast the solution is found, never what it is.
+The preconditioner solves the same problem with each department shrunk to one average item. That is exact if every
+store sells every item, and stays close when the panel has gaps, so the passes are few and do not grow with the items.
+It also keeps the pulls equal on cells between which units can move freely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized
-from shelfcast.functions.days import collect_runs, fill_runs
-from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import LEVELS, SERIES, by_day, memberships
-from shelfcast.operators.joins import hot_key_join, shuffle_join
-from shelfcast.sources.files import ScratchFolder
+from shelfcast.errors import CheckError
+from shelfcast.operators.item_trees import NO_ANCHOR
 
-# Each run and step is a problem of its own.
-PROBLEM = ("origin_day", "h")
+# Iterations stop once the error is this small relative to the means, and those of the preconditioner at the second.
+_TOLERANCE, _INNER_TOLERANCE = 1e-12, 1e-12
+_MAX_INNER_ITERATIONS = 100_000
+# The levels above the cells within one store and within one department, from the cells up.
+_STORE_TREE, _DEPARTMENT_TREE = (8, 3), (7, 5)
 
-# The levels within one store and within one item, from the leaves up.
-_STORE_TREE, _ITEM_TREE = (9, 8, 3), (11, 10)
-_SWEEPS = ((_STORE_TREE, _STORE_TREE), (_ITEM_TREE, _ITEM_TREE + _ITEM_TREE[::-1]), (_STORE_TREE, _STORE_TREE[::-1]))
-_LEAF = ("origin_day", "leaf")
 
+class Members(NamedTuple):
+    """Cell ``cells[i]`` lies in series ``series[i]``, which is of level ``levels[i]``."""
 
-class TaskPreconditioner:
-    """For one problem in arrays: row ``rows[i]`` is a member of series ``series[i]``, of level ``levels[i]``."""
+    levels: np.ndarray
+    series: np.ndarray
+    cells: np.ndarray
 
-    def __init__(self, levels: np.ndarray, series: np.ndarray, rows: np.ndarray) -> None:
-        self._steps = {}
-        for tree in (_STORE_TREE, _ITEM_TREE):
-            weight = np.ones(rows.max(initial=-1) + 1)
-            for level in tree:
-                groups, members = series[levels == level], rows[levels == level]
-                mass = np.bincount(groups, weight[members] ** 2)[groups]
-                axis, weight[members] = _step(weight[members], mass)
-                self._steps[level] = groups, members, axis
 
-    def apply(self, gradient: np.ndarray) -> np.ndarray:
-        damped = gradient.astype(float)
-        for _, levels in _SWEEPS:
-            for groups, members, axis in map(self._steps.get, levels):
-                damped[members] -= axis * np.bincount(groups, axis * damped[members])[groups]
-        return damped
+class Multipliers:
+    """The search for the multipliers of the series that have ``means``.
 
+    ``start`` holds each cell's units without any pull. Cells with the same label in ``pools`` exchange units freely,
+    and those labelled ``NO_ANCHOR`` take any number. ``slacks`` has each cell's slack at the three levels of the trees,
+    and ``branches`` numbers its department within the state, and its department.
+    """
 
-class ClusterPreconditioner:
-    """For all problems of the ``taken`` means at once, over any number of distinct history ``rows``.
-
-    The members of a tree's leaf all move alike, so the steps work on the leaves' sums. A window therefore holds only
-    the departments of one store or the states of one item.
+    def __init__(
+        self,
+        means: np.ndarray,
+        members: Members,
+        start: np.ndarray,
+        pools: np.ndarray,
+        slacks: np.ndarray,
+        branches: np.ndarray,
+    ) -> None:
+        self._means = means
+        self._summing = _Sparse(members.series, members.cells, 1.0, (len(means), len(pools)))
+        self._average_items = _AverageItems(self._summing, members, pools, slacks, branches)
+        sums = self._summing.times(start)
+        self._values, self._direction, self._residual = np.zeros(len(means)), np.zeros(len(means)), means - sums
+        self._norm, self._goal = math.inf, _TOLERANCE**2 * (means @ means + sums @ sums)
+        self._turn()
+
+    @property
+    def solved(self) -> bool:
+        return self._norm <= self._goal
+
+    @property
+    def sums(self) -> np.ndarray:
+        return self._means - self._values
+
+    @property
+    def pulls(self) -> np.ndarray:
+        """The pull on each cell so far."""
+        return self._summing.spread(self._values)
+
+    @property
+    def trial_pulls(self) -> np.ndarray:
+        """The pulls to which :meth:`advance` needs the answer of the trees."""
+        return self._summing.spread(self._direction)
+
+    def advance(self, answer: np.ndarray) -> None:
+        if not self.solved:
+            effect = self._direction + self._summing.times(answer)
+            length = self._norm / (self._direction @ effect)
+            self._values, self._residual = self._values + length * self._direction, self._residual - length * effect
+            self._turn()
+
+    def _turn(self) -> None:
+        guess, self._residual = self._average_items.solve(self._residual)
+        previous, self._norm = self._norm, self._residual @ guess
+        self._direction = guess + self._norm / previous * self._direction
+
+
+class _Sparse(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray | float
+    shape: tuple[int, int]
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0]).astype(float)
+
+    def spread(self, vector: np.ndarray) -> np.ndarray:
+        """The product with the transpose."""
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1]).astype(float)
+
+
+class _AverageItems:
+    """Least squares over the cells, in which pools, states and departments resist a change as their slack says."""
+
+    def __init__(
+        self, summing: _Sparse, members: Members, pools: np.ndarray, slacks: np.ndarray, branches: np.ndarray
+    ) -> None:
+        held = np.flatnonzero(pools != NO_ANCHOR)
+        self._summing, self._held, self._pools = summing, held, pools[held]
+        entries, n_rows = [(members.series, members.cells, np.ones(len(members.cells)))], summing.shape[0]
+        below = np.full(len(held), np.inf)
+        for slack, names in zip(slacks[:, held], (self._pools, *branches[:, self._pools])):
+            _, groups = np.unique(names, return_inverse=True)
+            resistance = (1 / np.bincount(groups, slack) - 1 / np.bincount(groups, below)).clip(min=0)
+            entries.append((n_rows + groups, held, np.sqrt(resistance)[groups]))
+            n_rows, below = n_rows + len(resistance), slack
+        self._system = _Sparse(*map(np.concatenate, zip(*entries)), (n_rows, len(pools)))
+        self._damper = _TreeDamper(members, len(pools))
+
+    def solve(self, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The multipliers that would remove a residual, and that residual less the part which moves freely."""
+        left = np.pad(residual, (0, self._system.shape[0] - len(residual)))
+        (units, direction), previous = np.zeros((2, self._system.shape[1])), math.inf
+        for _ in range(_MAX_INNER_ITERATIONS):
+            gradient = self._system.spread(left)
+            damped = self._damper.apply(gradient)
+            norm = gradient @ damped
+            if norm <= _INNER_TOLERANCE**2 * (residual @ residual):
+                return left[: len(residual)], left[: len(residual)] + self._summing.times(self._resisted(units))
+            direction = damped + norm / previous * direction
+            effect = self._system.times(direction)
+            length, previous = norm / (effect @ effect), norm
+            units, left = units + length * direction, left - length * effect
+        raise CheckError(f"reconciling the cells did not converge within {_MAX_INNER_ITERATIONS} iterations")
+
+    def _resisted(self, units: np.ndarray) -> np.ndarray:
+        """Each pool's units shared evenly among its cells, and none where they are free."""
+        even, pools = np.zeros(len(units)), self._pools
+        even[self._held] = np.bincount(pools, units[self._held])[pools] / np.bincount(pools)[pools]
+        return even
+
+
+class _TreeDamper:
+    """Undoes the greater pull of large series, which would slow plain conjugate gradients over the cells.
+
+    The cells' hierarchy is the product of two trees. A tree's inverse square root takes one step for each level, from
+    the cells up: every series damps its members' gradient ``x`` along one ``axis``, to ``x - axis * sum(axis * x)``.
+    The steps are taken forth and then back, which is positive definite on any input.
     """
 
-    def __init__(self, taken: DataFrame, rows: DataFrame, horizon: int) -> None:
-        self._horizon = horizon
-        self._axes = {tree: materialized(_axes(taken, rows, tree)) for tree in (_STORE_TREE, _ITEM_TREE)}
-        self._sweeps = [(tree, levels) for tree, levels in _SWEEPS if not self._axes[tree].isEmpty()]
-
-    def apply(self, gradient: DataFrame, scratch: ScratchFolder) -> DataFrame:
-        """Damp ``pull``, an array of steps for each ``origin_day`` and history row."""
-        for tree, levels in self._sweeps:
-            members = materialized(gradient, scratch).withColumn("leaf", _leaf(tree))
-            joined = hot_key_join(members, self._shifts(members, tree, levels), _LEAF, "pull", "left")
-            shifted = F.transform("pull", lambda pull, index: pull + F.coalesce(F.get("shifts", index), F.lit(0)))
-            gradient = joined.withColumn("pull", shifted).select(gradient.columns)
-        return gradient
-
-    def _shifts(self, members: DataFrame, tree: tuple[int, ...], levels: Sequence[int]) -> DataFrame:
-        """How far the steps of ``levels`` move each member of a leaf."""
-        sums = by_day(sum_arrays(members, _LEAF, ["pull"], self._horizon), "pull").withColumnRenamed("day", "h")
-        leaves = shuffle_join(sums, self._axes[tree], [*_LEAF, "h"]).repartition(*PROBLEM, *LEVELS[tree[-1]])
-        leaves, damped, size = leaves.withColumn("damped", F.col("pull")), F.col("damped"), F.col("n_members")
-        for level in levels:
-            axis = F.col(f"axis_{level}")
-            leaves = leaves.withColumn("damped", damped - size * axis * _series_sum(axis * damped, level))
-        runs = leaves.groupBy(*_LEAF).agg(collect_runs("h", (damped - F.col("pull")) / size).alias("shifts"))
-        return runs.withColumn("shifts", fill_runs("shifts"))
-
-
-def _step(weight: np.ndarray | Column, mass: np.ndarray | Column) -> tuple[np.ndarray | Column, np.ndarray | Column]:
-    """A member's part of the axis and its weight from then on. ``mass`` is the sum of its series' squared weights."""
-    kept = (1 + mass) ** -0.5
-    return weight * ((1 - kept) / mass) ** 0.5, weight * kept
-
-
-def _axes(taken: DataFrame, rows: DataFrame, tree: Sequence[int]) -> DataFrame:
-    """For each problem and leaf, its members' part of the axis at each level, which is 0 where there is no mean."""
-    leaves = rows.groupBy(_leaf(tree).alias("leaf")).agg(F.count("*").alias("size")).select("*", "leaf.*")
-    covered = shuffle_join(memberships(leaves, tree), taken.select(*PROBLEM, *SERIES), SERIES)
-    axes = covered.groupBy(*PROBLEM, *leaves.columns).agg(F.collect_set("lvl").alias("levels"))
-    axes, weight = axes.withColumn("weight", F.lit(1.0)), F.col("weight")
-    for level in tree:
-        mass = _series_sum(F.col("size") * weight**2, level)
-        axes = axes.withColumn("mass", F.when(F.array_contains("levels", level), mass))
-        axis, next_weight = _step(weight, F.col("mass"))
-        axes = axes.withColumns({f"axis_{level}": F.zeroifnull(axis), "weight": F.coalesce(next_weight, weight)})
-    return axes.drop("size", "levels", "weight", "mass")
-
-
-def _leaf(tree: Sequence[int]) -> Column:
-    """The keys of a tree's levels in one value, on which rows with a null key join too."""
-    return F.struct(*dict.fromkeys(key for level in tree for key in LEVELS[level]))
-
-
-def _series_sum(value: Column, level: int) -> Column:
-    return F.sum(value).over(Window.partitionBy(*PROBLEM, *LEVELS[level]))
+    def __init__(self, members: Members, n_cells: int) -> None:
+        self._steps = []
+        for tree in (_STORE_TREE, _DEPARTMENT_TREE):
+            weight = np.ones(n_cells)
+            for level in tree:
+                series, cells = members.series[members.levels == level], members.cells[members.levels == level]
+                mass = np.bincount(series, weight[cells] ** 2)[series]
+                kept = (1 + mass) ** -0.5
+                self._steps.append((series, cells, weight[cells] * ((1 - kept) / mass) ** 0.5))
+                weight[cells] *= kept
+
+    def apply(self, gradient: np.ndarray) -> np.ndarray:
+        damped = gradient.copy()
+        for series, cells, axis in (*self._steps, *reversed(self._steps)):
+            damped[cells] -= axis * np.bincount(series, axis * damped[cells])[series]
+        return damped

@@ -2,45 +2,27 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, scratch_folder, shuffle_width, small_frame
-from shelfcast.errors import CheckError, InputError
-from shelfcast.functions.days import collect_runs, day_range, fill_runs, on_day, total, trailing_days
+from shelfcast.cluster import materialized
+from shelfcast.errors import InputError
+from shelfcast.functions.days import day_range, on_day, total, trailing_days
 from shelfcast.functions.numeric import finite, is_finite, snap_to_zero, whole_numbers
 from shelfcast.operators.aggregates import sum_arrays
+from shelfcast.operators.crossing import solve_crossing
 from shelfcast.operators.forecasts import POINT, RUN, finite_means
-from shelfcast.operators.hierarchy import (
-    ITEM_LEVEL,
-    KEYS,
-    PAIR_LEVEL,
-    SERIES,
-    STATE_ITEM_LEVEL,
-    memberships,
-    roll_up,
-    series_id,
-)
-from shelfcast.operators.joins import hot_key_join, salted_join, shuffle_join
-from shelfcast.operators.preconditioner import PROBLEM, ClusterPreconditioner, TaskPreconditioner
+from shelfcast.operators.hierarchy import ITEM_LEVEL, PAIR_LEVEL, SERIES, STATE_ITEM_LEVEL, memberships, series_id
+from shelfcast.operators.joins import salted_join, shuffle_join
 
-_ITEM = (*PROBLEM, "item_id")
+_ITEM = ("origin_day", "h", "item_id")
 _BRANCH = (*_ITEM, "state")
 
 # Reconciled means smaller than this are rounding noise.
 _ZERO = 1e-7
-# The iterative solver stops once the preconditioned gradient is this small relative to the given means.
-_TOLERANCE = 1e-11
-_MAX_ITERATIONS = 100_000
-_MAX_PROBLEMS = 1_000_000
-# At this many history rows, a problem takes about 600 MB of a task's memory.
-MAX_ROWS_IN_TASK = 500_000
+_MAX_CROSSING_RUNS = 1000
 
 
 def bottom_up(pairs: DataFrame, history_keys: DataFrame, horizon: int) -> DataFrame:
@@ -99,8 +81,8 @@ def least_squares(means: DataFrame, history_keys: DataFrame, horizon: int) -> Da
     """Move the finite means of known series as little as possible, in squared distance, so that they add up.
 
     Each run and step is a problem of its own. A run with means only from the item level down nests like a
-    tree and has a closed form. Higher levels cut across one another, and such runs are solved by conjugate gradients:
-    each problem within a task if the history has at most ``MAX_ROWS_IN_TASK`` rows, and else across the cluster.
+    tree and has a closed form. Higher levels cut across one another, and a few passes over those trees find how hard
+    they pull; see :mod:`shelfcast.operators.crossing`.
     """
     state = F.struct("state_id")
     catalog = memberships(history_keys).groupBy(*SERIES).agg(
@@ -110,16 +92,16 @@ def least_squares(means: DataFrame, history_keys: DataFrame, horizon: int) -> Da
         ((F.col("lvl") == ITEM_LEVEL) | (F.col("lvl") > ITEM_LEVEL) & (F.min(state) == F.max(state))).alias("nests"),
     )
     taken = materialized(shuffle_join(finite_means(means, horizon), catalog, SERIES))
-    crossing = taken.where(~F.col("nests")).select("origin_day").distinct().limit(_MAX_PROBLEMS // horizon + 1)
+    crossing = taken.where(~F.col("nests")).select("origin_day").distinct().limit(_MAX_CROSSING_RUNS + 1)
     origins = [row.origin_day for row in crossing.collect()]
-    if len(origins) * horizon > _MAX_PROBLEMS:
-        raise InputError(f"reconcile at most {_MAX_PROBLEMS // horizon} runs with means above the items at a time")
+    if len(origins) > _MAX_CROSSING_RUNS:
+        raise InputError(f"reconcile at most {_MAX_CROSSING_RUNS} runs with means above the items at a time")
     crosses = F.col("origin_day").isin(origins)
     solved = _solve_item_trees(taken.where(~crosses))
     if origins:
-        rows = materialized(history_keys.distinct())
-        solve = _solve_within_tasks if rows.count() <= MAX_ROWS_IN_TASK else _solve_across_tasks
-        solved = solved.unionByName(solve(taken.where(crosses), rows, horizon), allowMissingColumns=True)
+        split_pairs = catalog.where((F.col("lvl") == PAIR_LEVEL) & ~F.col("nests")).select("id")
+        crossed = solve_crossing(taken, history_keys, split_pairs, origins, horizon)
+        solved = solved.select(crossed.columns).unionByName(crossed)
     return solved.select(
         *POINT, F.col("mean").alias("base_mean"), snap_to_zero(F.col("solution"), _ZERO).alias("reconciled_mean")
     )
@@ -167,108 +149,3 @@ def _solve_item_trees(taken: DataFrame) -> DataFrame:
         at(PAIR_LEVEL, "mean") + F.col("store_pull"),
     )
     return shuffle_join(taken, pulled, _BRANCH).withColumn("solution", solution)
-
-
-def _solve_within_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> DataFrame:
-    """Send each run and step its means and the series of every history row, and solve it there in one pass."""
-    name = F.concat_ws(" ", *SERIES)
-    origins = taken.agg(F.collect_set("origin_day")).first()[0]
-    members = memberships(rows).groupBy(*KEYS).agg(F.collect_list(name).alias("names")).select("names")
-    copies = members.withColumn("origin_day", F.explode(whole_numbers(origins)))
-    copies = copies.withColumn("h", F.explode(day_range(1, horizon)))
-
-    def solve(means: pa.Table, history: pa.Table) -> pa.Table:
-        names = history["names"].combine_chunks()
-        series = pc.index_in(names.flatten(), means["name"].combine_chunks())
-        owners = names.value_parent_indices().filter(series.is_valid()).to_numpy()
-        series = series.drop_null().to_numpy().astype(int)
-        solution = _project(means["mean"].to_numpy(), means["lvl"].to_numpy()[series], series, owners)
-        return means.select([*POINT, "mean"]).append_column("solution", pa.array(solution))
-
-    n_tasks = shuffle_width(taken.sparkSession, len(origins) * horizon)
-    sides = (taken.select(*POINT, "mean", name.alias("name")), copies)
-    given, belonging = (side.repartition(n_tasks, *PROBLEM).groupBy(*PROBLEM) for side in sides)
-    schema = f"{taken.select(*POINT, 'mean').schema.toDDL()}, solution double"
-    return given.cogroup(belonging).applyInArrow(solve, schema)
-
-
-def _project(means: np.ndarray, levels: np.ndarray, series: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sums nearest to ``means``, given that row ``rows[i]`` is in series ``series[i]``, of ``levels[i]``."""
-    preconditioner = TaskPreconditioner(levels, series, rows)
-    residual, direction, previous = means.copy(), np.zeros(len(means)), math.inf
-    for _ in range(_MAX_ITERATIONS):
-        gradient = np.bincount(rows, residual[series])
-        damped = preconditioner.apply(gradient)
-        norm = gradient @ damped
-        if norm <= _TOLERANCE**2 * (means @ means):
-            return means - residual
-        direction = np.bincount(series, damped[rows], len(means)) + norm / previous * direction
-        residual -= norm / (direction @ direction) * direction
-        previous = norm
-    raise CheckError(f"reconciliation did not converge within {_MAX_ITERATIONS} iterations")
-
-
-def _solve_across_tasks(taken: DataFrame, rows: DataFrame, horizon: int) -> DataFrame:
-    """Solve any mix of levels by conjugate gradients on the normal equations (Hestenes and Stiefel, 1952).
-
-    An iteration hands every series' residual down to its members, preconditions the result and sums it back up, for
-    all runs and steps at once. Only a few inner products per run and step are collected, and each iteration frees the
-    one before it.
-    """
-    members = materialized(memberships(rows).withColumn("member", F.hash(*KEYS)))
-    preconditioner = ClusterPreconditioner(taken, rows, horizon)
-    scratch = scratch_folder(taken.sparkSession)
-    state = (
-        taken.groupBy(*RUN)
-        .agg(collect_runs("h", "mean").alias("mean"))
-        .withColumn("mean", fill_runs("mean"))
-        .withColumns({"residual": F.col("mean"), "direction": F.transform("mean", lambda mean: mean * 0)})
-    )
-    previous: dict[tuple[int, int], float] = {}
-    for _ in range(_MAX_ITERATIONS):
-        residuals = state.select(*RUN, F.col("residual").alias("pull"))
-        handed_down = hot_key_join(members, residuals, SERIES, "member")
-        gradient = sum_arrays(handed_down, ["origin_day", *KEYS], ["pull"], horizon)
-        earlier, scratch = scratch, scratch_folder(taken.sparkSession)
-        summed_up = roll_up(preconditioner.apply(gradient, scratch), horizon, ["pull"], by=["origin_day"])
-        state = materialized(shuffle_join(state, summed_up.drop("n_members"), RUN), scratch)
-        earlier.release()
-
-        steps = state.select(*RUN, F.posexplode(F.arrays_zip("mean", "residual", "direction", "pull")))
-        steps = steps.select(*RUN, (F.col("pos") + 1).alias("h"), "col.*").where(F.col("mean").isNotNull())
-        sizes = _step_sizes(steps, previous, horizon)
-        if sizes is None:
-            return steps.withColumn("solution", F.col("mean") - F.col("residual"))
-        state = (
-            state.join(F.broadcast(sizes), "origin_day")
-            .withColumn("direction", F.zip_with("pull", _times("beta", "direction"), lambda new, old: new + old))
-            .withColumn("residual", F.zip_with("residual", _times("alpha", "direction"), lambda old, step: old - step))
-            .drop("pull", "alpha", "beta")
-        )
-    raise CheckError(f"reconciliation did not converge within {_MAX_ITERATIONS} iterations")
-
-
-def _times(left: str, right: str) -> Column:
-    return F.zip_with(left, right, lambda first, second: first * second)
-
-
-def _step_sizes(steps: DataFrame, previous: dict[tuple[int, int], float], horizon: int) -> DataFrame | None:
-    """Each run's step lengths ``alpha`` and momenta ``beta``, or None once every problem is solved.
-
-    ``previous`` holds the squared gradient norms of the last iteration and is updated.
-    """
-    mean, residual, pull, direction = map(F.col, ("mean", "residual", "pull", "direction"))
-    products = (mean * mean, residual * pull, pull * pull, pull * direction, direction * direction)
-    problems = steps.groupBy(*PROBLEM).agg(*map(F.sum, products)).collect()
-    sizes = {problem.origin_day: ([0.0] * horizon, [0.0] * horizon) for problem in problems}
-    solved = True
-    for origin, h, scale, norm, pull_pull, pull_direction, direction_direction in problems:
-        if norm > _TOLERANCE**2 * scale:
-            alphas, betas = sizes[origin]
-            betas[h - 1] = beta = norm / previous.get((origin, h), math.inf)
-            alphas[h - 1] = norm / (pull_pull + 2 * beta * pull_direction + beta**2 * direction_direction)
-            previous[origin, h], solved = norm, False
-    if solved:
-        return None
-    rows = [(origin, alphas, betas) for origin, (alphas, betas) in sizes.items()]
-    return small_frame(steps.sparkSession, rows, "origin_day int, alpha array<double>, beta array<double>")

@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.cluster import scratch_folder, small_frame
-from shelfcast.operators import reconciliation
+from shelfcast import InputError
+from shelfcast.cluster import small_frame
+from shelfcast.operators import crossing, reconciliation
 from shelfcast.operators.hierarchy import KEYS, SERIES, memberships
-from shelfcast.operators.preconditioner import ClusterPreconditioner, TaskPreconditioner
 from tests.support import frame
 
 ORIGIN = 250
@@ -28,9 +28,11 @@ def panel(n_stores, n_items, share=1.0):
 
 
 def ragged_panel():
-    """With gaps, null keys, and an item and a store that each lie in two branches."""
+    """With gaps, null keys, an item and a store that each lie in two branches, and pairs that have several rows."""
     odd = [(None, "s0", "c0", None, "new"), ("st1", "s1", None, "d1", "new"), ("far", "s2", "c2", "d1", "i0")]
-    return panel(5, 12, 0.7) + odd
+    keys = panel(5, 12, 0.7)
+    repeated = [keys[0], ("far", *keys[1][1:]), ("far", *keys[2][1:]), (*keys[3][:3], "other", keys[3][4])]
+    return keys + odd + repeated
 
 
 def members_of(spark, keys):
@@ -40,59 +42,58 @@ def members_of(spark, keys):
     return members.assign(series=members.groupby(list(SERIES)).ngroup())
 
 
-def reconciled(spark, keys, members, share=1.0):
-    """One step of noisy means for a share of the series, reconciled. A second step has no mean at all."""
-    sizes = members.groupby(list(SERIES)).size().sample(frac=share, random_state=0)
-    means = sizes * np.random.default_rng(1).normal(1, 0.2, len(sizes))
-    rows = [(ORIGIN, level, name, [mean]) for (level, name), mean in means.items()]
+def reconciled(spark, keys, members, shares=(1.0,)):
+    """Noisy means for a share of the series, or of each level's, at each step, reconciled. A last step has no mean."""
+    sizes, random = members.groupby(list(SERIES)).size(), np.random.default_rng(1)
+    levels = sizes.index.get_level_values("lvl")
+    chances = np.column_stack([np.broadcast_to(share, 12)[levels - 1] for share in shares])
+    noisy = sizes.to_numpy()[:, None] * random.normal(1, 0.2, chances.shape)
+    means = np.where(random.random(chances.shape) < chances, noisy, np.nan)
+    rows = [(ORIGIN, level, name, own) for (level, name), own in zip(sizes.index, means.tolist())]
     given = small_frame(spark, rows, "origin_day int, lvl int, id string, means array<double>")
-    return frame(reconciliation.least_squares(given, small_frame(spark, keys, KEY_SCHEMA), 2), *SERIES)
+    found = reconciliation.least_squares(given, small_frame(spark, keys, KEY_SCHEMA), len(shares) + 1)
+    found = frame(found, "h", *SERIES)
+    assert len(found) == np.isfinite(means).sum()
+    return [step.droplevel("h") for _, step in found.groupby("h")]
 
 
-def assert_least_squares(found, members):
-    summing = pd.crosstab([members["lvl"], members["id"]], members["row"]).loc[found.index].to_numpy(float)
-    expected = summing @ np.linalg.lstsq(summing, found["base_mean"])[0]
-    np.testing.assert_allclose(found["reconciled_mean"], expected, atol=1e-7)
+def assert_least_squares(steps, members):
+    table = pd.crosstab([members["lvl"], members["id"]], members["row"])
+    for found in steps:
+        summing = table.loc[found.index].to_numpy(float)
+        expected = summing @ np.linalg.lstsq(summing, found["base_mean"])[0]
+        np.testing.assert_allclose(found["reconciled_mean"], expected, atol=1e-7)
 
 
-def test_a_complete_panel_is_solved_across_tasks_by_the_first_pass(spark, monkeypatch):
-    monkeypatch.setattr(reconciliation, "MAX_ROWS_IN_TASK", 0)
-    monkeypatch.setattr(reconciliation, "_MAX_ITERATIONS", 2)
+def test_a_complete_panel_is_solved_by_the_first_pass(spark, monkeypatch):
+    monkeypatch.setattr(crossing, "_MAX_PASSES", 2)
     keys = panel(6, 30)
     members = members_of(spark, keys)
     assert_least_squares(reconciled(spark, keys, members), members)
 
 
-def test_a_ragged_panel_with_missing_means_gets_the_least_squares_solution(spark):
+def test_a_ragged_panel_gets_the_least_squares_solution_whichever_means_are_missing(spark, monkeypatch):
+    monkeypatch.setattr(crossing, "_ROWS_PER_BLOCK", 15)
+    monkeypatch.setattr(crossing, "MAX_PULLS", 400)
     keys = ragged_panel()
     members = members_of(spark, keys)
-    assert_least_squares(reconciled(spark, keys, members, share=0.8), members)
+    only = [np.isin(range(1, 13), levels) for levels in ((1,), (3, 5), (3, 10), (9, 11), (2, 4, 12), range(1, 12))]
+    assert_least_squares(reconciled(spark, keys, members, [1.0, 0.95, 0.8, 0.8, 0.5, 0.5, 0.2, *only]), members)
 
 
 @pytest.mark.parametrize(("n_stores", "n_items"), [(10, 40), (40, 1000)])
-def test_tens_of_passes_suffice_at_a_hundred_times_the_rows(spark, monkeypatch, n_stores, n_items):
-    monkeypatch.setattr(reconciliation, "_MAX_ITERATIONS", 50)
-    members = members_of(spark, panel(n_stores, n_items, 0.8))
-    levels, series, rows = (members[name].to_numpy() for name in ("lvl", "series", "row"))
-    means = np.bincount(series) * np.random.default_rng(1).normal(1, 0.2, series.max() + 1)
-    residual = means - reconciliation._project(means, levels, series, rows)
-    np.testing.assert_allclose(np.bincount(rows, residual[series]), 0, atol=1e-5)
+def test_few_passes_suffice_at_a_hundred_times_the_rows(spark, monkeypatch, n_stores, n_items):
+    monkeypatch.setattr(crossing, "_MAX_PASSES", 25)
+    keys = panel(n_stores, n_items, 0.8)
+    members = members_of(spark, keys)
+    for found in reconciled(spark, keys, members, [1.0, 0.95]):
+        pulls = members.join((found["base_mean"] - found["reconciled_mean"]).rename("pull"), on=list(SERIES))
+        np.testing.assert_allclose(pulls.groupby("row")["pull"].sum(), 0, atol=1e-5)
+        if len(found) == members["series"].nunique():
+            np.testing.assert_allclose(found["reconciled_mean"].groupby("lvl").sum(), found["reconciled_mean"].iloc[0])
 
 
-def test_the_cluster_damps_a_gradient_as_a_single_task_does(spark):
-    keys = ragged_panel()
-    members, random = members_of(spark, keys), np.random.default_rng(2)
-    steps = [members[(random.random(len(members)) < 0.6)[members["series"]]] for _ in range(2)]
-    points = {(ORIGIN, h, row.lvl, row.id) for h, step in enumerate(steps, 1) for row in step.itertuples()}
-    taken = small_frame(spark, points, "origin_day int, h int, lvl int, id string")
-    pulls = random.normal(size=(len(keys), 2))
-    given = [(ORIGIN, row, *key, list(pulls[row])) for row, key in enumerate(keys)]
-    gradient = small_frame(spark, given, f"origin_day int, row int, {KEY_SCHEMA}, pull array<double>")
-
-    preconditioner = ClusterPreconditioner(taken, small_frame(spark, keys, KEY_SCHEMA), 2)
-    damped = preconditioner.apply(gradient, scratch_folder(spark)).orderBy("row").collect()
-    for index, step in enumerate(steps):
-        expected, n_rows = pulls[:, index].copy(), step["row"].max() + 1
-        in_task = TaskPreconditioner(*(step[name].to_numpy() for name in ("lvl", "series", "row")))
-        expected[:n_rows] = in_task.apply(expected[:n_rows])
-        np.testing.assert_allclose([row.pull[index] for row in damped], expected, atol=1e-12)
+def test_more_cells_than_can_be_held_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(crossing, "MAX_PULLS", 3)
+    with pytest.raises(InputError, match="at most 3 departments"):
+        reconciled(spark, panel(4, 4), members_of(spark, panel(4, 4)))

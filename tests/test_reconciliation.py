@@ -15,12 +15,9 @@ ORIGIN = 250
 
 
 @pytest.mark.parametrize(
-    ("levels", "most_rows"),
-    [((10, 11, 12), 8), (range(1, 13), 8), ((1, 3, 10, 12), 7)],
-    ids=["item trees", "all levels within tasks", "crossing levels across tasks"],
+    "levels", [(10, 11, 12), range(1, 13), (1, 3, 10, 12)], ids=["item trees", "all levels", "some crossing levels"]
 )
-def test_reconciled_means_are_the_least_squares_projection(spark, shop, tmp_path, levels, most_rows, monkeypatch):
-    monkeypatch.setattr("shelfcast.operators.reconciliation.MAX_ROWS_IN_TASK", most_rows)
+def test_reconciled_means_are_the_least_squares_projection(spark, shop, tmp_path, levels):
     random = np.random.default_rng(5)
     members = {key: rows for key, rows in shop.members().items() if key[0] in levels}
     means = random.normal(10, 5, (len(members), 10))
