@@ -5,7 +5,14 @@ import sys
 from pyspark import cloudpickle
 
 from shelfcast.errors import CheckError, InputError
-from shelfcast.settings import BoostingSettings, NetworkSettings, ScenarioSettings, Settings, StreamSettings
+from shelfcast.settings import (
+    BoostingSettings,
+    NetworkSettings,
+    ScenarioSettings,
+    Settings,
+    ShardSettings,
+    StreamSettings,
+)
 
 # Task code travels with the task, so executors need only NumPy, pandas and Arrow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,5 +24,6 @@ __all__ = [
     "NetworkSettings",
     "ScenarioSettings",
     "Settings",
+    "ShardSettings",
     "StreamSettings",
 ]

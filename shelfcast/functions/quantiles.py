@@ -1,41 +1,68 @@
-"""The nine forecast quantiles, and expressions that make, check and score them."""
+"""The forecast quantiles, usually nine, and expressions that make, check and score them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
 from shelfcast.functions.numeric import is_finite, non_negative
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """A quantile, held in thousandths so that ranks can be worked out exactly."""
+    """A quantile, held in exact thousandths so that ranks and labels do not depend on rounding."""
 
-    per_mille: int
+    per_mille: int | Decimal
+
+    @classmethod
+    def of(cls, level: Decimal | str) -> Quantile:
+        per_mille = Decimal(level) * 1000
+        return cls(int(per_mille) if per_mille % 1 == 0 else per_mille)
 
     @property
     def level(self) -> float:
-        return self.per_mille / 1000
+        return float(self.per_mille / 1000)
 
     @property
     def label(self) -> str:
-        return f"{self.level:.3f}"
+        """The level with three decimals, or as many more as it has."""
+        return f"{Decimal(self.per_mille).scaleb(-3).normalize():f}".ljust(len("0.000"), "0")
 
     @property
     def column(self) -> str:
-        return f"q{self.per_mille:03d}"
+        return self.label.replace("0.", "q")
 
     @property
     def z(self) -> float:
-        return NormalDist().inv_cdf(self.level)
+        return NormalDist().inv_cdf(self.level) if self.level < 1 else -Quantile(1000 - self.per_mille).z
+
+
+def checked_intervals(intervals: Iterable[float] | float) -> tuple[float, ...]:
+    """One or more percentages, sorted and each once. They must lie strictly between 0 and 100."""
+    percents = sorted(set(intervals if isinstance(intervals, Iterable) else [intervals]))
+    if not percents or not all(0 < percent < 100 for percent in percents):
+        raise InputError(f"give one or more intervals strictly between 0 and 100 percent, not {percents}")
+    return tuple(int(percent) if percent % 1 == 0 else float(percent) for percent in percents)
+
+
+def upper_end(percent: float) -> Quantile:
+    """The quantile at which a central interval ends."""
+    return Quantile.of((100 + Decimal(str(percent))) / 200)
+
+
+def central_quantiles(intervals: Sequence[float]) -> tuple[Quantile, ...]:
+    """The median and both ends of each of the sorted intervals, in rising order."""
+    return tuple(map(upper_end, [*(-percent for percent in reversed(intervals)), 0, *intervals]))
 
 
-# The median and the ends of the central 50, 67, 95 and 99 percent intervals.
-QUANTILES = tuple(Quantile(per_mille) for per_mille in (5, 25, 165, 250, 500, 750, 835, 975, 995))
+USUAL_INTERVALS = (50, 67, 95, 99)
+QUANTILES = central_quantiles(USUAL_INTERVALS)
 QUANTILE_LEVELS = tuple(quantile.level for quantile in QUANTILES)
 
 
@@ -54,9 +81,9 @@ def is_usable(values: Column | str) -> Column:
     return F.coalesce((F.array_size(values) == len(QUANTILES)) & F.forall(values, is_finite), F.lit(False))
 
 
-def rescaled(values: Column, scale: Column) -> Column:
-    """Nine quantiles, each multiplied by ``scale``."""
-    return F.array(*(values[index] * scale for index in range(len(QUANTILES))))
+def rescaled(values: Column, scale: Column, quantiles: Sequence[Quantile] = QUANTILES) -> Column:
+    """An array of quantiles, each multiplied by ``scale``."""
+    return F.array(*(values[index] * scale for index in range(len(quantiles))))
 
 
 def repaired(values: Column | str) -> Column:
@@ -64,9 +91,9 @@ def repaired(values: Column | str) -> Column:
     return F.sort_array(F.transform(values, non_negative))
 
 
-def quantile_columns(values: Column) -> list[Column]:
-    """An array of nine quantiles as the columns ``q005`` to ``q995``."""
-    return [values[index].alias(quantile.column) for index, quantile in enumerate(QUANTILES)]
+def quantile_columns(values: Column, quantiles: Sequence[Quantile] = QUANTILES) -> list[Column]:
+    """An array of quantiles as columns, such as ``q005`` to ``q995``."""
+    return [values[index].alias(quantile.column) for index, quantile in enumerate(quantiles)]
 
 
 def quantile_rows(values: Column) -> Column:

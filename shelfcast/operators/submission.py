@@ -21,8 +21,6 @@ from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.ordering import top_per_group
 from shelfcast.settings import Settings
 
-ROWS_PER_SERIES = len(QUANTILES) * len(FORECAST_SPLITS)
-
 # The two orders that a file can have within its validation and evaluation blocks.
 BY_LEVEL = ("lvl", "series_id", "quantile")
 BY_ID = ("id", "lvl")
@@ -84,7 +82,7 @@ def predicted_rows(series: DataFrame, predictions: DataFrame, settings: Settings
     complete = shuffle_join(fallbacks, packed, SERIES, "left").withColumn("steps", fill_runs("steps"))
     horizon, fallback = settings.horizon, F.col("fallbacks")[F.col("block")]
     values = F.transform(day_range(1, horizon), lambda h: F.coalesce(_predicted(h, horizon), fallback))
-    return _lay_out(_per_quantile(_per_split(complete)).withColumn("values", values), horizon)
+    return _lay_out(_per_quantile(_per_split(complete), settings.quantiles).withColumn("values", values), horizon)
 
 
 def _per_quantile(rows: DataFrame, quantiles: Sequence[Quantile] = QUANTILES) -> DataFrame:
@@ -152,20 +150,22 @@ def audit_columns(rows: DataFrame, horizon: int, by: Sequence[str]) -> DataFrame
     return audited.withColumn("all_non_negative", F.col("n_missing") + F.col("n_negative") == 0)
 
 
-def require_complete(rows: DataFrame, n_series: int, horizon: int, allow_negative: bool = False) -> None:
+def require_complete(
+    rows: DataFrame, n_series: int, horizon: int, allow_negative: bool = False, n_quantiles: int = len(QUANTILES)
+) -> None:
     """Raise :class:`CheckError` unless each of ``n_series`` series has all its rows and every value is sound."""
-    values = F.array(*step_columns(horizon))
+    values, n_rows = F.array(*step_columns(horizon)), n_quantiles * len(FORECAST_SPLITS)
     sound = F.forall(values, is_finite) & (F.lit(allow_negative) | (F.array_min(values) >= 0))
     per_series = rows.groupBy("lvl", "series_id").agg(
         F.count("*").alias("n_rows"), F.count_if(~sound).alias("n_unsound")
     )
     found, incomplete, unsound = per_series.agg(
-        F.count("*"), F.count_if(F.col("n_rows") != ROWS_PER_SERIES), F.count_if(F.col("n_unsound") > 0)
+        F.count("*"), F.count_if(F.col("n_rows") != n_rows), F.count_if(F.col("n_unsound") > 0)
     ).first()
     if found != n_series or incomplete or unsound:
         raise CheckError(
             f"the quantile file has {found} of {n_series} series; {incomplete} do not have "
-            f"{ROWS_PER_SERIES} rows and {unsound} have missing or forbidden values"
+            f"{n_rows} rows and {unsound} have missing or forbidden values"
         )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.functions.days import collect_runs, on_day
-from shelfcast.functions.quantiles import Quantile, gaussian_quantile
+from shelfcast.functions.quantiles import central_quantiles, checked_intervals, gaussian_quantile, upper_end
 from shelfcast.models import boosted
 from shelfcast.operators import submission
 from shelfcast.operators.aggregates import sum_arrays
@@ -32,16 +32,18 @@ def forecast_groupings(
     settings: Settings = DEFAULTS,
     groupings: Sequence[Grouping] = tuple(LEVELS.values()),
     priced: Sequence[Grouping] = tuple(LEVELS[level] for level in PRICED_LEVELS),
-    intervals: Collection[int] = (50, 67, 95, 99),
+    intervals: Collection[float] | None = None,
 ) -> DataFrame:
     """Roll up, price, fit and forecast the series of any groupings of the hierarchy keys, with any central intervals.
 
     A grouping is a tuple of keys. Those that are also among ``priced`` get their mean shelf price as a feature, and
-    those with ``state_id`` their state's benefit days. Intervals are whole percentages. The median and both ends of
-    each are stored as the CSV ``submission``. Returns a row per series, step and interval beside that day's sales.
+    those with ``state_id`` their state's benefit days. Intervals are percentages, by default those of the settings. The
+    median and both ends of each are stored as the CSV ``submission``. Returns a row per series, step and interval
+    beside that day's sales; ``interval_pct`` is an integer unless an interval has a fraction.
     """
     levels = dict(enumerate(dict.fromkeys(map(tuple, groupings)), start=1))
-    _require_valid(levels.values(), priced, intervals)
+    _require_valid(levels.values(), priced)
+    intervals = settings.intervals if intervals is None else checked_intervals(intervals)
     run = Run(spark, input_dir, output_dir, settings, calendar_end=settings.observed_end)
     with_price = {level: keys for level, keys in levels.items() if keys in map(tuple, priced)}
     stamp = run.stamp((schemas.HISTORY, schemas.CALENDAR, schemas.PRICES), settings, levels, with_price)
@@ -53,10 +55,9 @@ def forecast_groupings(
         return boosted.forecast_steps(fits, {"variance": settings.variance_mode}).where(F.col("h") <= settings.horizon)
 
     steps = run.table("grouped_forecasts").ensure(stamp, fit).read()
-    upper_ends = {percent: Quantile(500 + 5 * percent) for percent in sorted(map(int, intervals))}
-    _write_file(run, steps, upper_ends.values())
+    _write_file(run, steps, intervals)
 
-    ends = (F.struct(F.lit(percent).alias("interval_pct"), F.lit(q.z).alias("z")) for percent, q in upper_ends.items())
+    ends = (F.struct(F.lit(pct).alias("interval_pct"), F.lit(upper_end(pct).z).alias("z")) for pct in intervals)
     day, sigma = F.col("h") + settings.train_end, F.sqrt("variance")
     return shuffle_join(steps, series, SERIES).select("*", F.inline(F.array(*ends))).select(
         F.elt("lvl", *(F.lit(",".join(keys)) for keys in levels.values())).alias("grouping_keys"),
@@ -82,13 +83,13 @@ def custom_hierarchy_forecast(
     return forecast_groupings(spark, input_dir, output_dir, settings=settings, **choices)
 
 
-def _require_valid(groupings: Collection[Grouping], priced: Sequence[Grouping], intervals: Collection[int]) -> None:
+def _require_valid(groupings: Collection[Grouping], priced: Sequence[Grouping]) -> None:
     for kind, chosen, allowed in (("grouping", groupings, KEYS), ("priced grouping", priced, PRICED_KEYS)):
         unknown = {key for keys in chosen for key in keys} - set(allowed)
         if unknown:
             raise InputError(f"a {kind} may use the keys {list(allowed)}, not {sorted(unknown)}")
-    if not groupings or not intervals or any(percent not in range(1, 100) for percent in intervals):
-        raise InputError("give at least one grouping, and intervals that are whole percentages between 0 and 100")
+    if not groupings:
+        raise InputError("give at least one grouping")
 
 
 def _priced_series(run: Run, levels: dict[int, Grouping], with_price: dict[int, Grouping]) -> DataFrame:
@@ -100,8 +101,8 @@ def _priced_series(run: Run, levels: dict[int, Grouping], with_price: dict[int,
     return with_daily_prices(series, series_prices(run.inputs.read(schemas.PRICES), with_price), run.calendar)
 
 
-def _write_file(run: Run, steps: DataFrame, upper_ends: Collection[Quantile]) -> None:
-    quantiles = [*(Quantile(1000 - end.per_mille) for end in upper_ends), Quantile(500), *upper_ends]
+def _write_file(run: Run, steps: DataFrame, intervals: Sequence[float]) -> None:
+    quantiles = central_quantiles(intervals)
     arrays = (collect_runs("h", name)["value"].alias(f"{name}s") for name in ("mean", "variance"))
     rows = submission.gaussian_rows(steps.groupBy(*SERIES).agg(*arrays), run.settings.horizon, quantiles=quantiles)
     run.csv_table("submission").replace(submission.as_file(rows, run.settings.horizon, submission.BY_LEVEL))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from shelfcast.functions.quantiles import USUAL_INTERVALS, Quantile, central_quantiles, checked_intervals
 
 VARIANCE_MODES = ("default", "inverse")
 
@@ -16,8 +18,27 @@ class BoostingSettings:
     # A feature with more distinct values than this is cut at its quantiles. With None it is split between all of them,
     # which lets a tree take the noise of the very last days for a new level.
     max_bins: int | None = 256
-    # Series are fitted and saved in waves of about this many, so that a stop loses only the waves in flight.
-    series_per_wave: int = 400
+    # Series are fitted and saved in waves of this many for each core of the cluster, a minute or two of work. A stop
+    # loses only the wave in flight. It changes no fit, so stored fits stay valid when it changes.
+    series_per_core: int = field(default=500, repr=False)
+
+
+@dataclass(frozen=True)
+class ShardSettings:
+    """How the training rows of all series are dealt to shards. Their number changes the trained network."""
+
+    # A shard must be cheap to repeat, yet hold enough rows to learn from.
+    most_rows: int = 1_000_000
+    least_rows: int = 10_000
+    # Within those bounds there are this many.
+    count: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.most_rows, self.least_rows, self.count) < 1:
+            raise ValueError("the sizes and the count of the shards must be at least 1")
+
+    def count_for(self, n_rows: int) -> int:
+        return max(1, min(self.count, n_rows // self.least_rows), -(-n_rows // self.most_rows))
 
 
 @dataclass(frozen=True)
@@ -37,6 +58,7 @@ class NetworkSettings:
     steps_per_average: int = 500
     max_epochs: int = 20
     seed: int = 0
+    shards: ShardSettings = ShardSettings()
 
     def __post_init__(self) -> None:
         sizes = (self.depth, self.width, self.embedding_size, self.batch_size, self.steps_per_average, self.max_epochs)
@@ -97,6 +119,9 @@ class Settings:
     variance_mode: str = "default"
     # In the per-series forecaster's file, the evaluation block repeats the validation block unless this is set.
     forecast_both_blocks: bool = False
+    # Both forecasters give the median and the ends of these central intervals, in percent. The jobs that read stored
+    # runs, and the baselines, keep to the nine usual quantiles.
+    intervals: tuple[float, ...] = USUAL_INTERVALS
     boosting: BoostingSettings = BoostingSettings()
     network: NetworkSettings = NetworkSettings()
     scenarios: ScenarioSettings = ScenarioSettings()
@@ -112,6 +137,11 @@ class Settings:
             )
         if self.variance_mode not in VARIANCE_MODES:
             raise ValueError(f"variance_mode must be one of {VARIANCE_MODES}, not {self.variance_mode!r}")
+        object.__setattr__(self, "intervals", checked_intervals(self.intervals))
+
+    @property
+    def quantiles(self) -> tuple[Quantile, ...]:
+        return central_quantiles(self.intervals)
 
     @property
     def observed_end(self) -> int:

@@ -43,6 +43,15 @@ def test_unknown_keys_and_impossible_intervals_are_refused(spark, shop_dir, choi
         groupings.forecast_groupings(spark, shop_dir, settings=SETTINGS, **choice)
 
 
+def test_an_interval_may_have_a_fraction(spark, shop_dir, out):
+    choices = {"groupings": [()], "priced": [], "intervals": (99.5, 50)}
+    found = frame(groupings.forecast_groupings(spark, shop_dir, out, settings=SETTINGS, **choices), "interval_pct", "h")
+    wide, z = found.loc[99.5], NormalDist().inv_cdf(0.9975)
+    np.testing.assert_allclose(wide["upper_bound"] - wide["mean"], z * wide["variance"] ** 0.5)
+    ids = read_csv_parts(Table(spark, f"{out}/submission").locations[0])["id"]
+    assert list(ids[:5]) == [f"Total_X_{label}_validation" for label in "0.0025 0.250 0.500 0.750 0.9975".split()]
+
+
 def test_a_sales_file_brings_its_own_days_in_any_order(spark, shop, tmp_path, out, caplog):
     history = shop.with_counts(shop.counts[:, :70]).history().rename(columns={"d_7": "d_007"})
     history.assign(sold_7=1, d_x=2).iloc[:, ::-1].to_csv(tmp_path / "sales.csv", index=False)

@@ -151,7 +151,7 @@ def test_the_next_run_trains_on_the_appended_days_up_to_the_end_of_the_calendar(
 
 def test_a_rerun_does_only_what_is_asked_for_or_out_of_date(spark, shop_dir, finished, stored):
     def rewritten(**options):
-        tables = ("series", "training_features", "series_fits/wave_0", "forecasts", "submission")
+        tables = ("series", "training_features", "series_fits", "forecasts", "submission")
         before = {name: stored(name).version for name in tables}
         per_series.gaussian_forecast_end_to_end(spark, shop_dir, finished, **{"settings": SETTINGS} | options)
         return [name for name in tables if stored(name).version != before[name]]
@@ -160,19 +160,21 @@ def test_a_rerun_does_only_what_is_asked_for_or_out_of_date(spark, shop_dir, fin
     assert rewritten(stage="submission") == ["submission"]
     assert rewritten(settings=replace(SETTINGS, variance_mode="inverse")) == ["forecasts", "submission"]
     assert rewritten() == ["forecasts", "submission"]
+    assert rewritten(settings=replace(SETTINGS, intervals=(80,))) == rewritten() == ["submission"]
 
 
-def test_stops_row_order_and_later_sales_change_nothing(spark, shop, forecasts, tmp_path, out):
+def test_stops_row_order_and_later_sales_change_nothing(spark, shop, forecasts, tmp_path, out, monkeypatch):
     counts = shop.counts.copy()
     counts[:, TRAIN_END:] = 99
     history = shop.with_counts(counts).history()
     folder = shop.write(tmp_path, unit_history=history[::-1], weekly_prices=shop.prices[::-1])
-    settings = replace(SETTINGS, boosting=replace(SETTINGS.boosting, series_per_wave=8))
-    with stopped_before("series_fits/wave_2"):
+    settings = replace(SETTINGS, boosting=replace(SETTINGS.boosting, series_per_core=4))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with stopped_before("series_fits", commits_allowed=2):
         per_series.boosted_mean_variance_forecast(spark, folder, out, settings=settings)
-    assert [Table(spark, f"{out}/series_fits/wave_{wave}").version for wave in range(3)] == [1, 1, 0]
-    resumed = per_series.boosted_mean_variance_forecast(spark, folder, out, settings=settings)
-    assert {Table(spark, f"{out}/series_fits/wave_{wave}").version for wave in range(6)} == {1}
+    finished_waves = Table(spark, f"{out}/series_fits").parts
+    resumed = per_series.boosted_mean_variance_forecast(spark, folder, out, settings=SETTINGS)
+    assert len(finished_waves) == 2 and Table(spark, f"{out}/series_fits").parts[:-1] == finished_waves
     assert frame(resumed, "lvl", "id", "h").equals(forecasts)
 
 
