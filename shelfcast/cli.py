@@ -23,12 +23,13 @@ from shelfcast.plans import (
     per_series,
     pooled,
     publishing,
+    sales_file,
 )
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources.tables import Table
 from shelfcast.streaming import refresh, till_feed
 
-_BATCH = (ingestion, exploration, per_series, groupings, baselines, pooled, network, publishing, evaluation)
+_BATCH = (ingestion, exploration, per_series, groupings, baselines, pooled, network, sales_file, publishing, evaluation)
 _STREAMING = (till_feed, refresh)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
