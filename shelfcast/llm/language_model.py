@@ -38,8 +38,9 @@ _SCORES = (
 @dataclass(frozen=True)
 class NgramSettings:
     order: int = 3
-    # A history that was seen this often trusts its own counts as much as those of the next shorter history.
-    strength: float = 1000.0
+    # A history that was seen this often trusts its own counts as much as those of the next shorter history. The best
+    # value rises with the corpus: about 30 for 2 MB of text and 200 for 20 MB. See :func:`compare_strengths`.
+    strength: float = 200.0
     # Phrases with the same fingerprint share their counts. A lookup meets such a clash with a chance of the distinct
     # phrases over 2 ** phrase_bits: with 56 bits, one in 10 ** 8 for 3 GB of text and one in 10 ** 4 for 30 TB. With
     # 128, no two phrases of any corpus are likely to clash, for over twice the shuffle. Words get 64 bits, or 128 if
