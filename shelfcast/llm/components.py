@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized, scratch_folder
+from shelfcast.llm.batches import bounded_lists
 from shelfcast.operators.joins import ROWS_PER_SALT, hot_key_join
 
+# The edges that a task contracts at once.
+_BATCH_BYTES = 16 << 20
+
 
 def component_roots(links: DataFrame, edges_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """For links between two columns of numbers: each ``node`` but the least of its component, and that ``root``.
 
     A node's neighbours are only ever reduced to their minimum, before the shuffle, or joined with it row by row. For
     that join, a hub's edges are salted into lots of about ``edges_per_salt``, so one giant component crowds no task.
-    Every pass is stored in shared storage, and frees the one before it.
+    Each task also contracts the edges that it happens to hold, which saves passes. Every pass is stored in shared
+    storage, and frees the one before it.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"), F.lit(True).alias("moved"))
+    ends = [F.col(name).cast("long") for name in links.columns]
     scratch = scratch_folder(links.sparkSession)
-    edges = materialized(edges.where(F.col("node") != F.col("root")).distinct(), scratch)
-    while not edges.where("moved").isEmpty():
+    edges = materialized(_contracted(links.select(F.greatest(*ends), F.least(*ends))), scratch)
+    while not _all_stars(edges):
         earlier, scratch = scratch, scratch_folder(links.sparkSession)
-        for step in (_large_star, _small_star):
-            edges = materialized(step(edges, edges_per_salt), scratch)
+        edges = materialized(_large_star(edges, edges_per_salt), scratch)
+        edges = materialized(_contracted(_small_star(edges, edges_per_salt)), scratch)
         earlier.release()
-    return edges.drop("moved")
+    return edges
 
 
 def with_least_neighbour(edges: DataFrame, end: str, edges_per_salt: int) -> DataFrame:
@@ -36,14 +44,35 @@ def with_least_neighbour(edges: DataFrame, end: str, edges_per_salt: int) -> Dat
 
 def _large_star(edges: DataFrame, edges_per_salt: int) -> DataFrame:
     """Point each edge at the least neighbour of its lower end."""
-    joined = with_least_neighbour(edges, "root", edges_per_salt)
-    return joined.select("node", F.coalesce("least", "root").alias("root"), F.isnotnull("least").alias("moved"))
+    return with_least_neighbour(edges, "root", edges_per_salt).select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame, edges_per_salt: int) -> DataFrame:
     """Point each node, and all its lower neighbours, at the least of them."""
-    joined = with_least_neighbour(edges, "node", edges_per_salt)
-    moves = F.col("root") != F.col("least")
-    node = F.when(moves, F.col("root")).otherwise(F.col("node"))
-    moved = joined.select(node.alias("node"), F.col("least").alias("root"), (F.col("moved") | moves).alias("moved"))
-    return moved.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    node = F.when(F.col("root") != F.col("least"), F.col("root")).otherwise(F.col("node"))
+    return with_least_neighbour(edges, "node", edges_per_salt).select(node.alias("node"), F.col("least").alias("root"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
+    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("degree"))
+    return degrees.where((F.col("is_upper") == 1) & (F.col("degree") > 1)).isEmpty()
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace each bounded lot of distinct edges by stars with the same components."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in bounded_lists(batches, lambda batch: batch.nbytes, _BATCH_BYTES):
+            nodes, ends = np.unique(np.array(pa.concat_batches(lot).columns), return_inverse=True)
+            roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            others = np.flatnonzero(roots != np.arange(len(nodes)))
+            yield pa.record_batch({"node": nodes[others], "root": nodes[roots[others]]})
+
+    return edges.toDF("node", "root").distinct().mapInArrow(contract, "node long, root long")

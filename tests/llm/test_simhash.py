@@ -118,7 +118,7 @@ def test_correlated_bits_share_a_part_and_parts_widen_with_the_corpus():
     assert [pigeonhole.part_count(n, 2) for n in (10**5, 10**10)] == [3, 2]
 
 
-def test_a_long_path_and_a_hub_are_each_one_component(spark):
+def test_a_long_path_and_a_hub_are_each_one_component(spark, many_partitions):
     links = [(n, n + 1) for n in range(100)] + [(9000, n) for n in range(1000, 3000)] + [(-5, -5), (1, 0)]
     expected = [(n, 0) for n in range(1, 101)] + [(n, 1000) for n in [*range(1001, 3000), 9000]]
     assert bag(component_roots(small_frame(spark, links, "a long, b long"))) == bag(expected)
