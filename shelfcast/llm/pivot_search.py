@@ -243,10 +243,10 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
 
 def _wave_bounds(n_vectors: int, k: int, vectors_per_block: int) -> list[int]:
-    """The vectors that precede each wave. The first covers just enough to give every query a k-th best score."""
-    bounds = [0, 2 * k]
+    """The vectors before each wave. The first covers a block's worth, and gives every query a k-th best score."""
+    bounds = [0, max(2 * k, vectors_per_block)]
     while bounds[-1] < n_vectors:
-        bounds.append(_WAVE_GROWTH * max(bounds[-1], vectors_per_block))
+        bounds.append(_WAVE_GROWTH * bounds[-1])
     return bounds
 
 
