@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -48,6 +49,16 @@ def bounded_lists(items: Iterable[Item], size: Callable[[Item], int], max_bytes:
         yield held
 
 
+def slices(text: bytes, separator: re.Pattern[bytes], least_bytes: int) -> Iterator[bytes]:
+    """A text in parts, each of which ends before the first separator beyond its ``least_bytes``."""
+    start = 0
+    while start < len(text):
+        found = separator.search(text, start + least_bytes)
+        stop = found.start() if found else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def record_batch(schema: str) -> Callable[[Iterable[Sequence]], pa.RecordBatch]:
     """A function for tasks that makes a batch of the given columns from rows."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

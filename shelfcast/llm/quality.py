@@ -7,6 +7,7 @@ Rae et al., "Scaling Language Models" (2021), without those that hold for Englis
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, NamedTuple
@@ -18,9 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import corpus
+from shelfcast.llm.batches import slices
 
 SAMPLE_ROWS = 2000
 
+_BYTES_AT_ONCE = 1 << 20
+_LINE_FEED = re.compile(b"\n")
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and code not in _WHITE_SPACE)
@@ -47,29 +51,35 @@ def _count_words(text: bytes, ignored: bytes = b"") -> int:
     return outline.count(b" x") + outline.startswith(b"x")
 
 
-class Pieces(NamedTuple):
-    """The words or lines of a text as numbers, which takes a few bytes for each however long the text is."""
+class Words(NamedTuple):
+    """The words of a text as numbers, which takes a few bytes for each however long the text is."""
 
     codes: np.ndarray
     distinct: pa.StringArray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, text: bytes, split: Callable[[pa.Array], pa.ListArray]) -> Pieces:
-        coded = split(pa.array([text] if text else [], pa.binary()).view(pa.string())).values.dictionary_encode()
+    def of(cls, text: bytes) -> Words:
+        texts = pa.array(filter(None, [text.strip()]), pa.binary()).view(pa.string())
+        coded = pc.ascii_split_whitespace(texts).values.dictionary_encode()
         codes = coded.indices.to_numpy()
         return cls(codes, coded.dictionary, np.bincount(codes))
 
-    def counts_where(self, test: Callable[[pa.Array], pa.BooleanArray]) -> np.ndarray:
-        """How often each distinct piece occurs that passes a test."""
-        return self.counts[test(self.distinct).to_numpy(zero_copy_only=False)]
+    def count_where(self, test: Callable[[pa.Array], pa.BooleanArray]) -> int:
+        return self.counts @ test(self.distinct).to_numpy(zero_copy_only=False)
 
 
-def _has_word(lines: pa.Array) -> pa.BooleanArray:
-    return pc.binary_length(pc.ascii_trim_whitespace(lines)).cast(pa.bool_())
+def _count_lines(text: bytes) -> tuple[int, int]:
+    """The number of lines, and that of distinct ones."""
+    n_lines, distinct = 0, []
+    for part in slices(text, _LINE_FEED, _BYTES_AT_ONCE):
+        lines = list(filter(bytes.strip, part.split(b"\n")))
+        n_lines += len(lines)
+        distinct.append(pa.array(list(set(lines)), pa.binary()))
+    return n_lines, len(pa.chunked_array(distinct).unique()) if len(distinct) > 1 else sum(map(len, distinct))
 
 
-def _repeat_words(words: Pieces) -> int:
+def _repeat_words(words: Words) -> int:
     """The number of words that lie in a three-word window which occurs more than once."""
     codes, n_distinct = words.codes, len(words.distinct)
     windows = codes[:-2] * np.int64(n_distinct)
@@ -89,17 +99,17 @@ def _repeat_words(words: Pieces) -> int:
 
 # Words are runs of anything but ASCII white space, and lines are those between line feeds that hold a word.
 SIGNALS: dict[str, Callable[[Signals], Any]] = {
-    "words": lambda s: Pieces.of(s["text"].strip(), pc.ascii_split_whitespace),
-    "line_counts": lambda s: Pieces.of(s["text"], lambda text: pc.split_pattern(text, "\n")).counts_where(_has_word),
+    "words": lambda s: Words.of(s["text"]),
+    "line_counts": lambda s: _count_lines(s["text"]),
     "n_words": lambda s: _count_words(s["text"]),
     "word_chars": lambda s: len(s["text"].decode(errors="replace")) - _count_of(_WHITE_SPACE, s["text"]),
     "n_symbols": lambda s: _count_of(_SYMBOLS, s["text"]),
-    "n_lines": lambda s: s["line_counts"].sum(),
-    "n_dup_lines": lambda s: s["n_lines"] - len(s["line_counts"]),
+    "n_lines": lambda s: s["line_counts"][0],
+    "n_dup_lines": lambda s: s["n_lines"] - s["line_counts"][1],
     "n_repeat_words": lambda s: _repeat_words(s["words"]),
     # Any character beyond ASCII is taken for a letter.
     "n_lettered_words": lambda s: _count_words(s["text"], _ASCII_NON_LETTERS),
-    "n_capital_words": lambda s: s["words"].counts_where(pc.ascii_is_upper).sum(),
+    "n_capital_words": lambda s: s["words"].count_where(pc.ascii_is_upper),
     "n_top_word": lambda s: s["words"].counts.max(initial=0),
 }
 

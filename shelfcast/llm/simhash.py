@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized
 from shelfcast.llm import corpus
+from shelfcast.llm.batches import slices
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.corpus import CONTENT_KEY
 from shelfcast.llm.pigeonhole import BITS, near_links
@@ -23,7 +24,7 @@ HASH_SEED = 42
 
 # So many bytes hold fewer words than a 16-bit counter can count.
 _BYTES_AT_ONCE = 1 << 16
-_WORD_END = re.compile(rb"\s|\Z")
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -42,11 +43,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     """The shingles of one bounded slice of the text after another."""
-    words, start, n_words = [], 0, 0
-    while start < len(text):
-        stop = _WORD_END.search(text, start + _BYTES_AT_ONCE).start()
-        new = text[start:stop].lower().split()
-        words, start, n_words = words[max(0, len(words) - size + 1) :] + new, stop, n_words + len(new)
+    words, n_words = [], 0
+    for part in slices(text, _WHITE_SPACE, _BYTES_AT_ONCE):
+        new = part.lower().split()
+        words, n_words = words[max(0, len(words) - size + 1) :] + new, n_words + len(new)
         yield map(b" ".join, zip(*(islice(words, first, None) for first in range(size))))
     if 0 < n_words < size:
         yield iter([b" ".join(words)])

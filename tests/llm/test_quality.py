@@ -47,10 +47,11 @@ def plain_counts(text):
 
 @settings(deadline=None, max_examples=400)
 @given(st.text(" \n\t\x0b\x1f\xa0aB#7é", max_size=60), st.sampled_from([1, 1 << 21]))
-def test_counts_on_arrays_equal_those_on_lists(text, most_packed):
+def test_counts_on_arrays_equal_those_on_lists(text, limit):
     signals, expected = Signals(text=text.encode()), plain_counts(text)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(quality, "_MOST_PACKED_WORDS", most_packed)
+        patch.setattr(quality, "_MOST_PACKED_WORDS", limit)
+        patch.setattr(quality, "_BYTES_AT_ONCE", limit)
         assert {name: signals[name] for name in expected} == expected
 
 
