@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized, scratch_folder
+from shelfcast.cluster import materialized
 from shelfcast.operators.ordering import top_per_group
-from shelfcast.sources.files import ScratchFolder
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,8 +16,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The columns of :func:`content_key`.
 CONTENT_KEY = ("id_key", "text_key")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -83,24 +78,19 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialized(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def distilled(rows: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
-    """Store the result of a heavy plan, and have Spark free the plan's shuffle files as soon as it is done."""
-    folder = (scratch or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex
-    with freeing_shuffles(rows) as own:
-        own.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def freeing_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
-    """The same rows in a session of their own, which has the caller's settings but keeps no shuffle files."""
-    spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        if own.conf.isModifiable(name) or not name.startswith("spark."):
-            own.conf.set(name, value)
-    own.conf.set(_SHUFFLE_CLEANUP, True)
-    rows.createGlobalTempView(view)
-    try:
-        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+def distilled(rows: DataFrame) -> DataFrame:
+    """Store the small result of a heavy plan, and free the plan's shuffle files."""
+    stored = materialized(rows)
+    free_shuffles(rows.sparkSession)
+    return stored
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of finished jobs now.
+
+    It does so whenever their plans are collected as garbage, which it otherwise asks for only every half hour. Shuffles
+    that anything still refers to stay, and no setting changes.
+    """
+    # A plan that has only just run outlives the first collection.
+    for _ in range(2):
+        spark._jvm.java.lang.System.gc()

@@ -63,8 +63,8 @@ def exchange_counts(requests: DataFrame, network: Butterfly) -> tuple[DataFrame,
         return spark.read.schema(_RELAYED).parquet(scratch / f"hop{hop}").where(F.col("kind") == kind).drop("kind")
 
     for hop in range(1, network.n_hops):
-        with corpus.freeing_shuffles(_relayed(requests, network, hop)) as relayed:
-            relayed.write.parquet(scratch / f"hop{hop}", partitionBy="kind")
+        _relayed(requests, network, hop).write.parquet(scratch / f"hop{hop}", partitionBy="kind")
+        corpus.free_shuffles(spark)
         scratch.remove(f"hop{hop - 1}/kind={_ONWARD}")
         requests = stored(hop, _ONWARD)
     replies = corpus.distilled(network.delivered(requests).applyInArrow(_answer, f"{_REPLY}, n_seen long"))

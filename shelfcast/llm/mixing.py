@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import small_frame
+from shelfcast.cluster import materialized, small_frame
 from shelfcast.errors import InputError
 from shelfcast.llm import corpus
 from shelfcast.llm.prefix_sums import with_prefix_sums
@@ -78,7 +78,7 @@ def mix_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
     cuts = budgets.join(last.agg(F.max(F.struct("key", "words", "size")).alias("cut")), "source_number", "left")
 
     rows = documents.where(corpus.text().rlike(corpus.WORD)).select(corpus.whole_row(), *_keys(mixture))
-    rows = _with_source_facts(rows, corpus.distilled(cuts))
+    rows = _with_source_facts(rows, materialized(cuts))
     n_copies = F.col("epochs") + F.when(_sort_key() < F.col("cut.key"), 1).otherwise(0)
     whole = rows.select("row", F.explode(F.array_repeat(F.lit(None).cast("string"), n_copies.cast("int"))))
 

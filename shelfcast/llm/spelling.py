@@ -65,7 +65,7 @@ def group_variants(vocabulary: DataFrame, least_ratio: float, filter_bytes: int
     if least_ratio <= 1:
         raise ValueError(f"least_ratio must be above 1, or forms could lead in a circle; got {least_ratio}")
     given = vocabulary.where(F.isnotnull("word") & (F.col("n") > 0))
-    words = corpus.distilled(given.groupBy("word").agg(F.sum("n").cast("long").alias("n")))
+    words = materialized(given.groupBy("word").agg(F.sum("n").cast("long").alias("n")))
 
     def seen_from(word: str, other: str, other_n: str) -> Column:
         rank = F.struct((-F.col(other_n)).alias("rarity"), F.col(other).alias("word"))

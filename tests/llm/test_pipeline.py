@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfcast import InputError
 from shelfcast.cluster import materialized, shared_folder
-from shelfcast.llm import corpus, production
+from shelfcast.llm import production
 from tests.llm.samples import bag, documents_of, prose, words_of
 
 
@@ -23,10 +24,12 @@ def results(spark, documents, corpus_dir):
 
 @pytest.fixture(scope="module")
 def whole_run(spark, corpus_dir):
-    """The result of a run, and the scratch folders that it left."""
+    """The result of a run that may change no setting of the session, and the scratch folders that it left."""
     shared = Path(shared_folder(spark))
     before = set(shared.glob("scratch-*"))
-    return corpus_pipeline.run(spark, corpus_dir), set(shared.glob("scratch-*")) - before
+    with mock.patch.object(type(spark.conf), "set", None):
+        pieces = corpus_pipeline.run(spark, corpus_dir)
+    return pieces, set(shared.glob("scratch-*")) - before
 
 
 def test_all_stages_but_the_last_return_the_columns_they_were_given(results, documents):
@@ -75,13 +78,3 @@ def test_without_labels_a_run_is_refused_and_the_stage_drops_no_text_with_a_lett
         corpus_pipeline.run(spark, out)
     assert bag(corpus_pipeline.keep_known_languages(spark, unlabelled, out), "doc_id") == bag([(1,), (2,)])
     assert "no document has a language label" in caplog.text
-
-
-def test_freeing_shuffles_leaves_the_callers_session_alone(spark, many_partitions):
-    before = spark.conf.getAll
-    with corpus.freeing_shuffles(spark.range(5)) as own:
-        changed = own.sparkSession.conf.getAll.items() - before.items()
-        assert [name for name, _ in changed] == ["spark.sql.classic.shuffleDependency.fileCleanup.enabled"]
-        assert own.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false"
-        assert own.count() == 5 and spark.conf.getAll == before
-    assert not spark.catalog.listTables("global_temp")
