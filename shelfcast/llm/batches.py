@@ -34,6 +34,13 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterat
                 held, room = [], max_bytes
     if held:
         yield pa.concat_batches(held)
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Give back what the allocators hold unused. A worker outlives its task, and would keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounded_lists(items: Iterable[Item], size: Callable[[Item], int], max_bytes: int) -> Iterator[list[Item]]:

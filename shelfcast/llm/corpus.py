@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized
@@ -80,17 +81,19 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 def distilled(rows: DataFrame) -> DataFrame:
     """Store the small result of a heavy plan, and free the plan's shuffle files."""
-    stored = materialized(rows)
-    free_shuffles(rows.sparkSession)
-    return stored
+    with freeing_shuffles(rows) as same:
+        return materialized(same)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark remove the shuffle files of finished jobs now.
+@contextmanager
+def freeing_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, to be stored within a block. Their shuffle files, and no others, are removed when it ends.
 
-    It does so whenever their plans are collected as garbage, which it otherwise asks for only every half hour. Shuffles
-    that anything still refers to stay, and no setting changes.
+    Spark itself waits for a garbage collection. Only the JVM's handle on a plan's output can ask for more, so the rows
+    are read through that, without leaving the JVM.
     """
-    # A plan that has only just run outlives the first collection.
-    for _ in range(2):
-        spark._jvm.java.lang.System.gc()
+    spark, output = rows.sparkSession, rows._jdf.rdd()
+    try:
+        yield DataFrame(spark._jsparkSession.createDataFrame(output, rows._jdf.schema()), spark)
+    finally:
+        output.cleanShuffleDependencies(True)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import materialized, shuffle_width
 from shelfcast.llm import anchors, corpus
-from shelfcast.llm.batches import bounded_batches, flat_bytes
+from shelfcast.llm.batches import bounded_batches, flat_bytes, return_free_memory
 from shelfcast.llm.butterfly import FAN_OUT, Butterfly
 from shelfcast.llm.corpus import CONTENT_KEY
 from shelfcast.llm.suffix_runs import Entry, common_prefix, front_coded, merge_runs, read_run
@@ -350,7 +350,9 @@ def _without_spans(text: Column, whole_characters: bool) -> Column:
         bounds = zip(*(column.to_numpy().tolist() for column in spans.flatten().flatten()))
         each = ([next(bounds) for _ in range(n)] for n in spans.value_lengths().fill_null(0).to_pylist())
         result = pa.struct({"spans": spans.type, "kept": pa.binary()})
-        return pa.array(list(map(cut_one, texts.to_pylist(), each)), result)
+        cut_texts = pa.array(list(map(cut_one, texts.to_pylist(), each)), result)
+        return_free_memory()
+        return cut_texts
 
     # Marked nondeterministic, it is not evaluated a second time for a filter on its result.
     function = F.arrow_udf(cut, f"struct<spans: {_SPANS}, kept: binary>").asNondeterministic()

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from shelfcast.errors import InputError
-from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of
+from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of, return_free_memory
 
 # Ids are passed around as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -168,6 +168,7 @@ class SharedEncoder:
     def _encoder(self, with_spans: bool) -> Encoder:
         # A worker keeps its copy of a broadcast value from task to task, and with it the words that it remembers.
         held = self._shared.value
+        return_free_memory()
         if with_spans not in held:
             tokenizer = Tokenizer.from_str(held["vocabulary"])
             tokenizer.add_special_tokens(self._special_tokens)

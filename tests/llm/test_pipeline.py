@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfcast import InputError
 from shelfcast.cluster import materialized, shared_folder
-from shelfcast.llm import production
+from shelfcast.llm import corpus, production
 from tests.llm.samples import bag, documents_of, prose, words_of
 
 
@@ -78,3 +78,15 @@ def test_without_labels_a_run_is_refused_and_the_stage_drops_no_text_with_a_lett
         corpus_pipeline.run(spark, out)
     assert bag(corpus_pipeline.keep_known_languages(spark, unlabelled, out), "doc_id") == bag([(1,), (2,)])
     assert "no document has a language label" in caplog.text
+
+
+def test_a_distilled_result_keeps_no_shuffle_and_takes_no_other_away(spark):
+    def shuffles():
+        known = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+        return set(known.keys().mkString(" ").split())
+
+    other = spark.range(100).repartition(3)
+    other.collect()
+    before = shuffles()
+    stored = corpus.distilled(spark.range(100).repartition(3).groupBy("id").count())
+    assert max(before, key=int) in shuffles() <= before and stored.count() == 100
