@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -24,9 +25,10 @@ ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 2 << 20
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-_MEMO_BYTES = 128 << 20
-# What a remembered word takes besides its own bytes and tokens.
-_ENTRY_BYTES = 130
+# About a million words with their ids.
+_MEMO_BYTES = 32 << 20
+_MEMO = pa.schema({"word": pa.binary(), "tokens": pa.binary()})
+_MAX_MEMO_CHUNKS = 256
 _WORDS_PER_LINE = 32
 _WORDS_PER_CALL = 4096
 _WORDS_AT_ONCE = 1 << 20
@@ -88,8 +90,7 @@ class Encoder:
         return Tokens(tokens[:, 0].copy(), word_starts + tokens[:, 1], word_starts + tokens[:, 2], text_offsets)
 
     def _start_afresh(self, by_word: bool) -> None:
-        self.by_word, self._room = by_word, self._memo_bytes
-        self._memo: dict[bytes, bytes] = {}
+        self.by_word, self._memo, self._room = by_word, _MEMO.empty_table(), self._memo_bytes
 
     def _by_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A row for each token, the places at which the bytes were cut into words, and each word's number of tokens."""
@@ -98,30 +99,32 @@ class Encoder:
         for first in range(0, len(cuts), _WORDS_AT_ONCE):
             words = binary_array(data, cuts[first : first + _WORDS_AT_ONCE + 1]).dictionary_encode()
             try:
-                known = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+                known = self._recall(words.dictionary)
             except _CrossedEdge:
                 self._start_afresh(by_word=False)
                 return self._by_words(data, offsets)
-            fields, word_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+            fields, word_offsets = flat_bytes(known.cast(pa.large_binary()).take(words.indices))
             tokens.append(fields.view(ID_TYPE).reshape(-1, self._n_fields))
             counts.append(np.diff(word_offsets).astype(np.int32) // (ID_TYPE.itemsize * self._n_fields))
         return np.concatenate(tokens), cuts, np.concatenate(counts)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._memo.get, words))
-        missing = [place for place, tokens in enumerate(found) if tokens is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, tokens in zip(places, self._ask([words[place] for place in places])):
-                found[place] = self._memo[words[place]] = tokens
-                self._room -= len(words[place]) + len(tokens) + _ENTRY_BYTES
-        # Frequent words were met early, so the latest ones are the first to be forgotten.
-        while self._room < 0:
-            word, tokens = self._memo.popitem()
-            self._room += len(word) + len(tokens) + _ENTRY_BYTES
-        return found
-
-    def _ask(self, words: list[bytes]) -> np.ndarray:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The tokens of distinct words. Frequent words are met early, so a full memo takes no more."""
+        places = pc.index_in(self._memo["word"], words)
+        known, places = self._memo["tokens"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(places, minlength=len(words)) == 0)
+        new_words = words.take(missing)
+        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
+        asked = [self._ask(spelled[at : at + _WORDS_PER_CALL]) for at in range(0, len(spelled), _WORDS_PER_CALL)]
+        if asked and self._room > 0:
+            learned = pa.table([new_words, pa.concat_arrays(asked)], _MEMO)
+            self._memo, self._room = pa.concat_tables([self._memo, learned]), self._room - learned.nbytes
+        if self._memo["word"].num_chunks > _MAX_MEMO_CHUNKS:
+            self._memo = self._memo.combine_chunks()
+        tokens = pa.chunked_array([*known.chunks, *asked], pa.binary()).combine_chunks()
+        return tokens.take(np.argsort(np.concatenate([places, missing])))
+
+    def _ask(self, words: list[bytes]) -> pa.Array:
         """The tokens of each word. Words that bring their own leading space are strung into lines, which is faster."""
         heads = np.array(words, "S2").view(np.uint8).reshape(-1, 2)
         opens_line = ~_leads_word(heads[:, 0], heads[:, 1])
@@ -146,7 +149,7 @@ class Encoder:
                 raise _CrossedEdge
         fields = np.column_stack([ids, spans])[:, : self._n_fields].astype(ID_TYPE).ravel()
         bounds = np.searchsorted(owners, np.arange(len(words) + 1)) * self._n_fields
-        return binary_array(fields, bounds).to_numpy(zero_copy_only=False)
+        return binary_array(fields, bounds)
 
 
 class SharedEncoder:
