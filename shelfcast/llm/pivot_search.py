@@ -3,11 +3,11 @@
 All vectors share one set of pivots, and are sorted into blocks by the pivots that they lie nearest to. The range of a
 block's distances to each pivot then caps the scores of the whole block; see :mod:`shelfcast.llm.pivot_table`.
 
-A query visits the blocks from the highest cap down, in a few waves of growing size. It carries its k-th best score from
-wave to wave, is sent only to blocks whose cap reaches that score, and gets back only vectors that do. Within a block,
-it goes by the caps of single vectors in the same way. Neither side is broadcast or has to fit on one machine. How much
-the bounds save depends on the data: most blocks for clustered vectors, none for vectors spread evenly over many
-dimensions.
+A query visits the blocks from the highest cap down, in a few waves of growing size. It sets out with its k-th best score
+in the bounded sample that the pivots came from, and raises that floor from wave to wave. It is sent only to blocks
+whose cap reaches the floor, and gets back only vectors that do. Within a block, it goes by the caps of single vectors
+in the same way. Neither side is broadcast or has to fit on one machine. How much the bounds save depends on the data:
+most blocks for clustered vectors, none for vectors spread evenly over many dimensions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import materialized, small_frame, task_count
 from shelfcast.llm import corpus
 from shelfcast.llm.batches import bounded_lists, mixed, record_batch
-from shelfcast.llm.pivot_table import PivotTable, block_caps, choose_pivots, distances_to
+from shelfcast.llm.pivot_table import FLOOR_SLACK, PivotTable, block_caps, choose_pivots, distances_to
 from shelfcast.llm.vectors import complete_vectors, matrix_of, unless_clipped, with_width
 from shelfcast.operators.ordering import top_per_group
 
@@ -52,7 +52,7 @@ class SearchSettings:
     """None of these changes a result."""
 
     n_pivots: int = 32
-    # The pivots are chosen from this many vectors.
+    # The pivots are chosen from this many vectors, which also give each query its first floor.
     sample_size: int = 2048
     vectors_per_block: int = 4096
     # A block that more queries ask for is copied to several tasks.
@@ -97,28 +97,44 @@ class PivotIndex:
 
     def __init__(self, vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> None:
         self._spark, self._settings, self.n_visits = vectors.sparkSession, settings, 0
-        rows = _stored(vectors)
+        rows = corpus.numbered(_usable(vectors))
         self.n_vectors, width = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
         sample_size = min(settings.sample_size, 1 + _MAX_SAMPLE_VALUES // (width or 1))
         sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
-        self._pivots = choose_pivots(matrix_of(sample["vector"]), settings.n_pivots)
+        matrix = matrix_of(sample["vector"])
+        self._pivots = choose_pivots(matrix, settings.n_pivots)
+        self._sample = PivotTable(sample["vec_id"].to_numpy(), matrix, distances_to(self._pivots, matrix))
         self.blocks = materialized(self._in_blocks(rows))
 
     def search(self, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
         """See :func:`top_inner_products`."""
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        stored, best = _stored(queries), None
+        stored, best = corpus.numbered(self._with_first_floors(_usable(queries), k, skip_own_id)), None
         for page in self._pages():
             for wave in pairwise(_wave_bounds(page.sizes.sum(), k, self._settings.vectors_per_block)):
-                best = None if best is None else materialized(best)
-                found = self._visit(_with_floors(stored, best, k), page, wave, k, skip_own_id)
-                found = found if best is None else found.unionByName(best.drop("rank"))
+                if best is None:
+                    found = self._visit(stored, page, wave, k, skip_own_id)
+                else:
+                    best = materialized(best)
+                    found = self._visit(_with_raised_floors(stored, best, k), page, wave, k, skip_own_id)
+                    found = found.unionByName(best.drop("rank"))
                 best = top_per_group(found, ["row_id"], [F.desc("clipped"), F.desc("score"), "vec_id"], k, "rank")
         if best is None:
             best = small_frame(self._spark, [], f"{_FOUND}, rank int")
         return best.select("query_id", "rank", "vec_id", unless_clipped("score", "clipped"))
 
+    def _with_first_floors(self, queries: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+        """Add a ``floor`` that ``k`` vectors are known to reach. Without one, every block would return its own best."""
+        shared, pivots = self._spark.sparkContext.broadcast(tuple(self._sample)), self._pivots
+
+        def floors(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+            sample = PivotTable(*shared.value)
+            matrix, skipped = with_width(matrix_of(vectors), sample.vectors.shape[1]), ids.to_numpy()
+            return pa.array(sample.floors(matrix, distances_to(pivots, matrix), skipped if skip_own_id else None, k))
+
+        return queries.withColumn("floor", F.arrow_udf(floors, "double")("vec_id", "vector"))
+
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         """Sort by the nearest pivots, and cut where the very nearest changes or a block is full."""
         pivots, size, as_batch = self._pivots, self._settings.vectors_per_block, record_batch(_BLOCK)
@@ -220,8 +236,8 @@ class PivotIndex:
         return small_frame(self._spark, rows, "block long, first long, count long"), n_tasks
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return corpus.numbered(complete_vectors(rows).where(F.isnotnull("vec_id")))
+def _usable(rows: DataFrame) -> DataFrame:
+    return complete_vectors(rows).where(F.isnotnull("vec_id"))
 
 
 def _stacked(matrices: list[np.ndarray]) -> np.ndarray:
@@ -250,11 +266,9 @@ def _wave_bounds(n_vectors: int, k: int, vectors_per_block: int) -> list[int]:
     return bounds
 
 
-def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
-    """Add the ``floor`` that a score must reach to be among the best so far. As a double, it is rounded down."""
-    if best is None:
-        return queries.withColumn("floor", F.lit(-math.inf))
+def _with_raised_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Raise each ``floor`` to the k-th best score so far. As a double, it is rounded down."""
     score = F.col("score").cast("double")
     last = best.where((F.col("rank") == k) & (F.col("clipped") >= 0))
-    floors = last.select("row_id", (score - F.abs(score) * 2.0**-50).alias("floor"))
-    return queries.join(floors, "row_id", "left").fillna({"floor": -math.inf})
+    reached = last.select("row_id", (score - F.abs(score) * FLOOR_SLACK).alias("reached"))
+    return queries.join(reached, "row_id", "left").withColumn("floor", F.greatest("floor", "reached")).drop("reached")

@@ -13,6 +13,9 @@ import numpy as np
 
 from shelfcast.llm.vectors import as_longs, inner_products, with_width
 
+# A score that is rounded to a double and lowered by this share of itself is not above the exact one.
+FLOOR_SLACK = 2.0**-50
+
 # A relative allowance on squared distances that covers their rounding in single precision.
 _SLACK = 4e-6
 # Below this distance, no square or product overflows single precision.
@@ -86,6 +89,17 @@ class PivotTable(NamedTuple):
             n_scored += count
         return Found(*map(np.concatenate, zip(*found))), n_scored
 
+    def floors(self, queries: np.ndarray, distances: np.ndarray, skipped_ids: np.ndarray | None, k: int) -> np.ndarray:
+        """Each query's k-th best score, rounded down; minus infinity if it has fewer candidates."""
+        floors = np.full(len(queries), -np.inf)
+        if len(queries) and len(self.ids) >= k:
+            found, _ = self.search(queries, distances, floors, skipped_ids, k)
+            places = np.arange(len(found.queries)) - np.searchsorted(found.queries, found.queries)
+            last = (places == k - 1) & (found.clipped >= 0)
+            scores = found.scores[last].astype(float)
+            floors[found.queries[last]] = scores - np.abs(scores) * FLOOR_SLACK
+        return floors
+
     def _finalists(
         self, queries: np.ndarray, distances: np.ndarray, floors: np.ndarray, skipped_ids: np.ndarray | None, k: int
     ) -> tuple[np.ndarray, np.ndarray, int]:

@@ -58,6 +58,19 @@ def test_rounding_loses_no_vector_at_any_magnitude(rows, k):
     assert (block_caps(distances, distances, distances) >= vectors.astype(object) @ vectors.T.astype(object)).all()
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(COMPONENTS, min_size=3, max_size=3), min_size=1, max_size=12), st.integers(1, 4))
+def test_a_floor_is_the_kth_best_score_and_never_above_it(rows, k):
+    vectors, ids = np.array(rows), np.arange(len(rows))
+    distances = distances_to(choose_pivots(vectors, 3), vectors)
+    floors = PivotTable(ids, vectors, distances).floors(vectors, distances, ids, k).tolist()
+    ranked = plain_search(enumerate(rows), list(enumerate(rows)), k)
+    scores = {query: min(score, 2**63 - 1) for query, rank, _, score in ranked if rank == k and score >= -(2**63)}
+    for query, floor in enumerate(floors):
+        expected = scores.get(query, -math.inf)
+        assert floor <= expected and floor == pytest.approx(expected)
+
+
 def test_blocks_give_the_plain_ranking_with_ties_repeats_and_uneven_lengths(spark):
     draw = np.random.default_rng(1)
     rows = [(n, draw.integers(-3, 4, draw.integers(0, 6)).tolist()) for n in range(150)]
@@ -78,6 +91,19 @@ def test_most_blocks_of_a_clustered_set_are_never_visited(spark):
     assert index.n_visits < 0.15 * len(rows[::100]) * index.blocks.count()
 
 
+def test_blocks_are_spared_from_the_first_wave_on(spark):
+    rows = list(enumerate(clustered(20, 50).tolist()))
+    table = small_frame(spark, rows, SCHEMA)
+    index = PivotIndex(table, SearchSettings(sample_size=400, vectors_per_block=len(rows)))
+    assert bag(index.search(table.where("vec_id % 50 = 0"), 5)) == bag(plain_search(rows[::50], rows, 5))
+    assert index.n_visits < 0.25 * len(rows[::50]) * index.blocks.count()
+
+
+def test_queries_against_no_vectors_find_nothing(spark):
+    table = small_frame(spark, [(1, [2, 3])], SCHEMA)
+    assert top_inner_products(table, table.limit(0), 3).collect() == []
+
+
 def test_awkward_embeddings_are_ranked_as_by_scoring_all_pairs(spark, out):
     draw = np.random.default_rng(3)
     given = [(n, draw.normal(0, 0.2, 8).astype(np.float32).tolist()) for n in range(130)]
