@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import task_count
 from shelfcast.functions.days import day_range, on_day
 from shelfcast.functions.numeric import whole_numbers
 from shelfcast.operators.aggregates import BLOCK, joined_blocks, sum_arrays, sum_blocks
@@ -38,6 +40,13 @@ SERIES = ("lvl", "id")
 ROWS_PER_ITEM = 10_000
 # Any item beyond this many of the largest has less than their inverse as its share of the rows.
 _MAX_CROWDED_ITEMS = 2000
+_LEAST_ROWS_PER_TASK = 50
+
+
+class HistorySize(NamedTuple):
+    n_rows: int
+    # The largest of the items that have too many rows for one task.
+    crowded: list[str]
 
 
 def series_id(level: int) -> Column:
@@ -84,22 +93,28 @@ def pair_catalog(history: DataFrame) -> DataFrame:
     return history.groupBy(*PAIR).agg(others).select(*PAIR, "others.*").drop("id")
 
 
-def crowded_items(history_keys: DataFrame, most_rows: int = ROWS_PER_ITEM) -> list[str]:
-    """The largest of the items that have over ``most_rows`` history rows."""
-    sizes = history_keys.groupBy("item_id").count().where(F.isnotnull("item_id") & (F.col("count") > most_rows))
-    return [row.item_id for row in sizes.orderBy(F.desc("count"), "item_id").limit(_MAX_CROWDED_ITEMS).collect()]
+def measure_history(history_keys: DataFrame, most_rows: int = ROWS_PER_ITEM) -> HistorySize:
+    """Count the history's rows and find the items that have over ``most_rows`` of them, in one pass over its keys."""
+    sizes = history_keys.rollup("item_id").agg(F.count("*").alias("n"), (F.grouping("item_id") == 1).alias("whole"))
+    large = sizes.where(F.col("whole") | (F.isnotnull("item_id") & (F.col("n") > most_rows)))
+    found = large.orderBy(F.desc("whole"), F.desc("n"), "item_id").limit(1 + _MAX_CROWDED_ITEMS).collect()
+    return HistorySize(found[0].n if found else 0, [row.item_id for row in found[1:]])
 
 
-def roll_up_history(spans: DataFrame, n_days: int, crowded: Collection[str], keys: Sequence[str] = ()) -> DataFrame:
+def roll_up_history(spans: DataFrame, n_days: int, size: HistorySize, keys: Sequence[str] = ()) -> DataFrame:
     """What :func:`roll_up` gives for the history's ``units``, in spans of days after an ``offset``, in two steps.
 
     The rows are shuffled once, by item, and each task finishes the three levels of its items. From the same shuffle,
-    the rows are summed into cells, and the nine levels above the items are sums of those. The rows of a ``crowded``
-    item are spread over the tasks instead, and are cells of their own, so they are added up before they meet.
+    the rows are summed into cells, and the nine levels above the items are sums of those. The rows of a crowded item
+    are spread over the tasks instead, and are cells of their own, so they are added up before they meet.
+
+    Tasks are sized by rows. Counts that are mostly 0 take few bytes in a shuffle, but as long as any to add up.
     """
     item, spread, units, series = F.col("item_id"), F.col("_spread"), ["units"], [*SERIES, *keys]
-    marked = spans.withColumn("_spread", item.isNull() | item.isin(*crowded))
-    dealt = marked.withColumn("_lot", F.xxhash64(item, F.when(spread, F.spark_partition_id()))).repartition("_lot")
+    marked = spans.withColumn("_spread", item.isNull() | item.isin(*size.crowded))
+    n_tasks = task_count(spans.sparkSession, size.n_rows, ROWS_PER_ITEM, _LEAST_ROWS_PER_TASK)
+    lot = F.xxhash64(item, F.when(spread, F.spark_partition_id()))
+    dealt = marked.withColumn("_lot", lot).repartition(n_tasks, "_lot")
 
     def members(rows: DataFrame) -> DataFrame:
         return memberships(rows).withColumns({key: level_key(key) for key in keys})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import shared_folder, side_by_side
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.dataset import with_scale
-from shelfcast.operators.hierarchy import LEVELS, crowded_items, roll_up, roll_up_history, series_catalog
+from shelfcast.operators.hierarchy import LEVELS, measure_history, roll_up, roll_up_history, series_catalog
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.keyed import KeyedTable
@@ -69,8 +69,8 @@ class Run:
 
     def series_to_store(self, last_day: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
         """The rows of :meth:`series` in no particular partitions, which takes only one shuffle of the history."""
-        last_day, crowded = self._last_day(last_day), crowded_items(self.inputs.history_keys())
-        return roll_up_history(self.inputs.history_spans(last_day), last_day, crowded, keys)
+        last_day, size = self._last_day(last_day), measure_history(self.inputs.history_keys())
+        return roll_up_history(self.inputs.history_spans(last_day), last_day, size, keys)
 
     def _last_day(self, wanted: int | None) -> int:
         last_day, n_days = wanted or self.settings.observed_end, self.inputs.last_history_day()

@@ -8,7 +8,16 @@ from hypothesis import strategies as st
 
 from shelfcast.cluster import small_frame
 from shelfcast.operators.aggregates import sum_arrays
-from shelfcast.operators.hierarchy import KEYS, crowded_items, level_coherence, roll_up, roll_up_history, series_catalog
+from shelfcast.operators.hierarchy import (
+    KEYS,
+    ROWS_PER_ITEM,
+    HistorySize,
+    level_coherence,
+    measure_history,
+    roll_up,
+    roll_up_history,
+    series_catalog,
+)
 
 SCHEMA = ", ".join(f"{key} string" for key in KEYS) + ", units array<bigint>"
 N_DAYS = 40
@@ -37,11 +46,21 @@ def test_two_steps_give_the_plain_sums_whether_or_not_an_item_is_crowded(spark,
     plain = replace(shop, keys=keys, counts=random.integers(-5, 99, (60, 100)))
     pieces = [(*row, own[n : n + 64].tolist(), n) for row, own in zip(keys.values, plain.counts) for n in (0, 64)]
     spans = small_frame(spark, pieces, f"{SCHEMA}, offset int").repartition(3)
-    crowded = crowded_items(spans.where("offset = 0"), most_rows)
-    found = {row[:2]: row[2:] for row in roll_up_history(spans, 100, crowded).collect()}
+    size = measure_history(spans.where("offset = 0"), most_rows)
+    found = {row[:2]: row[2:] for row in roll_up_history(spans, 100, size).collect()}
     sums = plain.series()
     assert found == {key: (len(rows), list(sums[key])) for key, rows in plain.members().items()}
-    assert crowded == ["hot"] * (most_rows == 20)
+    assert size == (60, ["hot"] * (most_rows == 20))
+
+    as_if_large = roll_up_history(spans, 100, size._replace(n_rows=12 * ROWS_PER_ITEM))
+    assert {row[:2]: row[2:] for row in as_if_large.collect()} == found
+    assert as_if_large.rdd.getNumPartitions() > 12
+
+
+def test_an_empty_history_has_no_series(spark):
+    spans = small_frame(spark, [], f"{SCHEMA}, offset int")
+    assert measure_history(spans) == HistorySize(0, [])
+    assert roll_up_history(spans, 100, HistorySize(0, [])).collect() == []
 
 
 def test_ids_put_the_state_before_the_item_and_the_item_before_the_store(spark):
