@@ -17,6 +17,7 @@ from shelfcast.operators.calendar import per_series_features
 from shelfcast.operators.hierarchy import KEYS, LEVELS, SERIES, grouped_by
 from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.prices import PRICED_KEYS, PRICED_LEVELS, series_prices, with_daily_prices
+from shelfcast.plans import stages, waves
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -40,21 +41,23 @@ def forecast_groupings(
     those with ``state_id`` their state's benefit days. Intervals are percentages, by default those of the settings. The
     median and both ends of each are stored as the CSV ``submission``. Returns a row per series, step and interval
     beside that day's sales; ``interval_pct`` is an integer unless an interval has a fraction.
+
+    Series that are fitted stay so after a stop, and when only the intervals or the variance mode change.
     """
     levels = dict(enumerate(dict.fromkeys(map(tuple, groupings)), start=1))
     _require_valid(levels.values(), priced)
     intervals = settings.intervals if intervals is None else checked_intervals(intervals)
     run = Run(spark, input_dir, output_dir, settings, calendar_end=settings.observed_end)
     with_price = {level: keys for level, keys in levels.items() if keys in map(tuple, priced)}
-    stamp = run.stamp((schemas.HISTORY, schemas.CALENDAR, schemas.PRICES), settings, levels, with_price)
+    stamp = stages.fit_stamp(run, levels, with_price)
     series = run.table("grouped_series").ensure(stamp, lambda: _priced_series(run, levels, with_price)).read()
 
     def fit() -> DataFrame:
         calendar = per_series_features(run.calendar, settings.base_year)
-        fits = boosted.fit_and_forecast(boosted.spread_for_fitting(series, series.count()), calendar, settings)
+        fits = waves.fit_series(series, calendar, settings, boosted.forecast_only, run.table("grouped_fits"), stamp)
         return boosted.forecast_steps(fits, {"variance": settings.variance_mode}).where(F.col("h") <= settings.horizon)
 
-    steps = run.table("grouped_forecasts").ensure(stamp, fit).read()
+    steps = run.table("grouped_forecasts").ensure(f"{stamp}/{settings.variance_mode}", fit).read()
     _write_file(run, steps, intervals)
 
     ends = (F.struct(F.lit(pct).alias("interval_pct"), F.lit(upper_end(pct).z).alias("z")) for pct in intervals)
@@ -98,7 +101,9 @@ def _priced_series(run: Run, levels: dict[int, Grouping], with_price: dict[int,
     by_state = grouped_by(run.inputs.history_keys(), {n: keys for n, keys in levels.items() if "state_id" in keys})
     states = by_state.groupBy(*SERIES).agg(F.min("state_id").alias("state_id"))
     series = shuffle_join(sum_arrays(members, SERIES, ["units"], last_day, offset="offset"), states, SERIES, "left")
-    return with_daily_prices(series, series_prices(run.inputs.read(schemas.PRICES), with_price), run.calendar)
+    priced = with_daily_prices(series, series_prices(run.inputs.read(schemas.PRICES), with_price), run.calendar)
+    n_series = grouped_by(run.inputs.history_keys(), levels).select(*SERIES).distinct().count()
+    return waves.laid_out(priced, n_series, run.settings)
 
 
 def _write_file(run: Run, steps: DataFrame, intervals: Sequence[float]) -> None:

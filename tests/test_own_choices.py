@@ -1,5 +1,6 @@
 """Jobs that take the user's own groupings, intervals and files."""
 
+from dataclasses import replace
 from statistics import NormalDist
 
 import numpy as np
@@ -11,7 +12,7 @@ from shelfcast.plans import groupings, ingestion
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.tables import Table
 from tests.shop import SETTINGS
-from tests.support import frame, read_csv_parts
+from tests.support import frame, read_csv_parts, stopped_before
 
 TRAIN_END, HORIZON = SETTINGS.train_end, SETTINGS.horizon
 
@@ -52,6 +53,22 @@ def test_an_interval_may_have_a_fraction(spark, shop_dir, out):
     assert list(ids[:5]) == [f"Total_X_{label}_validation" for label in "0.0025 0.250 0.500 0.750 0.9975".split()]
 
 
+def test_groupings_are_fitted_once_despite_a_stop_or_other_intervals(spark, shop, shop_dir, out, monkeypatch):
+    def forecast(**changes):
+        choices = {"groupings": [("item_id", "store_id")], "priced": [], "settings": replace(SETTINGS, **changes)}
+        return frame(groupings.forecast_groupings(spark, shop_dir, out, **choices), "interval_pct", "id", "h")
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with stopped_before("grouped_fits", commits_allowed=1):
+        forecast(boosting=replace(SETTINGS.boosting, series_per_core=1))
+    (finished_wave,) = Table(spark, f"{out}/grouped_fits").parts
+    resumed, other = forecast().loc[95], forecast(intervals=(80,), variance_mode="inverse").loc[80]
+    fits = Table(spark, f"{out}/grouped_fits")
+    assert fits.parts[0] == finished_wave and fits.version == 2
+    assert set(resumed.index.unique("id")) == {name for level, name in shop.series() if level == 12}
+    assert other["mean"].equals(resumed["mean"]) and not other["variance"].equals(resumed["variance"])
+
+
 def test_a_sales_file_brings_its_own_days_in_any_order(spark, shop, tmp_path, out, caplog):
     history = shop.with_counts(shop.counts[:, :70]).history().rename(columns={"d_7": "d_007"})
     history.assign(sold_7=1, d_x=2).iloc[:, ::-1].to_csv(tmp_path / "sales.csv", index=False)

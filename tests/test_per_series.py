@@ -214,7 +214,9 @@ def test_refitting_equals_fitting_the_revised_history(spark, shop, forecasts, tm
     folder = shop.write(tmp_path / "given", count_revisions=revisions(*move(30, first_id=1), *harmless))
     with stopped_before("current_forecasts/changes", commits_allowed=1):
         per_series.refit_revised_series(spark, folder, out, settings=SETTINGS)
+    refitted_waves = Table(spark, f"{out}/revised_fits").parts
     merged = frame(per_series.refit_revised_series(spark, folder, out, settings=SETTINGS), "lvl", "id", "h")
+    assert Table(spark, f"{out}/revised_fits").parts == refitted_waves != []
 
     counts = shop.counts.copy()
     counts[[0, 4], 199] += [30, -30]
