@@ -3,11 +3,11 @@
 All vectors share one set of pivots, and are sorted into blocks by the pivots that they lie nearest to. The range of a
 block's distances to each pivot then caps the scores of the whole block; see :mod:`shelfcast.llm.pivot_table`.
 
-A query visits the blocks from the highest cap down, in a few waves of growing size. It sets out with its k-th best score
-in the bounded sample that the pivots came from, and raises that floor from wave to wave. It is sent only to blocks
-whose cap reaches the floor, and gets back only vectors that do. Within a block, it goes by the caps of single vectors
-in the same way. Neither side is broadcast or has to fit on one machine. How much the bounds save depends on the data:
-most blocks for clustered vectors, none for vectors spread evenly over many dimensions.
+A query visits the blocks from the highest cap down, in a few waves of growing size. It sets out with its k-th best
+score in the bounded sample that the pivots came from, and raises that floor from wave to wave. It is sent only to
+blocks whose cap reaches the floor, and gets back only vectors that do. Within a block, it goes by the caps of single
+vectors in the same way. Neither side is broadcast or has to fit on one machine. How much the bounds save depends on
+the data: most blocks for clustered vectors, none for vectors spread evenly over many dimensions.
 """
 
 from __future__ import annotations
@@ -259,7 +259,7 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
 
 def _wave_bounds(n_vectors: int, k: int, vectors_per_block: int) -> list[int]:
-    """The vectors before each wave. The first covers a block's worth, and gives every query a k-th best score."""
+    """The vectors before each wave. The first covers a block's worth, which is where most floors are raised."""
     bounds = [0, max(2 * k, vectors_per_block)]
     while bounds[-1] < n_vectors:
         bounds.append(_WAVE_GROWTH * bounds[-1])

@@ -23,6 +23,8 @@ _MOST_SINGLE = 2.0**40
 # Vectors that are this many times as long as most would make poor pivots.
 _OUTLIER_FACTOR = 16
 _PAIRS_AT_ONCE = 1 << 16
+# This many components stay in the processor's cache between being gathered and being multiplied.
+_GATHERED_AT_ONCE = 1 << 16
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -116,7 +118,7 @@ class PivotTable(NamedTuple):
             # Growing strides keep the number of steps low, and the work past the stopping point in proportion.
             stride = slice(done, 2 * done + k + 1)
             taken = order[active, stride]
-            scores = np.einsum("qvd,qd->qv", self.vectors.take(taken, axis=0), queries[active])
+            scores = self._scores(queries[active], taken)
             if skipped_ids is not None:
                 scores[self.ids.take(taken) == skipped_ids[active, None]] = np.nan
             margins = errors[active, None] * self.distances[0].take(taken)
@@ -127,6 +129,14 @@ class PivotTable(NamedTuple):
         rows, places = np.nonzero(most >= floors[:, None])
         return rows, order[rows, places], n_scored
 
+    def _scores(self, queries: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """Each query's rounded inner products with the vectors that its row of ``taken`` names."""
+        scores = np.empty((*taken.shape, 1), queries.dtype)
+        step = max(1, _GATHERED_AT_ONCE // (taken.shape[1] * queries.shape[1]))
+        for some in (slice(first, first + step) for first in range(0, len(taken), step)):
+            np.matmul(self.vectors.take(taken[some], axis=0), queries[some, :, None], out=scores[some])
+        return scores[:, :, 0]
+
     def _by_falling_cap(self, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the vectors in the order of their caps, and those caps."""
         apart, gap = np.zeros((2, distances.shape[1], len(self.ids)), distances.dtype)
