@@ -66,7 +66,9 @@ def cluster_vectors(
         raise ValueError(f"the centroids must have between 1 and {MAX_CENTROID_VALUES} components in all")
     if not 1 <= bits <= MAX_BITS:
         raise ValueError(f"bits must be between 1 and {MAX_BITS}, not {bits}")
-    kept = complete_vectors(vectors).where(F.array_size("vector") == n_dimensions)
+    # No filter is pushed through a generator. Without one, each filter would compute a derived vector once more.
+    computed = vectors.select("vec_id", F.explode(F.array("vector")).alias("vector"))
+    kept = complete_vectors(computed).where(F.array_size("vector") == n_dimensions)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     starts = kept.orderBy(draw.asc_nulls_last(), "vector").limit(n_clusters).collect()
     centroids, earlier = unbounded(np.array([row.vector for row in starts], object).reshape(-1, n_dimensions)), None
