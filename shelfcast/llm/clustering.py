@@ -115,10 +115,12 @@ def _changes(blocks: DataFrame, earlier: np.ndarray | None, centroids: np.ndarra
     shape = (len(centroids), centroids.shape[1] + 1)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains = np.zeros(shape, object)
+        gains, (before, after) = np.zeros(shape, object), shared.value
         for _, cells, fetch in _opened(batches):
-            nowhere = np.full(cells.n_vectors, -1)
-            left, joined = (nowhere if points is None else cells.nearest(points, fetch) for points in shared.value)
+            if before is None:
+                left, joined = np.full(cells.n_vectors, -1), cells.nearest(after, fetch)
+            else:
+                left, joined = cells.nearest_before_and_after(before, after, fetch)
             moved = np.flatnonzero(left != joined)
             vectors = fetch(moved)
             for labels, sign in ((joined[moved], 1), (left[moved], -1)):

@@ -62,15 +62,26 @@ class Approximations(NamedTuple):
 
     def nearest(self, centroids: np.ndarray, fetch: Fetch) -> np.ndarray:
         """The number of each vector's nearest centroid; of several, the smallest."""
-        least, greatest = self.intervals(centroids)
-        contends = least <= greatest.min(axis=1, keepdims=True)
-        labels, undecided = contends.argmax(axis=1), np.flatnonzero(contends.sum(axis=1) > 1)
-        if len(undecided):
-            vectors, contends = fetch(undecided), contends[undecided]
-            best = np.full(len(undecided), np.inf, object)
-            for number in np.flatnonzero(contends.any(axis=0)):
-                rows = np.flatnonzero(contends[:, number])
-                distances = squared_distances(vectors[rows], centroids[number]).astype(object)
-                nearer = distances < best[rows]
-                best[rows[nearer]], labels[undecided[rows[nearer]]] = distances[nearer], number
-        return labels
+        return _nearest_within(*self.intervals(centroids), centroids, fetch)
+
+    def nearest_before_and_after(self, before: np.ndarray, after: np.ndarray, fetch: Fetch) -> list[np.ndarray]:
+        """:meth:`nearest` for two states of the centroids, in one pass. One that did not move is looked up once."""
+        moved, numbers = (before != after).any(axis=1), np.arange(len(after))
+        least, greatest = self.intervals(np.vstack([after, before[moved]]))
+        states = (np.where(moved, len(after) + moved.cumsum() - 1, numbers), before), (numbers, after)
+        return [_nearest_within(least[:, own], greatest[:, own], centroids, fetch) for own, centroids in states]
+
+
+def _nearest_within(least: np.ndarray, greatest: np.ndarray, centroids: np.ndarray, fetch: Fetch) -> np.ndarray:
+    """Decide by the intervals, and by exact distances among the centroids whose intervals overlap the lowest."""
+    contends = least <= greatest.min(axis=1, keepdims=True)
+    labels, undecided = contends.argmax(axis=1), np.flatnonzero(contends.sum(axis=1) > 1)
+    if len(undecided):
+        vectors, contends = fetch(undecided), contends[undecided]
+        best = np.full(len(undecided), np.inf, object)
+        for number in np.flatnonzero(contends.any(axis=0)):
+            rows = np.flatnonzero(contends[:, number])
+            distances = squared_distances(vectors[rows], centroids[number]).astype(object)
+            nearer = distances < best[rows]
+            best[rows[nearer]], labels[undecided[rows[nearer]]] = distances[nearer], number
+    return labels

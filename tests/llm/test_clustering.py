@@ -50,6 +50,17 @@ def test_intervals_hold_the_true_distances_and_ties_go_to_the_first_centroid(vec
     assert labels.tolist() == [plain_nearest(vector, centroids)[1] for vector in vectors]
 
 
+@settings(deadline=None)
+@given(POINTS, POINTS, POINTS, st.integers(1, 3))
+def test_one_pass_finds_the_nearest_centroid_before_and_after_some_have_moved(vectors, before, places, step):
+    moves = dict(zip(range(step - 1, len(before), step), places))
+    after, matrix = [moves.get(number, centroid) for number, centroid in enumerate(before)], np.array(vectors)
+    states = (np.array(centroids, object) for centroids in (before, after))
+    found = Approximations.of(matrix, 2).nearest_before_and_after(*states, matrix.__getitem__)
+    for labels, centroids in zip(found, (before, after), strict=True):
+        assert labels.tolist() == [plain_nearest(vector, centroids)[1] for vector in vectors]
+
+
 def test_full_vectors_are_fetched_only_where_intervals_overlap():
     draw = np.random.default_rng(0)
     centres = draw.integers(-300, 300, (8, 64))
