@@ -29,7 +29,9 @@ def quantized(embedding: Column | str, scale: float) -> Column:
 
 def complete_vectors(rows: DataFrame) -> DataFrame:
     """The ``vec_id`` and ``vector`` of the rows whose vector neither is nor holds a null."""
-    return rows.select(F.col("vec_id").cast("long"), "vector").where(F.forall("vector", F.isnotnull))
+    # No filter is pushed through a generator. Without one, each filter would compute a derived vector once more.
+    computed = rows.select(F.col("vec_id").cast("long"), F.explode(F.array("vector")).alias("vector"))
+    return computed.where(F.forall("vector", F.isnotnull))
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
