@@ -15,7 +15,9 @@ correction varies from scenario to scenario by its own standard error. A run tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -23,15 +25,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.cluster import materialized, small_frame, task_count
-from shelfcast.functions.days import day_range, total, trailing_days
+from shelfcast.functions.days import day_range, on_day, total, trailing_days
 from shelfcast.functions.numeric import non_negative, whole_numbers
 from shelfcast.functions.quantiles import QUANTILES, repaired
 from shelfcast.operators.aggregates import sum_arrays
 from shelfcast.operators.calibration import known_at_origins
 from shelfcast.operators.forecasts import RUN, with_actuals
-from shelfcast.operators.hierarchy import KEYS, LEVELS, PAIR, PAIR_LEVEL, memberships, roll_up
+from shelfcast.operators.hierarchy import (
+    ITEM_LEVEL,
+    KEYS,
+    LEVELS,
+    PAIR_LEVEL,
+    STATE_ITEM_LEVEL,
+    items_sharing_series,
+    roll_up,
+    series_id,
+)
 from shelfcast.operators.joins import shuffle_join
 from shelfcast.settings import ScenarioSettings
 
@@ -41,6 +54,7 @@ _PAIRS_PER_BATCH, _PAIRS_PER_TASK = 100, 2000
 # Counted as both sold and expected on each weekday, so that a few earlier forecasts cannot scale a run by much.
 _PRIOR_UNITS = 100 / _WEEK
 _DRAWN_FROM = ["units", "wt", "corrections", "steps", "seed"]
+_FIGURES = ["mean", *(quantile.column for quantile in QUANTILES)]
 
 
 def coherent_quantiles(
@@ -57,46 +71,116 @@ def coherent_quantiles(
     corrections = _bias_corrections(forecasts, history, origins, sampler)
 
     packed = forecasts.groupBy("origin_day", "id").agg(F.collect_list(F.struct("h", "values")).alias("steps"))
-    runs = history.withColumn("origin_day", F.explode(whole_numbers(origins)))
+    marked = history.join(materialized(_spread_items(history)), "item_id", "left").fillna({"spread": False})
+    runs = marked.withColumn("origin_day", F.explode(whole_numbers(origins)))
     pairs = runs.withColumn("units", trailing_days("units", F.col("origin_day"), sampler.n_days))
     joined = shuffle_join(pairs, packed, ["origin_day", "id"], "left").join(corrections, "origin_day", "left")
-    inputs = materialized(joined.withColumn("seed", F.crc32("id")).select("origin_day", *KEYS, *_DRAWN_FROM))
-    # Ranges are even however many stores an item has, yet keep them together, so most sums finish within a task.
+    inputs = materialized(joined.withColumn("seed", F.crc32("id")).select("origin_day", *KEYS, "spread", *_DRAWN_FROM))
     n_tasks = task_count(inputs.sparkSession, inputs.count(), _PAIRS_PER_TASK)
-    inputs = inputs.repartitionByRange(n_tasks, "origin_day", *PAIR)
+    # Drawing a pair's scenarios a second time is far cheaper than shuffling them.
+    return _from_cells(inputs, sampler, n_tasks).unionByName(_within_items(inputs, sampler, n_tasks))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAIRS_PER_BATCH):
-                part = batch.slice(start, _PAIRS_PER_BATCH)
-                rows = part.select(_DRAWN_FROM).to_pylist()
-                draws = pa.array([sampler.draw(**row).ravel() for row in rows])
-                yield part.select(["origin_day", *KEYS]).append_column("draws", draws)
-
-    width = settings.count + 1
-    drawn = inputs.mapInArrow(run, f"{inputs.select('origin_day', *KEYS).schema.toDDL()}, draws array<double>")
-    # Drawing a pair's own scenarios a second time is far cheaper than shuffling them.
-    above = roll_up(drawn, n_steps * width, ["draws"], by=["origin_day"], levels=sorted(LEVELS.keys() - {PAIR_LEVEL}))
-    own = memberships(drawn, [PAIR_LEVEL]).withColumn("n_members", F.lit(1))
-    summed = above.unionByName(own.select(above.columns))
-    start = (F.col("h") - 1) * width
-    steps = summed.withColumn("h", F.explode(day_range(1, n_steps))).select(
+
+def _spread_items(history: DataFrame) -> DataFrame:
+    """The items whose series no single task can finish: those with too many stores, and those that share a series."""
+    crowded = history.groupBy("item_id").count().where(F.col("count") > _PAIRS_PER_TASK).select("item_id")
+    return crowded.union(items_sharing_series(history)).distinct().withColumn("spread", F.lit(True))
+
+
+def _within_items(inputs: DataFrame, sampler: _Sampler, n_tasks: int) -> DataFrame:
+    """The steps of every pair, and of the other series of each item that is not spread. No scenario leaves its task."""
+    spread = F.col("spread")
+    dealt = inputs.repartition(n_tasks, "origin_day", "item_id", F.when(spread, F.col("store_id")))
+    named = dealt.sortWithinPartitions("origin_day", "item_id", "state_id").select(
+        "origin_day",
+        F.when(~spread, series_id(ITEM_LEVEL)).alias("item"),
+        F.when(~spread, series_id(STATE_ITEM_LEVEL)).alias("state_item"),
+        series_id(PAIR_LEVEL).alias("pair"),
+        *_DRAWN_FROM,
+    )
+
+    def sums(pairs: Iterator[dict]) -> Iterator[tuple]:
+        for (origin, item), of_item in groupby(pairs, itemgetter("origin_day", "item")):
+            item_sum = 0
+            for state_item, of_state in groupby(of_item, itemgetter("state_item")):
+                state_sum = 0
+                for pair in of_state:
+                    state_sum += pair["draws"]
+                    yield origin, PAIR_LEVEL, pair["pair"], pair["draws"]
+                item_sum += state_sum
+                yield origin, STATE_ITEM_LEVEL, state_item, state_sum
+            yield origin, ITEM_LEVEL, item, item_sum
+
+    def summaries(pairs: Iterator[dict]) -> Iterator[tuple]:
+        for origin, level, name, draws in sums(pairs):
+            if name is not None:
+                yield origin, level, name, int(draws[-1]), *sampler.summary(draws[:-1])
+
+    arrays = ", ".join(["n_forecast array<bigint>", *(f"{name} array<double>" for name in _FIGURES)])
+    packed = _map_drawn(named, sampler, summaries, f"origin_day int, lvl int, id string, n_members bigint, {arrays}")
+    steps = packed.withColumn("h", F.explode(day_range(1, sampler.n_steps)))
+    return steps.withColumns({name: on_day(name, F.col("h")) for name in ("n_forecast", *_FIGURES)})
+
+
+def _from_cells(inputs: DataFrame, sampler: _Sampler, n_tasks: int) -> DataFrame:
+    """The steps of all the series that :func:`_within_items` leaves out.
+
+    A task adds up its pairs by department and store, and only those sums are rolled up. The pairs of a spread item
+    are cells of their own.
+    """
+    key, count = ["origin_day", *KEYS], sampler.settings.count
+    # Ranges are even however many items a cell has, yet keep them together, so a task sends on few sums.
+    cells = inputs.repartitionByRange(n_tasks, *key).withColumn("item_id", F.when(F.col("spread"), F.col("item_id")))
+    cells = cells.sortWithinPartitions(*key).select(*key, *_DRAWN_FROM)
+
+    def sums(pairs: Iterator[dict]) -> Iterator[tuple]:
+        return ((*cell, sum(pair["draws"] for pair in members)) for cell, members in groupby(pairs, itemgetter(*key)))
+
+    drawn = _map_drawn(cells, sampler, sums, f"{cells.select(key).schema.toDDL()}, draws array<double>")
+    length, levels = sampler.n_steps * (count + 1) + 1, sorted(LEVELS.keys() - {PAIR_LEVEL})
+    summed = roll_up(drawn, length, ["draws"], by=["origin_day"], levels=levels)
+    start = (F.col("h") - 1) * (count + 1)
+    steps = summed.withColumn("h", F.explode(day_range(1, sampler.n_steps))).select(
         *RUN,
         "h",
         F.get("draws", start).cast("bigint").alias("n_forecast"),
-        "n_members",
-        F.sort_array(F.slice("draws", start + 2, settings.count)).alias("draws"),
+        F.get("draws", length - 1).cast("bigint").alias("n_members"),
+        F.sort_array(F.slice("draws", start + 2, count)).alias("draws"),
     )
-    ranks = (min(max(round(q.level * width), 1), settings.count) for q in QUANTILES)
-    quantiles = (F.col("draws")[rank - 1].alias(q.column) for rank, q in zip(ranks, QUANTILES))
-    return steps.select("*", (total("draws", "double") / settings.count).alias("mean"), *quantiles).drop("draws")
+    quantiles = (F.col("draws")[place].alias(q.column) for place, q in zip(sampler.places, QUANTILES))
+    return steps.select("*", (total("draws", "double") / count).alias("mean"), *quantiles).drop("draws")
+
+
+def _map_drawn(
+    inputs: DataFrame, sampler: _Sampler, work: Callable[[Iterator[dict]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each task's pairs, which it is given one by one and in order.
+
+    A pair's ``draws`` are its steps one after the other and then a 1, which in a sum counts the members.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAIRS_PER_BATCH):
+                for pair in batch.slice(start, _PAIRS_PER_BATCH).to_pylist():
+                    yield pair | {"draws": np.append(sampler.draw(*(pair[name] for name in _DRAWN_FROM)), 1)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = work(pairs(batches))
+        while part := list(islice(rows, _PAIRS_PER_BATCH)):
+            yield pa.record_batch(list(map(pa.array, zip(*part), schema.types)), schema=schema)
+
+    return inputs.mapInArrow(run, columns)
 
 
 class _Sampler:
     """Turns one pair's quantiles and past units into scenarios. The k-th smallest of n is the quantile k / (n + 1)."""
 
     def __init__(self, settings: ScenarioSettings, n_steps: int) -> None:
-        self.settings = settings
+        self.settings, self.n_steps = settings, n_steps
+        # Where each quantile lies among the sorted scenarios.
+        self.places = [min(max(round(q.level * (settings.count + 1)), 1), settings.count) - 1 for q in QUANTILES]
         # The days up to an origin that are drawn on. A shorter history is repeated.
         self.n_days = max(settings.history_days + _WEEK, settings.recent_days)
         # The steps that are compared with as many days before the origin: whole weeks, so that weekdays match.
@@ -133,6 +217,12 @@ class _Sampler:
                 draws[rows, 1:] *= (ratios * (1 + doubts * self._deviations).clip(min=0))[rows % _WEEK]
         return draws
 
+    def summary(self, draws: np.ndarray) -> list[np.ndarray]:
+        """Of a sum of draws, by step: the members with a forecast, the mean, and each quantile."""
+        steps = draws.reshape(self.n_steps, -1)
+        ordered = np.sort(steps[:, 1:])
+        return [steps[:, 0].astype(np.int64), ordered.mean(axis=1), *ordered.T[self.places]]
+
 
 class _Ratio(NamedTuple):
     """Units sold over units expected, and the relative standard error of that as a correction for a run."""
