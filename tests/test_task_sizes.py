@@ -2,14 +2,29 @@
 
 from unittest import mock
 
+from pyspark.sql import functions as F
+
+from shelfcast.operators import tokens
 from shelfcast.plans import pooled
 from shelfcast.run import Run
 from tests.shop import SETTINGS
 
 
+def rows_by_task(rows):
+    return rows.withColumn("_task", F.spark_partition_id()).toArrow().to_pandas()["_task"].value_counts()
+
+
 def test_a_task_that_writes_the_dataset_can_sort_its_rows_in_memory(spark, shop_dir, out):
     with mock.patch.object(pooled, "task_count", wraps=pooled.task_count) as task_count:
         dataset = pooled.stored_dataset(Run(spark, shop_dir, out, SETTINGS)).read()
     _, n_rows, rows_per_task = task_count.call_args.args
     assert n_rows >= dataset.count()
     assert rows_per_task * 8 * len(dataset.columns) < 256 << 20
+
+
+def test_embeddings_are_pooled_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_ELEMENTS_PER_TASK", 500, raising=False)
+    series = spark.range(400).selectExpr("id % 12 as lvl", "concat('TEA_', id) as id").distinct()
+    embedding = spark.range(5).select(F.col("id").alias("row_index"), F.array_repeat(F.lit(0.5), 10).alias("weights"))
+    sizes = rows_by_task(tokens.pooled_embeddings(tokens.token_positions(series, 5, 2), embedding))
+    assert sizes.sum() == 4000 and sizes.max() <= 500
