@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.days import total, trailing_days
+from shelfcast.functions.days import total
 from shelfcast.functions.numeric import non_negative
 from shelfcast.functions.quantiles import QUANTILE_LEVELS, QUANTILES, mean_pinball, pinball, quantile_rows
 from shelfcast.operators.forecasts import GAUSSIAN, NETWORK, POINT, RUN
@@ -76,12 +76,11 @@ def worst_series(points: DataFrame, n: int) -> DataFrame:
     return worst.select("model", "lvl", "place", "id", "loss", "n_points")
 
 
-def revenue_weighted_loss(points: DataFrame, series: DataFrame, window_days: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each run's loss per level, its series weighted by their ``revenue`` in the days up to the origin."""
+def revenue_weighted_loss(points: DataFrame, recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each run's loss per level, its series weighted by the daily ``revenue`` that ``recent`` has for its origin."""
     losses = points.groupBy(*by, *RUN).agg(F.avg(_scaled_loss()).alias("loss"))
-    recent = trailing_days("revenue", F.col("origin_day"), window_days)
-    valued = shuffle_join(losses, series.select(*SERIES, "revenue"), SERIES)
-    weighted = valued.withColumn("weight", total(recent, "double"))
+    weights = recent.select(*RUN, total("revenue", "double").alias("weight"))
+    weighted = shuffle_join(losses, weights, RUN, "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
     weight = non_negative(F.col("weight"))
     return weighted.groupBy(*by, "origin_day", "lvl").agg(
         F.count("*").alias("n_series"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,11 @@ def worst_forecast_series(
 def revenue_weighted_pinball(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score past runs so that each series counts in proportion to its revenue in the horizon before the run."""
     run = Run(spark, input_dir, settings=settings)
-    series = materialized(_valued_series(run))
-    return scoring.revenue_weighted_loss(_archive_points(run, series), series, settings.horizon, by=["model"])
+    runs = (run.inputs.read(name).select("origin_day") for name in (schemas.MEANS, schemas.SCALED_QUANTILES))
+    # The horizon before any other origin has no observed day.
+    origins = forecasts.observed_origins(DataFrame.union(*runs), settings.observed_end + settings.horizon - 1)
+    series = with_scale(run.series(), settings.observed_end)
+    return scoring.revenue_weighted_loss(_archive_points(run, series), _recent_revenue(run, origins), by=["model"])
 
 
 def submission_score(
@@ -103,7 +108,7 @@ def submission_score(
     level, series count by their revenue in the last horizon of training. The levels count equally.
     """
     run = Run(spark, input_dir, settings=settings)
-    series = materialized(_valued_series(run))
+    series = materialized(with_scale(run.series(), settings.observed_end))
     if csv_file:
         rows = _checked_file(run, csv_file)
     elif forecast_dir:
@@ -112,7 +117,8 @@ def submission_score(
         rows = submission.gaussian_rows(constant_moments(series, settings), settings.horizon)
     points = submission.validation_points(rows, settings.horizon).withColumn("origin_day", F.lit(settings.train_end))
     scored = forecasts.with_actuals(points, forecasts.only_with_scale(series))
-    return scoring.with_overall_loss(scoring.revenue_weighted_loss(scored, series, settings.horizon)).orderBy("lvl")
+    levels = scoring.revenue_weighted_loss(scored, _recent_revenue(run, [settings.train_end]))
+    return scoring.with_overall_loss(levels).orderBy("lvl")
 
 
 def point_error_by_horizon(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,11 +153,15 @@ def _checked_file(run: Run, path: str) -> DataFrame:
     return rows
 
 
-def _valued_series(run: Run) -> DataFrame:
-    """Every series with its units, its scale and its revenue by day."""
-    last_day = run.settings.observed_end
-    valued = with_daily_revenue(run.inputs.history_spans(last_day), run.inputs.read(schemas.PRICES), run.calendar)
-    return with_scale(roll_up(valued, last_day, ["units", "revenue"], offset="offset"), last_day)
+def _recent_revenue(run: Run, origins: Sequence[int]) -> DataFrame:
+    """For each origin, every series with its revenue on the observed days of the horizon that ends there."""
+    n_days, last_day = run.settings.horizon, run.settings.observed_end
+    windows = {origin: range(max(1, origin - n_days + 1), min(origin, last_day) + 1) for origin in origins}
+    days = set().union(*windows.values())
+    weeks = [week.key for week in run.calendar.weeks if not days.isdisjoint(range(week.first_day, week.last_day + 1))]
+    prices = run.inputs.read(schemas.PRICES).where(F.col("wm_yr_wk").isin(weeks))
+    valued = with_daily_revenue(run.inputs.history_windows(windows), prices, run.calendar)
+    return roll_up(valued, n_days, ["revenue"], by=["origin_day"])
 
 
 def _archive_points(run: Run, series: DataFrame | None = None) -> DataFrame:
