@@ -132,10 +132,10 @@ def incomplete_series(scaled_quantiles: DataFrame, catalog: DataFrame, n_steps:
     return findings.where(F.col("status").isNotNull())
 
 
-def of_known_series(points: DataFrame, scaled_series: DataFrame) -> DataFrame:
+def of_known_series(points: DataFrame, scaled_series: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Keep the points of known series, and add the scale ``wt`` and the ``actual`` units, null if not observed."""
     actual = on_day("units", F.col("origin_day") + F.col("h"))
-    matched = shuffle_join(points, scaled_series.select(*SERIES, "units", "wt"), SERIES)
+    matched = shuffle_join(points, scaled_series.select(*SERIES, "units", "wt"), SERIES, n_tasks=n_tasks)
     return matched.select(*points.columns, actual.alias("actual"), "wt")
 
 
@@ -152,14 +152,17 @@ def only_with_scale(scaled_series: DataFrame) -> DataFrame:
     return scaled_series.withColumn("units", F.when(F.col("wt") > 0, F.col("units")))
 
 
-def forecast_points(moments: DataFrame, quantiles: DataFrame, scaled_series: DataFrame) -> DataFrame:
+def forecast_points(
+    moments: DataFrame, quantiles: DataFrame, scaled_series: DataFrame, n_tasks: int | None = None
+) -> DataFrame:
     """Both forecasters' nine ``values`` per point, in units. ``actual`` is null where the point cannot be scored."""
-    normal = gaussian_quantiles(F.col("mean"), F.col("sigma"))
-    gaussian = moments.select(F.lit(GAUSSIAN).alias("model"), *POINT, normal.alias("values"))
+    # A normal forecast goes through the shuffle as its two moments rather than as nine quantiles.
+    gaussian = moments.select(F.lit(GAUSSIAN).alias("model"), *POINT, F.array("mean", "sigma").alias("values"))
     network = quantiles.select(F.lit(NETWORK).alias("model"), *POINT, "values")
-    points = of_known_series(gaussian.unionByName(network), only_with_scale(scaled_series))
-    to_units = F.when(F.col("model") == NETWORK, F.col("wt")).otherwise(1.0)
-    return points.withColumn("values", rescaled(F.col("values"), to_units))
+    points = of_known_series(gaussian.unionByName(network), only_with_scale(scaled_series), n_tasks)
+    values = F.col("values")
+    in_units = F.when(F.col("model") == NETWORK, rescaled(values, F.col("wt")))
+    return points.withColumn("values", in_units.otherwise(gaussian_quantiles(values[0], values[1])))
 
 
 def blend(points: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized
+from shelfcast.cluster import materialized, task_count
 from shelfcast.errors import InputError
 from shelfcast.functions.quantiles import quantile_rows
 from shelfcast.models.baselines import constant_moments
@@ -22,6 +22,9 @@ from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import Table
 
+# A point becomes nine rows, which its task sorts by run before it writes them. This many need not spill to disk.
+_ARCHIVED_POINTS_PER_TASK = 200_000
+
 
 def quantile_archive(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
@@ -31,7 +34,10 @@ def quantile_archive(
     The archive is partitioned by model and origin. Loading a run replaces that run and keeps all others.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    rows = _archive_points(run).select("*", quantile_rows(F.col("values")))
+    n_means, n_quantiles = (run.inputs.read(name).count() for name in (schemas.MEANS, schemas.SCALED_QUANTILES))
+    n_points = n_means * settings.horizon + n_quantiles
+    n_tasks = task_count(spark, n_points, _ARCHIVED_POINTS_PER_TASK) if n_points > _ARCHIVED_POINTS_PER_TASK else None
+    rows = _archive_points(run, n_tasks=n_tasks).select("*", quantile_rows(F.col("values")))
     archive = rows.select("model", *forecasts.POINT, "quantile", "value", "actual", "wt")
     return run.table("quantile_archive").replace_partitions(archive, ["model", "origin_day"]).read()
 
@@ -164,15 +170,15 @@ def _recent_revenue(run: Run, origins: Sequence[int]) -> DataFrame:
     return roll_up(valued, n_days, ["revenue"], by=["origin_day"])
 
 
-def _archive_points(run: Run, series: DataFrame | None = None) -> DataFrame:
-    return _forecast_points(run, series).where(F.col("actual").isNotNull())
+def _archive_points(run: Run, series: DataFrame | None = None, n_tasks: int | None = None) -> DataFrame:
+    return _forecast_points(run, series, n_tasks).where(F.col("actual").isNotNull())
 
 
-def _forecast_points(run: Run, series: DataFrame | None = None) -> DataFrame:
+def _forecast_points(run: Run, series: DataFrame | None = None, n_tasks: int | None = None) -> DataFrame:
     moments = forecasts.usable_moments(stored_moments(run), run.settings.horizon)
     quantiles = forecasts.usable_quantiles(run.inputs.read(schemas.SCALED_QUANTILES))
     series = run.scaled_series(schemas.MEANS, schemas.SCALED_QUANTILES) if series is None else series
-    return forecasts.forecast_points(moments, quantiles, series)
+    return forecasts.forecast_points(moments, quantiles, series, n_tasks)
 
 
 def _means_with_actuals(run: Run) -> DataFrame:

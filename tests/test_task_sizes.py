@@ -5,7 +5,7 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from shelfcast.operators import tokens
-from shelfcast.plans import pooled
+from shelfcast.plans import evaluation, pooled
 from shelfcast.run import Run
 from tests.shop import SETTINGS
 
@@ -28,3 +28,19 @@ def test_embeddings_are_pooled_in_tasks_of_bounded_size(spark, monkeypatch):
     embedding = spark.range(5).select(F.col("id").alias("row_index"), F.array_repeat(F.lit(0.5), 10).alias("weights"))
     sizes = rows_by_task(tokens.pooled_embeddings(tokens.token_positions(series, 5, 2), embedding))
     assert sizes.sum() == 4000 and sizes.max() <= 500
+
+
+def test_the_archive_is_written_by_tasks_of_bounded_size(spark, shop_dir, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(evaluation, "_ARCHIVED_POINTS_PER_TASK", 100, raising=False)
+    runs = Run(spark, shop_dir, settings=SETTINGS).catalog().select(F.lit(200).alias("origin_day"), "lvl", "id")
+    ones, steps = F.array_repeat(F.lit(1.0), SETTINGS.horizon), F.explode(F.sequence(F.lit(1), F.lit(SETTINGS.horizon)))
+    tables = {
+        "past_means": runs.withColumn("means", ones),
+        "past_variances": runs.withColumn("variances", ones),
+        "past_quantiles": runs.withColumn("h", steps).withColumn("scaled_quantiles", F.slice(ones, 1, 9)),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    archive = evaluation.quantile_archive(spark, f"{tmp_path},{shop_dir}", out, settings=SETTINGS)
+    sizes = dict(archive.select(F.input_file_name().alias("file")).groupBy("file").count().collect()).values()
+    assert max(sizes) < sum(sizes) / 6
