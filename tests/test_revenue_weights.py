@@ -1,6 +1,9 @@
 """Scores value only the days by whose revenue they weigh the series."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.hierarchy import roll_up
 from shelfcast.operators.prices import with_daily_revenue
@@ -22,3 +25,9 @@ def test_windows_that_overlap_or_leave_the_history_have_the_revenue_of_their_day
     found = {row[:3]: sum(row.revenue) for row in evaluation._recent_revenue(run, origins).collect()}
     assert any(expected.values()) and found == pytest.approx(expected)
     assert evaluation._recent_revenue(run, []).collect() == []
+
+
+def test_scoring_a_file_rolls_up_one_horizon_of_revenue(spark, shop_dir):
+    with mock.patch.object(evaluation, "roll_up", wraps=roll_up) as rolled:
+        evaluation.submission_score(spark, shop_dir, settings=SETTINGS)
+    assert rolled.call_args.args[0].agg(F.max(F.array_size("revenue"))).first()[0] == SETTINGS.horizon
