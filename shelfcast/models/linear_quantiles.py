@@ -26,6 +26,8 @@ _FRACTIONS = np.array([1, 1 / 4, 1 / 16, 0])
 _TOLERANCE = 0.002
 _SHRINK = 8
 _MAX_PASSES = 300
+# The errors of this many rows at all trial points stay in the processor's cache.
+_ROWS_AT_ONCE = 1024
 
 
 def linear_quantile_report(dataset: DataFrame, lags: Sequence[int]) -> DataFrame:
@@ -92,26 +94,38 @@ class _Search:
 
 def _measure(blocks: Iterator[np.ndarray], trials: list[tuple[float, float, np.ndarray]]) -> np.ndarray:
     """Per trial point, sums of the smoothed loss, the loss, the duality gap, the gradient and the curvature."""
-    size = trials[0][-1].shape[1]
-    sums = np.zeros((len(trials), len(_FRACTIONS), 3 + size + size * size))
+    points = np.concatenate([points for *_, points in trials])
+    levels, smoothings = np.repeat([trial[:2] for trial in trials], len(_FRACTIONS), axis=0).T[:, :, None]
+    tilts, squares, size = levels - 0.5, smoothings**2, points.shape[1]
+    # Times a column of 1, the features and the target, these give the errors at all points in one product.
+    to_error, (left, right) = np.column_stack([-points, np.ones(len(points))]), np.triu_indices(size)
+
+    totals, signs, bends = np.zeros(size + 1), np.zeros(points.shape), np.zeros((len(points), len(left)))
+    absolute, softened, inverse = np.zeros((3, len(points)))
+    room = np.empty((2, len(points) * _ROWS_AT_ONCE))
     for block in blocks:
-        design = block.astype(float)
-        target = design[:, 0].copy()
-        design[:, 0] = 1
-        products = (design[:, :, None] * design[:, None, :]).reshape(len(design), -1)
-        for total, (level, smoothing, points) in zip(sums, trials):
-            tilt = level - 0.5
-            error = target - points @ design.T
-            softened = np.sqrt(error * error + smoothing**2)
-            sign = error / softened
-            linear, absolute = tilt * error.sum(axis=1), np.abs(error).sum(axis=1) / 2
-            total += np.column_stack(
-                [
-                    linear + softened.sum(axis=1) / 2,
-                    linear + absolute,
-                    absolute - (sign * error).sum(axis=1) / 2,
-                    -(tilt + sign / 2) @ design,
-                    smoothing**2 / 2 / (softened * softened * softened) @ products,
-                ]
-            )
-    return sums
+        for start in range(0, len(block), _ROWS_AT_ONCE):
+            rows = block[start : start + _ROWS_AT_ONCE]
+            columns = np.ones((size + 1, len(rows)))
+            columns[1:-1], columns[-1] = rows[:, 1:].T, rows[:, 0]
+            ones, (error, work) = columns[0], room[:, : len(points) * len(rows)].reshape(2, len(points), -1)
+            totals += columns @ ones
+            np.matmul(to_error, columns, out=error)
+            absolute += np.abs(error, out=work) @ ones
+            softened += np.sqrt(np.add(np.square(error, out=work), squares, out=work), out=work) @ ones
+            inverse += np.divide(1.0, work, out=work) @ ones
+            signs += np.multiply(error, work, out=error) @ columns[:-1].T
+            bends += np.multiply(np.square(work, out=error), work, out=work) @ (columns[left] * columns[right]).T
+
+    # The curvature is symmetric, so only its upper half was summed.
+    curvature = np.zeros((len(points), size, size))
+    curvature[:, left, right] = curvature[:, right, left] = squares / 2 * bends
+    linear = tilts[:, 0] * (to_error @ totals)
+    sums = [
+        linear + softened / 2,
+        linear + absolute / 2,
+        (absolute - softened + squares[:, 0] * inverse) / 2,
+        -(tilts * totals[:-1] + signs / 2),
+        curvature.reshape(len(points), -1),
+    ]
+    return np.column_stack(sums).reshape(len(trials), len(_FRACTIONS), -1)
