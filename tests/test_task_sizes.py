@@ -1,10 +1,11 @@
 """Steps that hold their rows in memory get more tasks as the rows grow, however well those compress."""
 
+import re
 from unittest import mock
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import tokens
+from shelfcast.operators import hierarchy, tokens
 from shelfcast.plans import evaluation, pooled
 from shelfcast.run import Run
 from tests.shop import SETTINGS
@@ -44,3 +45,14 @@ def test_the_archive_is_written_by_tasks_of_bounded_size(spark, shop_dir, tmp_pa
     archive = evaluation.quantile_archive(spark, f"{tmp_path},{shop_dir}", out, settings=SETTINGS)
     sizes = dict(archive.select(F.input_file_name().alias("file")).groupBy("file").count().collect()).values()
     assert max(sizes) < sum(sizes) / 6
+
+
+def test_a_longer_history_is_rolled_up_in_more_tasks(spark, capsys):
+    keys = (F.col("id").cast("string").alias(key) for key in hierarchy.KEYS)
+    spans = spark.range(9).select(*keys, F.array("id").alias("units"), F.lit(0).alias("offset"))
+
+    def n_tasks(n_days):
+        hierarchy.roll_up_history(spans, n_days, hierarchy.HistorySize(10_000_000, [])).explain()
+        return int(re.search(r"hashpartitioning\(_lot#\w+, (\d+)\)", capsys.readouterr().out)[1])
+
+    assert n_tasks(4000) == 2 * n_tasks(2000)
