@@ -5,8 +5,8 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import hierarchy, tokens
-from shelfcast.plans import evaluation, pooled
+from shelfcast.operators import hierarchy, prices, tokens
+from shelfcast.plans import evaluation, per_series, pooled, stages
 from shelfcast.run import Run
 from tests.shop import SETTINGS
 
@@ -56,3 +56,16 @@ def test_a_longer_history_is_rolled_up_in_more_tasks(spark, capsys):
         return int(re.search(r"hashpartitioning\(_lot#\w+, (\d+)\)", capsys.readouterr().out)[1])
 
     assert n_tasks(4000) == 2 * n_tasks(2000)
+
+
+def test_prices_are_averaged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(prices, "_PRICES_PER_TASK", 250, raising=False)
+    columns = "'NO_1' as store_id", "string(id div 4) as item_id", "id % 4 as wm_yr_wk", "2d as sell_price"
+    sizes = rows_by_task(prices.series_prices(spark.range(2000).selectExpr(*columns)))
+    assert sizes.sum() == 4000 and sizes.max() <= 500
+
+
+def test_series_meet_their_prices_in_tasks_of_bounded_size(spark, shop_dir, out, monkeypatch):
+    monkeypatch.setattr(stages, "_SERIES_PER_TASK", 4, raising=False)
+    sizes = rows_by_task(per_series.preprocess_inputs(spark, shop_dir, out, settings=SETTINGS))
+    assert sizes.max() < sizes.sum() / 3
