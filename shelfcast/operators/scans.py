@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import materialized
+from shelfcast.cluster import materialized, task_count
 from shelfcast.functions.days import collect_runs, day_range, fill_runs, on_day
-from shelfcast.operators.aggregates import without_copies
+from shelfcast.operators.aggregates import thinned_out, without_copies
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.hierarchy import PAIR, by_day
 from shelfcast.operators.joins import lookup_join, shuffle_join
 
 # Distinct-count sketches of 2^14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+# The scans, or days of pairs, that one task groups in memory. They compress too well for tasks to be sized by bytes.
+_ROWS_PER_TASK, _LEAST_ROWS_PER_TASK = 500_000, 50_000
 
 
 def _dated(scans: DataFrame, calendar: Calendar) -> DataFrame:
@@ -46,8 +48,19 @@ def daily_totals(counted: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
 
 
 def window_totals(scans: DataFrame, calendar: Calendar, first_day: int, last_day: int) -> DataFrame:
-    """The daily totals of each item and store within a window of days."""
-    return daily_totals(counted_scans(scans, calendar).where(F.col("day").between(first_day, last_day)))
+    """The daily totals of each item and store within a window of days, from a table of scans.
+
+    A scan's copies meet in one of as many lots as there are tasks, where it is counted. A crowded day is thus spread
+    over the tasks, and the result is partitioned by pair.
+    """
+    n_tasks = task_count(scans.sparkSession, scans.count(), _ROWS_PER_TASK, _LEAST_ROWS_PER_TASK)
+    in_window = scans.where(calendar.day_of("sold_at").between(first_day, last_day))
+    narrow = in_window.select("scan_id", *PAIR, "sold_at", "units")
+    lots = thinned_out(narrow, narrow.columns).withColumn("_lot", F.pmod(F.xxhash64("scan_id"), F.lit(n_tasks)))
+    keys = [*PAIR, "_lot"]
+    partial = daily_totals(counted_scans(lots.repartition(n_tasks, *keys), calendar, keys), keys)
+    days = partial.repartition(n_tasks, *PAIR).groupBy(*PAIR, "day")
+    return days.agg(F.sum("units").alias("units"), F.sum("n_scans").alias("n_scans"))
 
 
 def scans_outside_panel(

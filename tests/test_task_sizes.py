@@ -5,7 +5,7 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import hierarchy, prices, tokens
+from shelfcast.operators import hierarchy, prices, scans, tokens
 from shelfcast.plans import evaluation, per_series, pooled, stages
 from shelfcast.run import Run
 from tests.shop import SETTINGS
@@ -69,3 +69,13 @@ def test_series_meet_their_prices_in_tasks_of_bounded_size(spark, shop_dir, out,
     monkeypatch.setattr(stages, "_SERIES_PER_TASK", 4, raising=False)
     sizes = rows_by_task(per_series.preprocess_inputs(spark, shop_dir, out, settings=SETTINGS))
     assert sizes.max() < sizes.sum() / 3
+
+
+def test_scans_are_totalled_once_each_in_tasks_of_bounded_size(spark, shop, shop_dir, monkeypatch):
+    monkeypatch.setattr(scans, "_ROWS_PER_TASK", 400, raising=False)
+    sold_at = f"timestamp'{str(shop.calendar['date'].min())[:10]} 12:00:00' as sold_at"
+    columns = "id % 3000 as scan_id", "string(id % 1000) as item_id", "'NO_1' as store_id", sold_at, "2 as units"
+    calendar = Run(spark, shop_dir, settings=SETTINGS).calendar
+    totals = scans.window_totals(spark.range(6000).selectExpr(*columns), calendar, 1, 5)
+    assert totals.groupBy("day", "units", "n_scans").count().collect() == [(1, 6, 3, 1000)]
+    assert rows_by_task(totals).max() <= 400
