@@ -96,11 +96,16 @@ def dense_panel(pairs: DataFrame, totals: DataFrame, first_day: int, observed_en
     return days.select(*PAIR, "day", *measures)
 
 
-def disagreements(history: DataFrame, totals: DataFrame, first_day: int) -> DataFrame:
-    """The days on which the history, given from ``first_day`` on, and the scan totals tell different stories."""
+def disagreements(history: DataFrame, totals: DataFrame, first_day: int, n_rows: int) -> DataFrame:
+    """The days on which the history, given from ``first_day`` on, and the scan totals tell different stories.
+
+    Tasks are sized by ``n_rows``, a bound on the days of pairs that either side has.
+    """
+    n_tasks = task_count(history.sparkSession, n_rows, _ROWS_PER_TASK, _LEAST_ROWS_PER_TASK)
     cells = by_day(history.select(*PAIR, "units"), first_day=first_day).withColumn("known", F.lit(True))
     both = cells.unionByName(totals.withColumnRenamed("units", "scan_units"), allowMissingColumns=True)
-    compared = both.groupBy(*PAIR, "day").agg(
+    days = both.repartition(n_tasks, *PAIR, "day").groupBy(*PAIR, "day")
+    compared = days.agg(
         F.sum("units").cast("int").alias("history_units"),
         F.sum("scan_units").alias("scan_units"),
         F.bool_or("known").alias("known"),

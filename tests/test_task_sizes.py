@@ -79,3 +79,12 @@ def test_scans_are_totalled_once_each_in_tasks_of_bounded_size(spark, shop, shop
     totals = scans.window_totals(spark.range(6000).selectExpr(*columns), calendar, 1, 5)
     assert totals.groupBy("day", "units", "n_scans").count().collect() == [(1, 6, 3, 1000)]
     assert rows_by_task(totals).max() <= 400
+
+
+def test_the_history_is_compared_with_the_scans_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(scans, "_ROWS_PER_TASK", 250, raising=False)
+    pairs = spark.range(400).selectExpr("string(id) as item_id", "'NO_1' as store_id")
+    history = pairs.withColumn("units", F.array_repeat(F.lit(1), 10))
+    totals = pairs.selectExpr("*", "1 as day", "1 as units", "1 as n_scans")
+    sizes = rows_by_task(scans.disagreements(history, totals, 1, 4000))
+    assert sizes.sum() == 3600 and sizes.max() <= 500
