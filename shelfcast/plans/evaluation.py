@@ -114,15 +114,18 @@ def submission_score(
     level, series count by their revenue in the last horizon of training. The levels count equally.
     """
     run = Run(spark, input_dir, settings=settings)
-    series = materialized(with_scale(run.series(), settings.observed_end))
+    series = materialized(with_scale(run.series_to_store(), settings.observed_end))
     if csv_file:
         rows = _checked_file(run, csv_file)
     elif forecast_dir:
         rows = Table(spark, f"{forecast_dir}/quantiles").read()
     else:
         rows = submission.gaussian_rows(constant_moments(series, settings), settings.horizon)
-    points = submission.validation_points(rows, settings.horizon).withColumn("origin_day", F.lit(settings.train_end))
-    scored = forecasts.with_actuals(points, forecasts.only_with_scale(series))
+    # Only the validation days go through the join, so there the days are counted from the end of training.
+    scored_days = series.withColumn("units", F.slice("units", settings.train_end + 1, settings.horizon))
+    points = submission.validation_points(rows, settings.horizon).withColumn("origin_day", F.lit(0))
+    scored = forecasts.with_actuals(points, forecasts.only_with_scale(scored_days))
+    scored = scored.withColumn("origin_day", F.lit(settings.train_end))
     levels = scoring.revenue_weighted_loss(scored, _recent_revenue(run, [settings.train_end]))
     return scoring.with_overall_loss(levels).orderBy("lvl")
 
