@@ -17,7 +17,6 @@ from shelfcast.functions.quantiles import (
     repaired,
     rescaled,
 )
-from shelfcast.operators.aggregates import latest_per_key
 from shelfcast.operators.hierarchy import PAIR, SERIES
 from shelfcast.operators.joins import lookup_join, shuffle_join
 
@@ -173,13 +172,15 @@ def blend(points: DataFrame) -> DataFrame:
     return ordered.select(*POINT, "n_models", *quantile_columns(F.col("values")))
 
 
-def latest_upper_bounds(usable: DataFrame, scaled_pairs: DataFrame) -> DataFrame:
-    """The highest quantile, in units, of the latest forecast of each item, store and day."""
+def latest_upper_bounds(scaled_quantiles: DataFrame, scaled_pairs: DataFrame) -> DataFrame:
+    """The highest quantile, in units, of the latest usable forecast of each item, store and day.
+
+    Only that quantile is shuffled, and only once: copies and earlier forecasts drop out in the tasks of the join.
+    """
     scales = scaled_pairs.select(*SERIES, *PAIR, "wt").where(F.col("wt") > 0)
-    bounds = shuffle_join(usable, scales, SERIES).select(
-        *PAIR,
-        (F.col("origin_day") + F.col("h")).alias("day"),
-        "origin_day",
-        (F.element_at("values", -1) * F.col("wt")).alias("upper_bound"),
-    )
-    return latest_per_key(bounds, [*PAIR, "day"], ["origin_day"])
+    usable = scaled_quantiles.where(is_usable("scaled_quantiles"))
+    highest = usable.select(*POINT, F.element_at("scaled_quantiles", -1).alias("highest"))
+    day = (F.col("origin_day") + F.col("h")).alias("day")
+    bound = F.max_by(F.col("highest") * F.col("wt"), "origin_day").alias("upper_bound")
+    days = shuffle_join(highest, scales, SERIES).groupBy(*SERIES, *PAIR, day)
+    return days.agg(F.max("origin_day").alias("origin_day"), bound).drop(*SERIES)

@@ -14,9 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.cluster import cached
 from shelfcast.operators import scans
-from shelfcast.operators.dataset import with_scale
-from shelfcast.operators.forecasts import latest_upper_bounds, usable_quantiles
-from shelfcast.operators.hierarchy import KEYS, PAIR, PAIR_LEVEL, SERIES, memberships
+from shelfcast.operators.forecasts import latest_upper_bounds
+from shelfcast.operators.hierarchy import KEYS, PAIR, SERIES, memberships
 from shelfcast.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -103,8 +102,7 @@ def stream_forecast_breaches(
     key, last_day = [*PAIR, "day"], settings.observed_end
 
     def upper_bounds() -> DataFrame:
-        pairs = with_scale(run.series(keys=PAIR, levels=[PAIR_LEVEL]), last_day)
-        return latest_upper_bounds(usable_quantiles(run.inputs.read(schemas.SCALED_QUANTILES)), pairs)
+        return latest_upper_bounds(run.inputs.read(schemas.SCALED_QUANTILES), run.pair_scales())
 
     stamp = run.stamp((schemas.HISTORY, schemas.SCALED_QUANTILES), last_day)
     bounds = run.keyed_table("upper_bounds", key, bucket=_BY_WEEK).start_from(stamp, upper_bounds)
