@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.functions.days import collect_runs, on_day
+from shelfcast.functions.days import between_days, collect_runs, on_day
 from shelfcast.functions.quantiles import central_quantiles, checked_intervals, gaussian_quantile, upper_end
 from shelfcast.models import boosted
 from shelfcast.operators import submission
@@ -24,6 +24,8 @@ from shelfcast.sources import schemas
 
 Grouping = Sequence[str]
 
+_DAY_ARRAYS = ("units", "prices")
+
 
 def forecast_groupings(
     spark: SparkSession,
@@ -61,15 +63,16 @@ def forecast_groupings(
     _write_file(run, steps, intervals)
 
     ends = (F.struct(F.lit(pct).alias("interval_pct"), F.lit(upper_end(pct).z).alias("z")) for pct in intervals)
-    day, sigma = F.col("h") + settings.train_end, F.sqrt("variance")
-    return shuffle_join(steps, series, SERIES).select("*", F.inline(F.array(*ends))).select(
+    first_day, last_day, sigma = settings.train_end + 1, settings.observed_end, F.sqrt("variance")
+    ahead = series.select(*SERIES, *(between_days(name, first_day, last_day).alias(name) for name in _DAY_ARRAYS))
+    return shuffle_join(steps, ahead, SERIES).select("*", F.inline(F.array(*ends))).select(
         F.elt("lvl", *(F.lit(",".join(keys)) for keys in levels.values())).alias("grouping_keys"),
         "id",
         "h",
         "interval_pct",
         "method",
-        on_day("units", day).alias("units"),
-        on_day("prices", day).alias("sell_price"),
+        on_day("units", F.col("h")).alias("units"),
+        on_day("prices", F.col("h")).alias("sell_price"),
         "mean",
         "variance",
         gaussian_quantile(F.col("mean"), sigma, -F.col("z")).alias("lower_bound"),
